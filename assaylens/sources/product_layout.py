@@ -1,0 +1,38 @@
+"""A Parquet layout in which one product, or one batch, can be read without scanning the table.
+
+Products are hashed into a fixed number of folders and the rows are range-sorted inside them. A lookup
+opens one folder, and Parquet's statistics skip its other products and batches. A folder per product
+would turn every misspelt code into a tiny file and could not tell ``0417`` from ``417`` when read back.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from assaylens.sources.folders import child_names
+
+PRODUCT_FOLDERS = 16
+_FOLDER = "product_folder"
+
+
+def _folder_of(product: Column) -> Column:
+    return F.pmod(F.xxhash64(product), F.lit(PRODUCT_FOLDERS)).cast("int")
+
+
+def write_by_product(rows: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Replace the table at ``path``. ``order`` sorts each product and spreads a large one over many files."""
+    placed = rows.withColumn(_FOLDER, _folder_of(F.col("product"))).orderBy(_FOLDER, "product", *order)
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(_FOLDER).parquet(path)
+    if not any(name.startswith(_FOLDER) for name in child_names(rows.sparkSession, path)):
+        # A partitioned write of no rows leaves no file, and readers need one for the schema.
+        rows.limit(0).write.parquet(f"{path}/{_FOLDER}=0")
+
+
+def read_by_product(spark: SparkSession, path: str, products: Sequence[str] | None = None) -> DataFrame:
+    """The rows of the given products, or of all, from a table written by :func:`write_by_product`."""
+    rows = spark.read.parquet(path)
+    if products is not None:
+        folders = [_folder_of(F.lit(product)) for product in products]
+        rows = rows.where(F.col(_FOLDER).isin(folders) & F.col("product").isin(list(products)))
+    return rows.drop(_FOLDER)
