@@ -48,18 +48,22 @@ class InvalidInput(ValueError):
 def validate(rows: DataFrame, date_format: str | None = None) -> DataFrame:
     """Return ``rows`` typed, with any extra columns, or raise :class:`InvalidInput` for the first broken rule.
 
-    Text dates are ISO unless ``date_format`` gives a Spark datetime pattern. All rules are checked in one
-    pass over the input.
+    All rules are checked in one pass over the input. Replicate numbers come back as integers if all are whole.
     """
-    require_columns(rows)
-    if date_format:
-        typed = coerce(rows, lambda text: parse_formatted_timestamp(text, date_format))
-    else:
-        typed = coerce(rows, parse_precise_timestamp)
-    report = violation_report(typed).first()
+    typed = typed_input(rows, date_format)
+    counts = _violation_counts(typed, [], {**value_violations(), "fractional": F.col("replicate") % 1 != 0})
+    report = counts.withColumn("verdict", _verdict()).first()
     if report.verdict != ACCEPTED:
         raise InvalidInput(report.verdict, _EXPLANATIONS[report.verdict].format(**report.asDict()))
-    return typed
+    return typed if report.fractional_rows else typed.withColumn("replicate", F.col("replicate").cast("int"))
+
+
+def typed_input(rows: DataFrame, date_format: str | None = None) -> DataFrame:
+    """Check the columns and type them. Text dates are ISO unless ``date_format`` gives a Spark pattern."""
+    require_columns(rows)
+    if date_format:
+        return coerce(rows, lambda text: parse_formatted_timestamp(text, date_format))
+    return coerce(rows, parse_precise_timestamp)
 
 
 def require_columns(rows: DataFrame) -> None:
@@ -110,15 +114,17 @@ def first_broken_rule(violations: dict[str, Column]) -> Column:
 
 def violation_report(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the rows that break each rule and give a ``verdict``, for each input that ``by`` identifies."""
-    tests = value_violations()
-    verdict = first_broken_rule(
+    return _violation_counts(typed, by, value_violations()).withColumn("verdict", _verdict())
+
+
+def _verdict() -> Column:
+    return first_broken_rule(
         {
             EMPTY: F.col("row_count") == 0,
             BAD_SAMPLE_ID: F.col("missing_id_rows") + F.col("repeated_id_rows") > 0,
-            **{rule: F.col(f"{rule}_rows") > 0 for rule in tests},
+            **{rule: F.col(f"{rule}_rows") > 0 for rule in (INVALID_VALUE, BAD_SPEC, BAD_REPLICATE)},
         }
     )
-    return _violation_counts(typed, by, tests).withColumn("verdict", verdict)
 
 
 def _violation_counts(rows: DataFrame, by: Sequence[str], tests: dict[str, Column]) -> DataFrame:
