@@ -60,7 +60,7 @@ def pooled_moments(frame: WindowSpec, pivot: Column) -> dict[str, Column]:
     ``pivot`` is any number near the data that is the same throughout the window's partition.
     """
     size, offset = F.col("part_n"), F.col("part_mean") - pivot
-    count = F.coalesce(F.sum(size).over(frame), F.lit(0))
+    count = F.zeroifnull(F.sum(size).over(frame))
     total = F.sum(size * offset).over(frame)
     squares = F.sum(F.col("part_squares") + size * offset * offset).over(frame)
     lowest = F.min("part_min").over(frame)

@@ -73,7 +73,7 @@ def analyse_each_file(files: DataFrame, folder: str) -> DataFrame:
     totals = analysed.groupBy("file_id").agg(*flag_counts(), F.count_distinct("batch_id").alias("batch_count"))
     figures = ("result_count", "batch_count", "oos_count", "oot_count")
     report = outcomes.table.join(totals, "file_id", "left").select(
-        "file_id", "outcome", *[F.when(completed, F.coalesce(name, F.lit(0))).alias(name) for name in figures]
+        "file_id", "outcome", *[F.when(completed, F.zeroifnull(name)).alias(name) for name in figures]
     )
     return replace_table(report, f"{folder}/file_outcomes")
 

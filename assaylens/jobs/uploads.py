@@ -65,14 +65,15 @@ def append_uploads(results: DataFrame, uploads: DataFrame, folder: str) -> DataF
     table = LoadLog(spark, f"{folder}/stored_results")
     if not table.loads():
         # Uploads may number a replicate 2.5, so the column has to hold fractions.
-        table.write(results.withColumns({"replicate": F.col("replicate").cast("double"), "upload_id": F.lit(None).cast("long")}))
+        widened = results.withColumn("replicate", F.col("replicate").cast("double"))
+        table.write(widened.withColumn("upload_id", F.lit(None).cast("long")))
     stored = table.read()
 
     outcomes = Lookup.of(load_outcomes(uploads, stored), ["upload_id"])
-    judged = outcomes.attach(uploads, salt_by=["row_id"]).select(*uploads.columns, "outcome")
+    judged = outcomes.attach(uploads, salt_by=["row_id"])
     loaded = F.col("outcome") == LOADED
-    uploaded_before = stored.dropna(subset="upload_id").select("sample_id")
-    new_rows = coerce(judged.where(loaded).select("upload_id", *MEASUREMENT_COLUMNS)).join(uploaded_before, "sample_id", "anti")
+    typed = coerce(judged.where(loaded).select("upload_id", *MEASUREMENT_COLUMNS))
+    new_rows = typed.join(stored.dropna(subset="upload_id"), "sample_id", "anti")
     run_together(
         spark,
         lambda: table.write(stored.limit(0).unionByName(new_rows, allowMissingColumns=True)),

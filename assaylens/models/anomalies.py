@@ -1,6 +1,6 @@
 """Batch tests that pass every limit and yet do not look like their product's other batch tests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.functions.clock import hours_between
@@ -45,24 +45,23 @@ def anomaly_scores(analysed: DataFrame) -> DataFrame:
     )
     passing = materialize(tests.where(~F.col("flagged")))
 
-    norms = passing.groupBy("product").agg(
-        *[F.avg(aspect).alias(f"{aspect}_mean") for aspect in ASPECTS],
-        *[
-            F.when((F.count(aspect) >= MINIMUM_PEERS) & (F.stddev(aspect) > NOISE), F.stddev(aspect)).alias(f"{aspect}_sd")
-            for aspect in ASPECTS
-        ],
-    )
-    compared = Lookup.of(norms, ["product"]).attach(passing, salt_by=BATCH_TEST).select(
-        *BATCH_TEST,
-        "result_count",
-        *[
-            round_for_report((F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_sd"), _SCORE_PLACES).alias(f"{name}_z")
-            for name in ASPECTS
-        ],
-    )
+    norms = Lookup.of(passing.groupBy("product").agg(*map(_norm, ASPECTS)), ["product"])
+    compared = norms.attach(passing, salt_by=BATCH_TEST).select(*BATCH_TEST, "result_count", *map(_z_score, ASPECTS))
     sizes = {aspect: F.coalesce(F.abs(f"{aspect}_z"), F.lit(0.0)) for aspect in ASPECTS}
     score = round_for_report(F.sqrt(sum(size * size for size in sizes.values())), _SCORE_PLACES)
     largest = F.greatest(*sizes.values())
     reason = F.coalesce(*[F.when((size == largest) & (size > 0), aspect) for aspect, size in sizes.items()])
     scored = compared.withColumns({"anomaly_score": score, "main_reason": reason})
     return Series.of(scored, [], [F.desc("anomaly_score"), *BATCH_TEST]).numbered("anomaly_rank", start=1).rows
+
+
+def _norm(aspect: str) -> Column:
+    """Aggregate: the mean of an aspect, and its SD if that can be trusted."""
+    sd = F.stddev_samp(aspect)
+    trusted = (F.count(aspect) >= MINIMUM_PEERS) & (sd > NOISE)
+    return F.struct(F.avg(aspect).alias("mean"), F.when(trusted, sd).alias("sd")).alias(f"{aspect}_norm")
+
+
+def _z_score(aspect: str) -> Column:
+    norm = F.col(f"{aspect}_norm")
+    return round_for_report((F.col(aspect) - norm["mean"]) / norm["sd"], _SCORE_PLACES).alias(f"{aspect}_z")

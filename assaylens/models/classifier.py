@@ -4,12 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylens.scale.workspace import materialize
-
 INTERCEPT = "intercept"
 MAXIMUM_CLASSES = 200
 _REGULARISATION = 1e-3
@@ -25,16 +23,20 @@ class Classifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, label: Column, features: Sequence[str]) -> "Classifier":
-        """Learn to tell the values of ``label``, which is text and not null, from finite numeric features."""
-        examples = materialize(examples.select(label.alias("class"), *features))
-        classes = sorted(row["class"] for row in examples.select("class").distinct().take(MAXIMUM_CLASSES + 1))
+        """Learn to tell the values of ``label``, which is text and not null, from finite numeric features.
+
+        ``examples`` is read several times, so materialize it if it is costly.
+        """
+        classes = sorted(name for (name,) in examples.select(label).distinct().take(MAXIMUM_CLASSES + 1))
         if len(classes) > MAXIMUM_CLASSES:
             raise ValueError(f"The label has more than {MAXIMUM_CLASSES} values; is it free text?")
         if len(classes) < 2:
             return cls({name: {INTERCEPT: 0.0} for name in classes})
 
-        indexed = examples.withColumn("label", F.array_position(F.lit(classes), F.col("class")) - 1)
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(indexed)
+        vectors = examples.select(
+            (F.array_position(F.lit(classes), label) - 1).alias("label"),
+            array_to_vector(F.array(*features)).alias("features"),
+        )
         model = LogisticRegression(family="multinomial", regParam=_REGULARISATION).fit(vectors)
         weights = {}
         for name, intercept, slopes in zip(classes, model.interceptVector, model.coefficientMatrix.toArray()):

@@ -17,7 +17,7 @@ SHORTEST_SEGMENT = 10
 # A cut must gain this many times the noise variance times the log of the series' length.
 CUT_PENALTY = 3
 # Gains this close to the best, relatively, are ties that only rounding tells apart.
-_TIE = 1e-12
+_TIE = 1e-10
 
 
 def linear_drift(results: DataFrame, projection_days: float = PROJECTION_DAYS) -> DataFrame:

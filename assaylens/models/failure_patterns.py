@@ -4,7 +4,7 @@ from functools import reduce
 from itertools import combinations
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from assaylens.functions.clock import month_of
@@ -12,64 +12,68 @@ from assaylens.functions.status import out_of_spec
 from assaylens.scale.workspace import materialize
 
 DIMENSIONS = ("product", "instrument_id", "analyst_id", "month")
+# Fewer failures than this are an incident, not a pattern.
+MINIMUM_FAILURES = 5
 # A log-likelihood ratio below this turns up by chance somewhere among a few million combinations.
 MINIMUM_EVIDENCE = 15.0
 
+_COUNTS = ("result_count", "oos_count")
+
 
 def failure_patterns(results: DataFrame, patterns: int = 10, max_conditions: int = 2) -> DataFrame:
     """Up to ``patterns`` combinations of product, instrument, analyst and month, the strongest first.
 
-    A null in a pattern means "any". Each step picks the combination whose failure rate differs most
-    convincingly from the rest, by the binomial log-likelihood ratio (``evidence``), and then sets its
-    results aside. So no failure is explained twice, and a pattern's figures cover only the results that
-    no stronger pattern has taken.
+    A null in a pattern means "any". Each step picks the combination whose failure rate exceeds that of the
+    rest most convincingly, by the binomial log-likelihood ratio (``evidence``), and then sets its results
+    aside. So no failure is explained twice, and a pattern's figures cover only the results that no stronger
+    pattern has taken.
     """
     cells = materialize(
         results.withColumn("month", month_of())
         .groupBy(*DIMENSIONS)
         .agg(F.count("*").alias("result_count"), F.count_if(out_of_spec()).alias("oos_count"))
     )
-    total, failures = cells.agg(F.sum("result_count"), F.sum("oos_count")).first()
-    # A combination without failures can never be picked, and nearly all are of that kind.
-    candidates = materialize(_totals(_combinations(cells, max_conditions)).where(F.col("oos_count") > 0))
+    total, failures = cells.agg(*[F.zeroifnull(F.sum(name)) for name in _COUNTS]).first()
+    combination = _combinations(max_conditions)
+    candidates = _candidates(cells.select(combination, *_COUNTS))
 
-    found = _strongest(candidates, 1, 0, 0).limit(0)
+    found = []
     for rank in range(1, patterns + 1):
-        strongest = materialize(_strongest(candidates, total or 1, failures or 0, rank))
-        pattern = strongest.first()
-        if pattern is None:
+        found.append(materialize(_strongest(candidates, total, failures, rank)))
+        pattern = found[-1].first()
+        if pattern is None or rank == patterns:
             break
-        found = found.unionByName(strongest)
-        matches = reduce(and_, (F.col(name).eqNullSafe(pattern[name]) for name in DIMENSIONS if pattern[name] is not None))
-        taken = cells.where(matches).withColumns({name: -F.col(name) for name in ("result_count", "oos_count")})
-        remaining = _totals(candidates.unionByName(_combinations(taken, max_conditions)))
-        candidates = materialize(remaining.where(F.col("oos_count") > 0))
-        cells = cells.where(~matches)
+        taken = cells.where(_matches(pattern)).select(combination, *[-F.col(name) for name in _COUNTS])
+        candidates, cells = _candidates(candidates.union(taken)), cells.where(~_matches(pattern))
         total, failures = total - pattern.result_count, failures - pattern.oos_count
-    return found
+    return reduce(DataFrame.union, found)
+
+
+def _combinations(max_conditions: int) -> Column:
+    """Turns a cell into one row for every combination of its known values, with null for the other dimensions."""
 
+    def projected(subset: tuple[str, ...]) -> Column:
+        known = reduce(and_, (F.col(name).isNotNull() for name in subset))
+        values = [(F.col(name) if name in subset else F.lit(None)).alias(name) for name in DIMENSIONS]
+        return F.when(known, F.struct(*values))
 
-def _combinations(cells: DataFrame, max_conditions: int) -> DataFrame:
-    """Each cell once for every combination of its known values, with null for the other dimensions."""
     subsets = [subset for size in range(1, max_conditions + 1) for subset in combinations(DIMENSIONS, size)]
-    projections = [
-        F.when(
-            reduce(and_, (F.col(name).isNotNull() for name in subset)),
-            F.struct(*[F.when(F.lit(name in subset), F.col(name)).alias(name) for name in DIMENSIONS]),
-        )
-        for subset in subsets
-    ]
-    expanded = cells.select(F.explode(F.array(*projections)).alias("pattern"), "result_count", "oos_count")
-    return expanded.dropna(subset="pattern").select("pattern.*", "result_count", "oos_count")
+    return F.inline(F.array_compact(F.array(*map(projected, subsets))))
+
+
+def _candidates(counts: DataFrame) -> DataFrame:
+    """Add up the counts of each combination. One that falls below the minimum can never come back."""
+    totals = counts.groupBy(*DIMENSIONS).agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    return materialize(totals.where(F.col("oos_count") >= MINIMUM_FAILURES))
 
 
-def _totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*DIMENSIONS).agg(*[F.sum(name).alias(name) for name in ("result_count", "oos_count")])
+def _matches(pattern: Row) -> Column:
+    return reduce(and_, (F.col(name).eqNullSafe(pattern[name]) for name in DIMENSIONS if pattern[name] is not None))
 
 
 def _strongest(candidates: DataFrame, total: int, failures: int, rank: int) -> DataFrame:
     """The best supported candidate among ``total`` results with ``failures``, if any is supported enough."""
-    size, failed = F.col("result_count"), F.col("oos_count")
+    size, failed = map(F.col, _COUNTS)
     evidence = (
         _log_likelihood(failed, size)
         + _log_likelihood(failures - failed, total - size)
@@ -90,6 +94,5 @@ def _strongest(candidates: DataFrame, total: int, failures: int, rank: int) -> D
 
 
 def _log_likelihood(failures: Column, total: Column) -> Column:
-    """The log-likelihood of a binomial outcome at its own rate."""
-    terms = (F.when(count > 0, count * F.log(F.try_divide(count, total))).otherwise(0.0) for count in (failures, total - failures))
-    return sum(terms)
+    """The log-likelihood of a binomial outcome at its own rate. Spark's log of zero is null."""
+    return sum(F.zeroifnull(count * F.log(F.try_divide(count, total))) for count in (failures, total - failures))

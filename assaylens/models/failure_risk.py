@@ -8,6 +8,7 @@ from assaylens.functions.status import out_of_spec
 from assaylens.models.classifier import Classifier
 from assaylens.operators.analysis import in_batch_tests
 from assaylens.scale.lookup import Lookup
+from assaylens.scale.workspace import materialize
 
 # Whose track record counts, and the look-backs in days that show whether it has lately got worse.
 TRACK_RECORDS = {"product": (90, 14), "instrument_id": (14, 2), "analyst_id": (30,)}
@@ -39,7 +40,8 @@ def risk_features(results: DataFrame, cutoff: str) -> DataFrame:
         record = _track_record(marked, subject, look_backs, overall_rate)
         featured = Lookup.of(record, [subject, "day"]).attach(featured, match_nulls=True)
     failed_before = F.when(F.col("failed_at") < F.col("test_date"), 1.0).otherwise(0.0)
-    return featured.withColumn("batch_failed_before", failed_before).select("sample_id", "is_oos", "is_training", *FEATURES)
+    featured = featured.withColumn("batch_failed_before", failed_before)
+    return materialize(featured.select("sample_id", "is_oos", "is_training", *FEATURES))
 
 
 def _track_record(marked: DataFrame, subject: str, look_backs: tuple[int, ...], overall_rate: float) -> DataFrame:
@@ -50,7 +52,7 @@ def _track_record(marked: DataFrame, subject: str, look_backs: tuple[int, ...],
 
     def rate_since(start: int, prior: Column) -> Column:
         frame = timeline.rangeBetween(start, -1)
-        failures, results = (F.coalesce(F.sum(name).over(frame), F.lit(0)) for name in ("failures", "results"))
+        failures, results = (F.zeroifnull(F.sum(name).over(frame)) for name in ("failures", "results"))
         return (failures + _PRIOR_RESULTS * prior) / (results + _PRIOR_RESULTS)
 
     ever = rate_since(Window.unboundedPreceding, F.lit(overall_rate))

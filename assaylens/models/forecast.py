@@ -32,7 +32,7 @@ def forecast_batch_means(means: DataFrame, start: str) -> DataFrame:
     level = F.try_divide(F.sum("total").over(history), F.sum("tests").over(history))
     for horizon in HORIZONS:
         recent = timeline.rangeBetween(-horizon, -1)
-        total, count = (F.coalesce(F.sum(name).over(recent), F.lit(0)) for name in ("total", "tests"))
+        total, count = (F.zeroifnull(F.sum(name).over(recent)) for name in ("total", "tests"))
         level = (total + PRIOR_TESTS * level) / (count + PRIOR_TESTS)
 
     first_day = moment(start).cast("date")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assaylens.operators.analysis import baseline_results
 from assaylens.scale.lookup import Lookup
-from assaylens.scale.workspace import materialize
+from assaylens.scale.workspace import materialize, materialize_as_table
 from assaylens.schema import RESULT
 
 # No eigenvalue of the system is below 1, so the offsets are off by no more than the residual's length.
@@ -107,7 +107,9 @@ def _solve(cells: _Cells) -> DataFrame:
     tolerance, last_energy = None, math.inf
     while True:
         length, energy, mean_step = state.agg(
-            F.sqrt(F.var_pop(residual) * F.count("*")), F.sum(residual * residual / diagonal), F.avg(residual / diagonal)
+            F.sqrt(F.var_pop(residual) * F.count("*")),
+            F.sum(residual * residual / diagonal),
+            F.avg(residual / diagonal),
         ).first()
         if length is None:
             return state
@@ -118,7 +120,7 @@ def _solve(cells: _Cells) -> DataFrame:
             return state
 
         conjugate = residual / diagonal - mean_step + energy / last_energy * direction
-        state = materialize(cells.with_image(state.withColumn("direction", conjugate)))
+        state = materialize_as_table(cells.with_image(state.withColumn("direction", conjugate)))
         stride = energy / state.agg(F.sum(direction * F.col("image"))).first()[0]
         state = state.withColumns(
             {"offset": F.col("offset") + stride * direction, "residual": residual - stride * F.col("image")}

@@ -105,9 +105,13 @@ def analyse(rows: DataFrame, *, date_format: str | None = None, strict: bool = F
 
 
 def label(results: DataFrame, limits: Lookup, keep_unmatched: bool = False) -> DataFrame:
-    """Attach ``limits`` to the results and add ``is_oos``, ``is_oot`` and ``qc_status``."""
+    """Attach ``limits`` to the results and add ``is_oos``, ``is_oot`` and ``qc_status``.
+
+    Limits and labels that the results carry from an earlier analysis are replaced.
+    """
+    stale = set(limits.table.columns) - set(limits.keys)
     return (
-        limits.attach(results, "left" if keep_unmatched else "inner")
+        limits.attach(results.drop(*stale), "left" if keep_unmatched else "inner")
         .withColumns({"is_oos": out_of_spec(), "is_oot": out_of_trend()})
         .withColumn("qc_status", worst_status(F.col("is_oos"), F.col("is_oot")))
     )

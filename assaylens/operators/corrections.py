@@ -99,12 +99,9 @@ def version_history(results: DataFrame, corrections: DataFrame) -> DataFrame:
     revisions = materialize(_revisions(samples, usable(corrections)))
     originals = samples.withColumn("version", F.lit(0))
     ends = revisions.select("sample_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
-    versions = originals.unionByName(revisions, allowMissingColumns=True)
-    return (
-        Lookup.of(ends, ["sample_id", "version"])
-        .attach(versions, "left")
-        .select("sample_id", "version", "correction_id", RESULT, "valid_from", "valid_to", out_of_spec().alias("is_oos"))
-    )
+    versions = originals.unionByName(revisions, allowMissingColumns=True).withColumn("is_oos", out_of_spec())
+    ended = Lookup.of(ends, ["sample_id", "version"]).attach(versions, "left")
+    return ended.select("sample_id", "version", "correction_id", RESULT, "valid_from", "valid_to", "is_oos")
 
 
 def _revisions(samples: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -1,13 +1,18 @@
 """Faults in stored results that the input rules cannot see."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assaylens.functions.clock import hours_between, month_of
 from assaylens.functions.status import in_spec, out_of_spec
 from assaylens.operators.analysis import has_baseline
 from assaylens.scale.lookup import Lookup
+from assaylens.scale.workspace import materialize
 from assaylens.schema import BATCH_TEST, MEASUREMENT_COLUMNS, RESULT, SPEC_LOWER, SPEC_UPPER
 
+# A result that takes longer than this to arrive has missed the weekly review.
+LATE_AFTER_HOURS = 7 * 24
+
 
 def products_without_limits(results: DataFrame) -> DataFrame:
     """The named products that have too few in-spec results for control limits."""
@@ -51,7 +56,7 @@ def double_entries(results: DataFrame) -> DataFrame:
     # compared in full, which weeds out chance collisions.
     marked = results.select(*MEASUREMENT_COLUMNS, F.xxhash64(*content).alias("fingerprint"))
     repeated = marked.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
-    candidates = Lookup.of(repeated, ["fingerprint"]).attach(marked, "semi")
+    candidates = materialize(Lookup.of(repeated, ["fingerprint"]).attach(marked, "semi"))
     groups = (
         candidates.groupBy(*content)
         .agg(F.min("sample_id").alias("first_sample_id"), F.count("*").alias("copy_count"))
@@ -85,3 +90,36 @@ def catalog_mismatches(results: DataFrame, catalog: DataFrame) -> DataFrame:
             F.sum((in_spec() != F.col(RESULT).between(lower, upper)).cast("long")).alias("verdict_changes"),
         )
     )
+
+
+def misspelt_products(results: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The unregistered product codes that differ from one registered code only in case, spaces or dashes.
+
+    The analysis takes each spelling for a product of its own, so these results miss their product's limits.
+    """
+    only_match = F.when(F.count("*") == 1, F.min("product")).alias("registered_product")
+    registered = Lookup.of(catalog.groupBy(_plain_code()).agg(only_match), ["plain_code"])
+    spellings = results.groupBy("product").agg(
+        F.count("*").alias("result_count"),
+        F.count_if(out_of_spec()).alias("oos_count"),
+        F.max("test_date").alias("last_test_date"),
+    )
+    matched = registered.attach(spellings.select("*", _plain_code()), salt_by=["product"])
+    return matched.where(F.col("product") != F.col("registered_product")).drop("plain_code")
+
+
+def _plain_code() -> Column:
+    return F.lower(F.regexp_replace("product", r"[\s\p{Z}\p{Pd}]", "")).alias("plain_code")
+
+
+def arrival_delays(results: DataFrame) -> DataFrame:
+    """For each instrument and month of testing, how long its results took to arrive and how many were late."""
+    delay = hours_between("test_date", "received_at")
+    return results.groupBy("instrument_id", month_of().alias("month")).agg(
+        F.count("*").alias("result_count"),
+        F.count_if(delay.isNull()).alias("undated_count"),
+        F.count_if(delay > LATE_AFTER_HOURS).alias("late_count"),
+        F.count_if((delay > LATE_AFTER_HOURS) & out_of_spec()).alias("late_oos_count"),
+        F.avg(delay).alias("mean_delay_hours"),
+        F.max(delay).alias("max_delay_hours"),
+    )

@@ -5,14 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assaylens.functions.clock import MICROS_PER_HOUR, day_of, hours_between, to_micros
-from assaylens.functions.status import out_of_spec
+from assaylens.functions.clock import MICROS_PER_HOUR, day_of, hours_between, quarter_of, to_micros
+from assaylens.functions.status import out_of_spec, worst_status
 from assaylens.operators.analysis import in_batch_tests
 from assaylens.scale.components import connected_components
 from assaylens.scale.lookup import Lookup
 from assaylens.scale.series import Series
 from assaylens.scale.workspace import materialize
-from assaylens.schema import BATCH_TEST, RESULT
+from assaylens.schema import BATCH_TEST, OOS, OOT, RESULT
 
 CONTEXT_HOURS = 24
 
@@ -42,6 +42,48 @@ def retests(results: DataFrame) -> DataFrame:
     )
 
 
+def batch_standing(summary: DataFrame) -> DataFrame:
+    """Each batch over all its tests, with the ``action`` that they call for.
+
+    That is ``hold`` if its latest test failed, ``investigate`` if an earlier one did (a passing retest does not
+    undo a failure), ``review`` if any was out of trend, and else ``none``.
+    """
+    batches = summary.groupBy("product", "batch_id").agg(
+        F.count("*").alias("test_count"),
+        F.count_if(F.col("batch_status") == OOS).alias("failed_tests"),
+        F.min("test_date").alias("first_test_date"),
+        F.max("test_date").alias("last_test_date"),
+        worst_status(F.max("oos_count") > 0, F.max("oot_count") > 0).alias("worst_status"),
+        worst_status(*[F.max_by(name, "test_date") > 0 for name in ("oos_count", "oot_count")]).alias("latest_status"),
+    )
+    action = (
+        F.when(F.col("latest_status") == OOS, "hold")
+        .when(F.col("worst_status") == OOS, "investigate")
+        .when(F.col("worst_status") == OOT, "review")
+    )
+    return batches.withColumn("action", action.otherwise("none"))
+
+
+def investigation_progress(results: DataFrame, investigations: DataFrame) -> DataFrame:
+    """For each product and quarter, how many failures have no investigation, an open one or only closed ones."""
+    cases = investigations.groupBy("sample_id").agg(
+        F.bool_or(F.col("closed_at").isNull()).alias("is_open"), F.max("closed_at").alias("closed_at")
+    )
+    is_open = F.col("is_open")
+    return (
+        Lookup.of(cases, ["sample_id"])
+        .attach(results.where(out_of_spec()), "left")
+        .groupBy("product", quarter_of().alias("quarter"))
+        .agg(
+            F.count("*").alias("oos_count"),
+            F.count_if(is_open.isNull()).alias("uninvestigated_count"),
+            F.count_if(is_open).alias("open_count"),
+            F.count_if(~is_open).alias("closed_count"),
+            F.avg(F.when(~is_open, hours_between("test_date", "closed_at") / 24)).alias("mean_days_to_close"),
+        )
+    )
+
+
 def instrument_context(results: DataFrame, hours: int = CONTEXT_HOURS) -> DataFrame:
     """For each failure, the other results of its instrument up to ``hours`` before or after."""
     timed = results.withColumn("instant", to_micros())
@@ -90,7 +132,7 @@ def _totals_near_failures(
     to_end = timeline.rangeBetween(Window.unboundedPreceding, radius)
     before_start = timeline.rangeBetween(Window.unboundedPreceding, -radius - 1)
     totals = panes.withColumns(
-        {name: F.sum(name).over(to_end) - F.coalesce(F.sum(name).over(before_start), F.lit(0)) for name in values}
+        {name: F.sum(name).over(to_end) - F.zeroifnull(F.sum(name).over(before_start)) for name in values}
     )
     wanted = totals.where(F.col("has_failure") & (F.col("pane") == pane_of(instant)))
     return Lookup.of(wanted.select(*keys, instant, *values), [*keys, "instant"])

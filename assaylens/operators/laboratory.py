@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.functions.clock import month_of
-from assaylens.functions.moments import stable_sd
-from assaylens.functions.numeric import snap_to_zero
+from assaylens.functions.moments import squared_deviations, stable_sd
+from assaylens.functions.numeric import NOISE, snap_to_zero
 from assaylens.functions.status import in_spec, is_flagged, out_of_spec
+from assaylens.operators.analysis import in_batch_tests
 from assaylens.scale.lookup import Lookup
 from assaylens.scale.workspace import materialize
 from assaylens.schema import BATCH_TEST, RESULT
 
+# A replicate this many standard errors from its siblings turns up by chance once in 15,000.
+DISCORDANT_SCORE = 4.0
+
 
 def flags_against_expectation(analysed: DataFrame) -> DataFrame:
     """Each instrument's flags beside the number that its mix of products would lead one to expect.
@@ -84,3 +88,39 @@ def repeatability(results: DataFrame) -> DataFrame:
         snap_to_zero(F.sqrt(F.sum(weight * rsd * rsd) / F.sum(weight))).alias("pooled_rsd_pct"),
         snap_to_zero(F.max(rsd)).alias("max_rsd_pct"),
     )
+
+
+def stray_replicates(results: DataFrame) -> DataFrame:
+    """The one result of a batch test that disagrees with the others by far more than the method's scatter.
+
+    That points to a slip in the laboratory rather than to the batch. The scatter is the product's pooled SD
+    within its batch tests without a failure. It takes three results to tell which one is astray; a test whose
+    lowest and highest lie equally far out has none.
+    """
+    value, size = F.col(RESULT), F.col("size")
+    tests = materialize(
+        in_batch_tests(results)
+        .groupBy(*BATCH_TEST)
+        .agg(
+            F.count("*").alias("size"),
+            F.avg(value).alias("mean"),
+            F.min(value).alias("lowest"),
+            F.max(value).alias("highest"),
+            F.when(F.bool_and(in_spec()), squared_deviations(value)).alias("squares"),
+        )
+    )
+    pooled_sd = F.sqrt(F.try_divide(F.sum("squares"), F.sum(size - 1))).alias("replicate_sd")
+    scatter = tests.dropna(subset="squares").groupBy("product").agg(pooled_sd).where(F.col("replicate_sd") > NOISE)
+
+    lean = F.col("highest") + F.col("lowest") - 2 * F.col("mean")
+    farthest = F.when(lean > NOISE, F.col("highest")).when(lean < -NOISE, F.col("lowest"))
+    others = F.try_divide(size * F.col("mean") - farthest, size - 1)
+    score = (farthest - others) * F.sqrt((size - 1) / size) / F.col("replicate_sd")
+    suspects = (
+        Lookup.of(scatter, ["product"])
+        .attach(tests, salt_by=BATCH_TEST)
+        .select(*BATCH_TEST, farthest.alias(RESULT), others.alias("others_mean_pct"), score.alias("score"))
+        .where(F.abs("score") > DISCORDANT_SCORE)
+    )
+    identified = results.select("sample_id", *BATCH_TEST, "analyst_id", "instrument_id", RESULT)
+    return Lookup.of(suspects, [*BATCH_TEST, RESULT]).attach(identified)

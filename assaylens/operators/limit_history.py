@@ -52,7 +52,7 @@ def label_without_hindsight(results: DataFrame) -> DataFrame:
         "product",
         "test_date",
         RESULT,
-        F.coalesce(count, F.lit(0)).alias("baseline_n"),
+        F.zeroifnull(count).alias("baseline_n"),
         CONTROL_LOWER,
         CONTROL_UPPER,
         worst_status(out_of_spec(), out_of_trend(NOISE)).alias("qc_status"),

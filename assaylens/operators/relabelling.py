@@ -25,7 +25,8 @@ def status_changes(results: DataFrame, before: Lookup, after: Lookup, result_bef
     A status is null where the product has no limits. Both labels are worked out on the same row, so the
     two versions of the table need not be joined.
     """
-    labelled = _with_status(_with_status(results, before, result_before, "status_before"), after, RESULT, "status_after")
+    labelled = _with_status(results, before, result_before, "status_before")
+    labelled = _with_status(labelled, after, RESULT, "status_after")
     return labelled.where(~F.col("status_before").eqNullSafe(F.col("status_after")))
 
 

@@ -1,8 +1,6 @@
 """Patterns on a control chart that signal a shift although no single point passes a limit."""
 
-from functools import reduce
 from itertools import pairwise
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +9,12 @@ from assaylens.functions.numeric import NOISE
 from assaylens.operators.ordering import observation_order
 from assaylens.scale.lookup import Lookup
 from assaylens.scale.series import Series
-from assaylens.schema import RESULT
+from assaylens.schema import BATCH_TEST, RESULT
 
 # Zone rules: so many points, of the last so many, lie more than so many SDs to one side of the mean.
 ZONE_RULES = {"two_of_three": (2, 3, 2), "four_of_five": (4, 5, 1), "eight_one_side": (8, 8, 0)}
 TREND_RULE = "six_trending"
 TREND_LENGTH = 6
-_DIRECTIONS = {"up": 1, "down": -1}
 
 
 def rule_signals(results: DataFrame, limits: Lookup) -> DataFrame:
@@ -25,24 +22,33 @@ def rule_signals(results: DataFrame, limits: Lookup) -> DataFrame:
     longest = max(TREND_LENGTH, *(length for _, length, _ in ZONE_RULES.values()))
     lags = {f"back_{distance}": (RESULT, distance) for distance in range(1, longest)}
     points = [F.col(name) for name in (RESULT, *lags)]
-    charted = results.select("sample_id", "product", "test_date", "batch_id", "replicate", RESULT)
+    charted = results.select("sample_id", *BATCH_TEST, "replicate", RESULT)
     windows = Series.of(charted, ["product"], observation_order()).lagged(lags).joined(limits).rows
 
-    signals = []
-    for direction, sign in _DIRECTIONS.items():
-        tests = {rule: _in_zone(points[:length], sign, hits, sds) for rule, (hits, length, sds) in ZONE_RULES.items()}
-        tests[TREND_RULE] = _trending(points[:TREND_LENGTH], sign)
-        for rule, holds in tests.items():
-            signals.append(F.when(holds, F.struct(F.lit(rule).alias("rule"), F.lit(direction).alias("direction"))))
-    found = windows.select("sample_id", "product", F.explode(F.array(*signals)).alias("signal"))
-    return found.dropna(subset="signal").select("sample_id", "signal.rule", "product", "signal.direction")
-
-
-def _in_zone(points: list[Column], sign: int, hits: int, sds: int) -> Column:
-    """``points`` run from the newest, which must be a hit itself. An incomplete window gives null."""
-    far = [sign * (point - F.col("reference_mean")) - sds * F.col("reference_sd") > NOISE for point in points]
-    return far[0] & (sum(is_far.cast("int") for is_far in far) >= hits)
-
-
-def _trending(points: list[Column], sign: int) -> Column:
-    return reduce(and_, (sign * (newer - older) > NOISE for newer, older in pairwise(points)))
+    signs = {rule: _zone_sign(points[:length], hits, sds) for rule, (hits, length, sds) in ZONE_RULES.items()}
+    signs[TREND_RULE] = _trend_sign(points[:TREND_LENGTH])
+    direction = F.when(F.col("sign") > 0, "up").otherwise("down")
+    return (
+        windows.withColumns(signs)
+        .unpivot(["sample_id", "product"], list(signs), "rule", "sign")
+        .dropna(subset="sign")
+        .select("sample_id", "rule", "product", direction.alias("direction"))
+    )
+
+
+def _zone_sign(points: list[Column], hits: int, sds: int) -> Column:
+    """1 or -1 if the rule holds above or below the mean, else null.
+
+    ``points`` run from the newest, which must be a hit itself. A missing point makes the sum null.
+    """
+    deviations = [point - F.col("reference_mean") for point in points]
+    sign, margin = F.signum(deviations[0]), sds * F.col("reference_sd") + NOISE
+    far = [sign * deviation > margin for deviation in deviations]
+    return F.when(far[0] & (sum(is_far.cast("double") for is_far in far) >= hits), sign)
+
+
+def _trend_sign(points: list[Column]) -> Column:
+    """1 or -1 if all points are there and strictly rise or fall towards the newest, else null."""
+    steps = [newer - older for newer, older in pairwise(points)]
+    sign = F.when(F.least(*steps) > NOISE, 1.0).when(F.greatest(*steps) < -NOISE, -1.0)
+    return F.when(points[-1].isNotNull(), sign)

@@ -99,12 +99,12 @@ def load_outcomes(uploads: DataFrame, stored: DataFrame) -> DataFrame:
     valid = (F.col("verdict") == ACCEPTED).alias("valid")
     checked = Lookup.of(upload_report(uploads).select("upload_id", "row_count", valid), ["upload_id"])
     claims = checked.attach(uploads.select("upload_id", "sample_id")).where("valid")
-    first_claims = claims.groupBy("sample_id").agg(F.min("upload_id").alias("upload_id"))
-    holders = stored.select(F.col("sample_id").alias("held_id"), F.col("upload_id").alias("holder"))
-    taken = (F.col("sample_id") == F.col("held_id")) & ~F.col("holder").eqNullSafe(F.col("upload_id"))
-    owned = first_claims.join(holders, taken, "anti").groupBy("upload_id").agg(F.count("*").alias("owned"))
+    first_claims = Lookup.of(claims.groupBy("sample_id").agg(F.min("upload_id").alias("upload_id")), ["sample_id"])
+    holders = first_claims.attach(stored.select("sample_id", F.col("upload_id").alias("holder")))
+    taken = holders.where(~F.col("holder").eqNullSafe(F.col("upload_id"))).select("sample_id")
+    owned = first_claims.table.join(taken, "sample_id", "anti").groupBy("upload_id").agg(F.count("*").alias("owned"))
 
-    clashing = F.when(F.col("valid"), F.col("row_count") - F.coalesce("owned", F.lit(0)))
+    clashing = F.when(F.col("valid"), F.col("row_count") - F.zeroifnull("owned"))
     return checked.table.join(owned, "upload_id", "left").select(
         "upload_id",
         F.when(~F.col("valid"), INVALID).when(clashing > 0, ID_CLASH).otherwise(LOADED).alias("outcome"),

@@ -140,5 +140,5 @@ def _violation_counts(rows: DataFrame, by: Sequence[str], tests: dict[str, Colum
         **{f"{rule}_rows": F.col(rule) for rule in tests},
     }
     return samples.groupBy(*by).agg(
-        *[F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in totals.items()]
+        *[F.zeroifnull(F.sum(value)).alias(name) for name, value in totals.items()]
     )

@@ -5,11 +5,21 @@ from pyspark.sql import functions as F
 
 from assaylens.operators import data_quality
 from assaylens.operators.analysis import Analysis
-from assaylens.plans.shared_sql import ANALYSIS, IN_SPEC, labelled
+from assaylens.operators.ordering import result_order
+from assaylens.operators.validation import validate
+from assaylens.plans.shared_sql import ANALYSIS, CHART_ORDER, IN_SPEC, labelled
 from assaylens.schema import BATCH_TEST, CONTROL_LOWER, CONTROL_UPPER, RESULT
 from assaylens.sources.tables import read_results, read_table
 
 
+def validated_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored results, checked against every input rule and listed by product, date, batch and replicate."""
+    return validate(read_results(spark, data_dir)).orderBy(*result_order())
+
+
+VALIDATED_RESULTS_SQL = f"FROM assay_results ORDER BY product NULLS LAST, {CHART_ORDER}"
+
+
 def baseline_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that have too few in-spec results for control limits."""
     return data_quality.products_without_limits(read_results(spark, data_dir))
@@ -83,3 +93,34 @@ FROM assay_results
 LEFT JOIN (SELECT product, spec_lower_pct AS low, spec_upper_pct AS high FROM product_catalog) USING (product)
 WHERE low IS NULL OR low <> spec_lower_pct OR high <> spec_upper_pct
 GROUP BY ALL"""
+
+
+def product_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt product codes, each with the registered product that was probably meant."""
+    catalog = read_table(spark, data_dir, "product_catalog")
+    return data_quality.misspelt_products(read_results(spark, data_dir), catalog)
+
+
+PRODUCT_CODE_VARIANTS_SQL = rf"""
+WITH registered AS (
+    SELECT product AS registered_product, lower(regexp_replace(product, '[\s\pZ\p{{Pd}}]', '', 'g')) AS code
+    FROM product_catalog QUALIFY count(*) OVER (PARTITION BY code) = 1)
+SELECT product, count(*) AS result_count, count(*) FILTER (NOT {IN_SPEC}) AS oos_count,
+    max(test_date) AS last_test_date, registered_product
+FROM assay_results JOIN registered ON code = lower(regexp_replace(product, '[\s\pZ\p{{Pd}}]', '', 'g'))
+WHERE product <> registered_product GROUP BY ALL"""
+
+
+def result_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each instrument's results arrive, month by month, and how many failures were among the late."""
+    return data_quality.arrival_delays(read_results(spark, data_dir))
+
+
+RESULT_ARRIVAL_DELAYS_SQL = f"""
+SELECT instrument_id, date_trunc('month', test_date)::DATE AS month, count(*) AS result_count,
+    count(*) - count(received_at) AS undated_count, count(*) FILTER (late) AS late_count,
+    count(*) FILTER (late AND NOT {IN_SPEC}) AS late_oos_count,
+    avg(delay) AS mean_delay_hours, max(delay) AS max_delay_hours
+FROM (SELECT *, (epoch_us(received_at) - epoch_us(test_date)) / 3600e6 AS delay,
+    received_at > test_date + INTERVAL 7 DAY AS late FROM assay_results)
+GROUP BY ALL"""

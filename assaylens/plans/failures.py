@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaylens.models.failure_patterns import failure_patterns
 from assaylens.operators import failures
+from assaylens.operators.analysis import Analysis, summarise_batches
 from assaylens.operators.sketches import frequent_failure_sources
-from assaylens.plans.shared_sql import IN_BATCH_TEST, IN_SPEC
-from assaylens.sources.tables import read_results
+from assaylens.plans.shared_sql import ANALYSIS, IN_BATCH_TEST, IN_SPEC, labelled, summarised
+from assaylens.sources.tables import read_results, read_table
 
 
 def retest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,40 @@ SELECT * EXCLUDE mean, lead(test_date) OVER in_turn AS retest_date,
 FROM tests WINDOW in_turn AS (PARTITION BY product, batch_id ORDER BY test_date) QUALIFY oos_count > 0"""
 
 
+def batch_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each batch needs after all its tests: a hold, an investigation, a review or nothing."""
+    return failures.batch_standing(summarise_batches(Analysis.fit(read_results(spark, data_dir)).all_labelled))
+
+
+BATCH_DISPOSITIONS_SQL = f"""
+WITH {ANALYSIS}, judged AS ({labelled("assay_results LEFT JOIN limits USING (product)")})
+SELECT product, batch_id, count(*) AS test_count, count(*) FILTER (oos_count > 0) AS failed_tests,
+    min(test_date) AS first_test_date, max(test_date) AS last_test_date,
+    arg_max(batch_status, (oos_count, oot_count)) AS worst_status, arg_max(batch_status, test_date) AS latest_status,
+    CASE WHEN latest_status = 'OOS' THEN 'hold' WHEN failed_tests > 0 THEN 'investigate'
+        WHEN worst_status = 'OOT' THEN 'review' ELSE 'none' END AS action
+FROM ({summarised("judged")}) GROUP BY product, batch_id"""
+
+
+def investigation_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each product's failures still lack a closed investigation, by quarter."""
+    investigations = read_table(spark, data_dir, "investigations")
+    return failures.investigation_progress(read_results(spark, data_dir), investigations)
+
+
+INVESTIGATION_BACKLOG_SQL = f"""
+WITH failed AS (
+    SELECT sample_id, product, test_date, count(investigation_id) AS opened, count(closed_at) AS closed,
+        (epoch_us(max(closed_at)) - epoch_us(test_date)) / 86400e6 AS days
+    FROM assay_results LEFT JOIN investigations USING (sample_id) WHERE NOT {IN_SPEC}
+    GROUP BY sample_id, product, test_date)
+SELECT product, date_trunc('quarter', test_date)::DATE AS quarter, count(*) AS oos_count,
+    count(*) FILTER (opened = 0) AS uninvestigated_count, count(*) FILTER (closed < opened) AS open_count,
+    oos_count - uninvestigated_count - open_count AS closed_count,
+    avg(days) FILTER (closed = opened) AS mean_days_to_close
+FROM failed GROUP BY product, quarter"""
+
+
 def oos_instrument_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """What else each failure's instrument measured within a day, to tell instrument from product trouble."""
     return failures.instrument_context(read_results(spark, data_dir))

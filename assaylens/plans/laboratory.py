@@ -58,3 +58,24 @@ SELECT analysts.*, count(rsd) AS set_count,
     {snapped("sqrt(sum(weight * rsd * rsd) / sum(weight))")} AS pooled_rsd_pct,
     {snapped("max(rsd)")} AS max_rsd_pct
 FROM analysts LEFT JOIN replicate_sets USING (analyst_id) GROUP BY ALL"""
+
+
+def discordant_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single results that disagree with the other replicates of their test, in spec or not."""
+    return laboratory.stray_replicates(read_results(spark, data_dir))
+
+
+DISCORDANT_REPLICATES_SQL = f"""
+WITH placed AS (
+    SELECT *, assay_result_pct AS x, count(*) OVER test AS n, x - avg(x) OVER test AS deviation,
+        avg(x) OVER (test ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW) AS others,
+        bool_and{IN_SPEC} OVER test AS sound
+    FROM assay_results WHERE {IN_BATCH_TEST} WINDOW test AS (PARTITION BY product, batch_id, test_date)),
+scatter AS (
+    SELECT product, sqrt(sum(deviation ** 2) / sum(1 - 1 / n)) AS sd FROM placed WHERE sound AND n > 1
+    GROUP BY product HAVING sd > 1e-9)
+SELECT sample_id, product, batch_id, test_date, analyst_id, instrument_id, assay_result_pct,
+    others AS others_mean_pct, (x - others) / (sd * sqrt(1 + 1 / (n - 1))) AS score
+FROM placed JOIN scatter USING (product) WINDOW test AS (PARTITION BY product, batch_id, test_date)
+QUALIFY abs(score) > 4 AND abs(deviation) = max(abs(deviation)) OVER test
+    AND abs(max(deviation) OVER test + min(deviation) OVER test) > 1e-9"""

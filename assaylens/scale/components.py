@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.scale.lookup import Lookup
-from assaylens.scale.workspace import materialize
+from assaylens.scale.workspace import materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for step in count():
-        edges = materialize(_in_both_directions(edges))
+        edges = materialize_as_table(_in_both_directions(edges))
         merge = Lookup.of(_merge_targets(edges, step), ["node"])
         if not merge.row_count:
             break

@@ -15,7 +15,7 @@ from assaylens.scale.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.assaylens.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.assaylens.rowsPerTask"
-_DEFAULTS = {BROADCAST_BYTES_SETTING: 32 * 1024 * 1024, ROWS_PER_TASK_SETTING: 2_000_000}
+_DEFAULTS = {BROADCAST_BYTES_SETTING: 64 * 1024 * 1024, ROWS_PER_TASK_SETTING: 2_000_000}
 
 # A key that is not among this many most frequent ones holds too small a share to need salting.
 _SALTED_KEYS = 10_000
@@ -89,7 +89,7 @@ def _cell_bytes(field: StructField) -> Column:
         cell = F.to_json(cell)
     elif not isinstance(field.dataType, (StringType, BinaryType)):
         return F.lit(_SLOT_BYTES)
-    return _SLOT_BYTES + F.coalesce(F.octet_length(cell), F.lit(0)).cast("long")
+    return _SLOT_BYTES + F.zeroifnull(F.octet_length(cell)).cast("long")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

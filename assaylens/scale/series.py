@@ -17,7 +17,6 @@ from assaylens.scale.workspace import materialize
 _BLOCK = "_block"
 # Rises with the order of the rows, in steps of one within a block.
 _SLOT = "_slot"
-_BORDER_PANE = -1
 
 
 @dataclass(frozen=True)
@@ -26,17 +25,18 @@ class Series:
 
     blocks: DataFrame
     keys: tuple[str, ...]
+    block_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Series":
         """Sort ``rows``. ``order`` must tell all rows of a group apart."""
         # Range borders come from a sample. Materializing makes all later passes see the same blocks.
-        blocks = (
+        blocks = materialize(
             rows.repartitionByRange(*keys, *order)
             .sortWithinPartitions(*keys, *order)
             .withColumns({_BLOCK: F.spark_partition_id(), _SLOT: F.monotonically_increasing_id()})
         )
-        return cls(materialize(blocks), tuple(keys))
+        return cls(blocks, tuple(keys), max(blocks.rdd.getNumPartitions(), 1))
 
     @property
     def rows(self) -> DataFrame:
@@ -49,12 +49,11 @@ class Series:
 
     def numbered(self, name: str, start: int = 0) -> "Series":
         """Add each row's position in its group, counted from ``start`` without gaps."""
-        pieces = self.blocks.groupBy(_BLOCK, *self.keys).agg(
-            F.count("*").alias("_size"), F.min(_SLOT).alias("_first_slot")
-        )
-        rows_before = F.coalesce(F.sum("_size").over(self._earlier_blocks()), F.lit(0))
-        shifts = pieces.select(_BLOCK, *self.keys, (rows_before - F.col("_first_slot")).alias("_shift"))
-        shifted = Lookup.of(shifts, [_BLOCK, *self.keys]).attach(self.blocks, salt_by=[_SLOT], match_nulls=True)
+        piece = [_BLOCK, *self.keys]
+        sizes = self.blocks.groupBy(*piece).agg(F.count("*").alias("_size"), F.min(_SLOT).alias("_first"))
+        rows_before = F.zeroifnull(F.sum("_size").over(self._earlier_blocks()))
+        shifts = Lookup.of(sizes.select(*piece, (rows_before - F.col("_first")).alias("_shift")), piece)
+        shifted = shifts.attach(self.blocks, salt_by=[_SLOT], match_nulls=True)
         position = F.col(_SLOT) + F.col("_shift") + start
         return replace(self, blocks=shifted.withColumn(name, position).drop("_shift"))
 
@@ -67,16 +66,16 @@ class Series:
         at_start = F.col(_SLOT) < F.col("_first") + depth
         at_end = F.col(_SLOT) > F.col("_last") - depth
 
-        # The first rows of a block look back into other blocks. They do so in an extra window pane
-        # that holds a copy of the first and last rows of every block.
-        borders = marked.where(at_start | at_end).withColumn("_pane", F.lit(_BORDER_PANE))
+        # The first rows of a block look back into other blocks. They do so in one extra window pane,
+        # which holds a copy of the first and last rows of every block.
+        border_pane = self.block_count
         window = Window.partitionBy("_pane", *self.keys).orderBy(_SLOT)
-        values = {name: F.lag(column, distance).over(window) for name, (column, distance) in lags.items()}
         blocks = (
             marked.withColumn("_pane", F.col(_BLOCK))
-            .unionByName(borders)
-            .withColumns(values)
-            .where(at_start == (F.col("_pane") == _BORDER_PANE))
+            .unionByName(marked.where(at_start | at_end).withColumn("_pane", F.lit(border_pane)))
+            .repartitionById(self.block_count + 1, "_pane")
+            .withColumns({name: F.lag(*lag).over(window) for name, lag in lags.items()})
+            .where(at_start == (F.col("_pane") == border_pane))
             .drop("_pane", "_first", "_last")
         )
         return replace(self, blocks=blocks)
@@ -86,7 +85,7 @@ class Series:
         return self._accumulated(
             values,
             F.sum,
-            lambda carried, local: F.coalesce(carried, F.lit(0)) + F.coalesce(local, F.lit(0)),
+            lambda carried, local: F.zeroifnull(carried) + F.zeroifnull(local),
             include_current,
         )
 
@@ -97,29 +96,27 @@ class Series:
     def _accumulated(
         self,
         values: Mapping[str, Column],
-        aggregate: Callable[[Column], Column],
+        aggregate: Callable[[Column | str], Column],
         combine: Callable[[Column, Column], Column],
         include_current: bool,
     ) -> "Series":
-        # Joining on a struct lets null keys match, and lets the join and the window share one shuffle.
-        piece = F.struct(_BLOCK, *self.keys).alias("_piece")
-        summaries = self.blocks.groupBy(_BLOCK, *self.keys).agg(
-            *[aggregate(value).alias(name) for name, value in values.items()]
-        )
-        earlier = self._earlier_blocks()
+        piece, earlier = [_BLOCK, *self.keys], self._earlier_blocks()
+        summaries = self.blocks.groupBy(*piece).agg(*[aggregate(values[name]).alias(name) for name in values])
+        # Only the first group of a block can have begun in an earlier one. That leaves at most one row
+        # per partition to broadcast.
         carried = summaries.select(
-            piece, *[aggregate(F.col(name)).over(earlier).alias(f"_carried_{name}") for name in values]
-        )
-        frame = (
-            Window.partitionBy("_piece")
-            .orderBy(_SLOT)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
+            F.when(F.count("*").over(earlier) > 0, F.struct(*piece)).alias("_continued"),
+            F.struct(*[aggregate(name).over(earlier).alias(name) for name in values]).alias("_carried"),
+        ).dropna(subset="_continued")
+
+        last_row = Window.currentRow if include_current else -1
+        so_far = Window.partitionBy(*piece).orderBy(_SLOT).rowsBetween(Window.unboundedPreceding, last_row)
+        blocks = (
+            self.blocks.repartitionById(self.block_count, _BLOCK)
+            .withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
+            .join(F.broadcast(carried), F.struct(*piece) == F.col("_continued"), "left")
+            .withColumns({name: combine(F.col("_carried")[name], F.col(name)) for name in values})
         )
-        accumulated = {
-            name: combine(F.col(f"_carried_{name}"), aggregate(value).over(frame))
-            for name, value in values.items()
-        }
-        blocks = self.blocks.select("*", piece).join(carried, "_piece").withColumns(accumulated)
         return replace(self, blocks=blocks.drop(*carried.columns))
 
     def _earlier_blocks(self) -> WindowSpec:

@@ -42,6 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for the state of a loop that joins that state with itself.
+
+    A checkpoint inherits the planner's size estimate, which every such join squares, until planning takes
+    longer than the work. A written table starts again from its real size.
+    """
+    path = f"{shared_folder(rows.sparkSession)}/loop-state/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that the tail of one does not idle the cluster.
 

@@ -20,10 +20,14 @@ def _folder_of(product: Column) -> Column:
     return F.pmod(F.xxhash64(product), F.lit(PRODUCT_FOLDERS)).cast("int")
 
 
-def write_by_product(rows: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Replace the table at ``path``. ``order`` sorts each product and spreads a large one over many files."""
-    placed = rows.withColumn(_FOLDER, _folder_of(F.col("product"))).orderBy(_FOLDER, "product", *order)
-    placed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(_FOLDER).parquet(path)
+def write_by_product(rows: DataFrame, path: str, order: Sequence[str], *, already_ranged: bool = False) -> None:
+    """Replace the table at ``path``. ``order`` sorts each product and spreads a large one over many files.
+
+    Rows that are ``already_ranged``, that is range-partitioned by product and ``order``, are not shuffled again.
+    """
+    placed, keys = rows.withColumn(_FOLDER, _folder_of(F.col("product"))), [_FOLDER, "product", *order]
+    in_order = placed.sortWithinPartitions(*keys) if already_ranged else placed.orderBy(*keys)
+    in_order.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(_FOLDER).parquet(path)
     if not any(name.startswith(_FOLDER) for name in child_names(rows.sparkSession, path)):
         # A partitioned write of no rows leaves no file, and readers need one for the schema.
         rows.limit(0).write.parquet(f"{path}/{_FOLDER}=0")

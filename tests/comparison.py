@@ -15,7 +15,8 @@ def sql_result(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+            # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', can_have_nan = true)")
         return database.sql(sql).to_arrow_table()
 
 

@@ -9,6 +9,10 @@ from tests.awkward_tables import write_awkward_tables
 from tests.sessions import spread_out_session
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.01", help="the folder of sample tables within TEST_DATA_DIR")
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
@@ -29,8 +33,8 @@ def spread_out(spark) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_dir(request) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("sample"))
 
 
 @pytest.fixture(scope="session")

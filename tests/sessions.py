@@ -1,4 +1,7 @@
-"""Sessions in which small tables take the paths that huge ones would."""
+"""Sessions in which small tables take the paths that huge ones would, and running several at once."""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +16,23 @@ def spread_out_session(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "5")
+    # Compiling each stage takes longer than interpreting it over a few rows.
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
+    session.conf.set("spark.sql.codegen.factoryMode", "NO_CODEGEN")
     return session
 
 
+def run_ahead(request, action: Callable) -> Iterator[dict[tuple, Future]]:
+    """The body of a fixture that runs ``action`` for the parameters of every selected test that uses it.
+
+    On small tables Spark mostly waits for its planner, so a few cases at a time finish much sooner.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = [item.callspec.params for item in users if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {tuple(case[name] for name in sorted(case)): pool.submit(action, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

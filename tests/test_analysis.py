@@ -129,9 +129,9 @@ def test_a_filters_batch_count_ignores_its_statuses(example, products, statuses,
 def test_a_filter_closes_up_the_points_but_keeps_the_first_specification(spark):
     rows = worked_example()
     rows[0]["spec_upper_pct"] = 105.0
-    analysed = Analysis.fit(frame(spark, rows)).analysed
-    lines = charts.chart_lines(analysed)
-    whole = charts.chart_data(analysed, lines).where("qc_status = 'OOS'")
-    filtered = charts.chart_data(filter_results(analysed, statuses=["OOS"]), lines)
+    analysis = Analysis.fit(frame(spark, rows))
+    analysed = analysis.analysed
+    whole = charts.whole_chart_data(analysed, analysis.limits).where("qc_status = 'OOS'")
+    filtered = charts.filtered_chart_data(filter_results(analysed, statuses=["OOS"]), analysed)
     assert sorted(tuples(whole, "observation", "chart_spec_upper")) == [(14, 105.0), (15, 105.0)]
     assert sorted(tuples(filtered, "observation", "chart_spec_upper")) == [(0, 105.0), (1, 105.0)]

@@ -1,8 +1,8 @@
 """Results that SQL cannot state, against brute-force versions on one machine."""
 
 from collections import defaultdict
-from datetime import datetime, timedelta
-from math import dist, inf, log
+from datetime import datetime
+from math import dist, log
 from random import Random
 
 import numpy as np
@@ -162,7 +162,8 @@ def test_instrument_effects_when_labs_share_few_or_no_products(spark, tmp_path):
 
 def test_instrument_clusters_are_a_stable_split_of_true_profiles(case):
     session, folder, rows = case
-    baselines = {name: (v.mean(), v.std(ddof=1)) for name, v in values_by_product(filter(meets_spec, rows)).items() if np.ptp(v)}
+    products = values_by_product(filter(meets_spec, rows))
+    baselines = {name: (values.mean(), values.std(ddof=1)) for name, values in products.items() if np.ptp(values)}
     scores = defaultdict(list)
     for row in filter(meets_spec, rows):
         if row["product"] in baselines and row["instrument_id"] is not None:

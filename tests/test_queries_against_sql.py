@@ -3,13 +3,11 @@
 Each one runs on the sample tables, and on the awkward tables with salted joins and series in many blocks.
 """
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from assaylens.catalog import named_queries
 from tests.comparison import assert_same_rows, sql_result
-from tests.sessions import spread_out_session
+from tests.sessions import run_ahead, spread_out_session
 
 QUERIES = {name: query for name, query in named_queries().items() if query.sql}
 
@@ -21,21 +19,16 @@ def folders(sample_dir, awkward_dir):
 
 @pytest.fixture(scope="module")
 def answers(request, spark, folders):
-    """The selected queries, run a few at a time: on small tables they mostly wait for the planner."""
-
     def answer(name, tables):
         session = spread_out_session(spark) if tables == "awkward" else spark.newSession()
         return QUERIES[name].run(session, folders[tables]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["tables"]): pool.submit(answer, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, answer)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_returns_the_rows_of_its_sql(name, tables, answers, folders):
     expected = sql_result(QUERIES[name].sql, folders[tables])
-    assert expected.num_rows > 0
+    assert expected.num_rows > 0, "an empty result would prove nothing"
     assert_same_rows(answers[name, tables].result(), expected)

@@ -37,7 +37,8 @@ def test_zoned_timestamps_are_written_as_local_times_that_pass_validation(spark,
 
 @pytest.mark.parametrize("line_breaks", [True, False])
 def test_csv_columns_bind_by_name_and_missing_words_are_null(spark, tmp_path, line_breaks):
-    (tmp_path / "in.csv").write_bytes('\ufeffproduct,lab.no,note\r\n007,NA,"a ""b"", c\\"\r\n\r\n,#N/A, NA\r\n'.encode())
+    content = '\ufeffproduct,lab.no,note\r\n007,NA,"a ""b"", c\\"\r\n\r\n,#N/A, NA\r\n'
+    (tmp_path / "in.csv").write_bytes(content.encode())
     rows = read_csv(spark, str(tmp_path / "in.csv"), line_breaks=line_breaks)
     assert rows.columns == ["product", "lab.no", "note"]
     assert tuples(rows) == [("007", None, 'a "b", c\\'), (None, None, " NA")]

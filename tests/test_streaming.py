@@ -14,17 +14,22 @@ from assaylens.streaming.intake import stream_classify_results
 from assaylens.streaming.runner import STREAM_SCHEMAS, Pacing
 from tests.builders import tuples
 from tests.comparison import assert_matches_sql
+from tests.sessions import run_ahead
 
 STREAMS = {name: query for name, query in named_queries().items() if query.accepts("pacing")}
 ONE_FILE_AT_A_TIME = Pacing(files_per_batch=1)
 PARTS = 3
 
 
-@pytest.fixture(scope="module")
+def with_few_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
+@pytest.fixture
 def session(spark):
-    few_partitions = spark.newSession()
-    few_partitions.conf.set("spark.sql.shuffle.partitions", "2")
-    return few_partitions
+    return with_few_partitions(spark)
 
 
 def deliver(source_dir: str, inbox: Path, part: int) -> None:
@@ -38,19 +43,27 @@ def deliver(source_dir: str, inbox: Path, part: int) -> None:
         pq.write_table(rows.take(list(range(part, rows.num_rows, PARTS))), folder / f"part-{part}.parquet")
 
 
+@pytest.fixture(scope="module")
+def resumed(request, spark, awkward_dir, tmp_path_factory):
+    def stop_and_resume(name):
+        session, folder = with_few_partitions(spark), tmp_path_factory.mktemp(name)
+        inbox, out = folder / "inbox", folder / "out"
+        for part in (0, 1):
+            deliver(awkward_dir, inbox, part)
+        STREAMS[name].run(session, str(inbox), str(out), ONE_FILE_AT_A_TIME)
+
+        # As if the job had stopped after writing its second micro-batch, but before Spark noted that.
+        for marker in ("1", ".1.crc"):
+            (out / "progress" / "commits" / marker).unlink()
+        deliver(awkward_dir, inbox, 2)
+        return STREAMS[name].run(session, str(inbox), str(out), ONE_FILE_AT_A_TIME)
+
+    yield from run_ahead(request, stop_and_resume)
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_resumes_with_a_repeated_micro_batch(session, awkward_dir, tmp_path, name):
-    inbox, out = tmp_path / "inbox", tmp_path / "out"
-    for part in (0, 1):
-        deliver(awkward_dir, inbox, part)
-    STREAMS[name].run(session, str(inbox), str(out), ONE_FILE_AT_A_TIME)
-
-    # As if the job had stopped after writing its second micro-batch, but before Spark noted that.
-    for marker in ("1", ".1.crc"):
-        (out / "progress" / "commits" / marker).unlink()
-    deliver(awkward_dir, inbox, 2)
-    resumed = STREAMS[name].run(session, str(inbox), str(out), ONE_FILE_AT_A_TIME)
-    assert_matches_sql(resumed, STREAMS[name].sql, awkward_dir)
+def test_a_stream_resumes_with_a_repeated_micro_batch(resumed, awkward_dir, name):
+    assert_matches_sql(resumed[(name,)].result(), STREAMS[name].sql, awkward_dir)
 
 
 def test_a_stop_between_the_tables_of_one_micro_batch_loses_nothing(session, awkward_dir, tmp_path, monkeypatch):
