@@ -54,6 +54,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Shown:
         strict=options.strict,
         line_breaks=not options.no_line_breaks,
     )
+    if options.database:
+        PublishedTables(spark, options.output).register_in_catalog(options.database)
     return {"totals": totals}
 
 
@@ -114,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("csv", help="a headed CSV file, or a folder of files with the same header")
     run.add_argument("output", help="folder for the published tables and exports")
     run.add_argument("--date-format", help="Spark datetime pattern of test_date, if it is not ISO")
+    run.add_argument("--database", help="catalog database in which to name the published tables")
     run.add_argument("--strict", action="store_true", help="stop if a product has just one in-spec result")
     run.add_argument("--no-line-breaks", action="store_true", help="no field spans lines, so files can be split")
 

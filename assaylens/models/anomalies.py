@@ -22,46 +22,69 @@ _SCORE_PLACES = 4
 def anomaly_scores(analysed: DataFrame) -> DataFrame:
     """Score and rank every passing batch test, the most unusual first.
 
-    Each aspect becomes a z score among the product's passing batch tests:
+    Each aspect becomes a z score against the product's passing batch tests:
 
     * level: the mean of the results;
-    * scatter: the cube root of their variance, which is near normal, so that replicates that agree too
-      well stand out as much as those that agree badly;
-    * pattern: their slope over the replicate number, as when a sample degrades in the tray;
+    * scatter: their variance, so that replicates that agree too well stand out as do those that agree badly;
+    * pattern: their trend over the replicate number, as when a sample degrades in the tray. It takes three;
     * timing: the log of the hours that the last result took to arrive.
 
     ``anomaly_score`` is the length of the vector of those z scores that exist, and ``main_reason`` names
     the largest.
     """
-    value = F.col(RESULT) - F.col("reference_mean")
-    delay = F.max(hours_between("test_date", "received_at"))
-    tests = in_batch_tests(analysed).groupBy(*BATCH_TEST).agg(
-        F.count("*").alias("result_count"),
-        F.bool_or(is_flagged()).alias("flagged"),
-        F.avg(value).alias("level"),
-        F.pow(stable_sd(value), 2 / 3).alias("scatter"),
-        F.regr_slope(value, F.col("replicate")).alias("pattern"),
-        F.log1p(F.abs(delay)).alias("timing"),
-    )
-    passing = materialize(tests.where(~F.col("flagged")))
+    passing = materialize(_describe_tests(analysed).where(~F.col("flagged")))
+    compared = Lookup.of(_product_norms(passing), ["product"]).attach(passing, salt_by=BATCH_TEST)
+    z_scores = [round_for_report(z, _SCORE_PLACES).alias(f"{aspect}_z") for aspect, z in _z_scores().items()]
 
-    norms = Lookup.of(passing.groupBy("product").agg(*map(_norm, ASPECTS)), ["product"])
-    compared = norms.attach(passing, salt_by=BATCH_TEST).select(*BATCH_TEST, "result_count", *map(_z_score, ASPECTS))
-    sizes = {aspect: F.coalesce(F.abs(f"{aspect}_z"), F.lit(0.0)) for aspect in ASPECTS}
+    sizes = {aspect: F.zeroifnull(F.abs(f"{aspect}_z")) for aspect in ASPECTS}
     score = round_for_report(F.sqrt(sum(size * size for size in sizes.values())), _SCORE_PLACES)
     largest = F.greatest(*sizes.values())
     reason = F.coalesce(*[F.when((size == largest) & (size > 0), aspect) for aspect, size in sizes.items()])
-    scored = compared.withColumns({"anomaly_score": score, "main_reason": reason})
+    scored = compared.select(*BATCH_TEST, "result_count", *z_scores).withColumns(
+        {"anomaly_score": score, "main_reason": reason}
+    )
     return Series.of(scored, [], [F.desc("anomaly_score"), *BATCH_TEST]).numbered("anomaly_rank", start=1).rows
 
 
-def _norm(aspect: str) -> Column:
-    """Aggregate: the mean of an aspect, and its SD if that can be trusted."""
-    sd = F.stddev_samp(aspect)
-    trusted = (F.count(aspect) >= MINIMUM_PEERS) & (sd > NOISE)
-    return F.struct(F.avg(aspect).alias("mean"), F.when(trusted, sd).alias("sd")).alias(f"{aspect}_norm")
+def _describe_tests(analysed: DataFrame) -> DataFrame:
+    value, replicate = F.col(RESULT) - F.col("reference_mean"), F.col("replicate")
+    # Scaled like this, a slope varies as much as a single result does, whatever the number of replicates.
+    trend = F.regr_slope(value, replicate) * F.sqrt(F.regr_sxx(value, replicate))
+    return (
+        in_batch_tests(analysed)
+        .groupBy(*BATCH_TEST)
+        .agg(
+            F.count("*").alias("result_count"),
+            F.bool_or(is_flagged()).alias("flagged"),
+            F.avg(value).alias("level"),
+            F.pow(stable_sd(value), 2).alias("variance"),
+            F.when(F.count("*") > 2, trend).alias("trend"),
+            F.log1p(F.abs(F.max(hours_between("test_date", "received_at")))).alias("delay"),
+        )
+    )
+
+
+def _product_norms(tests: DataFrame) -> DataFrame:
+    def trusted(sd: Column, figure: str) -> Column:
+        return F.when((F.count(figure) >= MINIMUM_PEERS) & (sd > NOISE), sd)
+
+    freedom = F.col("result_count") - 1
+    pooled_sd = F.sqrt(F.try_divide(F.sum(freedom * F.col("variance")), F.sum(freedom)))
+    return tests.groupBy("product").agg(
+        F.avg("level").alias("level_mean"),
+        trusted(F.stddev_samp("level"), "level").alias("level_sd"),
+        trusted(pooled_sd, "variance").alias("replicate_sd"),
+        F.avg("delay").alias("delay_mean"),
+        trusted(F.stddev_samp("delay"), "delay").alias("delay_sd"),
+    )
 
 
-def _z_score(aspect: str) -> Column:
-    norm = F.col(f"{aspect}_norm")
-    return round_for_report((F.col(aspect) - norm["mean"]) / norm["sd"], _SCORE_PLACES).alias(f"{aspect}_z")
+def _z_scores() -> dict[str, Column]:
+    # The cube root of a variance ratio is close to normal, with this variance (Wilson and Hilferty, 1931).
+    spread = F.try_divide(F.lit(2 / 9), F.col("result_count") - 1)
+    return {
+        "level": (F.col("level") - F.col("level_mean")) / F.col("level_sd"),
+        "scatter": (F.cbrt(F.col("variance") / F.pow("replicate_sd", 2)) - 1 + spread) / F.sqrt(spread),
+        "pattern": F.col("trend") / F.col("replicate_sd"),
+        "timing": (F.col("delay") - F.col("delay_mean")) / F.col("delay_sd"),
+    }

@@ -1,8 +1,6 @@
 """Following up out-of-specification results: retests, what else happened, and which belong together."""
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.functions.clock import MICROS_PER_HOUR, day_of, hours_between, quarter_of, to_micros
@@ -10,8 +8,9 @@ from assaylens.functions.status import out_of_spec, worst_status
 from assaylens.operators.analysis import in_batch_tests
 from assaylens.scale.components import connected_components
 from assaylens.scale.lookup import Lookup
+from assaylens.scale.ranges import totals_within
 from assaylens.scale.series import Series
-from assaylens.scale.workspace import materialize
+from assaylens.scale.workspace import materialize, run_together
 from assaylens.schema import BATCH_TEST, OOS, OOT, RESULT
 
 CONTEXT_HOURS = 24
@@ -86,17 +85,21 @@ def investigation_progress(results: DataFrame, investigations: DataFrame) -> Dat
 
 def instrument_context(results: DataFrame, hours: int = CONTEXT_HOURS) -> DataFrame:
     """For each failure, the other results of its instrument up to ``hours`` before or after."""
-    timed = results.withColumn("instant", to_micros())
-    on_instruments = timed.dropna(subset="instrument_id")
-    radius = hours * MICROS_PER_HOUR
-    failed = out_of_spec().cast("long")
-    everything = _totals_near_failures(
-        on_instruments, ["instrument_id"], radius, {"results": F.lit(1), "failures": failed, "total": F.col(RESULT)}
-    )
-    same_product = _totals_near_failures(
-        on_instruments.where(out_of_spec()), ["instrument_id", "product"], radius, {"own_failures": failed}
+    needed = ("sample_id", "instrument_id", "product", "test_date", RESULT)
+    timed = results.select(*needed, to_micros().alias("instant"), out_of_spec().alias("failed"))
+    failures = materialize(timed.where("failed"))
+
+    def near_failures(rows: DataFrame, keys: list[str], **values: Column) -> Lookup:
+        on_instruments = rows.dropna(subset="instrument_id")
+        return totals_within(on_instruments, keys, "instant", hours * MICROS_PER_HOUR, values, F.col("failed"))
+
+    one, failed = F.lit(1), F.col("failed").cast("int")
+    everything, same_product = run_together(
+        results.sparkSession,
+        lambda: near_failures(timed, ["instrument_id"], results=one, failures=failed, total=F.col(RESULT)),
+        lambda: near_failures(failures, ["instrument_id", "product"], own_failures=one),
     )
-    context = same_product.attach(everything.attach(timed.where(out_of_spec()), "left"), "left", match_nulls=True)
+    context = same_product.attach(everything.attach(failures, "left"), "left", match_nulls=True)
     # The totals include the failure itself, which is all there is if its instrument is unknown.
     neighbours = F.col("results") - 1
     return context.fillna(1, subset=["results", "failures", "own_failures"]).select(
@@ -110,34 +113,6 @@ def instrument_context(results: DataFrame, hours: int = CONTEXT_HOURS) -> DataFr
     )
 
 
-def _totals_near_failures(
-    timed: DataFrame, keys: Sequence[str], radius: int, values: Mapping[str, Column]
-) -> Lookup:
-    """Sum ``values`` within ``radius`` of each instant at which a key has a failure, without pairing rows.
-
-    Rows are merged per instant, and time is cut into panes that overlap by the radius. A busy key thus
-    spreads over its panes, and in each pane a range total is the difference of two running totals.
-    """
-    instant, width = F.col("instant"), 2 * radius
-    instants = timed.groupBy(*keys, instant).agg(
-        F.bool_or(out_of_spec()).alias("has_failure"), *[F.sum(value).alias(name) for name, value in values.items()]
-    )
-
-    def pane_of(time: Column) -> Column:
-        return time - F.pmod(time, F.lit(width))
-
-    # An instant is in reach of exactly two panes, one of which is its own.
-    panes = instants.withColumn("pane", F.explode(F.array(pane_of(instant - radius), pane_of(instant + radius))))
-    timeline = Window.partitionBy(*keys, "pane").orderBy(instant)
-    to_end = timeline.rangeBetween(Window.unboundedPreceding, radius)
-    before_start = timeline.rangeBetween(Window.unboundedPreceding, -radius - 1)
-    totals = panes.withColumns(
-        {name: F.sum(name).over(to_end) - F.zeroifnull(F.sum(name).over(before_start)) for name in values}
-    )
-    wanted = totals.where(F.col("has_failure") & (F.col("pane") == pane_of(instant)))
-    return Lookup.of(wanted.select(*keys, instant, *values), [*keys, "instant"])
-
-
 def linked_cases(results: DataFrame) -> DataFrame:
     """Bundle the failures that are chained together by a shared batch or a shared instrument and day.
 

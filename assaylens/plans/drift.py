@@ -42,24 +42,29 @@ def batch_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly_scores(Analysis.fit(read_results(spark, data_dir)).analysed)
 
 
-def _z_score(aspect: str) -> str:
-    comparable = f"count({aspect}) OVER peers >= 10 AND stddev_samp({aspect}) OVER peers > 1e-9"
-    score = f"({aspect} - avg({aspect}) OVER peers) / stddev_samp({aspect}) OVER peers"
-    return f"{rounded(f'if({comparable}, {score}, NULL)', 4)} AS {aspect}_z"
-
-
 BATCH_ANOMALY_SCORES_SQL = f"""
 WITH {ANALYSIS},
 tests AS (
-    SELECT product, batch_id, test_date, count(*) AS result_count, avg(assay_result_pct) AS level,
-        cbrt(var_samp(assay_result_pct)) AS scatter,
-        if(min(replicate) < max(replicate), regr_slope(assay_result_pct, replicate), NULL) AS pattern,
-        ln(1 + abs(max(epoch_us(received_at) - epoch_us(test_date)) / 3600e6)) AS timing
+    SELECT product, batch_id, test_date, count(*) AS result_count, nullif(result_count - 1, 0) AS freedom,
+        avg(assay_result_pct) AS level, var_samp(assay_result_pct) AS variance,
+        if(result_count > 2 AND min(replicate) < max(replicate),
+            regr_sxy(assay_result_pct, replicate) / sqrt(regr_sxx(assay_result_pct, replicate)), NULL) AS trend,
+        ln(1 + abs(max(epoch_us(received_at) - epoch_us(test_date)) / 3600e6)) AS delay
     FROM analysed WHERE {IN_BATCH_TEST}
     GROUP BY product, batch_id, test_date HAVING NOT bool_or(is_oos OR is_oot)),
+norms AS (
+    SELECT product, avg(level) AS usual_level, avg(delay) AS usual_delay,
+        if(count(level) >= 10 AND stddev(level) > 1e-9, stddev(level), NULL) AS level_sd,
+        if(count(delay) >= 10 AND stddev(delay) > 1e-9, stddev(delay), NULL) AS delay_sd,
+        if(count(variance) >= 10, nullif(weighted_avg(variance, freedom), 0), NULL) AS pooled
+    FROM tests GROUP BY product),
 compared AS (
-    SELECT product, batch_id, test_date, result_count, {", ".join(map(_z_score, ASPECTS))}
-    FROM tests WINDOW peers AS (PARTITION BY product)),
+    SELECT product, batch_id, test_date, result_count,
+        {rounded("(level - usual_level) / level_sd", 4)} AS level_z,
+        {rounded("(cbrt(variance / pooled) - (1 - 2 / (9 * freedom))) * sqrt(9 * freedom / 2)", 4)} AS scatter_z,
+        {rounded("trend / sqrt(pooled)", 4)} AS pattern_z,
+        {rounded("(delay - usual_delay) / delay_sd", 4)} AS timing_z
+    FROM tests JOIN norms USING (product)),
 sized AS (
     SELECT *, [coalesce(abs(z), 0) FOR z IN [level_z, scatter_z, pattern_z, timing_z]] AS sizes FROM compared)
 SELECT * EXCLUDE sizes, {rounded("sqrt(list_dot_product(sizes, sizes))", 4)} AS anomaly_score,

@@ -34,3 +34,8 @@ STATUSES = (PASS, OOT, OOS)
 
 # Unless told otherwise, models learn from what came before this day and predict what came from it on.
 DEFAULT_CUTOFF = "2024-07-01"
+
+
+def quoted(name: str) -> str:
+    """A name as a Spark identifier. Extra input columns may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"

@@ -11,7 +11,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets Spark drop a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression dominates planning time in iterative fits.
+    # These two shorten planning: a job compiles more stages than the default cache holds, and recording the
+    # Python call site of an expression costs several calls into the JVM.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -17,6 +17,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def absolute(spark: SparkSession, folder: str) -> str:
+    """``folder`` as a full address that means the same from any working directory."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.makeQualified(path).toString()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

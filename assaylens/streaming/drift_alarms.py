@@ -54,12 +54,15 @@ def daily_levels(results: DataFrame, limits: Lookup) -> DataFrame:
 
 
 def level_alarms(history: DataFrame, live: DataFrame) -> DataFrame:
-    """The days with ``live`` results on which a subject's level has moved. Both are :func:`daily_levels`."""
+    """The days on which a subject's level has moved, from two tables of :func:`daily_levels`.
+
+    Only a day whose results are mostly ``live`` can raise an alarm, so a revision does not bring up old news.
+    """
     days = (
-        history.withColumn("live", F.lit(False))
-        .unionByName(live.withColumn("live", F.lit(True)))
+        history.withColumn("live", F.lit(0))
+        .unionByName(live.withColumn("live", F.col("readings")))
         .groupBy(*_SUBJECT, "day")
-        .agg((F.sum("total") / F.sum("readings")).alias("level"), F.bool_or("live").alias("live"))
+        .agg((F.sum("total") / F.sum("readings")).alias("level"), (2 * F.sum("live") > F.sum("readings")).alias("live"))
     )
     # One row per subject and calendar day, so these windows stay small for any subject.
     timeline = Window.partitionBy(*_SUBJECT).orderBy(F.unix_date("day"))
@@ -116,7 +119,7 @@ scores AS (
     FROM (FROM assay_results UNION ALL BY NAME FROM readings) JOIN limits USING (product)
     WHERE reference_sd > 0),
 days AS (
-    SELECT subject_type, subject, day, avg(z) AS level, bool_or(live) AS live
+    SELECT subject_type, subject, day, avg(z) AS level, avg(live::INT) > 0.5 AS live
     FROM scores WHERE subject IS NOT NULL GROUP BY ALL)
 SELECT subject_type, subject, day, count(*) OVER recent AS recent_days, avg(level) OVER recent AS recent_z,
     count(*) OVER baseline AS baseline_days, avg(level) OVER baseline AS baseline_z,

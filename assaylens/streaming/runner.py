@@ -39,7 +39,7 @@ class Pacing:
     With one, it keeps watching for new files until it is stopped.
     """
 
-    files_per_batch: int = 1000
+    files_per_batch: int = 200
     interval: str | None = None
 
 

@@ -14,10 +14,11 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with clock changes, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",

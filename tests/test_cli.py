@@ -11,7 +11,9 @@ def test_generate_run_report_review_and_look_up(spark, tmp_path, capsys):
 
     published = tmp_path / "published"
     output_of("generate", tmp_path)
-    assert "|108|36|" in output_of("run", tmp_path / "synthetic_results_csv", published, "--strict").replace(" ", "")
+    totals = output_of("run", tmp_path / "synthetic_results_csv", published, "--strict", "--database", "default")
+    assert "|108|36|" in totals.replace(" ", "")
+    assert spark.newSession().sql("SELECT * FROM default.analysed_results").count() == 108
     assert "API-B-006" in output_of("sql", published)
     assert "S-2006-3" in output_of("lookup", published, "API-B", "API-B-006")
     shown = output_of("review", published, "--products", "API-A", "--statuses", "OOT", "--export", tmp_path)

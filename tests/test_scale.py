@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from assaylens.scale.components import connected_components
 from assaylens.scale.lookup import BROADCAST_BYTES_SETTING, Lookup
+from assaylens.scale.ranges import totals_within
 from assaylens.scale.ranking import exact_quantiles, first_rows, value_counts
 from assaylens.scale.series import Series
 from assaylens.scale.workspace import run_together, shared_folder
@@ -99,6 +100,15 @@ def test_exact_quantiles_equal_numpy(spread_out):
     }
 
 
+def test_range_totals_equal_a_join_of_all_neighbours(spread_out):
+    rows = skewed(spread_out).dropna().withColumn("place", F.col("id") * 37 % 200 - 100)
+    totals = totals_within(rows, ["key"], "place", 2, {"total": F.col("value")}, F.col("value") > 0)
+    neighbours = rows.select("key", "value", F.col("place").alias("near"))
+    pairs = rows.where("value > 0").select("key", "place").distinct().join(neighbours, "key")
+    expected = pairs.where("abs(near - place) <= 2").groupBy("key", "place").agg(F.sum("value").alias("total"))
+    assert_same_rows(totals.table.toArrow(), expected.toArrow())
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     names = [f"n{number}" for number in range(400)]
     Random(1).shuffle(names)

@@ -1,7 +1,12 @@
 """Streams end with the same tables as one batch, whatever the order of arrival and wherever they stop."""
 
-import os
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,9 +15,10 @@ from pyspark.errors import StreamingQueryException
 from assaylens.catalog import named_queries
 from assaylens.plans.shared_sql import MESSAGES
 from assaylens.sources.loads import LoadLog
+from assaylens.streaming.drift_alarms import stream_drift_alarms
 from assaylens.streaming.intake import stream_classify_results
 from assaylens.streaming.runner import STREAM_SCHEMAS, Pacing
-from tests.builders import tuples
+from tests.builders import result, tuples, write_tables
 from tests.comparison import assert_matches_sql
 from tests.sessions import run_ahead
 
@@ -36,11 +42,13 @@ def deliver(source_dir: str, inbox: Path, part: int) -> None:
     """Add one part of each streamed table to the inbox. The source's rows are in random order."""
     inbox.mkdir(exist_ok=True)
     if part == 0:
-        os.link(f"{source_dir}/assay_results.parquet", inbox / "assay_results.parquet")
+        shutil.copy(f"{source_dir}/assay_results.parquet", inbox / "assay_results.parquet")
     for table in STREAM_SCHEMAS:
         rows, folder = pq.read_table(f"{source_dir}/{table}.parquet"), inbox / f"{table}.parquet"
         folder.mkdir(exist_ok=True)
-        pq.write_table(rows.take(list(range(part, rows.num_rows, PARTS))), folder / f"part-{part}.parquet")
+        # Spark ignores names with a leading underscore, so a running stream never sees half a file.
+        pq.write_table(rows.take(list(range(part, rows.num_rows, PARTS))), folder / "_arriving")
+        (folder / "_arriving").rename(folder / f"part-{part}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +98,45 @@ def test_each_flagged_result_raises_one_alert_and_invalid_messages_are_kept(sess
     set_aside = LoadLog(session, f"{tmp_path}/invalid_messages").read()
     assert_matches_sql(set_aside, f"WITH {MESSAGES} FROM messages WHERE verdict <> 'accepted'", awkward_dir)
     assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_drifting_instrument_raises_alarms_early_and_then_becomes_the_baseline(session, tmp_path):
+    random, start, shift_day = Random(2), datetime(2024, 1, 1), 130
+    rows = [
+        result(
+            random.gauss(100 + 0.8 * (unit == 0 and day >= shift_day), 0.5),
+            instrument_id=f"I{unit}",
+            test_date=start + timedelta(days=day),
+            message_id=number,
+            received_at=start,
+        )
+        for number, (day, unit, _) in enumerate(product(range(200), range(8), range(4)))
+    ]
+    folder = write_tables(tmp_path, assay_results=rows[: len(rows) // 2], result_feed=rows[len(rows) // 2 :])
+    alarms = stream_drift_alarms(session, folder).where("subject_type = 'instrument'").collect()
+    assert {(alarm.subject, alarm.direction) for alarm in alarms} == {("I0", "up")}
+    delays = [(alarm.day - start.date()).days - shift_day for alarm in alarms]
+    assert 0 <= min(delays) <= 5 and max(delays) < 60
+
+
+def test_with_an_interval_a_stream_waits_for_more_files_until_it_is_stopped(session, awkward_dir, tmp_path):
+    job, inbox, out = STREAMS["stream_validate_feed"], tmp_path / "inbox", tmp_path / "out"
+
+    def wait_for_micro_batch(number):
+        deadline = time.monotonic() + 120
+        while not (out / "progress" / "commits" / str(number)).exists():
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    deliver(awkward_dir, inbox, 0)
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(job.run, session, str(inbox), str(out), Pacing(interval="200 milliseconds"))
+        try:
+            for part in range(1, PARTS):
+                wait_for_micro_batch(part - 1)
+                deliver(awkward_dir, inbox, part)
+            wait_for_micro_batch(PARTS - 1)
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert_matches_sql(running.result(), job.sql, awkward_dir)
