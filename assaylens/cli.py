@@ -46,14 +46,7 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> Shown:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> Shown:
     """Validate and analyse a measurement CSV, and store all outputs."""
-    totals = run_batch(
-        spark,
-        options.csv,
-        options.output,
-        date_format=options.date_format,
-        strict=options.strict,
-        line_breaks=not options.no_line_breaks,
-    )
+    totals = run_batch(spark, options.csv, options.output, date_format=options.date_format, strict=options.strict)
     if options.database:
         PublishedTables(spark, options.output).register_in_catalog(options.database)
     return {"totals": totals}
@@ -118,7 +111,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--date-format", help="Spark datetime pattern of test_date, if it is not ISO")
     run.add_argument("--database", help="catalog database in which to name the published tables")
     run.add_argument("--strict", action="store_true", help="stop if a product has just one in-spec result")
-    run.add_argument("--no-line-breaks", action="store_true", help="no field spans lines, so files can be split")
 
     intake = command("intake", _intake)
     intake.add_argument("folder", help="folder of delivered CSV files")

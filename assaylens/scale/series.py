@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from assaylens.scale.lookup import Lookup
 from assaylens.scale.workspace import materialize
 
+_ONLY_GROUP = "_only_group"
 _BLOCK = "_block"
 # Rises with the order of the rows, in steps of one within a block.
 _SLOT = "_slot"
@@ -30,6 +31,9 @@ class Series:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Series":
         """Sort ``rows``. ``order`` must tell all rows of a group apart."""
+        if not keys:
+            # A window without keys draws a warning that all data moves to one task, though only block summaries do.
+            rows, keys = rows.withColumn(_ONLY_GROUP, F.lit(0)), [_ONLY_GROUP]
         # Range borders come from a sample. Materializing makes all later passes see the same blocks.
         blocks = materialize(
             rows.repartitionByRange(*keys, *order)
@@ -41,7 +45,7 @@ class Series:
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.blocks.drop(_BLOCK, _SLOT)
+        return self.blocks.drop(_ONLY_GROUP, _BLOCK, _SLOT)
 
     def joined(self, facts: Lookup) -> "Series":
         """Add facts about each group, one row per group. Groups without facts are dropped."""

@@ -37,8 +37,11 @@ class LoadLog:
 
     def write(self, rows: DataFrame, load: int | None = None) -> DataFrame:
         """Store ``rows`` as the given load, or else as the next one, and return them as stored."""
+        last = max(self.loads(), default=-1)
         if load is None:
-            load = max(self.loads(), default=-1) + 1
+            load = last + 1
+        elif load < last:
+            raise ValueError(f"{self.folder} is already at load {last}; has the stream's progress folder been lost?")
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._path(load))
         return self.spark.read.schema(rows.schema).parquet(self._path(load))

@@ -10,7 +10,10 @@ from assaylens.operators import charts, reports
 from assaylens.operators.analysis import label, supplied_limits
 from assaylens.operators.selections import filter_batches, filter_results, filter_totals
 from assaylens.plans.reports import batch_drift, instrument_signal, investigation_list, status_totals
+from assaylens.sources.tables import read_results
 from tests.builders import frame, result, tuples, worked_example, write_tables
+from tests.comparison import assert_same_rows
+from tests.sessions import physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +41,23 @@ def test_every_result_gets_exactly_one_label(example):
     ]
 
 
+def test_neither_a_failure_nor_the_partitioning_moves_a_limit(spark, example):
+    with_failure = frame(spark, [*worked_example(), result(200.0)]).repartition(5)
+    assert_same_rows(Analysis.fit(with_failure).limits.table.toArrow(), example.limits.table.toArrow())
+
+
+def test_labelling_shuffles_no_results_and_reads_only_what_is_asked_for(spark, example_dir):
+    analysed = Analysis.fit(read_results(spark, example_dir)).analysed
+    plan = physical_plan(filter_results(analysed, ["P"]).select("qc_status"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert "EqualTo(product,P)" in plan and "remarks" not in plan and "sample_id" not in plan
+
+
+def test_analysing_an_analysed_table_replaces_its_labels(example):
+    again = Analysis.fit(example.analysed).analysed
+    assert_same_rows(again.select(example.analysed.columns).toArrow(), example.analysed.toArrow())
+
+
 def test_equal_results_pass_their_collapsed_limits(spark):
     analysis = Analysis.fit(frame(spark, [result(99.1) for _ in range(3)]))
     assert tuples(analysis.limits.table) == [("P", 99.1, 0.0, 3, 99.1, 99.1)]

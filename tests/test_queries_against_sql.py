@@ -3,11 +3,13 @@
 Each one runs on the sample tables, and on the awkward tables with salted joins and series in many blocks.
 """
 
+import re
+
 import pytest
 
 from assaylens.catalog import named_queries
 from tests.comparison import assert_same_rows, sql_result
-from tests.sessions import run_ahead, spread_out_session
+from tests.sessions import physical_plan, run_ahead, spread_out_session
 
 QUERIES = {name: query for name, query in named_queries().items() if query.sql}
 
@@ -21,7 +23,8 @@ def folders(sample_dir, awkward_dir):
 def answers(request, spark, folders):
     def answer(name, tables):
         session = spread_out_session(spark) if tables == "awkward" else spark.newSession()
-        return QUERIES[name].run(session, folders[tables]).toArrow()
+        rows = QUERIES[name].run(session, folders[tables])
+        return rows.toArrow(), physical_plan(rows)
 
     yield from run_ahead(request, answer)
 
@@ -31,4 +34,6 @@ def answers(request, spark, folders):
 def test_query_returns_the_rows_of_its_sql(name, tables, answers, folders):
     expected = sql_result(QUERIES[name].sql, folders[tables])
     assert expected.num_rows > 0, "an empty result would prove nothing"
-    assert_same_rows(answers[name, tables].result(), expected)
+    rows, plan = answers[name, tables].result()
+    assert_same_rows(rows, expected)
+    assert not re.search("Cartesian|NestedLoop|Python", plan)

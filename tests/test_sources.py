@@ -35,13 +35,22 @@ def test_zoned_timestamps_are_written_as_local_times_that_pass_validation(spark,
     assert tuples(validate(read_csv(spark, f"{tmp_path}/csv")), "test_date") == [(result()["test_date"],)]
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_csv_columns_bind_by_name_and_missing_words_are_null(spark, tmp_path, line_breaks):
-    content = '\ufeffproduct,lab.no,note\r\n007,NA,"a ""b"", c\\"\r\n\r\n,#N/A, NA\r\n'
+@pytest.mark.parametrize("gap", [" ", "\n"])
+def test_csv_columns_bind_by_name_and_missing_words_are_null(spark, tmp_path, gap):
+    content = f'\ufeffproduct,lab.no,note\r\n007,NA,"a ""b"",{gap}c\\"\r\n\r\n,#N/A, NA\r\n'
     (tmp_path / "in.csv").write_bytes(content.encode())
-    rows = read_csv(spark, str(tmp_path / "in.csv"), line_breaks=line_breaks)
+    rows = read_csv(spark, str(tmp_path / "in.csv"))
     assert rows.columns == ["product", "lab.no", "note"]
-    assert tuples(rows) == [("007", None, 'a "b", c\\'), (None, None, " NA")]
+    assert tuples(rows) == [("007", None, f'a "b",{gap}c\\'), (None, None, " NA")]
+
+
+def test_a_large_csv_file_without_quoted_line_breaks_is_split_over_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "in.csv").write_text("product,note\n" + 'P,"a, b"\n' * 1000)
+    rows = read_csv(session, str(tmp_path / "in.csv"))
+    assert rows.rdd.getNumPartitions() > 5
+    assert tuples(rows) == [("P", "a, b")] * 1000
 
 
 def test_files_with_different_headers_are_not_bound_by_position(spark, tmp_path):
@@ -89,6 +98,8 @@ def test_a_load_that_was_cut_short_is_ignored_and_then_replaced(spark, tmp_path)
     log.append_unseen(spark.range(1, 4), "id")
     assert log.loads() == [0, 1]
     assert sorted(tuples(log.read())) == [(0,), (1,), (2,), (3,)]
+    with pytest.raises(ValueError, match="already at load 1"):
+        log.write(spark.range(1), 0)
 
 
 def test_a_change_log_replays_across_snapshots_and_repeated_loads(spark, tmp_path):
