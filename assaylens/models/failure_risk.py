@@ -38,7 +38,7 @@ def risk_features(results: DataFrame, cutoff: str) -> DataFrame:
     featured = Lookup.of(first_failures, batch).attach(marked, "left")
     for subject, look_backs in TRACK_RECORDS.items():
         record = _track_record(marked, subject, look_backs, overall_rate)
-        featured = Lookup.of(record, [subject, "day"]).attach(featured, match_nulls=True)
+        featured = Lookup.of(record, [subject, "day"]).attach(featured, match_nulls=True, keys_as_in=marked)
     failed_before = F.when(F.col("failed_at") < F.col("test_date"), 1.0).otherwise(0.0)
     featured = featured.withColumn("batch_failed_before", failed_before)
     return materialize(featured.select("sample_id", "is_oos", "is_training", *FEATURES))

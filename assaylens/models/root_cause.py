@@ -41,7 +41,7 @@ def case_features(all_labelled: DataFrame, investigations: DataFrame) -> DataFra
             .groupBy(*keys)
             .agg(F.count("*").alias(f"{circle}_n"), F.sum("z").alias(f"{circle}_z"))
         )
-        evidence = Lookup.of(totals, keys).attach(evidence, "left")
+        evidence = Lookup.of(totals, keys).attach(evidence, "left", keys_as_in=suspects)
 
     own = (F.lit(1), F.col("z"))
     own_on_instrument = (F.coalesce("both_n", F.lit(1)), F.coalesce("both_z", "z"))

@@ -99,7 +99,7 @@ def instrument_context(results: DataFrame, hours: int = CONTEXT_HOURS) -> DataFr
         lambda: near_failures(timed, ["instrument_id"], results=one, failures=failed, total=F.col(RESULT)),
         lambda: near_failures(failures, ["instrument_id", "product"], own_failures=one),
     )
-    context = same_product.attach(everything.attach(failures, "left"), "left", match_nulls=True)
+    context = same_product.attach(everything.attach(failures, "left"), "left", match_nulls=True, keys_as_in=failures)
     # The totals include the failure itself, which is all there is if its instrument is unknown.
     neighbours = F.col("results") - 1
     return context.fillna(1, subset=["results", "failures", "own_failures"]).select(
@@ -125,16 +125,13 @@ def linked_cases(results: DataFrame) -> DataFrame:
 
     # Each batch and each instrument day is one node, named after a failure in it, and each failure is one
     # edge between its two. So the graph grows with the failures, not with the pairs among them.
+    linked = failures
     for name, keys in {"batch_node": batch, "shift_node": shift}.items():
         nodes = failures.dropna(subset=keys).groupBy(*keys).agg(F.min("sample_id").alias(name))
-        failures = Lookup.of(nodes, keys).attach(failures, "left")
-    edges = failures.select(
-        "sample_id",
-        "test_date",
-        F.coalesce("batch_node", "shift_node", "sample_id").alias("node"),
-        F.col("shift_node").alias("neighbour"),
-    )
-    members = (
+        linked = Lookup.of(nodes, keys).attach(linked, "left", keys_as_in=failures)
+    node = F.coalesce("batch_node", "shift_node", "sample_id").alias("node")
+    edges = materialize(linked.select("sample_id", "test_date", node, F.col("shift_node").alias("neighbour")))
+    members = materialize(
         Lookup.of(connected_components(edges), ["node"])
         .attach(edges, "left")
         .select("sample_id", "test_date", F.coalesce("component", "node").alias("component"))

@@ -55,18 +55,23 @@ class Lookup:
         *,
         salt_by: Sequence[str] = ("sample_id",),
         match_nulls: bool = False,
+        keys_as_in: DataFrame | None = None,
     ) -> DataFrame:
         """Join ``rows`` to the table. Their columns come first, followed by the table's other columns.
 
-        ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. ``salt_by`` names columns of ``rows`` that vary
-        within a key; the salt is their hash, so a retried task sends each row to the same place.
-        With ``match_nulls`` a null key equals a null key.
+        :param how: ``inner``, ``left``, ``semi`` or ``anti``.
+        :param salt_by: columns that tell the rows apart, by default those of measurements. The salt is their
+            hash, so a retried task sends each row to the same place. If they are all keys, nothing is salted.
+        :param match_nulls: whether a null key equals a null key.
+        :param keys_as_in: a table with the same keys as ``rows`` that is cheaper to sample for frequent ones.
         """
         keys = [(key, match_nulls) for key in self.keys]
         if self.size_bytes <= _setting(rows, BROADCAST_BYTES_SETTING):
             return _join(rows, F.broadcast(self.table), keys, how)
+        if set(salt_by) <= set(self.keys):
+            return _join(rows, self.table, keys, how)
 
-        hot_keys = F.broadcast(materialize(_hot_keys(rows, self.keys)))
+        hot_keys = F.broadcast(materialize(_hot_keys(rows if keys_as_in is None else keys_as_in, self.keys)))
         null_safe_keys = [(key, True) for key in self.keys]
         fan_out = F.coalesce("_fan_out", F.lit(1))
         salted_rows = _join(rows, hot_keys, null_safe_keys, "left").withColumn(

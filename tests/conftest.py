@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from assaylens import build_session
+from assaylens.catalog import named_queries
 from tests.awkward_tables import write_awkward_tables
-from tests.sessions import spread_out_session
+from tests.sessions import physical_plan, run_ahead, spread_out_session
 
 
 def pytest_addoption(parser):
@@ -17,6 +18,7 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -41,3 +43,21 @@ def sample_dir(request) -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def folders(sample_dir, awkward_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": awkward_dir}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def answers(request, spark, folders):
+    """The rows and plans of the named queries that tests ask for, worked out while the other tests run."""
+    queries = named_queries()
+
+    def answer(name, tables):
+        session = spread_out_session(spark) if tables == "awkward" else spark.newSession()
+        rows = queries[name].run(session, folders[tables])
+        return rows.toArrow(), physical_plan(rows)
+
+    yield from run_ahead(request, answer)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +28,8 @@ def run_ahead(request, action: Callable) -> Iterator[dict[tuple, Future]]:
 
     On small tables Spark mostly waits for its planner, so a few cases at a time finish much sooner.
     """
-    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    cases = [item.callspec.params for item in users if item.module is request.module]
+    users = [item for item in request.session.items if request.fixturename in signature(item.function).parameters]
+    cases = [item.callspec.params for item in users]
     pool = ThreadPoolExecutor(4)
     yield {tuple(case[name] for name in sorted(case)): pool.submit(action, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -21,8 +21,8 @@ from tests.comparison import assert_same_rows, sql_result
 
 
 @pytest.fixture(params=["sample", "awkward"])
-def folder(request, sample_dir, awkward_dir) -> str:
-    return sample_dir if request.param == "sample" else awkward_dir
+def folder(request, folders) -> str:
+    return folders[request.param]
 
 
 def baseline(folder):

@@ -9,26 +9,10 @@ import pytest
 
 from assaylens.catalog import named_queries
 from tests.comparison import assert_same_rows, sql_result
-from tests.sessions import physical_plan, run_ahead, spread_out_session
 
 QUERIES = {name: query for name, query in named_queries().items() if query.sql}
 
 
-@pytest.fixture(scope="module")
-def folders(sample_dir, awkward_dir):
-    return {"sample": sample_dir, "awkward": awkward_dir}
-
-
-@pytest.fixture(scope="module")
-def answers(request, spark, folders):
-    def answer(name, tables):
-        session = spread_out_session(spark) if tables == "awkward" else spark.newSession()
-        rows = QUERIES[name].run(session, folders[tables])
-        return rows.toArrow(), physical_plan(rows)
-
-    yield from run_ahead(request, answer)
-
-
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_returns_the_rows_of_its_sql(name, tables, answers, folders):
