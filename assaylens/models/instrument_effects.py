@@ -21,6 +21,8 @@ from assaylens.schema import RESULT
 # No eigenvalue of the system is below 1, so the offsets are off by no more than the residual's length.
 _ABSOLUTE_TOLERANCE = 1e-9
 _RELATIVE_TOLERANCE = 1e-12
+# Labs that share products need about ten steps. Reaching this many is an error, never a result.
+_STEP_LIMIT = 10_000
 
 
 @dataclass(frozen=True)
@@ -98,14 +100,14 @@ class _Cells:
 
 
 def _solve(cells: _Cells) -> DataFrame:
-    """The offsets add up to zero, so the search stays among vectors that do; this halves its steps."""
+    """The offsets add up to zero, so the search stays among vectors that do, which saves steps."""
     residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("diagonal")
     state = cells.instruments.table.select(
         "instrument_id", diagonal, residual, F.lit(0.0).alias("offset"), F.lit(0.0).alias("direction")
     )
     state = state.withColumn("residual", residual - F.lit(state.agg(F.avg(residual)).first()[0]))
     tolerance, last_energy = None, math.inf
-    while True:
+    for _ in range(_STEP_LIMIT):
         length, energy, mean_step = state.agg(
             F.sqrt(F.var_pop(residual) * F.count("*")),
             F.sum(residual * residual / diagonal),
@@ -126,3 +128,4 @@ def _solve(cells: _Cells) -> DataFrame:
             {"offset": F.col("offset") + stride * direction, "residual": residual - stride * F.col("image")}
         ).drop("image")
         last_energy = energy
+    raise RuntimeError(f"The instrument effects did not converge in {_STEP_LIMIT} steps")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.functions.moments import SIGMA_MULTIPLE, control_limits, stable_mean, stable_sd
-from assaylens.functions.numeric import NOISE_PLACES
+from assaylens.functions.numeric import NOISE_PLACES, finite_or_null
 from assaylens.functions.status import flag_counts, in_spec, out_of_spec, out_of_trend, worst_status
 from assaylens.operators.validation import InvalidInput, validate
 from assaylens.scale.lookup import Lookup
@@ -85,12 +85,12 @@ class Analysis:
         return with_z_scores(self.analysed)
 
     def require_baselines(self) -> None:
-        """Raise :class:`InvalidInput` if a product has in-spec results, but too few for control limits."""
-        count, example = self.thin_baselines.agg(F.count("*"), F.min("product")).first()
+        """Raise :class:`InvalidInput` if a product's in-spec results give no SD: just one, or an infinite one."""
+        undefined = self.limits.table.where(F.isnan("reference_sd")).select("product")
+        products = undefined.union(self.thin_baselines.select("product"))
+        count, example = products.agg(F.count("*"), F.min("product")).first()
         if count:
-            raise InvalidInput(
-                THIN_BASELINE, f"Products with too few in-spec results for limits: {count}, such as {example!r}"
-            )
+            raise InvalidInput(THIN_BASELINE, f"Products whose baseline gives no SD: {count}, such as {example!r}")
 
 
 def analyse(rows: DataFrame, *, date_format: str | None = None, strict: bool = False) -> Analysis:
@@ -118,9 +118,9 @@ def label(results: DataFrame, limits: Lookup, keep_unmatched: bool = False) -> D
 
 
 def with_z_scores(analysed: DataFrame) -> DataFrame:
-    """Add ``z``, the distance from the product's mean in SDs, and drop results whose product has no spread."""
+    """Add ``z``, the distance from the product's mean in SDs, for the products whose SD is positive and finite."""
     z = (F.col(RESULT) - F.col("reference_mean")) / F.nullif("reference_sd", F.lit(0.0))
-    return analysed.where(F.col("reference_sd") > 0).withColumn("z", z)
+    return analysed.where(finite_or_null(F.col("reference_sd")) > 0).withColumn("z", z)
 
 
 def supplied_limits(limits: DataFrame) -> Lookup:

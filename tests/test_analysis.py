@@ -1,6 +1,7 @@
 """Limits, labels, batch summaries, reports and charts on results that can be checked by hand."""
 
 from datetime import datetime
+from math import inf
 
 import pytest
 from pytest import approx
@@ -8,6 +9,7 @@ from pytest import approx
 from assaylens import Analysis, InvalidInput, analyse
 from assaylens.operators import charts, reports
 from assaylens.operators.analysis import label, supplied_limits
+from assaylens.operators.failures import instrument_context
 from assaylens.operators.selections import filter_batches, filter_results, filter_totals
 from assaylens.plans.reports import batch_drift, instrument_signal, investigation_list, status_totals
 from assaylens.sources.tables import read_results
@@ -73,13 +75,25 @@ def test_products_without_limits_are_reported_and_can_be_kept(spark):
     assert set(tuples(kept, "product", "qc_status")) == {("one", "PASS"), ("none", "OOS"), (None, "PASS")}
 
 
-def test_a_strict_run_stops_only_at_a_single_in_spec_result(spark):
+def test_a_strict_run_stops_at_a_single_in_spec_result_but_not_at_none(spark):
     analyse(frame(spark, [result(50.0), result(product=None)]), strict=True)
     with pytest.raises(InvalidInput, match="'P'") as rejection:
         analyse(frame(spark, [result(50.0), result()]), strict=True)
     assert rejection.value.rule == "thin_baseline"
 
 
+def test_a_strict_run_stops_at_an_infinite_baseline(spark):
+    with pytest.raises(InvalidInput, match="no SD"):
+        analyse(frame(spark, [result(), result(), result(inf, spec_upper_pct=inf)]), strict=True)
+
+
+def test_an_infinite_failure_affects_only_the_means_of_its_own_neighbours(spark):
+    days = {1: (inf, 50.0, 100.0), 5: (60.0, 102.0)}
+    rows = [result(value, test_date=datetime(2024, 3, day)) for day, values in days.items() for value in values]
+    context = instrument_context(frame(spark, rows)).orderBy("sample_id")
+    assert tuples(context, "neighbour_mean_pct") == [(75.0,), (inf,), (102.0,)]
+
+
 def test_the_worst_result_decides_a_batch_test_and_each_time_is_its_own(spark):
     noon = datetime(2024, 3, 4, 12)
     extra = [

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from datetime import datetime
-from math import dist, log
+from math import dist, inf, log
 from random import Random
 
 import numpy as np
@@ -189,6 +189,12 @@ def test_equal_instruments_are_never_split_to_fill_the_clusters(spark, tmp_path)
     assert dict(tuples(found, "instrument_id", "cluster")) == {"I1": 1, "I2": 1, "I3": 2, "I4": 2}
 
 
+def test_a_product_with_an_infinite_baseline_plays_no_part_in_the_clusters(spark, tmp_path):
+    unbounded = [result(value, product="open", instrument_id="I-2", spec_upper_pct=inf) for value in (100.0, inf)]
+    found = instrument_clusters(spark, write_tables(tmp_path, assay_results=[result(99.0), result(101.0), *unbounded]))
+    assert tuples(found, "instrument_id", "cluster") == [("I-1", 1)]
+
+
 @pytest.mark.parametrize("weight", [0.2, 0.95])
 def test_ewma_carries_over_between_stretches(spread_out, weight):
     means = spread_out.range(2500).selectExpr(
