@@ -71,16 +71,16 @@ def append_uploads(results: DataFrame, uploads: DataFrame, folder: str) -> DataF
 
     outcomes = Lookup.of(load_outcomes(uploads, stored), ["upload_id"])
     judged = outcomes.attach(uploads, salt_by=["row_id"])
-    loaded = F.col("outcome") == LOADED
+    loaded, uploaded = F.col("outcome") == LOADED, F.col("upload_id").isNotNull()
     typed = coerce(judged.where(loaded).select("upload_id", *MEASUREMENT_COLUMNS))
-    new_rows = typed.join(stored.dropna(subset="upload_id"), "sample_id", "anti")
+    new_rows = typed.join(stored.where(uploaded), "sample_id", "anti")
     run_together(
         spark,
         lambda: table.write(stored.limit(0).unionByName(new_rows, allowMissingColumns=True)),
         lambda: replace_table(judged.where(~loaded), f"{folder}/refused_uploads"),
     )
 
-    held = table.read().dropna(subset="upload_id").groupBy("upload_id").agg(F.count("*").alias("stored_rows"))
+    held = table.read().where(uploaded).groupBy("upload_id").agg(F.count("*").alias("stored_rows"))
     return outcomes.table.join(held, "upload_id", "left").fillna(0, subset="stored_rows")
 
 

@@ -63,7 +63,7 @@ class CheckedFiles:
 
     @classmethod
     def of(cls, files: DataFrame) -> "CheckedFiles":
-        """Parse and type the files once, and judge each of them."""
+        """Parse and type the files once, and give each its verdict."""
         records = materialize(coerce(scan_records(files)))
         verdict = F.when(F.col("missing_count") > 0, MISSING_COLUMNS).otherwise(F.coalesce("verdict", F.lit(EMPTY)))
         verdicts = header_gaps(files).join(violation_report(records, ["file_id"]), "file_id", "left")
