@@ -5,6 +5,7 @@ import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylens.catalog import named_queries
@@ -32,6 +33,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except InvalidInput as error:
         print(f"Input rejected ({error.rule}): {error}", file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        print(error.getMessage(), file=sys.stderr)
+        return 1
     for title, rows in shown.items():
         print(title)
         rows.show(options.rows, truncate=40)

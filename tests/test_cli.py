@@ -27,6 +27,11 @@ def test_rejected_input_ends_with_a_message_and_an_error_status(spark, tmp_path,
     assert "missing_columns" in capsys.readouterr().err
 
 
+def test_a_wrong_path_ends_with_a_message_and_an_error_status(spark, tmp_path, capsys):
+    assert main(["run", f"{tmp_path}/nowhere.csv", f"{tmp_path}/out"], spark) == 1
+    assert "nowhere.csv" in capsys.readouterr().err
+
+
 def test_a_folder_of_files_with_different_headers_is_taken_in(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     for name, columns in {"a.csv": list(MEASUREMENT), "b.csv": sorted(MEASUREMENT), "c.csv": ["product"]}.items():

@@ -3,6 +3,7 @@
 import csv
 import io
 from datetime import datetime, timedelta
+from random import Random
 from statistics import fmean, variance
 
 import pytest
@@ -12,7 +13,7 @@ from assaylens import analyse, demo_catalog, read_csv, synthetic_results, valida
 from assaylens.functions.csv_text import MISSING_WORDS
 from assaylens.jobs.exports import synthetic_assay_table
 from assaylens.operators.deliveries import RECORD_COLUMNS, scan_records
-from assaylens.sources.csv_io import write_csv
+from assaylens.sources.csv_io import read_export_in_order, write_csv
 from assaylens.sources.loads import ChangeLog, LoadLog
 from assaylens.sources.product_layout import read_by_product, write_by_product
 from assaylens.sources.tables import read_results
@@ -76,6 +77,29 @@ def test_delivered_files_are_cut_up_as_pythons_csv_reader_does(spark, awkward_di
     assert sorted(tuples(scan_records(frame(spark, files, "csv_files")))) == sorted(expected)
 
 
+def troublesome_pairs(count, alphabet='a,"\r\n \\#é'):
+    """Texts made up for the tests, from the characters that CSV treats specially."""
+    random = Random(4)
+    return [tuple("".join(random.choices(alphabet, k=random.randint(1, 6))) for _ in range(2)) for _ in range(count)]
+
+
+def test_any_text_comes_out_of_a_delivered_file_as_it_went_in(spark):
+    pairs, content = troublesome_pairs(3000), io.StringIO()
+    csv.writer(content).writerows([("product", "remarks"), *pairs])
+    records = scan_records(frame(spark, [{"file_id": 1, "content": content.getvalue()}], "csv_files"))
+    assert tuples(records.orderBy("record_no"), "product", "remarks") == pairs
+
+
+@pytest.mark.parametrize("alphabet", ['a,"\r\n \\#é', 'a," \\#é'])
+def test_any_text_comes_out_of_an_export_as_it_went_in(spark, tmp_path, alphabet):
+    pairs, folder = troublesome_pairs(3000, alphabet), f"{tmp_path}/csv"
+    rows = frame(spark, [{"product": left, "remarks": right} for left, right in pairs]).select("product", "remarks")
+    write_csv(rows, folder, records_per_file=100)
+    restored = read_export_in_order(spark, folder, rows.schema, "position")
+    assert tuples(restored.orderBy("position"), "product", "remarks") == pairs
+    assert sorted(tuples(read_csv(spark, folder))) == sorted(pairs)
+
+
 def test_one_product_is_read_from_one_folder(spark, awkward_dir, tmp_path):
     results, path = read_results(spark, awkward_dir), str(tmp_path / "table")
     write_by_product(results, path, ["sample_id"])
