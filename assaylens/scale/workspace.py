@@ -1,6 +1,6 @@
 """Where intermediate results live: the shared folder named by ``spark.checkpoint.dir``."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -10,20 +10,21 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "ASSAYLENS_SCRATCH_DIR"
 _CONCURRENT_ACTIONS = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
     """A folder that every executor can reach and that outlives each of them.
 
-    Only a single-machine session that names no such folder falls back on a temporary one.
+    A single-machine session that names none may be given one in the environment variable ``ASSAYLENS_SCRATCH_DIR``.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
     if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="assaylens-")
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
