@@ -17,6 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step every node merges into the one with the lowest hash among itself and its neighbours.
     That shrinks the graph by a constant factor on average, so even a long chain takes a logarithmic
     number of steps. A hub is reduced by partial aggregation; its neighbours are never listed together.
+    The first step goes by the nodes' own order, which finishes at once a star around its smallest node.
     """
     merges = []
     for step in count():
@@ -43,7 +44,10 @@ def _in_both_directions(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("end")) for end in ("node", "neighbour")]
+    ends = [
+        F.struct(F.xxhash64(F.lit(step), end) if step else F.lit(0), F.col(end).alias("end"))
+        for end in ("node", "neighbour")
+    ]
     return edges.groupBy("node").agg(F.min(F.least(*ends))["end"].alias("component"))
 
 
