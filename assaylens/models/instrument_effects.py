@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaylens.functions.numeric import finite_or_null
 from assaylens.operators.analysis import baseline_results
 from assaylens.scale.lookup import Lookup
-from assaylens.scale.workspace import materialize, materialize_as_table
+from assaylens.scale.workspace import LoopState, materialize
 from assaylens.schema import RESULT
 
 # No eigenvalue of the system is below 1, so the offsets are off by no more than the residual's length.
@@ -34,8 +35,12 @@ class InstrumentEffects:
 
 
 def fit_instrument_effects(results: DataFrame) -> InstrumentEffects:
-    """Fit the model to the in-spec results that name both a product and an instrument."""
-    cells = _Cells.of(baseline_results(results).dropna(subset="instrument_id"))
+    """Fit the model to the in-spec results that name both a product and an instrument.
+
+    An infinite result, which a one-sided specification lets pass, has no least-squares fit and is left out.
+    """
+    finite = results.where(finite_or_null(F.col(RESULT)).isNotNull())
+    cells = _Cells.of(baseline_results(finite).dropna(subset="instrument_id"))
     solved = _solve(cells)
     overall_mean = cells.table.agg(F.try_divide(F.sum("total"), F.sum("size"))).first()[0]
     offsets = cells.instruments.table.join(solved.select("instrument_id", "offset"), "instrument_id").select(
@@ -106,7 +111,7 @@ def _solve(cells: _Cells) -> DataFrame:
         "instrument_id", diagonal, residual, F.lit(0.0).alias("offset"), F.lit(0.0).alias("direction")
     )
     state = state.withColumn("residual", residual - F.lit(state.agg(F.avg(residual)).first()[0]))
-    tolerance, last_energy = None, math.inf
+    tolerance, last_energy, stored = None, math.inf, LoopState()
     for _ in range(_STEP_LIMIT):
         length, energy, mean_step = state.agg(
             F.sqrt(F.var_pop(residual) * F.count("*")),
@@ -116,13 +121,13 @@ def _solve(cells: _Cells) -> DataFrame:
         if length is None:
             return state
         if not math.isfinite(length):
-            raise ValueError("Instrument effects cannot be fitted to infinite results")
+            raise ValueError("Instrument effects cannot be fitted to results whose squares overflow")
         tolerance = tolerance or max(_ABSOLUTE_TOLERANCE, _RELATIVE_TOLERANCE * length)
         if length <= tolerance:
             return state
 
         conjugate = residual / diagonal - mean_step + energy / last_energy * direction
-        state = materialize_as_table(cells.with_image(state.withColumn("direction", conjugate)))
+        state = stored.advance(cells.with_image(state.withColumn("direction", conjugate)))
         stride = energy / state.agg(F.sum(direction * F.col("image"))).first()[0]
         state = state.withColumns(
             {"offset": F.col("offset") + stride * direction, "residual": residual - stride * F.col("image")}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.scale.lookup import Lookup
-from assaylens.scale.workspace import materialize_as_table
+from assaylens.scale.workspace import LoopState
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of steps. A hub is reduced by partial aggregation; its neighbours are never listed together.
     The first step goes by the nodes' own order, which finishes at once a star around its smallest node.
     """
-    merges = []
+    merges, graph = [], LoopState()
     for step in count():
-        edges = materialize_as_table(_in_both_directions(edges))
+        edges = graph.advance(_in_both_directions(edges))
         merge = Lookup.of(_merge_targets(edges, step), ["node"])
         if not merge.row_count:
             break

@@ -22,6 +22,7 @@ _SALTED_KEYS = 10_000
 # Frequencies are estimated from about this many sampled rows per task's worth of rows.
 _PROBES_PER_TASK = 200
 _SLOT_BYTES = 8
+_MEASUREMENT = "lookup_size"
 
 
 @dataclass(frozen=True)
@@ -35,11 +36,13 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
-        """Compute ``table`` once and measure it."""
-        stored = materialize(table)
-        row_bytes = sum(_cell_bytes(field) for field in stored.schema)
-        row_count, size_bytes = stored.agg(F.count("*"), F.sum(row_bytes)).first()
-        return cls(stored, tuple(keys), row_count, size_bytes or 0)
+        """Compute ``table`` once, measuring it as it is written."""
+        row_bytes = sum(_cell_bytes(field) for field in table.schema)
+        measured = table.observe(_MEASUREMENT, F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0)))
+        stored = materialize(measured)
+        # Read from the plan itself: an Observation would wait for a listener event, which a busy session may drop.
+        size = measured._jdf.queryExecution().observedMetrics().apply(_MEASUREMENT)
+        return cls(stored, tuple(keys), size.getLong(0), size.getLong(1))
 
     def with_table(self, table: DataFrame) -> "Lookup":
         """A lookup over a table with at most these keys and rows about as wide, which needs no measuring.

@@ -9,11 +9,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from assaylens.sources.folders import resolve
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOCAL_FOLDER_VARIABLE = "ASSAYLENS_SCRATCH_DIR"
 _CONCURRENT_ACTIONS = 8
 
 
+class NoSharedFolder(RuntimeError):
+    """The session names no folder for intermediate results."""
+
+
 def shared_folder(spark: SparkSession) -> str:
     """A folder that every executor can reach and that outlives each of them.
 
@@ -24,7 +30,10 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder and context.master.partition("[")[0] == "local":
         folder = os.environ.get(LOCAL_FOLDER_VARIABLE)
     if not folder:
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        raise NoSharedFolder(
+            f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach, "
+            f"or on a single machine the environment variable {LOCAL_FOLDER_VARIABLE}"
+        )
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -44,14 +53,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for the state of a loop that joins that state with itself.
+    """Like :func:`materialize`, but as Parquet: compressed, and readable column by column."""
+    return LoopState().advance(rows)
+
+
+class LoopState:
+    """The state of a loop that joins that state with itself, as one table in the shared folder.
 
     A checkpoint inherits the planner's size estimate, which every such join squares, until planning takes
     longer than the work. A written table starts again from its real size.
     """
-    path = f"{shared_folder(rows.sparkSession)}/loop-state/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __init__(self):
+        self._written: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as the new state and return them. The table of the state before is removed."""
+        spark, superseded = rows.sparkSession, self._written
+        path = f"{shared_folder(spark)}/tables/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        self._written = path
+        if superseded:
+            file_system, table = resolve(spark, superseded)
+            file_system.delete(table, True)
+        return spark.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

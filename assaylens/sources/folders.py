@@ -5,24 +5,32 @@ from pyspark.sql import SparkSession
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the entries of ``folder``; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """The address and the time of change, in milliseconds, of each visible file of no bytes, which readers skip."""
+    file_system, pattern = resolve(spark, f"{folder}/[^._]*")
+    entries = [entry for entry in file_system.globStatus(pattern) or [] if entry.isFile() and not entry.getLen()]
+    return [(entry.getPath().toString(), entry.getModificationTime()) for entry in entries]
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
-    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    file_system, marker = resolve(spark, f"{folder}/_SUCCESS")
     return file_system.exists(marker)
 
 
 def absolute(spark: SparkSession, folder: str) -> str:
     """``folder`` as a full address that means the same from any working directory."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     return file_system.makeQualified(path).toString()
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system that holds ``location``, and the location as a path on it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
