@@ -1,17 +1,14 @@
 """Following up out-of-specification results: retests, what else happened, and which belong together."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.functions.clock import MICROS_PER_HOUR, day_of, hours_between, quarter_of, to_micros
-from assaylens.functions.numeric import finite_or_null
 from assaylens.functions.status import out_of_spec, worst_status
 from assaylens.operators.analysis import in_batch_tests
 from assaylens.scale.components import connected_components
 from assaylens.scale.lookup import Lookup
-from assaylens.scale.ranges import totals_within
+from assaylens.scale.ranges import totals_around
 from assaylens.scale.series import Series
 from assaylens.scale.workspace import materialize, run_together
 from assaylens.schema import BATCH_TEST, OOS, OOT, RESULT
@@ -93,34 +90,24 @@ def instrument_context(results: DataFrame, hours: int = CONTEXT_HOURS) -> DataFr
     failures = materialize(timed.where("failed"))
 
     def near_failures(rows: DataFrame, keys: list[str], **values: Column) -> Lookup:
-        on_instruments = rows.dropna(subset="instrument_id")
-        return totals_within(on_instruments, keys, "instant", hours * MICROS_PER_HOUR, values, F.col("failed"))
-
-    one, failed, value = F.lit(1), F.col("failed").cast("int"), F.col(RESULT)
-    # An infinite result would swamp every later running total, so those are counted instead of added.
-    parts = {
-        "finite_sum": F.zeroifnull(finite_or_null(value)),
-        "plus_infinities": (value == math.inf).cast("int"),
-        "minus_infinities": (value == -math.inf).cast("int"),
-    }
+        centred = rows.dropna(subset="instrument_id").withColumn("sample_id", F.when(failed, F.col("sample_id")))
+        return totals_around(centred, keys, "instant", hours * MICROS_PER_HOUR, values, "sample_id")
+
+    one, failed = F.lit(1), F.col("failed")
     everything, same_product = run_together(
         results.sparkSession,
-        lambda: near_failures(timed, ["instrument_id"], results=one, failures=failed, **parts),
+        lambda: near_failures(timed, ["instrument_id"], results=one, failures=failed.cast("int"), total=F.col(RESULT)),
         lambda: near_failures(failures, ["instrument_id", "product"], own_failures=one),
     )
-    context = same_product.attach(everything.attach(failures, "left"), "left", match_nulls=True, keys_as_in=failures)
-    # The totals include the failure itself, which is all there is if its instrument is unknown.
-    neighbours = F.col("results") - 1
-    finite, plus, minus = (F.col(name) - own for name, own in parts.items())
-    total = finite + F.when(plus > 0, math.inf).otherwise(0) - F.when(minus > 0, math.inf).otherwise(0)
-    return context.fillna(1, subset=["results", "failures", "own_failures"]).select(
+    context = same_product.attach(everything.attach(failures, "left"), "left")
+    return context.fillna(0, subset=["results", "failures", "own_failures"]).select(
         "sample_id",
         "instrument_id",
         "test_date",
-        neighbours.alias("neighbour_count"),
-        (F.col("failures") - 1).alias("neighbour_oos_count"),
+        F.col("results").alias("neighbour_count"),
+        F.col("failures").alias("neighbour_oos_count"),
         (F.col("failures") - F.col("own_failures")).alias("other_product_oos_count"),
-        F.try_divide(total, neighbours).alias("neighbour_mean_pct"),
+        F.try_divide("total", "results").alias("neighbour_mean_pct"),
     )
 
 

@@ -8,43 +8,41 @@ from pyspark.sql import functions as F
 from assaylens.scale.lookup import Lookup
 from assaylens.scale.series import Series
 
-# Running totals start afresh in panes of this many radii, so that their rounding errors stay local.
-_RADII_PER_PANE = 16
-# Events at one place are taken in this order. The two ends double as the signs of their running totals.
+# Events at one place are taken in this order. The two ends double as their directions from the centre.
 _RANGE_START, _VALUES, _RANGE_END = -1, 0, 1
 
 
-def totals_within(
-    rows: DataFrame, keys: Sequence[str], place: str, radius: int, values: Mapping[str, Column], is_centre: Column
+def totals_around(
+    rows: DataFrame, keys: Sequence[str], place: str, radius: int, values: Mapping[str, Column], centre: str
 ) -> Lookup:
-    """Sum ``values`` over a key's rows that lie within ``radius`` of a centre, ends included.
+    """For each centre, sum ``values`` over its key's other rows that lie within ``radius`` of it, ends included.
 
-    ``place`` is an integer column. The result is keyed by ``keys`` and ``place``, and has a row wherever some
-    input row ``is_centre``. Each total is the difference of the running totals at the two ends of its range.
+    ``place`` is an integer column. The column ``centre`` names each row that is one and is null in all others; the
+    result is keyed by it.
+
+    Places are cut into panes one radius wide. A range is then the end of the pane before, the parts of the centre's
+    pane on either side of it, and the beginning of the pane after. Each of the four is a running total, forwards or
+    backwards. Nothing is subtracted, so not even a huge value outside the range can leave a rounding error in it.
     """
-    here = F.col(place)
-    places = rows.groupBy(*keys, place).agg(
-        F.bool_or(is_centre).alias("_is_centre"), *[F.sum(value).alias(name) for name, value in values.items()]
+    places = rows.groupBy(*keys, place, centre).agg(*[F.sum(value).alias(name) for name, value in values.items()])
+    kinds = F.when(F.col(centre).isNull(), F.lit([_VALUES])).otherwise(F.lit([_RANGE_START, _VALUES, _RANGE_END]))
+    kind, at = F.col("_kind"), F.col("_at")
+    events = (
+        places.withColumn("_kind", F.explode(kinds))
+        .withColumn("_at", F.col(place) + kind * radius)
+        .withColumn("_pane", at - F.pmod(at, F.lit(radius)))
     )
 
-    def pane_of(position: Column) -> Column:
-        return position - F.pmod(position, F.lit(_RADII_PER_PANE * radius))
+    def swept(series: Series, side: str) -> Series:
+        terms = {f"{name}_{side}": F.when(kind == _VALUES, F.col(name)) for name in values}
+        return series.running_totals(terms, include_current=False)
 
-    def event(kind: int, pane: Column) -> Column:
-        return F.struct(pane.alias("_pane"), (here + kind * radius).alias("_at"), F.lit(kind).alias("_kind"))
+    def total(name: str) -> Column:
+        before = F.when(kind != _RANGE_START, F.col(f"{name}_before"))
+        after = F.when(kind != _RANGE_END, F.col(f"{name}_after"))
+        return (F.sum(before) + F.sum(after)).alias(name)
 
-    # Values near the edge of a pane are in reach of the centres in the next one too.
-    low_pane, high_pane = pane_of(here - radius), pane_of(here + radius)
-    events = F.array(
-        event(_VALUES, low_pane),
-        F.when(high_pane != low_pane, event(_VALUES, high_pane)),
-        *[F.when(F.col("_is_centre"), event(end, pane_of(here))) for end in (_RANGE_START, _RANGE_END)],
-    )
-    kind = F.col("_kind")
-    timeline = places.select("*", F.inline(events)).where(kind.isNotNull())
-    swept = Series.of(timeline, [*keys, "_pane"], ["_at", "_kind"]).running_totals(
-        {name: F.when(kind == _VALUES, F.col(name)) for name in values}
-    )
-    ends = swept.rows.where(kind != _VALUES)
-    totals = ends.groupBy(*keys, place).agg(*[F.sum(kind * F.col(name)).alias(name) for name in values])
-    return Lookup.of(totals, [*keys, place])
+    timeline = Series.of(events, [*keys, "_pane"], ["_at", "_kind", centre])
+    forwards, backwards = swept(timeline, "before").rows, swept(timeline.reversed(), "after").rows
+    parts = forwards.unionByName(backwards, allowMissingColumns=True).dropna(subset=centre)
+    return Lookup.of(parts.groupBy(centre).agg(*map(total, values)), [centre])

@@ -47,6 +47,15 @@ class Series:
         """The rows with all columns added so far."""
         return self.blocks.drop(_ONLY_GROUP, _BLOCK, _SLOT)
 
+    def narrowed(self, *columns: str) -> "Series":
+        """Keep only the keys and the given columns."""
+        return replace(self, blocks=self.blocks.select(*self.keys, *columns, _BLOCK, _SLOT))
+
+    def reversed(self) -> "Series":
+        """The same rows in the opposite order, without sorting them anew."""
+        flipped = {_BLOCK: self.block_count - 1 - F.col(_BLOCK), _SLOT: -F.col(_SLOT)}
+        return replace(self, blocks=self.blocks.withColumns(flipped))
+
     def joined(self, facts: Lookup) -> "Series":
         """Add facts about each group, one row per group. Groups without facts are dropped."""
         return replace(self, blocks=facts.attach(self.blocks, salt_by=[_SLOT]))

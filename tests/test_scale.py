@@ -1,6 +1,7 @@
 """The building blocks give what a plain join or window would, without gathering a large group in a task."""
 
 from collections import Counter
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 
 from assaylens.scale.components import connected_components
 from assaylens.scale.lookup import BROADCAST_BYTES_SETTING, Lookup
-from assaylens.scale.ranges import totals_within
+from assaylens.scale.ranges import totals_around
 from assaylens.scale.ranking import exact_quantiles, first_rows, value_counts
 from assaylens.scale.series import Series
-from assaylens.scale.workspace import run_together, shared_folder
+from assaylens.scale.workspace import LOCAL_FOLDER_VARIABLE, LoopState, run_together, shared_folder
 from tests.builders import tuples
 from tests.comparison import assert_same_rows
 from tests.sessions import physical_plan
@@ -102,10 +103,11 @@ def test_exact_quantiles_equal_numpy(spread_out):
 
 def test_range_totals_equal_a_join_of_all_neighbours(spread_out):
     rows = skewed(spread_out).dropna().withColumn("place", F.col("id") * 37 % 200 - 100)
-    totals = totals_within(rows, ["key"], "place", 2, {"total": F.col("value")}, F.col("value") > 0)
-    neighbours = rows.select("key", "value", F.col("place").alias("near"))
-    pairs = rows.where("value > 0").select("key", "place").distinct().join(neighbours, "key")
-    expected = pairs.where("abs(near - place) <= 2").groupBy("key", "place").agg(F.sum("value").alias("total"))
+    centred = rows.withColumn("centre", F.when(F.col("value") > 0, F.col("id")))
+    totals = totals_around(centred, ["key"], "place", 2, {"total": F.col("value")}, "centre")
+    neighbours = rows.selectExpr("key", "id AS other", "value AS term", "place AS near")
+    pairs = centred.dropna().join(neighbours, "key").where("abs(near - place) <= 2")
+    expected = pairs.groupBy("centre").agg(F.expr("sum(if(other = centre, 0, term)) AS total"))
     assert_same_rows(totals.table.toArrow(), expected.toArrow())
 
 
@@ -125,11 +127,30 @@ def session_stub(master, folder):
     return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda name, default: folder))
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_must_name_its_shared_folder(monkeypatch):
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "/scratch/local")
     assert shared_folder(session_stub("yarn", "hdfs:///scratch/")) == "hdfs:///scratch"
-    assert "assaylens-" in shared_folder(session_stub("local[2]", None))
+    assert shared_folder(session_stub("local[2]", None)) == "/scratch/local"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_stub("yarn", None))
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE)
+    with pytest.raises(RuntimeError, match=LOCAL_FOLDER_VARIABLE):
+        shared_folder(session_stub("local[2]", None))
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = LoopState()
+    first = state.advance(spark.range(3))
+    files = [Path(address.removeprefix("file:")) for address in first.inputFiles()]
+    assert files and all(map(Path.exists, files))
+    assert sorted(tuples(state.advance(first.selectExpr("id + 1 AS id")))) == [(1,), (2,), (3,)]
+    assert not any(map(Path.exists, files))
+
+
+@pytest.mark.parametrize(("condition", "count"), [("true", 600), ("id < 0", 0), ("false", 0)])
+def test_a_lookup_is_measured_as_it_is_written(spark, condition, count):
+    facts = Lookup.of(skewed(spark).where(condition).select("id", F.lit("abc").alias("fact")).orderBy("id"), ["id"])
+    assert (facts.row_count, facts.size_bytes) == (count, count * (8 + 8 + 3))
 
 
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
