@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assaylens.models.classifier import Classifier
 from assaylens.models.failure_risk import fit_risk, risk_features, score_risk
 from assaylens.models.instrument_effects import fit_instrument_effects
-from assaylens.models.root_cause import case_features, fit_causes, suggest_causes
+from assaylens.models.root_cause import MAX_TRAINING_ROWS, case_features, fit_causes, suggest_causes
 from assaylens.operators.analysis import Analysis
 from assaylens.scale.workspace import output_folder, run_together
 from assaylens.schema import DEFAULT_CUTOFF
@@ -35,11 +35,18 @@ def oos_risk_model(
 
 
 def root_cause_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: str = DEFAULT_CUTOFF,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
-    """Learn from the investigations closed before ``cutoff``, and suggest a cause for each of the others."""
+    """Learn from the investigations closed before ``cutoff``, and suggest a cause for each of the others.
+
+    The model is fitted on a sample of at most ``max_training_rows`` of the closed ones.
+    """
     path = f"{output_folder(spark, output_dir, 'root-cause')}/root_cause_model"
     labelled = Analysis.fit(read_results(spark, data_dir)).all_labelled
     cases = case_features(labelled, read_table(spark, data_dir, "investigations"))
-    fit_causes(cases, cutoff).save(spark, path)
+    fit_causes(cases, cutoff, max_training_rows).save(spark, path)
     return suggest_causes(cases, Classifier.load(spark, path), cutoff)

@@ -1,6 +1,7 @@
 """Logistic regression, fitted by MLlib and kept as a small table of weights that an auditor can read."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INTERCEPT = "intercept"
-MAXIMUM_CLASSES = 200
 _REGULARISATION = 1e-3
 # Tasks report their gradients in any order, which shows in the last digits. Rounding makes reruns agree.
 _WEIGHT_PLACES = 5
@@ -25,16 +25,15 @@ class Classifier:
     def fit(cls, examples: DataFrame, label: Column, features: Sequence[str]) -> "Classifier":
         """Learn to tell the values of ``label``, which is text and not null, from finite numeric features.
 
-        ``examples`` is read several times, so materialize it if it is costly.
+        ``examples`` is read several times, so materialize it if it is costly. The model has a row for each value of
+        the label, so bound the number of examples if the label is free text.
         """
-        classes = sorted(name for (name,) in examples.select(label).distinct().take(MAXIMUM_CLASSES + 1))
-        if len(classes) > MAXIMUM_CLASSES:
-            raise ValueError(f"The label has more than {MAXIMUM_CLASSES} values; is it free text?")
+        classes = sorted(name for (name,) in examples.select(label).distinct().collect())
         if len(classes) < 2:
             return cls({name: {INTERCEPT: 0.0} for name in classes})
 
         vectors = examples.select(
-            (F.array_position(F.lit(classes), label) - 1).alias("label"),
+            (F.array_position(_constant(classes, "array<string>"), label) - 1).alias("label"),
             array_to_vector(F.array(*features)).alias("features"),
         )
         model = LogisticRegression(family="multinomial", regParam=_REGULARISATION).fit(vectors)
@@ -46,32 +45,36 @@ class Classifier:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the model at ``path`` by a Parquet table of ``class`` and ``weights``."""
-        rows = [
-            F.struct(F.lit(name), F.map_from_arrays(F.lit(list(terms)), F.lit(list(terms.values()))))
-            for name, terms in self.weights.items()
-        ]
-        table = F.array(*rows).cast("array<struct<class: string, weights: map<string, double>>>")
+        rows = [{"class": name, "weights": terms} for name, terms in self.weights.items()]
+        table = _constant(rows, "array<struct<class: string, weights: map<string, double>>>")
         spark.range(1, numPartitions=1).select(F.inline(table)).write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":
         """Read a model written by :meth:`save`."""
-        return cls(dict(sorted(spark.read.parquet(path).take(MAXIMUM_CLASSES))))
+        return cls(dict(sorted(spark.read.parquet(path).collect())))
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, a map from each class to its probability; empty if nothing was learnt."""
-        scores = F.array(*[self._score(terms) for terms in self.weights.values()]).cast("array<double>")
-        odds = F.transform("_scores", lambda score: F.exp(score - F.array_max("_scores")))
-        total = F.aggregate("_odds", F.lit(0.0), lambda so_far, value: so_far + value)
-        classes = F.lit(list(self.weights)).cast("array<string>")
+        features = sorted({name for terms in self.weights.values() for name in terms} - {INTERCEPT})
+        matrix = [[terms[name] for name in (INTERCEPT, *features)] for terms in self.weights.values()]
+
+        def score(weights: Column) -> Column:
+            return sum((weights[place] * F.col(name) for place, name in enumerate(features, start=1)), weights[0])
+
+        def each_with(values: str, summary: Column, combine: Callable[[Column, Column], Column]) -> Column:
+            return F.zip_with(values, F.array_repeat(summary, len(matrix)), combine)
+
+        total = F.aggregate("_odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
+        shares = each_with("_odds", total, lambda odds, whole: odds / whole)
         return (
-            rows.withColumn("_scores", scores)
-            .withColumn("_odds", odds)
-            .withColumn("probabilities", F.map_from_arrays(classes, F.transform("_odds", lambda value: value / total)))
+            rows.withColumn("_scores", F.transform(_constant(matrix, "array<array<double>>"), score))
+            .withColumn("_odds", each_with("_scores", F.array_max("_scores"), lambda own, best: F.exp(own - best)))
+            .withColumn("probabilities", F.map_from_arrays(_constant(list(self.weights), "array<string>"), shares))
             .drop("_scores", "_odds")
         )
 
-    @staticmethod
-    def _score(terms: dict[str, float]) -> Column:
-        products = (weight * F.col(name) for name, weight in sorted(terms.items()) if name != INTERCEPT)
-        return sum(products, F.lit(terms[INTERCEPT]))
+
+def _constant(values: list, data_type: str) -> Column:
+    """A nested literal as one expression, so that the plan stays small for any number of classes."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from assaylens.functions.clock import month_of
 from assaylens.functions.status import out_of_spec
+from assaylens.scale.lookup import Lookup
 from assaylens.scale.workspace import materialize
 
 DIMENSIONS = ("product", "instrument_id", "analyst_id", "month")
@@ -20,13 +21,13 @@ MINIMUM_EVIDENCE = 15.0
 _COUNTS = ("result_count", "oos_count")
 
 
-def failure_patterns(results: DataFrame, patterns: int = 10, max_conditions: int = 2) -> DataFrame:
+def failure_patterns(results: DataFrame, patterns: int = 10) -> DataFrame:
     """Up to ``patterns`` combinations of product, instrument, analyst and month, the strongest first.
 
-    A null in a pattern means "any". Each step picks the combination whose failure rate exceeds that of the
-    rest most convincingly, by the binomial log-likelihood ratio (``evidence``), and then sets its results
-    aside. So no failure is explained twice, and a pattern's figures cover only the results that no stronger
-    pattern has taken.
+    A pattern fixes one to four of these, and a null in it means "any". Each step picks the combination whose
+    failure rate exceeds that of the rest most convincingly, by the binomial log-likelihood ratio (``evidence``),
+    and then sets its results aside. So no failure is explained twice, and a pattern's figures cover only the
+    results that no stronger pattern has taken.
     """
     cells = materialize(
         results.withColumn("month", month_of())
@@ -34,8 +35,18 @@ def failure_patterns(results: DataFrame, patterns: int = 10, max_conditions: int
         .agg(F.count("*").alias("result_count"), F.count_if(out_of_spec()).alias("oos_count"))
     )
     total, failures = cells.agg(*[F.zeroifnull(F.sum(name)) for name in _COUNTS]).first()
-    combination = _combinations(max_conditions)
-    candidates = _candidates(cells.select(combination, *_COUNTS))
+    combination = _combinations()
+    # Failures are rare, so they name the few combinations for which all results are worth counting.
+    failing = cells.where("oos_count > 0").select(combination, "oos_count").groupBy(*DIMENSIONS)
+    frequent = failing.agg(F.sum("oos_count").alias("oos_count")).where(F.col("oos_count") >= MINIMUM_FAILURES)
+    promising = Lookup.of(frequent.drop("oos_count"), DIMENSIONS)
+
+    def counts_of(some: DataFrame, sign: int) -> DataFrame:
+        counts = [(sign * F.col(name)).alias(name) for name in _COUNTS]
+        spread = some.select(combination, *counts, F.xxhash64(*DIMENSIONS).alias("cell"))
+        return promising.attach(spread, "semi", salt_by=["cell"], match_nulls=True).drop("cell")
+
+    candidates = _candidates(counts_of(cells, 1))
 
     found = []
     for rank in range(1, patterns + 1):
@@ -43,13 +54,13 @@ def failure_patterns(results: DataFrame, patterns: int = 10, max_conditions: int
         pattern = found[-1].first()
         if pattern is None or rank == patterns:
             break
-        taken = cells.where(_matches(pattern)).select(combination, *[-F.col(name) for name in _COUNTS])
+        taken = counts_of(cells.where(_matches(pattern)), -1)
         candidates, cells = _candidates(candidates.union(taken)), cells.where(~_matches(pattern))
         total, failures = total - pattern.result_count, failures - pattern.oos_count
     return reduce(DataFrame.union, found)
 
 
-def _combinations(max_conditions: int) -> Column:
+def _combinations() -> Column:
     """Turns a cell into one row for every combination of its known values, with null for the other dimensions."""
 
     def projected(subset: tuple[str, ...]) -> Column:
@@ -57,7 +68,7 @@ def _combinations(max_conditions: int) -> Column:
         values = [(F.col(name) if name in subset else F.lit(None)).alias(name) for name in DIMENSIONS]
         return F.when(known, F.struct(*values))
 
-    subsets = [subset for size in range(1, max_conditions + 1) for subset in combinations(DIMENSIONS, size)]
+    subsets = [subset for size in range(1, len(DIMENSIONS) + 1) for subset in combinations(DIMENSIONS, size)]
     return F.inline(F.array_compact(F.array(*map(projected, subsets))))
 
 

@@ -15,6 +15,7 @@ from assaylens.scale.workspace import materialize
 from assaylens.schema import BATCH_TEST, RESULT
 
 FEATURES = ("deviation", "is_low", "batch_agrees", "batch_agrees_elsewhere", "instrument_agrees")
+MAX_TRAINING_ROWS = 100_000
 
 # One wild result must not outweigh its neighbours, so z scores are capped at this size.
 _LARGEST_Z = 6.0
@@ -66,10 +67,14 @@ def _closed_before(cutoff: str) -> Column:
     return F.coalesce(F.col("closed_at") < moment(cutoff), F.lit(False))
 
 
-def fit_causes(cases: DataFrame, cutoff: str) -> Classifier:
-    """Learn from the cases that were closed with a cause before ``cutoff``."""
+def fit_causes(cases: DataFrame, cutoff: str, max_training_rows: int = MAX_TRAINING_ROWS) -> Classifier:
+    """Learn from the cases that were closed with a cause before ``cutoff``, however many causes they name.
+
+    Of more than ``max_training_rows`` such cases, a reproducible random sample of that size is used.
+    """
     solved = cases.where(_closed_before(cutoff)).dropna(subset="root_cause")
-    return Classifier.fit(solved, F.col("root_cause"), FEATURES)
+    sample = solved.orderBy(F.xxhash64("investigation_id"), "investigation_id").limit(max_training_rows)
+    return Classifier.fit(materialize(sample.select("root_cause", *FEATURES)), F.col("root_cause"), FEATURES)
 
 
 def suggest_causes(cases: DataFrame, model: Classifier, cutoff: str) -> DataFrame:

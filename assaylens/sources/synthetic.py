@@ -22,6 +22,7 @@ REPLICATES = 3
 ANALYSTS = 4
 INSTRUMENTS = 3
 BATCH_SHIFT_IN_SIGMAS = 0.35
+_SAMPLE_ID = "S-%d%03d-%d"
 
 # Results planted so that a trial run has something to find: (product number, batch, replicate, result).
 PLANTED_RESULTS = ((1, 8, 2, 101.95), (1, 15, 1, 98.05), (2, 6, 3, 103.1))
@@ -37,13 +38,21 @@ def demo_catalog(spark: SparkSession) -> DataFrame:
 
 
 def synthetic_results(
-    catalog: DataFrame, seed: int = DEFAULT_SEED, batches_per_product: int = DEFAULT_BATCHES_PER_PRODUCT
+    catalog: DataFrame,
+    seed: int = DEFAULT_SEED,
+    batches_per_product: int = DEFAULT_BATCHES_PER_PRODUCT,
+    calendar_days: int | None = None,
 ) -> DataFrame:
     """Valid measurements for every catalog product: its target, a shift per batch and noise per result.
 
-    The same seed gives the same rows on any cluster.
+    The same seed gives the same rows on any cluster, and a sample has the same id whatever the size of the table.
+    Batches are tested one after another, three days apart. If that would run past the year 9999, give the number
+    of ``calendar_days`` after which the dates start over.
     """
     products = Lookup.of(Series.of(catalog, [], ["product"]).numbered("product_no", 1).rows, ["product_no"])
+    calendar_days = calendar_days or DAYS_BETWEEN_BATCHES * products.row_count * batches_per_product + 1
+    if calendar_days - 1 > (date.max - START_DAY).days:
+        raise ValueError("The test dates would run past the year 9999; give fewer calendar_days to start them over")
     test_no = whole_quotient(F.col("id"), REPLICATES)
     grid = catalog.sparkSession.range(products.row_count * batches_per_product * REPLICATES).select(
         (test_no + 1).alias("test_no"),
@@ -53,15 +62,14 @@ def synthetic_results(
     )
 
     batch, sample = ("product_no", "batch_no"), ("product_no", "batch_no", "replicate")
-    # Batch numbers of equal width keep sample ids unique: product 1, batch 1001 is not product 11, batch 1.
-    batch_format = f"%0{max(3, len(str(batches_per_product)))}d"
-    sample_format = f"S-%d{batch_format}-%d"
-    # A very large table starts its calendar over rather than run past the year 9999.
-    days = (DAYS_BETWEEN_BATCHES * F.col("test_no")) % (date.max - START_DAY).days
+    # From batch 1000 on, a dash keeps sample ids unique: product 1, batch 1001 is not product 11, batch 1.
+    sample_id = F.when(F.col("batch_no") < 1000, F.format_string(_SAMPLE_ID, *sample))
+    sample_id = sample_id.otherwise(F.format_string("S-%d-%d-%d", *sample))
+    days = DAYS_BETWEEN_BATCHES * F.col("test_no") % calendar_days
     deviation = BATCH_SHIFT_IN_SIGMAS * draws.normal(seed, "shift", *batch) + draws.normal(seed, "noise", *sample)
     results = products.attach(grid, salt_by=["batch_no"]).select(
-        F.format_string(sample_format, *sample).alias("sample_id"),
-        F.format_string(f"%s-{batch_format}", "product", "batch_no").alias("batch_id"),
+        sample_id.alias("sample_id"),
+        F.format_string("%s-%03d", "product", "batch_no").alias("batch_id"),
         "product",
         F.date_add(F.lit(START_DAY), days.cast("int")).cast("timestamp_ntz").alias("test_date"),
         "replicate",
@@ -71,4 +79,4 @@ def synthetic_results(
         F.format_string("AN-%02d", draws.one_of(ANALYSTS, seed, "analyst", *sample)).alias("analyst_id"),
         F.format_string("HPLC-%02d", draws.one_of(INSTRUMENTS, seed, "unit", *sample)).alias("instrument_id"),
     )
-    return override_results(results, {sample_format % tuple(place): value for *place, value in PLANTED_RESULTS})
+    return override_results(results, {_SAMPLE_ID % tuple(place): value for *place, value in PLANTED_RESULTS})

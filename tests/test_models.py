@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from assaylens.jobs.modelling import oos_risk_model, root_cause_classifier
+from assaylens.models.classifier import Classifier
 from assaylens.plans.drift import batch_anomaly_scores, batch_mean_forecast
 from assaylens.plans.failures import excess_failure_patterns
 from tests.builders import meets_spec, result, stored_rows, tuples, write_tables
@@ -150,3 +151,25 @@ def test_planted_causes_of_failure_are_found_and_nothing_else(spark, tmp_path):
         (1, None, "I2", None, date(2024, 3, 1), *counts("bad_month")),
         (2, "P1", None, "A4", None, *counts("bad_pair")),
     ]
+
+
+def test_a_cause_with_three_conditions_ranks_first_with_all_three(spark, tmp_path):
+    random, rows = Random(12), []
+    for _ in range(12_000):
+        product, instrument, month = (random.randint(1, 5) for _ in range(3))
+        failed = random.random() < (0.9 if (product, instrument, month) == (1, 2, 3) else 0.02)
+        place = {"product": f"P{product}", "instrument_id": f"I{instrument}", "analyst_id": random.choice("ABCD")}
+        rows.append(result(0.0 if failed else 100.0, test_date=datetime(2024, month, 15), **place))
+    found = excess_failure_patterns(spark, write_tables(tmp_path, assay_results=rows))
+    assert [row[:5] for row in tuples(found)] == [(1, "P1", "I2", None, date(2024, 3, 1))]
+
+
+def test_hundreds_of_distinct_causes_still_give_every_open_case_a_suggestion(spark, tmp_path):
+    rows, closed = [result(90 + number / 20) for number in range(210)], datetime(2024, 1, 1)
+    cases = [
+        {"investigation_id": number, "root_cause": f'cause "{number}"', "closed_at": closed if number < 201 else None, **row}
+        for number, row in enumerate(rows)
+    ]
+    found = root_cause_classifier(spark, write_tables(tmp_path, assay_results=rows, investigations=cases), str(tmp_path))
+    assert sorted(tuples(found.dropna(), "investigation_id")) == [(number,) for number in range(201, 210)]
+    assert len(Classifier.load(spark, f"{tmp_path}/root_cause_model").weights) == 201
