@@ -5,7 +5,7 @@ repeated after a stop overwrites its own folder, so no row is lost or doubled. E
 touched, which also keeps them as an audit trail.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +13,8 @@ from pyspark.sql import functions as F
 
 from assaylens.sources.folders import child_names, is_complete
 
-WEIGHT = "weight"
 _PREFIX = "load="
 
-RowFilter = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class LoadLog:
@@ -35,20 +32,20 @@ class LoadLog:
             numbers.pop()
         return [number for number in numbers if before is None or number < before]
 
-    def write(self, rows: DataFrame, load: int | None = None) -> DataFrame:
+    def write(self, rows: DataFrame, load: int | None = None, options: Mapping[str, int] | None = None) -> DataFrame:
         """Store ``rows`` as the given load, or else as the next one, and return them as stored."""
-        last = max(self.loads(), default=-1)
         if load is None:
-            load = last + 1
-        elif load < last:
-            raise ValueError(f"{self.folder} is already at load {last}; has the stream's progress folder been lost?")
+            load = max(self.loads(), default=-1) + 1
+        elif is_complete(self.spark, self._path(load + 1)):
+            raise ValueError(f"{self.folder} is already past load {load}; has the stream's progress folder been lost?")
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._path(load))
+        writer.options(**options or {}).parquet(self._path(load))
         return self.spark.read.schema(rows.schema).parquet(self._path(load))
 
-    def append_unseen(self, rows: DataFrame, key: str) -> None:
-        """Store, as the next load, those of ``rows`` whose unique ``key`` is in no load yet."""
-        self.write(rows.join(self.read().select(key), key, "anti") if self.loads() else rows)
+    def append_unseen(self, rows: DataFrame, *key: str) -> DataFrame:
+        """Store, as the next load, those of ``rows`` whose unique ``key`` is in no load yet. Returns all loads."""
+        self.write(unseen(rows, self.read(), key) if self.loads() else rows)
+        return self.read()
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given loads, or of all finished ones."""
@@ -71,52 +68,6 @@ class LoadLog:
         return f"{self.folder}/{_PREFIX}{load}"
 
 
-@dataclass(frozen=True)
-class ChangeLog:
-    """A table that is updated in place by logging each row that comes or goes, with a signed ``weight``.
-
-    Its content is the rows whose weights add up to more than zero. Loads are numbered from 0 without
-    gaps. Every ``snapshot_every``-th load holds the whole content, which bounds the loads that a reader
-    has to open.
-    """
-
-    spark: SparkSession
-    folder: str
-    snapshot_every: int = 100
-
-    def read(self, part: RowFilter | None = None, before: int | None = None) -> DataFrame:
-        """The content with its weights, now or as it was ``before`` a load.
-
-        ``part`` picks the rows of interest ahead of the shuffle that adds the weights up.
-        """
-        loads = self._log.loads(before)
-        loads = [load for load in loads if load >= loads[-1] - loads[-1] % self.snapshot_every]
-        changes = self._log.read(loads)
-        changes = part(changes) if part else changes
-        return changes if len(loads) == 1 else _netted(changes)
-
-    def rows(self) -> DataFrame:
-        """The current content without weights."""
-        return self.read().drop(WEIGHT)
-
-    def add(self, changes: DataFrame, load: int) -> None:
-        """Log weighted rows as the given load."""
-        if load and load % self.snapshot_every == 0:
-            changes = changes.unionByName(self.read(before=load))
-        self._log.write(_netted(changes), load)
-
-    def replace(self, part: RowFilter, rows: DataFrame, load: int) -> None:
-        """Put ``rows`` in the place of the content that ``part`` picks. Only real changes are logged."""
-        changes = rows.withColumn(WEIGHT, F.lit(1))
-        if load:
-            changes = changes.unionByName(self.read(part, before=load).withColumn(WEIGHT, -F.col(WEIGHT)))
-        self.add(changes, load)
-
-    @property
-    def _log(self) -> LoadLog:
-        return LoadLog(self.spark, self.folder)
-
-
-def _netted(changes: DataFrame) -> DataFrame:
-    columns = [name for name in changes.columns if name != WEIGHT]
-    return changes.groupBy(*columns).agg(F.sum(WEIGHT).alias(WEIGHT)).where(F.col(WEIGHT) != 0)
+def unseen(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` whose ``key`` columns, nulls included, equal those of no ``known`` row."""
+    return rows.join(known.select(F.struct(*key).alias("_known")), F.struct(*key) == F.col("_known"), "anti")

@@ -1,7 +1,7 @@
 """Pairing failures in the feed with the corrections that follow them.
 
 A stream-to-stream outer join needs watermarks, and would drop whatever arrives after them. Here both
-streams feed one query, and each micro-batch joins its new rows to the stored rows of the other kind.
+streams feed one query, and each micro-batch joins its new rows to the same samples' rows of the other kind.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +14,8 @@ from assaylens.plans.shared_sql import IN_SPEC, MESSAGES
 from assaylens.scale.lookup import Lookup
 from assaylens.scale.workspace import materialize, output_folder, run_together
 from assaylens.schema import RESULT, SPEC_LOWER, SPEC_UPPER
-from assaylens.sources.loads import ChangeLog, LoadLog
-from assaylens.streaming.runner import (
-    UNTIL_DRAINED,
-    Pacing,
-    first_deliveries,
-    read_stream,
-    run_stream,
-    valid_feed,
-)
+from assaylens.streaming.runner import UNTIL_DRAINED, Pacing, first_deliveries, read_stream, run_stream, valid_feed
+from assaylens.streaming.state import ChangeLog, weighted, withdrawn
 
 FOLLOW_UP_DAYS = 30
 _FAILURE_COLUMNS = ("message_id", "sample_id", RESULT, SPEC_LOWER, SPEC_UPPER, "received_at")
@@ -50,31 +43,33 @@ def stream_match_corrections(
     A failure stands there alone, with nulls for the correction, until one is found for it.
     """
     folder = output_folder(spark, output_dir, "stream-correction-audit")
-    failure_log, correction_log = LoadLog(spark, f"{folder}/failures"), LoadLog(spark, f"{folder}/corrections")
-    audit = ChangeLog(spark, f"{folder}/audit")
+    failure_log, correction_log, audit = (
+        ChangeLog(spark, f"{folder}/{name}", ["sample_id"]) for name in ("failures", "corrections", "audit")
+    )
     failures = first_deliveries(valid_feed(spark, data_dir, pacing).where(out_of_spec()).select(*_FAILURE_COLUMNS))
     corrections = usable(read_stream(spark, data_dir, "result_corrections", pacing))
 
     def update(arrived: DataFrame, load: int) -> None:
-        new_failures, new_corrections = run_together(
+        new_failures = arrived.dropna(subset="message_id").select(*failures.columns)
+        new_corrections = arrived.dropna(subset="correction_id").select(*corrections.columns)
+        touched, *_ = run_together(
             spark,
-            lambda: failure_log.write(arrived.dropna(subset="message_id").select(*failures.columns), load),
-            lambda: correction_log.write(arrived.dropna(subset="correction_id").select(*corrections.columns), load),
+            lambda: audit.touched_by(arrived),
+            lambda: failure_log.add(new_failures, load),
+            lambda: correction_log.add(new_corrections, load),
         )
-        pairs = follow_ups(new_failures, correction_log.read())
+        pairs = follow_ups(new_failures, correction_log.read(touched, load))
         if load:
-            corrected = Lookup.of(new_corrections.select("sample_id").distinct(), ["sample_id"])
-            earlier = corrected.attach(failure_log.read(failure_log.loads(before=load)), "semi", salt_by=["message_id"])
-            pairs = pairs.unionByName(follow_ups(earlier, new_corrections))
+            pairs = pairs.unionByName(follow_ups(failure_log.read(touched, load - 1), new_corrections))
         pairs = materialize(pairs)
 
         matched = Lookup.of(pairs.select("message_id").distinct(), ["message_id"])
         alone = matched.attach(new_failures.select("message_id", "sample_id", RESULT), "anti")
-        audit.replace(
-            lambda rows: matched.attach(rows.where(F.col("correction_id").isNull()), "semi"),
-            pairs.unionByName(alone, allowMissingColumns=True),
-            load,
-        )
+        changes = weighted(pairs.unionByName(alone, allowMissingColumns=True))
+        if load:
+            waiting = audit.read(touched, load - 1).where(F.col("correction_id").isNull())
+            changes = changes.unionByName(withdrawn(matched.attach(waiting, "semi")))
+        audit.add(changes, load)
 
     run_stream(failures.unionByName(corrections, allowMissingColumns=True), update, folder, pacing)
     return audit.rows()

@@ -4,28 +4,26 @@ Results become z scores by their product's frozen limits, so that instruments ca
 products. Each subject's last week of daily mean z is compared with a baseline of the 90 days before that
 week. The baseline moves along with the data, so a lasting shift raises alarms at first and then becomes the
 new normal. Days are the unit of evidence, because results of one day share their batches and conditions.
+
+A product that has no frozen SD takes its mean and SD from its first days in the feed, and is scored from then on.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaylens.functions.clock import day_of
-from assaylens.functions.numeric import NOISE
-from assaylens.operators.analysis import with_z_scores
-from assaylens.plans.shared_sql import ANALYSIS, MESSAGES
+from assaylens.functions.moments import partial_moments, pooled_moments
+from assaylens.functions.numeric import NOISE, finite_or_null
+from assaylens.operators.analysis import baseline_results
+from assaylens.plans.shared_sql import ANALYSIS, IN_SPEC, MESSAGES
 from assaylens.scale.lookup import Lookup
-from assaylens.scale.workspace import output_folder
-from assaylens.sources.loads import ChangeLog, LoadLog
+from assaylens.scale.ranking import first_rows
+from assaylens.scale.workspace import materialize, output_folder, run_together
+from assaylens.schema import RESULT, SPEC_LOWER, SPEC_UPPER
 from assaylens.sources.tables import read_results
 from assaylens.streaming.intake import frozen_limits
-from assaylens.streaming.runner import (
-    UNTIL_DRAINED,
-    Pacing,
-    first_deliveries,
-    run_stream,
-    sharing_keys_with,
-    valid_feed,
-)
+from assaylens.streaming.runner import UNTIL_DRAINED, Pacing, first_deliveries, run_stream, valid_feed
+from assaylens.streaming.state import WEIGHT, ChangeLog, weighted, withdrawn
 
 RECENT_DAYS = 7
 BASELINE_DAYS = 90
@@ -36,34 +34,53 @@ MINIMUM_BASELINE = 20
 ALARM_SCORE = 4.0
 # One wild result must not raise an alarm, so z scores are capped at this size.
 LARGEST_Z = 4.0
+# A new product's mean and SD come from this many test days, or from as many more as it takes for them to vary.
+WARM_UP_DAYS = 7
 
 _SUBJECT = ("subject_type", "subject")
+_SCALE = ("product", "reference_mean", "reference_sd", "warm_until")
+_SUMS = ("arrived", "readings", "live", "total")
 
 
-def daily_levels(results: DataFrame, limits: Lookup) -> DataFrame:
-    """The number and the sum of capped z scores for each product and each instrument, by test day."""
-    capped = F.least(F.greatest("z", F.lit(-LARGEST_Z)), F.lit(LARGEST_Z))
-    return (
-        with_z_scores(limits.attach(results))
-        .select("product", F.col("instrument_id").alias("instrument"), day_of().alias("day"), capped.alias("z"))
-        .unpivot(["day", "z"], ["product", "instrument"], *_SUBJECT)
-        .dropna(subset="subject")
-        .groupBy(*_SUBJECT, "day")
-        .agg(F.count("*").alias("readings"), F.sum("z").alias("total"))
-    )
+def warm_up_scales(readings: DataFrame) -> DataFrame:
+    """The mean and SD of each product's first in-spec readings, and the day that they reach: ``warm_until``."""
+    finite = baseline_results(readings).where(finite_or_null(F.col(RESULT)).isNotNull())
+    days = finite.groupBy("product", F.col("day").alias("warm_until")).agg(*partial_moments(F.col(RESULT)))
+    so_far = Window.partitionBy("product").orderBy("warm_until").rowsBetween(Window.unboundedPreceding, 0)
+    pooled = days.withColumns({"pivot": F.first("part_mean").over(so_far), "days": F.count("*").over(so_far)})
+    pooled = pooled.withColumns(pooled_moments(so_far, F.col("pivot")))
+    ready = _varying(pooled.where(F.col("days") >= WARM_UP_DAYS))
+    return first_rows(ready, ["product"], ["warm_until"], 1, "rank").select(*_SCALE)
 
 
-def level_alarms(history: DataFrame, live: DataFrame) -> DataFrame:
-    """The days on which a subject's level has moved, from two tables of :func:`daily_levels`.
+def daily_levels(readings: DataFrame, scales: Lookup) -> DataFrame:
+    """What weighted readings add to the days of their products and instruments.
 
-    Only a day whose results are mostly ``live`` can raise an alarm, so a revision does not bring up old news.
+    That is how many ``arrived`` in the feed, how many ``readings`` can be scored, how many of these are ``live``,
+    that is from the feed, and the ``total`` of their capped z scores.
     """
-    days = (
-        history.withColumn("live", F.lit(0))
-        .unionByName(live.withColumn("live", F.col("readings")))
-        .groupBy(*_SUBJECT, "day")
-        .agg((F.sum("total") / F.sum("readings")).alias("level"), (2 * F.sum("live") > F.sum("readings")).alias("live"))
+    z = (F.col(RESULT) - F.col("reference_mean")) / F.col("reference_sd")
+    capped = F.least(F.greatest(z, F.lit(-LARGEST_Z)), F.lit(LARGEST_Z))
+    scored = F.coalesce(F.col("day") > F.col("warm_until"), F.col("reference_sd").isNotNull())
+    in_feed, weight = F.col("message_id").isNotNull(), F.col(WEIGHT)
+    terms = scales.attach(readings, "left").select(
+        "product",
+        F.col("instrument_id").alias("instrument"),
+        "day",
+        (weight * in_feed.cast("int")).alias("arrived"),
+        (weight * scored.cast("int")).alias("readings"),
+        (weight * (scored & in_feed).cast("int")).alias("live"),
+        F.when(scored, weight * capped).otherwise(0).alias("total"),
     )
+    return _by_day(terms.unpivot(["day", *_SUMS], ["product", "instrument"], *_SUBJECT).dropna(subset="subject"))
+
+
+def shift_scores(levels: DataFrame) -> DataFrame:
+    """The days of :func:`daily_levels` that can be compared with a baseline, each with its ``shift_score``.
+
+    Only days whose results are mostly from the feed are scored, so a revision does not bring up old news.
+    """
+    days = levels.where(F.col("readings") > 0).withColumn("level", F.col("total") / F.col("readings"))
     # One row per subject and calendar day, so these windows stay small for any subject.
     timeline = Window.partitionBy(*_SUBJECT).orderBy(F.unix_date("day"))
     recent = timeline.rangeBetween(1 - RECENT_DAYS, 0)
@@ -79,12 +96,10 @@ def level_alarms(history: DataFrame, live: DataFrame) -> DataFrame:
     )
     enough = (F.col("recent_days") >= MINIMUM_RECENT) & (F.col("baseline_days") >= MINIMUM_BASELINE)
     error = F.col("spread") * F.sqrt(1 / F.col("recent_days") + 1 / F.col("baseline_days"))
-    score = F.when(enough & (F.col("spread") > NOISE), (F.col("recent_z") - F.col("baseline_z")) / error)
     return (
-        compared.withColumn("shift_score", score)
-        .where(F.col("live") & (F.abs("shift_score") > ALARM_SCORE))
-        .withColumn("direction", F.when(F.col("shift_score") > 0, "up").otherwise("down"))
-        .drop("level", "live", "spread")
+        compared.where(enough & (F.col("spread") > NOISE) & (2 * F.col("live") > F.col("readings")))
+        .withColumn("shift_score", F.try_divide(F.col("recent_z") - F.col("baseline_z"), error))
+        .drop(*_SUMS, "level", "spread")
     )
 
 
@@ -94,30 +109,93 @@ def stream_drift_alarms(
     """Keep a table of ``alarms``: the days on which a product's or instrument's level has started to move.
 
     The stored results give the first baselines. A late result can raise or withdraw an earlier day's alarm.
+    ``unwatched`` lists the subjects of the feed that have had too few results for any of their days to be scored.
     """
     folder = output_folder(spark, output_dir, "stream-drift-alarms")
     limits = frozen_limits(spark, data_dir, folder)
-    history = LoadLog(spark, f"{folder}/stored_levels").read_or_create(
-        lambda: daily_levels(read_results(spark, data_dir), limits)
-    )
-    levels, alarms = LoadLog(spark, f"{folder}/feed_levels"), ChangeLog(spark, f"{folder}/alarms")
+    without_warm_up = _varying(limits.table).withColumn("warm_until", F.lit(None).cast("date"))
+    frozen = limits.with_table(without_warm_up.select(*_SCALE))
+    newcomers = _NewProducts(spark, folder)
+    levels, alarms, unwatched = (ChangeLog(spark, f"{folder}/{n}", _SUBJECT) for n in ("levels", "alarms", "unwatched"))
+    reading = ("sample_id", "product", "instrument_id", day_of().alias("day"), RESULT, SPEC_LOWER, SPEC_UPPER)
 
     def update(messages: DataFrame, load: int) -> None:
-        touched = sharing_keys_with(levels.write(daily_levels(messages, limits), load), _SUBJECT)
-        alarms.replace(touched, level_alarms(touched(history), touched(levels.read())), load)
-
-    run_stream(first_deliveries(valid_feed(spark, data_dir, pacing)), update, folder, pacing)
+        known = messages
+        if not load:
+            known = known.unionByName(read_results(spark, data_dir).select(*reading), allowMissingColumns=True)
+        added = daily_levels(weighted(frozen.attach(known, "semi")), frozen)
+        added = materialize(added.union(newcomers.level_changes(frozen.attach(messages, "anti"), load)))
+        touched = levels.touched_by(added)
+        days = materialize(_by_day(added.union(levels.read(touched, load - 1).drop(WEIGHT)) if load else added))
+
+        scores = shift_scores(days)
+        direction = F.when(F.col("shift_score") > 0, "up").otherwise("down")
+        raised = scores.where(F.abs("shift_score") > ALARM_SCORE).withColumn("direction", direction)
+        waiting = days.where(F.col("arrived") > 0).select(*_SUBJECT).subtract(scores.select(*_SUBJECT))
+        run_together(
+            spark,
+            lambda: levels.replace(touched, days, load),
+            lambda: alarms.replace(touched, raised, load),
+            lambda: unwatched.replace(touched, waiting, load),
+        )
+
+    feed = valid_feed(spark, data_dir, pacing).select("message_id", *reading)
+    run_stream(first_deliveries(feed), update, folder, pacing)
     return alarms.rows()
 
 
+class _NewProducts:
+    """The readings and the scales of the products that have no frozen ones."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._readings = ChangeLog(spark, f"{folder}/new_product_readings", ["product"])
+        self._scales = ChangeLog(spark, f"{folder}/new_product_scales", ["product"])
+
+    def level_changes(self, arrived: DataFrame, load: int) -> DataFrame:
+        """Take in readings, and return what they change in the :func:`daily_levels`.
+
+        A product's earlier readings are only read again, and scored anew, if one arrives for its warm-up.
+        """
+        arrived = weighted(arrived)
+        self._readings.add(arrived.dropna(subset="product"), load)
+        if not load:
+            scales = Lookup.of(warm_up_scales(arrived), ["product"])
+            self._scales.add(scales.table, load)
+            return daily_levels(arrived, scales)
+
+        products = self._scales.touched_by(arrived)
+        before = Lookup.of(self._scales.read(products, load - 1).drop(WEIGHT), ["product"])
+        warming = before.attach(arrived, "left").where(F.col("day") <= F.coalesce("warm_until", "day"))
+        unsettled = self._scales.touched_by(warming)
+        earlier = materialize(self._readings.read(unsettled, load - 1))
+        self._scales.replace(unsettled, warm_up_scales(earlier.unionByName(unsettled.keys.attach(arrived))), load)
+        after = Lookup.of(self._scales.read(products, load).drop(WEIGHT), ["product"])
+        return daily_levels(earlier.unionByName(arrived), after).union(daily_levels(withdrawn(earlier), before))
+
+
+def _varying(scales: DataFrame) -> DataFrame:
+    return scales.where(finite_or_null(F.col("reference_sd")) > 0)
+
+
+def _by_day(terms: DataFrame) -> DataFrame:
+    return terms.groupBy(*_SUBJECT, "day").agg(*[F.sum(name).alias(name) for name in _SUMS])
+
+
 STREAM_DRIFT_ALARMS_SQL = f"""
 WITH {ANALYSIS}, {MESSAGES},
+frozen AS (SELECT product, reference_mean, reference_sd, NULL::DATE AS warm_until FROM limits WHERE reference_sd > 0),
+warmed AS (
+    SELECT product, avg(x) OVER so_far, stddev_samp(x) OVER so_far, day
+    FROM (SELECT *, assay_result_pct AS x, test_date::DATE AS day FROM readings ANTI JOIN frozen USING (product))
+    WHERE {IN_SPEC} AND isfinite(x) WINDOW so_far AS (PARTITION BY product ORDER BY day)
+    QUALIFY dense_rank() OVER so_far >= 7 AND min(x) OVER so_far < max(x) OVER so_far),
+scales AS (FROM frozen UNION ALL (FROM warmed QUALIFY row_number() OVER (PARTITION BY product ORDER BY day) = 1)),
 scores AS (
     SELECT unnest(['product', 'instrument']) AS subject_type, unnest([product, instrument_id]) AS subject,
         test_date::DATE AS day, message_id IS NOT NULL AS live,
         least(greatest((assay_result_pct - reference_mean) / reference_sd, -4), 4) AS z
-    FROM (FROM assay_results UNION ALL BY NAME FROM readings) JOIN limits USING (product)
-    WHERE reference_sd > 0),
+    FROM (FROM assay_results UNION ALL BY NAME FROM readings) JOIN scales USING (product)
+    WHERE warm_until IS NULL OR live AND day > warm_until),
 days AS (
     SELECT subject_type, subject, day, avg(z) AS level, avg(live::INT) > 0.5 AS live
     FROM scores WHERE subject IS NOT NULL GROUP BY ALL)

@@ -1,23 +1,18 @@
 """Watching instruments in the feed. Every message is a reading; a revision does not withdraw one."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaylens.functions.clock import MICROS_PER_HOUR, day_of, to_micros
 from assaylens.functions.status import out_of_spec
 from assaylens.plans.shared_sql import IN_SPEC, MESSAGES
 from assaylens.scale.lookup import Lookup
-from assaylens.scale.workspace import output_folder
+from assaylens.scale.workspace import materialize, output_folder
 from assaylens.schema import RESULT
-from assaylens.sources.loads import ChangeLog, LoadLog
-from assaylens.streaming.runner import (
-    UNTIL_DRAINED,
-    Pacing,
-    first_deliveries,
-    run_stream,
-    sharing_keys_with,
-    valid_feed,
-)
+from assaylens.streaming.runner import UNTIL_DRAINED, Pacing, first_deliveries, run_stream, valid_feed
+from assaylens.streaming.state import ChangeLog, weighted, withdrawn
 
 WINDOW_LENGTH = "7 days"
 WINDOW_STEP = "1 day"
@@ -30,7 +25,7 @@ def stream_instrument_windows(
 ) -> DataFrame:
     """Keep each instrument's failure rate over sliding seven-day windows of test time in ``windows``."""
     folder = output_folder(spark, output_dir, "stream-instrument-windows")
-    stored = ChangeLog(spark, f"{folder}/windows")
+    stored = ChangeLog(spark, f"{folder}/windows", ["instrument_id", "window_start"])
     readings, failures = F.count("*"), F.count_if(out_of_spec())
     figures = {
         "reading_count": readings,
@@ -46,7 +41,7 @@ def stream_instrument_windows(
     )
 
     def update(changed: DataFrame, load: int) -> None:
-        stored.replace(sharing_keys_with(changed, ["instrument_id", "window_start"]), changed, load)
+        stored.replace(stored.touched_by(changed), changed, load)
 
     run_stream(windows, update, folder, pacing, output_mode="update")
     return stored.rows()
@@ -92,25 +87,37 @@ def stream_oos_episodes(
 ) -> DataFrame:
     """Keep each instrument's failures grouped into ``episodes``, so that one fault raises one case.
 
-    A late message can join two stored episodes into one, so an instrument with new failures is regrouped.
+    A late message can join two stored episodes into one, so the episodes near a new failure are regrouped.
     """
     folder = output_folder(spark, output_dir, "stream-episodes")
-    seen, episodes = LoadLog(spark, f"{folder}/failures"), ChangeLog(spark, f"{folder}/episodes")
+    seen = ChangeLog(spark, f"{folder}/failures", ["instrument_id", "day"])
+    episodes = ChangeLog(spark, f"{folder}/episodes", ["instrument_id"])
     failures = (
         valid_feed(spark, data_dir, pacing)
         .where(out_of_spec() & F.col("instrument_id").isNotNull())
-        .select("message_id", "instrument_id", "test_date", "sample_id", "product")
+        .select("message_id", "instrument_id", "test_date", "sample_id", "product", day_of().alias("day"))
     )
 
     def update(arrived: DataFrame, load: int) -> None:
-        seen.write(arrived, load)
-        touched = sharing_keys_with(arrived, ["instrument_id"])
-        episodes.replace(touched, failure_episodes(touched(seen.read())), load)
+        seen.add(arrived, load)
+        if not load:
+            episodes.add(failure_episodes(arrived), load)
+            return
+        new_days = arrived.select(*seen.key).distinct()
+        stored = episodes.read(episodes.touched_by(arrived), load - 1)
+        within_reach = stored.select("*", _days_of_episode(margin=math.ceil(EPISODE_GAP_HOURS / 24)))
+        reopened = materialize(within_reach.join(new_days, seen.key, "semi").drop("day").distinct())
+        days = seen.touched_by(new_days.union(reopened.select("instrument_id", _days_of_episode())))
+        episodes.add(weighted(failure_episodes(seen.read(days, load))).unionByName(withdrawn(reopened)), load)
 
     run_stream(first_deliveries(failures), update, folder, pacing)
     return episodes.rows()
 
 
+def _days_of_episode(margin: int = 0) -> Column:
+    return F.explode(F.sequence(day_of("first_test_date") - margin, day_of("last_test_date") + margin)).alias("day")
+
+
 STREAM_OOS_EPISODES_SQL = f"""
 WITH {MESSAGES},
 failures AS (

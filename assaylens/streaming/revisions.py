@@ -9,30 +9,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assaylens.functions.moments import control_limits, counted_moments
-from assaylens.operators.analysis import baseline_results, has_baseline, label, summarise_batches
+from assaylens.operators.analysis import baseline_results, has_baseline, in_batch_tests, label, summarise_batches
 from assaylens.operators.feed import MESSAGE_ORDER
 from assaylens.plans.shared_sql import ANALYSIS, MERGED, MESSAGES, analysis_of, labelled, summarised
 from assaylens.scale.lookup import Lookup
 from assaylens.scale.ranking import latest_rows
-from assaylens.scale.workspace import materialize, output_folder
-from assaylens.schema import BATCH_TEST, RESULT
-from assaylens.sources.loads import WEIGHT, ChangeLog
+from assaylens.scale.workspace import materialize, output_folder, run_together
+from assaylens.schema import BATCH_TEST, RESULT, SPEC_LOWER, SPEC_UPPER
 from assaylens.sources.tables import read_results
 from assaylens.streaming.intake import frozen_limits
-from assaylens.streaming.runner import UNTIL_DRAINED, Pacing, run_stream, sharing_keys_with, valid_feed
+from assaylens.streaming.runner import UNTIL_DRAINED, Pacing, run_stream, valid_feed
+from assaylens.streaming.state import WEIGHT, ChangeLog
 
+_JUDGED = (RESULT, SPEC_LOWER, SPEC_UPPER)
 
-def advance_samples(in_force: ChangeLog, messages: DataFrame, load: int) -> DataFrame:
-    """Update the table of each sample's message in force, and return the signed changes."""
+
+def sample_changes(in_force: ChangeLog, messages: DataFrame, load: int) -> DataFrame:
+    """The signed changes that some messages make to the table of each sample's message in force."""
     contenders = latest_rows(messages, ["sample_id"], MESSAGE_ORDER).withColumn(WEIGHT, F.lit(0))
     if load:
-        contenders = contenders.unionByName(in_force.read(sharing_keys_with(messages, ["sample_id"]), before=load))
+        contenders = contenders.unionByName(in_force.read(in_force.touched_by(messages), load - 1))
     # At most two rows per sample: the newcomer, with weight 0, and the holder, with weight 1, who wins ties.
     contest = Window.partitionBy("sample_id").orderBy(*map(F.desc, (*MESSAGE_ORDER, WEIGHT)))
     new_weight = (F.row_number().over(contest) == 1).cast("long")
-    changes = materialize(contenders.withColumn(WEIGHT, new_weight - F.col(WEIGHT)).where(F.col(WEIGHT) != 0))
-    in_force.add(changes, load)
-    return changes
+    return materialize(contenders.withColumn(WEIGHT, new_weight - F.col(WEIGHT)).where(F.col(WEIGHT) != 0))
 
 
 def stream_batch_status(
@@ -41,14 +41,23 @@ def stream_batch_status(
     """Keep a live ``batch_summary`` of the feed, by frozen limits. A batch test left empty disappears."""
     folder = output_folder(spark, output_dir, "stream-batch-status")
     limits = frozen_limits(spark, data_dir, folder)
-    in_force, summary = ChangeLog(spark, f"{folder}/samples"), ChangeLog(spark, f"{folder}/batch_summary")
+    in_force = ChangeLog(spark, f"{folder}/samples", ["sample_id"])
+    members, summary = (ChangeLog(spark, f"{folder}/{name}", BATCH_TEST) for name in ("batch_members", "batch_summary"))
 
     def update(messages: DataFrame, load: int) -> None:
-        touched = sharing_keys_with(advance_samples(in_force, messages, load), BATCH_TEST)
-        members = label(in_force.read(touched), limits, keep_unmatched=True)
-        summary.replace(touched, summarise_batches(members), load)
-
-    run_stream(valid_feed(spark, data_dir, pacing), update, folder, pacing)
+        changes = sample_changes(in_force, messages, load)
+        moved = in_batch_tests(changes).drop(*MESSAGE_ORDER)
+        touched, *_ = run_together(
+            spark,
+            lambda: members.touched_by(moved),
+            lambda: members.add(moved, load),
+            lambda: in_force.add(changes, load),
+        )
+        labelled = label(members.read(touched, load), limits, keep_unmatched=True)
+        summary.replace(touched, summarise_batches(labelled), load)
+
+    feed = valid_feed(spark, data_dir, pacing).select("sample_id", *BATCH_TEST, *_JUDGED, *MESSAGE_ORDER)
+    run_stream(feed, update, folder, pacing)
     return summary.rows()
 
 
@@ -62,31 +71,29 @@ def stream_running_limits(
 ) -> DataFrame:
     """Keep ``product_control_limits`` current while the feed adds to and revises the stored results.
 
-    Each product's baseline is kept as exact counts of its distinct values. The stored results must not
-    change while the job lives, because it looks up in them what a first message displaces.
+    The stored results are read once, with the first micro-batch, as messages that every real one displaces. Each
+    product's baseline is kept as exact counts of its distinct values, of which a few decimal places allow few.
     """
-    folder = output_folder(spark, output_dir, "stream-running-limits")
-    results = read_results(spark, data_dir)
-    stored_baseline = baseline_results(results).select("sample_id", "product", RESULT)
-    in_force, baselines, limits = (
-        ChangeLog(spark, f"{folder}/{table}") for table in ("samples", "baseline_values", "product_control_limits")
-    )
+    folder, needed = output_folder(spark, output_dir, "stream-running-limits"), ("sample_id", "product", *_JUDGED)
+    in_force = ChangeLog(spark, f"{folder}/samples", ["sample_id"])
+    baselines = ChangeLog(spark, f"{folder}/baseline_values", ["product"])
+    limits = ChangeLog(spark, f"{folder}/product_control_limits", ["product"])
 
     def update(messages: DataFrame, load: int) -> None:
-        changes = advance_samples(in_force, messages, load)
-        first_seen = changes.groupBy("sample_id").agg(F.sum(WEIGHT).alias(WEIGHT)).where(F.col(WEIGHT) > 0)
-        displaced = Lookup.of(first_seen.select("sample_id"), ["sample_id"])
-        if load:
-            from_store = displaced.attach(stored_baseline, "semi").withColumn(WEIGHT, F.lit(-1))
-        else:
-            from_store = displaced.attach(stored_baseline, "anti").withColumn(WEIGHT, F.lit(1))
-        values = from_store.drop("sample_id").unionByName(baseline_results(changes).select("product", RESULT, WEIGHT))
-        moved = materialize(values.groupBy("product", RESULT).agg(F.sum(WEIGHT).alias(WEIGHT)))
-        baselines.add(moved, load)
-        touched = sharing_keys_with(moved, ["product"])
-        limits.replace(touched, _limits_of_counts(baselines.read(touched)), load)
-
-    run_stream(valid_feed(spark, data_dir, pacing), update, folder, pacing)
+        if not load:
+            stored = baseline_results(read_results(spark, data_dir)).select(*needed)
+            messages = messages.unionByName(stored, allowMissingColumns=True)
+        changes = sample_changes(in_force, messages, load)
+        moved = baseline_results(changes).select("product", RESULT, WEIGHT)
+        touched, *_ = run_together(
+            spark,
+            lambda: baselines.touched_by(moved),
+            lambda: baselines.add(moved, load),
+            lambda: in_force.add(changes, load),
+        )
+        limits.replace(touched, _limits_of_counts(materialize(baselines.read(touched, load))), load)
+
+    run_stream(valid_feed(spark, data_dir, pacing).select(*needed, *MESSAGE_ORDER), update, folder, pacing)
     return limits.rows()
 
 

@@ -23,6 +23,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # Some tests look up how many rows their own stages have read.
+        "spark.ui.retainedJobs": "3000",
+        "spark.ui.retainedStages": "20000",
         # A zone with clock changes, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",
     }

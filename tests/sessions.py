@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from inspect import signature
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +39,19 @@ def run_ahead(request, action: Callable) -> Iterator[dict[tuple, Future]]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that ends up with the rows that each stage read from files, for this thread and its helpers."""
+    context, tag, counts = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    store, as_list = context._jsc.sc().statusStore(), context._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    jobs = [job for job in as_list(store.jobsList(None)) if job.jobTags().contains(tag)]
+    stages = {stage for job in jobs for stage in as_list(job.stageIds())}
+    counts += [store.lastStageAttempt(stage).inputRecords() for stage in stages]

@@ -18,11 +18,13 @@ from assaylens.sources.loads import LoadLog
 from assaylens.streaming.drift_alarms import stream_drift_alarms
 from assaylens.streaming.intake import stream_classify_results
 from assaylens.streaming.runner import STREAM_SCHEMAS, Pacing
-from tests.builders import result, tuples, write_tables
+from assaylens.streaming.state import ChangeLog
+from tests.builders import arrow_table, result, tuples, write_tables
 from tests.comparison import assert_matches_sql
-from tests.sessions import run_ahead
+from tests.sessions import rows_scanned, run_ahead
 
 STREAMS = {name: query for name, query in named_queries().items() if query.accepts("pacing")}
+APPENDING = {"stream_csv_intake", "stream_validate_feed", "stream_classify_results"}
 ONE_FILE_AT_A_TIME = Pacing(files_per_batch=1)
 PARTS = 3
 
@@ -79,10 +81,10 @@ def test_a_stop_between_the_tables_of_one_micro_batch_loses_nothing(session, awk
     for part in range(PARTS):
         deliver(awkward_dir, inbox, part)
 
-    def failing_write(log, rows, load=None):
+    def failing_write(log, rows, load=None, options=None):
         if load == 1 and log.folder.endswith("batch_summary"):
             raise OSError("storage unavailable")
-        return write(log, rows, load)
+        return write(log, rows, load, options)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage unavailable"):
         patch.setattr(LoadLog, "write", failing_write)
@@ -119,6 +121,65 @@ def test_a_drifting_instrument_raises_alarms_early_and_then_becomes_the_baseline
     assert 0 <= min(delays) <= 5 and max(delays) < 60
 
 
+def test_a_new_product_is_watched_after_its_warm_up_in_any_order_of_arrival(session, tmp_path):
+    def message(number, day, value, **changes):
+        return result(value, test_date=start + timedelta(days=day), message_id=number, received_at=start, **changes)
+
+    # The first week has mean 100 and SD 1. After it the level alternates by 0.1, and jumps by 6 on day 47.
+    start, values = datetime(2025, 1, 1), [99, 101, 99, 101, 99, 101, 100, *[99.9, 100.1] * 20, 106]
+    feed = [message(day, day, float(value), product="NEW", instrument_id="I-9") for day, value in enumerate(values)]
+    feed.append(message(99, 3, 100.0, product="RARE", instrument_id=None))
+    folder = write_tables(tmp_path / "data", assay_results=[result(99.0), result(101.0)])
+    for part, messages in enumerate([feed[20:], feed[3:20], feed[:3]]):
+        add_file(folder, "result_feed", part, messages)
+        alarms = stream_drift_alarms(session, folder, f"{tmp_path}/out")
+
+    # The baseline is days 7 to 40, and the jump counts as 4 in the mean of a week.
+    score = pytest.approx(4 / 7 / (0.1 * (34 / 33) ** 0.5 * (1 / 7 + 1 / 34) ** 0.5))
+    found = sorted(tuples(alarms, "subject", "day", "baseline_days", "shift_score"))
+    assert found == [(subject, start.date() + timedelta(days=47), 34, score) for subject in ("I-9", "NEW")]
+    assert_matches_sql(alarms, STREAMS["stream_drift_alarms"].sql, folder)
+    assert tuples(ChangeLog(session, f"{tmp_path}/out/unwatched", ["subject"]).rows()) == [("product", "RARE")]
+
+
+def add_file(folder: str, table: str, part: int, rows: list[dict]) -> None:
+    Path(folder, f"{table}.parquet").mkdir(exist_ok=True)
+    pq.write_table(arrow_table(rows, table), Path(folder, f"{table}.parquet", f"part-{part}.parquet"))
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS.keys() - APPENDING))
+def test_one_new_message_reads_a_small_part_of_the_state_and_no_stored_result(session, tmp_path, name):
+    def message(number):
+        place = {"product": f"P{number % 2000}", "batch_id": f"B{number % 9973}", "instrument_id": f"I{number % 3000}"}
+        day = start + timedelta(days=number % 7 * 9)
+        value = (100 if number % 7 < 3 else 50) + number / size
+        return result(value, sample_id=f"F{number % size}", test_date=day, message_id=number, received_at=start, **place)
+
+    size, start, out = 60_000, datetime(2025, 1, 1), f"{tmp_path}/out"
+    feed = list(map(message, range(size)))
+    folder = write_tables(tmp_path / "data", assay_results=[{**row, "sample_id": f"S{n}"} for n, row in enumerate(feed)])
+    corrections = [{**row, "correction_id": row["message_id"], "corrected_result_pct": 99.0, "corrected_at": start} for row in feed]
+    add_file(folder, "result_feed", 0, feed)
+    add_file(folder, "result_corrections", 0, corrections)
+    STREAMS[name].run(session, folder, out)
+
+    add_file(folder, "result_feed", 1, [message(size + 1)])
+    with rows_scanned(session) as scans:
+        rows = STREAMS[name].run(session, folder, out)
+    assert 0 < max(scans) < size / 10 and sum(scans) < size / 4
+    assert_matches_sql(rows, STREAMS[name].sql, folder)
+
+
+def test_a_change_log_is_compacted_and_survives_repeated_loads(spark, tmp_path):
+    table = ChangeLog(spark, str(tmp_path / "log"), ["key"], merge_every=2)
+    for load, key, size in [(0, "a", 2), (1, "b", 3), (2, "a", 1), (2, "a", 1), (3, "c", 1), (4, "b", 0), (5, "c", 0)]:
+        rows = spark.range(size).selectExpr(f"'{key}' AS key", "nullif(id, 0) AS value")
+        table.replace(table.touched_by(spark.sql(f"SELECT '{key}' AS key")), rows, load)
+    assert tuples(table.rows()) == [("a", None)]
+    assert table.read(table.touched_by(spark.sql("VALUES 'a', 'b' AS keys(key)")), as_of=1).count() == 5
+    assert {Path(path).parent.name for path in table.rows().inputFiles()} == {"load=0", "load=4", "load=5"}
+
+
 def test_with_an_interval_a_stream_waits_for_more_files_until_it_is_stopped(session, awkward_dir, tmp_path):
     job, inbox, out = STREAMS["stream_validate_feed"], tmp_path / "inbox", tmp_path / "out"
 
