@@ -11,21 +11,30 @@ from assaylens.operators.corrections import (
 from assaylens.plans.shared_sql import CORRECTED, IN_SPEC
 from assaylens.scale.workspace import output_folder, run_together
 from assaylens.schema import RESULT
-from assaylens.sources.loads import LoadLog
+from assaylens.sources.loads import LoadLog, unseen
 from assaylens.sources.tables import read_results, read_table, replace_table
 
 
 def store_corrected(results: DataFrame, corrections: DataFrame, folder: str) -> DataFrame:
-    """Write the next version of ``corrected_results``, which starts out as ``results``, and return it.
+    """Write the next version of ``corrected_results`` and return it. It holds the samples of all runs so far.
 
-    Corrections without a number or a known sample are listed in ``ineffective_corrections``.
+    All ``corrections`` are kept, so one that came before its sample takes effect when the sample arrives. Those
+    without a number or a known sample are listed in ``ineffective_corrections``.
     """
-    spark = results.sparkSession
-    versions = LoadLog(spark, f"{folder}/corrected_results")
+    versions, traced = LoadLog(results.sparkSession, f"{folder}/corrected_results"), as_uncorrected(results)
+    if versions.loads():
+        stored = versions.latest(traced)
+        traced = stored.unionByName(unseen(traced, stored, ["sample_id"]), allowMissingColumns=True)
+    return versions.write(apply_and_report(traced, corrections, folder))
+
+
+def apply_and_report(traced: DataFrame, corrections: DataFrame, folder: str) -> DataFrame:
+    """Add to the stored ``corrections``, report the ``ineffective_corrections`` and return ``traced`` corrected."""
+    corrections = LoadLog(traced.sparkSession, f"{folder}/corrections").append_unseen(corrections, "correction_id")
     corrected, _ = run_together(
-        spark,
-        lambda: versions.write(with_corrections(versions.latest(as_uncorrected(results)), corrections)),
-        lambda: replace_table(ineffective_corrections(corrections, results), f"{folder}/ineffective_corrections"),
+        traced.sparkSession,
+        lambda: with_corrections(traced, corrections),
+        lambda: replace_table(ineffective_corrections(corrections, traced), f"{folder}/ineffective_corrections"),
     )
     return corrected
 
@@ -48,9 +57,8 @@ def store_history(results: DataFrame, corrections: DataFrame, folder: str) -> Da
 
     A late correction can fall between earlier ones and renumber the versions after it.
     """
-    ledger = LoadLog(results.sparkSession, f"{folder}/corrections")
-    ledger.append_unseen(corrections, "correction_id")
-    return replace_table(version_history(results, ledger.read()), f"{folder}/result_history")
+    corrections = LoadLog(results.sparkSession, f"{folder}/corrections").append_unseen(corrections, "correction_id")
+    return replace_table(version_history(results, corrections), f"{folder}/result_history")
 
 
 def result_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

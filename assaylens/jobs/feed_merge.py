@@ -1,27 +1,35 @@
 """Merging the laboratory feed into stored tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assaylens.operators.analysis import Analysis
-from assaylens.operators.feed import as_unmerged, current_measurements, invalid_messages, merge_feed
-from assaylens.operators.relabelling import apply_summary_changes, summary_changes
+from assaylens.operators.feed import MESSAGE_ORDER, as_unmerged, current_measurements, invalid_messages, merge_feed
+from assaylens.operators.relabelling import INSERTED, apply_summary_changes, summary_changes
 from assaylens.plans.shared_sql import ANALYSIS, MERGED, analysis_of
 from assaylens.scale.workspace import materialize, output_folder, run_together
 from assaylens.schema import MEASUREMENT_COLUMNS
-from assaylens.sources.loads import LoadLog
+from assaylens.sources.loads import LoadLog, unseen
 from assaylens.sources.tables import read_results, read_table, replace_table
 
 
 def store_merged(results: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
-    """Write the next version of ``merged_results``, which starts out as ``results``, and return it.
+    """Write the next version of ``merged_results`` and return it. It holds the samples of all runs so far.
 
     Invalid messages change nothing; they are added to ``invalid_messages`` with their verdict.
     """
     spark = results.sparkSession
     versions, set_aside = LoadLog(spark, f"{folder}/merged_results"), LoadLog(spark, f"{folder}/invalid_messages")
+    base, messages = as_unmerged(results), feed
+    if versions.loads():
+        # Samples known only from the feed are offered again, in case their stored results have come since.
+        latest, inserted = versions.latest(base), F.col("action") == INSERTED
+        stored, carried = latest.where(~inserted), (*MEASUREMENT_COLUMNS, *MESSAGE_ORDER)
+        base = stored.unionByName(unseen(base, stored, ["sample_id"]), allowMissingColumns=True)
+        messages = feed.select(*carried).union(latest.where(inserted).select(*carried))
     merged, _ = run_together(
         spark,
-        lambda: versions.write(merge_feed(versions.latest(as_unmerged(results)), feed)),
+        lambda: versions.write(merge_feed(base, messages)),
         lambda: set_aside.append_unseen(invalid_messages(feed).distinct(), "message_id"),
     )
     return merged
@@ -38,23 +46,28 @@ UPSERT_FEED_RESULTS_SQL = f"WITH {MERGED} FROM merged"
 
 
 def refresh_summary(results: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
-    """Bring ``batch_summary_versions`` and ``product_control_limits`` up to date, and return what changed.
+    """Update ``batch_summary_versions`` and ``product_control_limits``, and return what the feed changes.
 
-    The first version of the summary is that of ``results`` alone. ``feed`` is the whole feed so far. Moved
-    limits can change a batch test that no message touches, so every batch test is compared.
+    ``feed`` is the whole feed so far, and the changes returned are those from the summary of ``results`` alone.
+    ``summary_changes`` keeps, under the number of each stored version, the changes that led to it. Moved limits can
+    change a batch test that no message touches, so every batch test is compared.
     """
     spark = results.sparkSession
-    versions = LoadLog(spark, f"{folder}/batch_summary_versions")
+    versions, steps = LoadLog(spark, f"{folder}/batch_summary_versions"), LoadLog(spark, f"{folder}/summary_changes")
+    is_first_run = not versions.loads()
     before, after = run_together(
         spark,
-        lambda: versions.read_or_create(lambda: Analysis.fit(results).batch_summary),
+        lambda: (versions.write if is_first_run else materialize)(Analysis.fit(results).batch_summary),
         lambda: Analysis.fit(current_measurements(results, feed)),
     )
-    changes = materialize(summary_changes(before, after.batch_summary))
+    changes, stored = materialize(summary_changes(before, after.batch_summary)), versions.latest(before)
+    due = changes if is_first_run else materialize(summary_changes(stored, apply_summary_changes(before, changes)))
     replace_table(after.limits.table, f"{folder}/product_control_limits")
-    # The summary goes last: until it is stored, a repeated run finds the same changes again.
-    if not changes.isEmpty():
-        versions.write(apply_summary_changes(before, changes))
+    # The summary goes last: until it is stored, a repeated run finds the same changes due.
+    if not due.isEmpty():
+        version = len(versions.loads())
+        steps.write(due, version)
+        versions.write(apply_summary_changes(stored, due), version)
     return changes
 
 

@@ -1,28 +1,34 @@
 """Small mergeable summaries that are stored once and spare later questions a scan of the results."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from assaylens.operators.limit_history import limit_versions, monthly_moments
+from assaylens.operators.limit_history import limit_versions, load_month, monthly_moments
 from assaylens.operators.sketches import batch_sketches, estimated_batch_counts
 from assaylens.plans.shared_sql import IN_SPEC, THREE_SIGMA
-from assaylens.scale.lookup import Lookup
-from assaylens.scale.workspace import materialize, output_folder
-from assaylens.sources.loads import LoadLog
+from assaylens.scale.workspace import output_folder
+from assaylens.schema import RESULT, SPEC_LOWER, SPEC_UPPER
+from assaylens.sources.loads import LoadLog, unseen
 from assaylens.sources.tables import read_results, read_table, replace_table
 
 
 def load_months(results: DataFrame, folder: str) -> DataFrame:
-    """Take in all results of one or more load months, and return the stored ``limit_versions``.
+    """Take in a delivery of results, of any months or parts of them, and return the stored ``limit_versions``.
 
-    Earlier results are not read again: their months are kept as moments in ``monthly_moments``. A month that
-    is loaded again replaces itself, and months may come in any order.
+    Each delivery adds its own moments to ``monthly_moments``, so earlier results are not analysed again. Only the
+    ids in ``loaded_samples`` of the same months are consulted, to count a sample once however often it is delivered.
     """
-    stored = LoadLog(results.sparkSession, f"{folder}/monthly_moments")
-    arriving = materialize(monthly_moments(results))
-    months = Lookup.of(arriving.select("load_month").distinct(), ["load_month"])
-    other_months = months.attach(stored.latest(arriving.limit(0)), "anti", salt_by=["product"])
-    moments = stored.write(other_months.unionByName(arriving))
-    return replace_table(limit_versions(moments), f"{folder}/limit_versions")
+    spark = results.sparkSession
+    samples, moments = LoadLog(spark, f"{folder}/loaded_samples"), LoadLog(spark, f"{folder}/monthly_moments")
+    arriving = results.select("sample_id", "product", load_month().alias("load_month"), RESULT, SPEC_LOWER, SPEC_UPPER)
+    # A delivery counts once its moments are stored. Samples written just before a stop are overwritten.
+    load = len(moments.loads())
+    if load:
+        first, last = arriving.agg(F.min("load_month"), F.max("load_month")).first()
+        known = samples.read(range(load)).where(F.col("load_month").between(first, last))
+        arriving = unseen(arriving, known, ["sample_id"])
+    moments.write(monthly_moments(samples.write(arriving, load)), load)
+    return replace_table(limit_versions(moments.read()), f"{folder}/limit_versions")
 
 
 def incremental_control_limits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylens.operators.uploads import LOADED, accepted_in_order, cell_defects, load_outcomes, with_verdicts
+from assaylens.operators.uploads import ID_CLASH, LOADED, accepted_in_order, cell_defects, load_outcomes, with_verdicts
 from assaylens.operators.validation import ACCEPTED, coerce
 from assaylens.plans.shared_sql import CHART_ORDER, CHECKED_UPLOADS, MEASUREMENTS
 from assaylens.scale.lookup import Lookup
@@ -58,18 +58,18 @@ SELECT row_id, upload_id, test[1] AS rule, test[2] AS column_name, test[3] AS ce
 def append_uploads(results: DataFrame, uploads: DataFrame, folder: str) -> DataFrame:
     """Append the uploads that are valid and bring only new sample ids to ``stored_results``.
 
-    The first run starts that table as a copy of ``results``. Each run then adds one load with the rows that
-    are not stored yet. Returns each upload's outcome and how many of its rows the table holds afterwards.
+    Each run first adds those of ``results`` that the table lacks, and then the uploaded rows. The rows of all
+    other uploads are added to ``refused_uploads``. Returns each upload's outcome and how many of its rows the
+    table holds afterwards.
     """
     spark = uploads.sparkSession
-    table = LoadLog(spark, f"{folder}/stored_results")
-    if not table.loads():
-        # Uploads may number a replicate 2.5, so the column has to hold fractions.
-        widened = results.withColumn("replicate", F.col("replicate").cast("double"))
-        table.write(widened.withColumn("upload_id", F.lit(None).cast("long")))
-    stored = table.read()
-
-    outcomes = Lookup.of(load_outcomes(uploads, stored), ["upload_id"])
+    table, refused = LoadLog(spark, f"{folder}/stored_results"), LoadLog(spark, f"{folder}/refused_uploads")
+    # Uploads may number a replicate 2.5, so the column has to hold fractions.
+    widened = results.withColumn("replicate", F.col("replicate").cast("double"))
+    stored = table.append_unseen(widened.withColumn("upload_id", F.lit(None).cast("long")), "sample_id")
+    clashed = refused.read().where(F.col("outcome") == ID_CLASH) if refused.loads() else uploads.limit(0)
+
+    outcomes = Lookup.of(load_outcomes(uploads, stored, clashed), ["upload_id"])
     judged = outcomes.attach(uploads, salt_by=["row_id"])
     loaded, uploaded = F.col("outcome") == LOADED, F.col("upload_id").isNotNull()
     typed = coerce(judged.where(loaded).select("upload_id", *MEASUREMENT_COLUMNS))
@@ -77,7 +77,7 @@ def append_uploads(results: DataFrame, uploads: DataFrame, folder: str) -> DataF
     run_together(
         spark,
         lambda: table.write(stored.limit(0).unionByName(new_rows, allowMissingColumns=True)),
-        lambda: replace_table(judged.where(~loaded), f"{folder}/refused_uploads"),
+        lambda: refused.append_unseen(judged.where(~loaded), "row_id"),
     )
 
     held = table.read().where(uploaded).groupBy("upload_id").agg(F.count("*").alias("stored_rows"))

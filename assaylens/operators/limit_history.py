@@ -87,17 +87,20 @@ def load_month() -> Column:
 
 
 def monthly_moments(results: DataFrame) -> DataFrame:
-    """All that :func:`limit_versions` needs to know about each product and ``load_month``."""
-    return _period_moments(results, load_month().alias("load_month"))
+    """All that :func:`limit_versions` needs to know about results that have a ``load_month``."""
+    return _period_moments(results, F.col("load_month"))
 
 
 def limit_versions(moments: DataFrame) -> DataFrame:
-    """Each product's limits after every month in which it got results, from :func:`monthly_moments`."""
-    so_far = Window.partitionBy("product").orderBy("load_month").rowsBetween(Window.unboundedPreceding, 0)
+    """Each product's limits after every month in which it got results, from any :func:`monthly_moments`."""
+    # A frame by value takes in all of the current month, which has a row for each delivery.
+    so_far = Window.partitionBy("product").orderBy("load_month")
+    this_month = so_far.rangeBetween(Window.currentRow, Window.currentRow)
     return (
         moments.withColumn("pivot", F.first("part_mean", ignorenulls=True).over(so_far))
-        .withColumns(pooled_moments(so_far, F.col("pivot")))
+        .withColumns({**pooled_moments(so_far, F.col("pivot")), "added_n": F.sum("part_n").over(this_month)})
         .where(has_baseline())
         .withColumns(control_limits())
-        .select("product", "load_month", F.col("part_n").alias("added_n"), *LIMIT_COLUMNS)
+        .select("product", "load_month", "added_n", *LIMIT_COLUMNS)
+        .distinct()
     )

@@ -16,6 +16,7 @@ from assaylens.operators.validation import (
 )
 from assaylens.scale.lookup import Lookup
 from assaylens.scale.series import Series
+from assaylens.scale.workspace import materialize
 from assaylens.schema import MEASUREMENT_COLUMNS, SPEC_LOWER, TYPED_COLUMNS
 
 # What becomes of an upload that is offered to the stored results.
@@ -89,20 +90,21 @@ def cell_defects(uploads: DataFrame) -> DataFrame:
     return listed.dropna(subset="defect").select("row_id", "upload_id", "defect.*")
 
 
-def load_outcomes(uploads: DataFrame, stored: DataFrame) -> DataFrame:
+def load_outcomes(uploads: DataFrame, stored: DataFrame, clashed: DataFrame) -> DataFrame:
     """Decide for each upload whether it can join ``stored`` without breaking the unique sample key.
 
-    A sample id belongs to the stored row that has it, or else to the first valid upload that names it.
-    ``stored`` has an ``upload_id`` column, null for rows that came another way, so that an upload which
-    was loaded by an earlier run does not clash with itself.
+    A sample id belongs to the stored row that has it, or else to the first valid upload that names it, be that
+    one of those that ``clashed`` in an earlier run. ``stored`` has an ``upload_id`` column, null for rows that came
+    another way, so that an upload which was loaded by an earlier run does not clash with itself.
     """
     valid = (F.col("verdict") == ACCEPTED).alias("valid")
     checked = Lookup.of(upload_report(uploads).select("upload_id", "row_count", valid), ["upload_id"])
     claims = checked.attach(uploads.select("upload_id", "sample_id")).where("valid")
+    claims = claims.select("upload_id", "sample_id").union(clashed.select("upload_id", "sample_id"))
     first_claims = Lookup.of(claims.groupBy("sample_id").agg(F.min("upload_id").alias("upload_id")), ["sample_id"])
-    holders = first_claims.attach(stored.select("sample_id", F.col("upload_id").alias("holder")))
-    taken = holders.where(~F.col("holder").eqNullSafe(F.col("upload_id"))).select("sample_id")
-    owned = first_claims.table.join(taken, "sample_id", "anti").groupBy("upload_id").agg(F.count("*").alias("owned"))
+    held = materialize(first_claims.attach(stored.select("sample_id", "upload_id"), "semi"))
+    owners = held.union(first_claims.table.join(held, "sample_id", "anti"))
+    owned = owners.groupBy("upload_id").agg(F.count("*").alias("owned"))
 
     clashing = F.when(F.col("valid"), F.col("row_count") - F.zeroifnull("owned"))
     return checked.table.join(owned, "upload_id", "left").select(
