@@ -9,12 +9,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylens.catalog import named_queries
+from assaylens.functions.csv_text import MISSING_WORDS
 from assaylens.jobs.batch_run import run_batch
 from assaylens.jobs.dashboard import review_panels
 from assaylens.jobs.exports import write_synthetic_csv
 from assaylens.jobs.file_intake import analyse_each_file, pool_files
 from assaylens.jobs.sql_reports import run_reports, standard_reports
 from assaylens.operators.validation import InvalidInput
+from assaylens.scale.workspace import NoSharedFolder
 from assaylens.session import build_session
 from assaylens.sources.csv_io import read_deliveries, write_csv
 from assaylens.sources.published import PublishedTables
@@ -33,6 +35,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except InvalidInput as error:
         print(f"Input rejected ({error.rule}): {error}", file=sys.stderr)
         return 1
+    except NoSharedFolder as error:
+        print(error, file=sys.stderr)
+        return 1
     except AnalysisException as error:
         print(error.getMessage(), file=sys.stderr)
         return 1
@@ -45,12 +50,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _generate(spark: SparkSession, options: argparse.Namespace) -> Shown:
     """Write made-up measurements as CSV."""
     catalog = spark.read.parquet(options.catalog) if options.catalog else demo_catalog(spark)
-    return {"synthetic_results": write_synthetic_csv(catalog, options.output, options.seed, options.batches)}
+    results = write_synthetic_csv(catalog, options.output, options.seed, options.batches, options.calendar_days)
+    return {"synthetic_results": results}
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> Shown:
     """Validate and analyse a measurement CSV, and store all outputs."""
-    totals = run_batch(spark, options.csv, options.output, date_format=options.date_format, strict=options.strict)
+    settings = {"date_format": options.date_format, "strict": options.strict, "missing_words": options.missing_words}
+    totals = run_batch(spark, options.csv, options.output, **settings)
     if options.database:
         PublishedTables(spark, options.output).register_in_catalog(options.database)
     return {"totals": totals}
@@ -108,11 +115,13 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--catalog", help="Parquet product catalog; two demonstration products without it")
     generate.add_argument("--seed", type=int, default=DEFAULT_SEED)
     generate.add_argument("--batches", type=int, default=DEFAULT_BATCHES_PER_PRODUCT, help="batches per product")
+    generate.add_argument("--calendar-days", type=int, help="start the test dates over after this many days")
 
     run = command("run", _run)
     run.add_argument("csv", help="a headed CSV file, or a folder of files with the same header")
     run.add_argument("output", help="folder for the published tables and exports")
     run.add_argument("--date-format", help="Spark datetime pattern of test_date, if it is not ISO")
+    run.add_argument("--missing-words", nargs="*", default=MISSING_WORDS, help="cells that mean null; NA and the like")
     run.add_argument("--database", help="catalog database in which to name the published tables")
     run.add_argument("--strict", action="store_true", help="stop if a product has just one in-spec result")
 

@@ -37,10 +37,18 @@ def test_a_folder_of_files_with_different_headers_is_taken_in(spark, tmp_path):
     for name, columns in {"a.csv": list(MEASUREMENT), "b.csv": sorted(MEASUREMENT), "c.csv": ["product"]}.items():
         cells = as_text(result())
         (tmp_path / "inbox" / name).write_text(",".join(columns) + "\n" + ",".join(map(cells.get, columns)))
+    (tmp_path / "inbox" / "d.csv").touch()
     assert main(["intake", f"{tmp_path}/inbox", f"{tmp_path}/out"], spark) == 0
     assert tuples(spark.table("analysed_results"), "qc_status") == [("PASS",)] * 2
     rejected = spark.read.parquet(f"{tmp_path}/out/rejected_files")
-    assert tuples(rejected, "file_name", "verdict") == [("c.csv", "missing_columns")]
+    assert dict(tuples(rejected, "file_name", "verdict")) == dict.fromkeys(["c.csv", "d.csv"], "missing_columns")
+
+
+def test_a_product_may_be_called_like_a_missing_value(spark, tmp_path):
+    records = [",".join(as_text(result(product="NA")).values()) for _ in range(2)]
+    (tmp_path / "in.csv").write_text("\n".join([",".join(MEASUREMENT), *records]))
+    assert main(["run", f"{tmp_path}/in.csv", f"{tmp_path}/out", "--missing-words", "NULL"], spark) == 0
+    assert tuples(spark.table("product_control_limits"), "product") == [("NA",)]
 
 
 def test_a_named_query_stores_its_result(spark, awkward_dir, tmp_path):
