@@ -160,14 +160,19 @@ def batch_means(results: DataFrame) -> DataFrame:
 
 def summarise_batches(analysed: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per batch test. Its worst result decides its status; its mean plays no part."""
+    return roll_up(in_batch_tests(analysed), [*scope, *BATCH_TEST])
+
+
+def roll_up(analysed: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
+    """The figures and the status of a batch summary for any groups of results, with further aggregates."""
     return (
-        in_batch_tests(analysed)
-        .groupBy(*scope, *BATCH_TEST)
+        analysed.groupBy(*keys)
         .agg(
             F.avg(RESULT).alias("mean_assay_pct"),
             F.min(RESULT).alias("min_assay_pct"),
             F.max(RESULT).alias("max_assay_pct"),
             *flag_counts(),
+            *also,
         )
         .withColumn("batch_status", worst_status(F.col("oos_count") > 0, F.col("oot_count") > 0))
     )

@@ -23,8 +23,9 @@ NUMERIC_COLUMNS = ("replicate", RESULT, SPEC_LOWER, SPEC_UPPER)
 TYPED_COLUMNS = ("test_date", *NUMERIC_COLUMNS)
 LIMIT_COLUMNS = ("reference_mean", "reference_sd", "reference_n", CONTROL_LOWER, CONTROL_UPPER)
 
-# A batch test is one batch of one product, measured at one time.
-BATCH_TEST = ("product", "batch_id", "test_date")
+# Two products can share a batch id. A batch test is one batch of one product, measured at one time.
+BATCH = ("product", "batch_id")
+BATCH_TEST = (*BATCH, "test_date")
 
 # Labels of a result or batch test, best first: passing, out of trend, out of specification.
 PASS = "PASS"

@@ -165,7 +165,8 @@ def test_a_filter_closes_up_the_points_but_keeps_the_first_specification(spark):
     rows[0]["spec_upper_pct"] = 105.0
     analysis = Analysis.fit(frame(spark, rows))
     analysed = analysis.analysed
-    whole = charts.whole_chart_data(analysed, analysis.limits).where("qc_status = 'OOS'")
-    filtered = charts.filtered_chart_data(filter_results(analysed, statuses=["OOS"]), analysed)
+    whole = charts.whole_chart_data(charts.chart_points(analysed), analysis.limits).where("qc_status = 'OOS'")
+    shown = charts.chart_points(filter_results(analysed, statuses=["OOS"]))
+    filtered = charts.filtered_chart_data(shown, charts.chart_lines(analysed))
     assert sorted(tuples(whole, "observation", "chart_spec_upper")) == [(14, 105.0), (15, 105.0)]
     assert sorted(tuples(filtered, "observation", "chart_spec_upper")) == [(0, 105.0), (1, 105.0)]

@@ -13,9 +13,10 @@ from assaylens import analyse, demo_catalog, read_csv, synthetic_results, valida
 from assaylens.functions.csv_text import MISSING_WORDS
 from assaylens.jobs.exports import synthetic_assay_table
 from assaylens.operators.deliveries import RECORD_COLUMNS, scan_records
+from assaylens.sources import csv_records
+from assaylens.sources.buckets import BUCKETS_SETTING, BucketedTable
 from assaylens.sources.csv_io import read_export_in_order, write_csv
-from assaylens.sources.loads import ChangeLog, LoadLog
-from assaylens.sources.product_layout import read_by_product, write_by_product
+from assaylens.sources.loads import LoadLog
 from assaylens.sources.tables import read_results
 from tests.builders import frame, result, stored_rows, tuples
 from tests.comparison import assert_same_rows
@@ -42,7 +43,7 @@ def test_csv_columns_bind_by_name_and_missing_words_are_null(spark, tmp_path, ga
     (tmp_path / "in.csv").write_bytes(content.encode())
     rows = read_csv(spark, str(tmp_path / "in.csv"))
     assert rows.columns == ["product", "lab.no", "note"]
-    assert tuples(rows) == [("007", None, f'a "b",{gap}c\\'), (None, None, " NA")]
+    assert sorted(tuples(rows), key=str) == [("007", None, f'a "b",{gap}c\\'), (None, None, " NA")]
 
 
 def test_a_large_csv_file_without_quoted_line_breaks_is_split_over_tasks(spark, tmp_path):
@@ -54,13 +55,37 @@ def test_a_large_csv_file_without_quoted_line_breaks_is_split_over_tasks(spark,
     assert tuples(rows) == [("P", "a, b")] * 1000
 
 
-def test_files_with_different_headers_are_not_bound_by_position(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("product,batch_id\nP,B\n")
+def test_a_large_csv_file_with_quoted_line_breaks_is_split_over_tasks(spark, tmp_path, monkeypatch):
+    session, content = spark.newSession(), io.StringIO()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    monkeypatch.setattr(csv_records, "_LINES_PER_RUN", 16)
+    # Made up for the test: a field across many splits, stray quotes in bare fields, and empty lines.
+    long_field = "".join(f'line {number}, "quoted"\n\nplain\n' * (1 + number % 3) + "\n" * 40 for number in range(99))
+    csv.writer(content).writerows([("product", "long\nnote"), *troublesome_pairs(2000), ("P", long_field)])
+    text = "\n" + content.getvalue() + '\n5" vial,"a\nb"\n6" vial,c\nlast,"\n"'
+    (tmp_path / "in.csv").write_bytes(text.encode())
+
+    rows = read_csv(session, str(tmp_path / "in.csv"))
+    header, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    assert rows.columns == header and sorted(tuples(rows)) == sorted(map(tuple, records))
+    assert rows.select(F.spark_partition_id()).distinct().count() > 5
+
+
+@pytest.mark.parametrize(("cell", "complaint"), [("P", "FAILED_READ_FILE"), ('"P\nQ"', "do not share one header")])
+def test_files_with_different_headers_are_not_bound_by_position(spark, tmp_path, cell, complaint):
+    (tmp_path / "a.csv").write_text(f"product,batch_id\n{cell},B\n")
     (tmp_path / "b.csv").write_text("batch_id,product\nB,P\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match=complaint):
         read_csv(spark, str(tmp_path)).collect()
 
 
+def test_export_files_are_ordered_by_number_beyond_their_padding(spark, tmp_path):
+    for place, name in enumerate(["part-99999-a-c999.csv", "part-99999-a-c1000.csv", "part-100000-a-c000.csv"]):
+        (tmp_path / name).write_text(f"id\n{place}\n")
+    restored = read_export_in_order(spark, str(tmp_path), spark.range(1).schema, "position")
+    assert sorted(tuples(restored)) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_delivered_files_are_cut_up_as_pythons_csv_reader_does(spark, awkward_dir):
     # Made up for the test: a very long quoted field, and a stray quote in a bare one.
     long_field = '"' + 'word ""x"",\n' * 9000 + '"'
@@ -100,17 +125,19 @@ def test_any_text_comes_out_of_an_export_as_it_went_in(spark, tmp_path, alphabet
     assert sorted(tuples(read_csv(spark, folder))) == sorted(pairs)
 
 
-def test_one_product_is_read_from_one_folder(spark, awkward_dir, tmp_path):
-    results, path = read_results(spark, awkward_dir), str(tmp_path / "table")
-    write_by_product(results, path, ["sample_id"])
+def test_one_key_is_read_from_one_folder_whatever_the_readers_settings(spark, awkward_dir, tmp_path):
+    writing, path = spark.newSession(), str(tmp_path / "table")
+    writing.conf.set(BUCKETS_SETTING, "31")
+    BucketedTable(writing, path, ["product"]).replace(read_results(writing, awkward_dir), ["sample_id"])
+    results, table = read_results(spark, awkward_dir), BucketedTable(spark, path, ["product"])
     for product in ("0417", ""):
-        found = read_by_product(spark, path, [product])
+        found = table.fetch(product)
         assert_same_rows(found.toArrow(), results.where(F.col("product") == product).toArrow())
-        assert "product_folder" in physical_plan(found).split("PartitionFilters: [")[1].split("]")[0]
-    assert read_by_product(spark, path, []).isEmpty()
+        assert "-of-31" in physical_plan(found).split("PartitionFilters: [")[1].split("]")[0]
+    assert table.buckets_of(results.limit(0)).isEmpty()
 
-    write_by_product(results.where("replicate = 99"), path, ["sample_id"])
-    assert_same_rows(read_by_product(spark, path).toArrow(), results.limit(0).toArrow())
+    table.replace(results.where("replicate = 99"), ["sample_id"])
+    assert_same_rows(table.read().toArrow(), results.limit(0).toArrow())
 
 
 def test_a_load_that_was_cut_short_is_ignored_and_then_replaced(spark, tmp_path):
@@ -122,20 +149,10 @@ def test_a_load_that_was_cut_short_is_ignored_and_then_replaced(spark, tmp_path)
     log.append_unseen(spark.range(1, 4), "id")
     assert log.loads() == [0, 1]
     assert sorted(tuples(log.read())) == [(0,), (1,), (2,), (3,)]
-    with pytest.raises(ValueError, match="already at load 1"):
+    with pytest.raises(ValueError, match="already past load 0"):
         log.write(spark.range(1), 0)
 
 
-def test_a_change_log_replays_across_snapshots_and_repeated_loads(spark, tmp_path):
-    table = ChangeLog(spark, str(tmp_path / "log"), snapshot_every=2)
-    for load, (key, size) in [(0, ("a", 2)), (1, ("b", 3)), (2, ("a", 1)), (2, ("a", 1)), (3, ("b", 0))]:
-        rows = spark.range(size).select(F.lit(key).alias("key"), F.nullif("id", F.lit(0)).alias("value"))
-        table.replace(lambda stored, key=key: stored.where(F.col("key") == key), rows, load)
-    assert tuples(table.rows()) == [("a", None)]
-    assert table.read(before=2).count() == 5
-    assert not any("load=0" in path or "load=1" in path for path in table.rows().inputFiles())
-
-
 def test_synthetic_results_depend_on_the_seed_alone(spark, spread_out):
     first = synthetic_results(demo_catalog(spark), seed=7)
     assert_same_rows(synthetic_results(demo_catalog(spread_out), seed=7).toArrow(), first.toArrow())
@@ -152,7 +169,18 @@ def test_the_analysis_finds_the_planted_signals_and_keeps_every_batch(spark):
 def test_a_large_synthetic_table_is_still_valid(spark):
     catalog = demo_catalog(spark).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(6))))
     results = synthetic_results(catalog.withColumn("product", F.concat("product", "copy")), batches_per_product=1100)
-    assert validate(results).count() == 12 * 1100 * 3
+    rows = {row.sample_id: row for row in validate(results).collect()}
+    assert len(rows) == 12 * 1100 * 3
+    assert [rows[sample].assay_result_pct for sample in ("S-1008-2", "S-1015-1", "S-2006-3")] == [101.95, 98.05, 103.1]
+    assert [rows[sample].batch_id for sample in ("S-11001-1", "S-1-1001-1")] == ["API-B5-001", "API-A1-1001"]
+    assert rows["S-12-1100-3"].test_date == datetime(2025, 1, 6) + timedelta(days=3 * 12 * 1100)
+
+
+def test_the_synthetic_calendar_starts_over_only_when_asked_to(spark):
+    with pytest.raises(ValueError, match="calendar_days"):
+        synthetic_results(demo_catalog(spark), batches_per_product=500_000)
+    days = synthetic_results(demo_catalog(spark), calendar_days=9).select(F.day("test_date")).distinct()
+    assert sorted(tuples(days)) == [(6,), (9,), (12,)]
 
 
 def test_synthetic_layout_and_distribution_follow_the_catalog(spark, sample_dir, tmp_path):
