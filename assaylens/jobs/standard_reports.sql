@@ -1,5 +1,5 @@
 -- The standard reports over the published tables, in Spark SQL.
--- Windows are split by test time and day, so that no task has to sort a whole product or table.
+-- Windows and joins are split so finely that no task gets a whole product, day or test time.
 
 -- name: product_flag_rates
 -- The rate is rounded in integer arithmetic, so that exact halves go up.
@@ -10,49 +10,68 @@ FROM analysed_results
 GROUP BY ALL;
 
 -- name: investigation_list
+-- A rank adds up the tests of earlier days, of earlier minutes that day and of earlier times that minute.
+-- Most tests are dated midnight, so every count and join is also split by a salt.
 WITH flagged AS (
-    SELECT * EXCEPT (min_assay_pct, max_assay_pct, result_count), to_date(test_date) AS test_day
+    SELECT * EXCEPT (min_assay_pct, max_assay_pct, result_count), pmod(xxhash64(product, batch_id), 256) AS salt
     FROM batch_summary
     WHERE oos_count + oot_count > 0
 ),
-instants AS (
-    SELECT test_date, sum(count(*)) OVER (PARTITION BY test_day ORDER BY test_date) - count(*) AS earlier_that_day
+counts AS (
+    SELECT to_date(test_date) AS test_day, 60 * hour(test_date) + minute(test_date) AS test_minute, test_date, salt,
+           count(*) AS tests
     FROM flagged
-    GROUP BY test_day, test_date
+    GROUP BY test_date, salt
+),
+instants AS (
+    SELECT *, sum(tests) OVER (PARTITION BY test_day, test_minute ORDER BY test_date)
+           - sum(tests) OVER (PARTITION BY test_day, test_minute, test_date) AS earlier_that_minute
+    FROM counts
+),
+minutes AS (
+    SELECT test_day, test_minute, salt, sum(sum(tests)) OVER (PARTITION BY test_day ORDER BY test_minute)
+           - sum(sum(tests)) OVER (PARTITION BY test_day, test_minute) AS earlier_that_day
+    FROM counts
+    GROUP BY test_day, test_minute, salt
 ),
 days AS (
-    SELECT test_day, sum(count(*)) OVER (ORDER BY test_day) - count(*) AS on_earlier_days
-    FROM flagged
-    GROUP BY test_day
+    SELECT test_day, salt, sum(sum(tests)) OVER (ORDER BY test_day)
+           - sum(sum(tests)) OVER (PARTITION BY test_day) AS on_earlier_days
+    FROM counts
+    GROUP BY test_day, salt
+),
+ranks AS (
+    SELECT test_date, salt, 1 + on_earlier_days + earlier_that_day + earlier_that_minute AS date_rank
+    FROM instants
+    JOIN minutes USING (test_day, test_minute, salt)
+    JOIN days USING (test_day, salt)
 )
-SELECT flagged.* EXCEPT (test_day), 1 + on_earlier_days + earlier_that_day AS date_rank
+SELECT flagged.* EXCEPT (salt), date_rank
 FROM flagged
-JOIN instants ON instants.test_date = flagged.test_date
-JOIN days ON days.test_day = flagged.test_day
+JOIN ranks ON ranks.test_date = flagged.test_date AND ranks.salt = flagged.salt
 ORDER BY date_rank, product, batch_id;
 
 -- name: batch_drift
--- The first batch test of a day follows the last one of the product's previous test day.
-WITH tests AS (
-    SELECT product, batch_id, test_date, mean_assay_pct, to_date(test_date) AS test_day
+-- The tests are cut into ordered blocks of even size. The first test of a block finds the one before it in an
+-- extra window, which holds only the first and last tests of all blocks.
+WITH ranged AS (
+    SELECT /*+ REPARTITION_BY_RANGE(product, test_date, batch_id) */ product, batch_id, test_date, mean_assay_pct
     FROM batch_summary
 ),
-carried_over AS (
-    SELECT product, NULL AS batch_id, NULL AS test_date,
-           lag(max_by(mean_assay_pct, (test_date, batch_id))) OVER (PARTITION BY product ORDER BY test_day),
-           test_day
-    FROM tests
-    GROUP BY product, test_day
+in_blocks AS (
+    SELECT *, lag(mean_assay_pct) OVER in_block AS previous_in_block,
+           lag(batch_id) OVER in_block IS NULL OR lead(batch_id) OVER in_block IS NULL AS at_border
+    FROM (SELECT *, spark_partition_id() AS block FROM ranged)
+    WINDOW in_block AS (PARTITION BY product, block ORDER BY test_date, batch_id)
 ),
 compared AS (
-    SELECT * EXCEPT (test_day),
-           lag(mean_assay_pct) OVER (PARTITION BY product, test_day ORDER BY test_date NULLS FIRST, batch_id)
-               AS previous_batch_mean
-    FROM (TABLE tests UNION ALL TABLE carried_over)
+    SELECT product, batch_id, test_date, mean_assay_pct,
+           coalesce(previous_in_block, lag(mean_assay_pct) OVER across_blocks) AS previous_batch_mean
+    FROM in_blocks
+    WINDOW across_blocks AS (PARTITION BY product, if(at_border, -1, block) ORDER BY test_date, batch_id)
 )
 SELECT *, round(round(mean_assay_pct - previous_batch_mean, 9), 3) AS change_from_previous
 FROM compared
-WHERE batch_id IS NOT NULL
 ORDER BY product, test_date, batch_id;
 
 -- name: instrument_signal
