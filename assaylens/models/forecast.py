@@ -13,6 +13,8 @@ from assaylens.schema import BATCH_TEST
 HORIZONS = (120, 30, 7)
 # The number of batch tests that the level from the longer look-back counts for.
 PRIOR_TESTS = 10
+# The forecast for a product whose past gives no finite level: exactly what its label claims.
+LABEL_CLAIM_PCT = 100.0
 
 
 def forecast_batch_means(means: DataFrame, start: str) -> DataFrame:
@@ -34,6 +36,7 @@ def forecast_batch_means(means: DataFrame, start: str) -> DataFrame:
         recent = timeline.rangeBetween(-horizon, -1)
         total, count = (F.zeroifnull(F.sum(name).over(recent)) for name in ("total", "tests"))
         level = (total + PRIOR_TESTS * level) / (count + PRIOR_TESTS)
+    level = F.coalesce(finite_or_null(level), F.lit(LABEL_CLAIM_PCT))
 
     first_day = moment(start).cast("date")
     forecasts = (

@@ -94,8 +94,8 @@ def stray_replicates(results: DataFrame) -> DataFrame:
     """The one result of a batch test that disagrees with the others by far more than the method's scatter.
 
     That points to a slip in the laboratory rather than to the batch. The scatter is the product's pooled SD
-    within its batch tests without a failure. It takes three results to tell which one is astray; a test whose
-    lowest and highest lie equally far out has none.
+    within its batch tests without a failure. It takes three results to tell which one is astray. A test has none if
+    its lowest and highest lie equally far out, or if its farthest value was measured more than once.
     """
     value, size = F.col(RESULT), F.col("size")
     tests = materialize(
@@ -122,5 +122,7 @@ def stray_replicates(results: DataFrame) -> DataFrame:
         .select(*BATCH_TEST, farthest.alias(RESULT), others.alias("others_mean_pct"), score.alias("score"))
         .where(F.abs("score") > DISCORDANT_SCORE)
     )
-    identified = results.select("sample_id", *BATCH_TEST, "analyst_id", "instrument_id", RESULT)
-    return Lookup.of(suspects, [*BATCH_TEST, RESULT]).attach(identified)
+    identity = ("sample_id", *BATCH_TEST, "analyst_id", "instrument_id", RESULT)
+    holders = Lookup.of(suspects, [*BATCH_TEST, RESULT]).attach(results.select(*identity))
+    counted = holders.groupBy(*BATCH_TEST).agg(F.count("*").alias("holders"), F.min(F.struct("*")).alias("holder"))
+    return counted.where(F.col("holders") == 1).select("holder.*")

@@ -78,4 +78,5 @@ SELECT sample_id, product, batch_id, test_date, analyst_id, instrument_id, assay
     others AS others_mean_pct, (x - others) / (sd * sqrt(1 + 1 / (n - 1))) AS score
 FROM placed JOIN scatter USING (product) WINDOW test AS (PARTITION BY product, batch_id, test_date)
 QUALIFY abs(score) > 4 AND abs(deviation) = max(abs(deviation)) OVER test
-    AND abs(max(deviation) OVER test + min(deviation) OVER test) > 1e-9"""
+    AND abs(max(deviation) OVER test + min(deviation) OVER test) > 1e-9
+    AND count(*) OVER (PARTITION BY product, batch_id, test_date, x) = 1"""
