@@ -19,9 +19,11 @@ from assaylens.llm.words import Spellings, Words, buckets_of
 
 _BUCKET_BITS = 17
 _BUCKETS = 1 << _BUCKET_BITS
-# Two features have rows of their own: the end of a text, and any pair of twice the same word.
-_END_OF_TEXT, _DOUBLED_WORD = _BUCKETS, _BUCKETS + 1
-_FEATURES = _BUCKETS + 2
+# The end of a text is a feature with a row of its own.
+_END_OF_TEXT = _BUCKETS
+_FEATURES = _BUCKETS + 1
+# A word that repeats the one before is read as this, so that repetition is learned whatever the word.
+_DITTO = "〃" * 4
 _CLASSES = 2
 _NGRAM_SIZES = range(2, 5)
 _EMBEDDING_RATE, _OUTPUT_RATE = 0.5, 0.01
@@ -77,15 +79,18 @@ class _Features:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Features":
-        words = Words.of(texts)
+        given = Words.of(texts)
+        is_first = np.diff(given.owners, prepend=-1) > 0
+        repeats = (np.diff(given.indices, prepend=-1) == 0) & ~is_first
+        vocabulary = pa.concat_arrays([given.vocabulary, pa.array([_DITTO], given.vocabulary.type)])
+        words = Words(vocabulary, np.where(repeats, len(given.vocabulary), given.indices), given.offsets)
         spellings = Spellings.of(words.vocabulary)
         word_hashes = spellings.word_hashes()
         kinds = [(word_hashes, np.ones_like(spellings.lengths)), *spellings.ngrams(_NGRAM_SIZES)]
 
         current = word_hashes[words.indices]
-        previous = np.roll(current, 1)
-        previous[words.offsets[:-1][words.counts > 0]] = 0
-        pairs = np.where(previous == current, _DOUBLED_WORD, buckets_of(mix(previous * GOLDEN + current), _BUCKET_BITS))
+        previous = np.where(is_first, np.uint64(0), np.roll(current, 1))
+        pairs = buckets_of(mix(previous * GOLDEN + current), _BUCKET_BITS)
         return cls(words, [(buckets_of(hashes, _BUCKET_BITS), counts) for hashes, counts in kinds], pairs)
 
     def averages(self, table: np.ndarray) -> np.ndarray:
