@@ -18,7 +18,7 @@ from assaylens.llm.prefix_forest import PrefixForestIndex
 from assaylens.llm.quality import QualityClassifier
 from assaylens.llm.secret_ledger import BASE_RULES, SecretLedger
 from assaylens.llm.spans import listing
-from assaylens.llm.token_store import TextEncoder, TokenStore
+from assaylens.llm.token_store import TokenStore, WordEncoder
 from assaylens.scale.workspace import materialize, output_folder
 from assaylens.sources.tables import read_table
 
@@ -76,7 +76,7 @@ def token_files(
 ) -> DataFrame:
     """Write all documents as binary token files, then read back each one's place, length and checksum."""
     store = TokenStore(spark, f"{output_folder(spark, output_dir, 'tokens')}/token_store")
-    encoder = TextEncoder(tokenizer_path(WORD_TOKENIZER_FILE, tokenizer_dir), word_by_word=True)
+    encoder = WordEncoder(tokenizer_path(WORD_TOKENIZER_FILE, tokenizer_dir))
     store.write(_documents(spark, data_dir), encoder, END_OF_DOCUMENT_ID)
     return store.read().select("doc_id", "start", "n_tokens", F.crc32("packed_ids").alias("ids_crc32"))
 

@@ -6,13 +6,15 @@ Spark commits, names the files that count. So a task that is lost or run twice l
 
 import posixpath
 import uuid
+from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,56 +31,67 @@ from assaylens.sources.folders import absolute
 
 _MANIFEST = "task int, number int, file string, n_ids bigint"
 _IDS_PER_BATCH = 1 << 21
-_WORDS_PER_CALL = 256
+# The more text is encoded at once, the more of its words are repeats.
+_PIECE_BYTES = 8 << 20
+# The letters of Latin-1, and the signs that commonly end a word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_CLOSING_SIGNS = "!\"#$%&)*,.:;?"
+_PROBE = "The Café's 12 NAÏVE dogs,\n(re)read:  e-mail?!"
 
 
 class TextEncoder:
-    """A tokenizer of the ``tokenizers`` library, from a local JSON file of which executors need no copy.
+    """Any tokenizer of the ``tokenizers`` library, from a local JSON file of which executors need no copy."""
 
-    Set ``word_by_word`` if the tokenizer drops white space and never looks across it. Each distinct word then has
-    to be encoded only once, which gives the same ids several times faster.
-    """
-
-    def __init__(self, path: str, word_by_word: bool = False):
-        self._definition, self._word_by_word = Path(path).read_text(encoding="utf-8"), word_by_word
+    def __init__(self, path: str):
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without special tokens added, and how many belong to each text."""
-        if not self._word_by_word:
-            return _unpacked([self._encode_text(text) for text in as_objects(texts)])
-        words = Words.of(texts)
-        ids, counts = _unpacked(self._encode_words(as_objects(words.vocabulary)))
-        word_counts = counts[words.indices]
-        text_counts = np.diff(offsets_of(word_counts)[words.offsets])
-        return ids[ranges(offsets_of(counts)[words.indices], word_counts)], text_counts
+        return _unpacked([self._encode_text(text) for text in as_objects(texts)])
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def _encode_text(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+class WordEncoder(TextEncoder):
+    """A tokenizer that ignores case, drops white space and cuts between letters and other signs, as CLIP's does.
+
+    Its ids for a text are those of the words and of the signs that end them, one after another. So each distinct
+    one of these is encoded once, which is many times faster than encoding whole texts.
+    """
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        if self._encode_words(pa.array([_PROBE]), self._encode_part)[0].tobytes() != self._encode_text(_PROBE):
+            raise ValueError("This tokenizer cannot be applied word by word; use a TextEncoder")
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same as :meth:`TextEncoder.encode` gives."""
+        return self._encode_words(texts, self._memo.__getitem__)
 
     @cached_property
     def _memo(self) -> Memo:
-        return Memo(self._encode_text)
+        return Memo(self._encode_part)
 
-    def _encode_text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._memo.get, words))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            indices = unknown[first : first + _WORDS_PER_CALL]
-            batch = [words[index] for index in indices]
-            encoding = self._tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(batch) + 1)) * TOKEN_ID.itemsize).tolist()
-            for index, start, stop in zip(indices, bounds, bounds[1:]):
-                packed[index] = ids[start:stop]
-                self._memo.remember(words[index], packed[index])
-        return packed
+    @staticmethod
+    def _encode_words(texts: pa.Array, encode_part: Callable[[str], bytes]) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(texts)
+        endings = pc.utf8_ltrim(words.vocabulary, _LETTERS)
+        is_plain = pc.equal(pc.ascii_ltrim(endings, _CLOSING_SIGNS), "")
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words.vocabulary, _CLOSING_SIGNS)), words.vocabulary)
+        parts = pa.concat_arrays([stems, pc.if_else(is_plain, endings, "")]).dictionary_encode()
+        of_parts = _unpacked(list(map(encode_part, as_objects(parts.dictionary))))
+        stem_then_ending = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        of_words = _strung_together(*of_parts, stem_then_ending, 2 * np.arange(len(stems) + 1))
+        return _strung_together(*of_words, words.indices, words.offsets)
+
+    def _encode_part(self, part: str) -> bytes:
+        if part.isascii() and part.isalpha():
+            # Normalising and splitting, which take most of the time, would leave these letters as they are.
+            return array("I", [token.id for token in self._tokenizer.model.tokenize(part)]).tobytes()
+        return self._encode_text(part)
 
 
 @dataclass(frozen=True)
@@ -105,7 +118,7 @@ class TokenStore:
 
         def write_files(batches: Batches) -> Batches:
             file_system, folder = _file_system(files)
-            task, pieces = TaskContext.get().partitionId(), text_pieces(batches)
+            task, pieces = TaskContext.get().partitionId(), text_pieces(batches, _PIECE_BYTES)
             for number, first_piece in enumerate(pieces):
                 name = f"ids-{task:06d}-{number:04d}-{uuid.uuid4().hex}.planes"
                 file_system.create_dir(folder)
@@ -166,7 +179,15 @@ def _file_system(address: str) -> tuple[FileSystem, str]:
 
 def _unpacked(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     counts = np.fromiter(map(len, packed), np.int64, len(packed)) // TOKEN_ID.itemsize
-    return np.frombuffer(b"".join(packed), TOKEN_ID), counts
+    return np.frombuffer(b"".join(packed), np.uint32), counts
+
+
+def _strung_together(
+    ids: np.ndarray, counts: np.ndarray, items: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From the ids and counts of some items, those of the sequences ``items[offsets[i]:offsets[i + 1]]``."""
+    lengths = counts.take(items)
+    return ids.take(ranges(offsets_of(counts).take(items), lengths)), np.diff(offsets_of(lengths)[offsets])
 
 
 def _records(doc_ids: pa.Array, counts: np.ndarray) -> np.ndarray:
