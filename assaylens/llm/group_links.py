@@ -1,9 +1,9 @@
 """Connecting the similar sets within each group, without ever listing its pairs or holding a large group in one task.
 
-A task compares the members of one tile of bounded size and returns a spanning forest of their links. A group that
-fits is one tile. A larger one is dealt into blocks, and first each block is joined by a copy of one member, the
-anchor. That settles a crowd of near copies in linear time, because members that reach the anchor need not be
-compared with each other. The members left over then meet all others, block against block, so no link is lost.
+A task compares the members of one tile of bounded size and returns a spanning forest of their links. A small group
+is one tile. A larger one is first dealt into small tiles, each with a copy of its most central member, the anchor.
+That settles a crowd of near copies in linear time, because members that reach the anchor need not be compared with
+each other. The members left over then meet all others, block against block, so no link is lost.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -24,6 +24,8 @@ from assaylens.scale.workspace import materialize
 _TILE = ("group", "row", "column")
 _LINK = pa.schema({"group": pa.int64(), "doc_id": pa.int64(), "root": pa.int64(), "anchored": pa.bool_()})
 _LINKS_PER_BATCH = 10_000
+# Only the anchor is copied to the first tiles, so they can be much smaller than the blocks that meet each other.
+_TILES_PER_BLOCK = 8
 # A similarity of exactly the threshold counts, however the product of the two rounds.
 _SLACK = 1e-9
 
@@ -39,15 +41,18 @@ class JaccardLinks:
     def within_groups(self, members: DataFrame) -> DataFrame:
         """Edges (``node``, ``neighbour``) that connect the same ids as all links between members of a group would.
 
-        ``members`` has a ``group``, a ``doc_id`` and a binary ``payload``, none of them null.
+        ``members`` has a ``group``, a ``doc_id``, a binary ``payload`` and a ``centrality``, none of them null. The
+        last is any guess at how many others a member resembles; it affects only the amount of work.
         """
         members = materialize(members)
-        sizes = members.groupBy("group").agg(self._blocks().alias("blocks"), F.min_by("doc_id", _draw()).alias("anchor"))
+        tiles = F.least(F.ceil(F.sum(F.length("payload")) * _TILES_PER_BLOCK / self.block_bytes), F.count("*") - 1)
+        anchor = F.max_by("doc_id", F.struct("centrality", "doc_id"))
+        sizes = members.groupBy("group").agg(tiles.alias("blocks"), anchor.alias("anchor"))
         large = Lookup.of(sizes.where("blocks > 1"), ["group"])
         small = large.attach(members, "anti", salt_by=["doc_id"])
         links = self._link(_tiled(small, F.lit(0), F.lit(0), F.lit(False)))
         if large.row_count:
-            links = links.union(self._link_large(materialize(large.attach(members, salt_by=["doc_id"]))))
+            links = links.union(self._link_large(large.attach(members, salt_by=["doc_id"])))
         return links.select(F.col("doc_id").alias("node"), F.col("root").alias("neighbour"))
 
     def _link_large(self, members: DataFrame) -> DataFrame:
@@ -60,8 +65,8 @@ class JaccardLinks:
         reached = links.where("anchored").select("group", "doc_id", "anchored").distinct()
         anchored = F.coalesce("anchored", is_anchor)
         marked = materialize(members.join(reached, ["group", "doc_id"], "left"))
-        sizes = marked.groupBy("group").agg(self._blocks(~anchored).alias("loose"), self._blocks(anchored).alias("tied"))
-        unsettled = Lookup.of(sizes.where("loose > 0"), ["group"])
+        counts = self._blocks(~anchored).alias("loose"), self._blocks(anchored).alias("tied")
+        unsettled = Lookup.of(marked.groupBy("group").agg(*counts).where("loose > 0"), ["group"])
         if not unsettled.row_count:
             return links
         loose, tied, partner = F.col("loose"), F.col("tied"), F.col("partner")
@@ -69,11 +74,11 @@ class JaccardLinks:
         meetings = unsettled.attach(marked, salt_by=["doc_id"]).withColumn(
             "partner", _each(F.when(anchored, loose).otherwise(loose + tied))
         )
-        return links.union(self._link(_tiled(meetings, F.least(block, partner), F.greatest(block, partner), anchored)))
+        tiles = _tiled(meetings, F.least(block, partner), F.greatest(block, partner), anchored)
+        return links.union(materialize(self._link(tiles)))
 
-    def _blocks(self, counted: Column | None = None) -> Column:
-        size = F.length("payload") if counted is None else F.when(counted, F.length("payload")).otherwise(0)
-        return F.ceil(F.sum(size) / self.block_bytes)
+    def _blocks(self, counted: Column) -> Column:
+        return F.ceil(F.sum(F.when(counted, F.length("payload")).otherwise(0)) / self.block_bytes)
 
     def _link(self, tiles: DataFrame) -> DataFrame:
         """For each member that is linked to an earlier one of its tile: its ``root``, and if that is ``anchored``."""

@@ -54,7 +54,7 @@ class NearDuplicates:
             raise ValueError("The threshold must be above 0 and at most 1, and a low one needs more components")
 
     def classes(self, docs: DataFrame) -> DataFrame:
-        """For each row its ``doc_id``, the smallest one in its class as ``class_id``, and if it is that one: ``kept``."""
+        """Each row's ``doc_id``, the smallest in its class as ``class_id``, and whether it is that one: ``kept``."""
         marked = self._followers(docs).attach(docs.select("doc_id"), "left", salt_by=["doc_id"])
         class_id = F.coalesce("class_id", "doc_id").alias("class_id")
         return marked.select("doc_id", class_id, F.col("class_id").isNull().alias("kept"))
@@ -87,8 +87,8 @@ class NearDuplicates:
         is_first = F.coalesce("first", "doc_id") == F.col("doc_id")
         copies = marked.where(~is_first).select(F.col("doc_id").alias("node"), F.col("first").alias("neighbour"))
 
-        neighbourhoods = connected_components(self._screened_links(marked.where(is_first)))
-        members = materialize(connected_components(self._verified_links(texts, neighbourhoods).union(copies)))
+        links = self._verified_links(texts, self._neighbourhoods(marked.where(is_first)))
+        members = materialize(connected_components(links.union(copies)))
         leaders = Lookup.of(members.groupBy("component").agg(F.min("node").alias("class_id")), ["component"])
         followers = leaders.attach(members, salt_by=["node"]).where("node <> class_id")
         return Lookup.of(followers.select(F.col("node").alias("doc_id"), "class_id"), ["doc_id"])
@@ -96,7 +96,7 @@ class NearDuplicates:
     def _sign(self, texts: pa.Array) -> list[pa.Array]:
         """A digest of each bag, a bucket for each band of its signature, and 16 bits of each component."""
         bags = Bags.of_shingles(texts, self.shingle_words)
-        # Single precision tells the points apart, and hides the last bit in which two processors' logarithms may differ.
+        # Single precision tells the points apart, and hides the last bit, in which logarithms differ by processor.
         values = mix(bags.signatures(self.components).astype(np.float32).view(np.uint32).astype(np.uint64))
         size, filled = self.band_size, np.diff(bags.offsets) > 0
         count = self.components // size
@@ -107,26 +107,29 @@ class NearDuplicates:
             pa.array([sketch.tobytes() for sketch in values.astype(_SKETCH_VALUE)], pa.binary()),
         ]
 
-    def _screened_links(self, signed: DataFrame) -> DataFrame:
+    def _neighbourhoods(self, signed: DataFrame) -> Lookup:
+        """For each ``doc_id`` that may have a link, the ``group`` that holds all its links, and its ``centrality``."""
         entries = signed.select(F.explode("buckets").alias("group"), "doc_id")
-        shared = Lookup.of(entries.groupBy("group").count().where("count > 1").select("group"), ["group"])
+        shared = Lookup.of(entries.groupBy("group").count().where("count > 1"), ["group"])
+        # The text from which a crowd of copies was made is the one in the fullest buckets.
+        buckets = F.collect_set("group").alias("groups"), F.sum("count").alias("centrality")
+        candidates = Lookup.of(shared.attach(entries, salt_by=["doc_id"]).groupBy("doc_id").agg(*buckets), ["doc_id"])
         # Sketches join only the entries of shared buckets, which are a small part of all.
-        candidates = shared.attach(entries, "semi", salt_by=["doc_id"]).groupBy("doc_id")
-        wanted = Lookup.of(candidates.agg(F.collect_set("group").alias("groups")), ["doc_id"])
-        members = wanted.attach(signed.select("doc_id", "sketch"), salt_by=["doc_id"]).select(
-            F.explode("groups").alias("group"), "doc_id", F.col("sketch").alias("payload")
+        members = candidates.attach(signed.select("doc_id", "sketch"), salt_by=["doc_id"]).select(
+            F.explode("groups").alias("group"), "doc_id", "centrality", F.col("sketch").alias("payload")
         )
         places = np.arange(self.components) << 8 * _SKETCH_VALUE.itemsize
         as_jaccard = self._least_agreement / (2 * self.components - self._least_agreement)
         links = JaccardLinks(lambda sketch: places + np.frombuffer(sketch, _SKETCH_VALUE), as_jaccard, self.block_bytes)
-        return links.within_groups(members)
+        groups = connected_components(links.within_groups(members)).toDF("doc_id", "group")
+        return Lookup.of(candidates.attach(groups, salt_by=["doc_id"]).drop("groups"), ["doc_id"])
 
-    def _verified_links(self, texts: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    def _verified_links(self, texts: DataFrame, neighbourhoods: Lookup) -> DataFrame:
         def as_sets(batch: pa.Array) -> list[pa.Array]:
             sets = Bags.of_shingles(batch, self.shingle_words).as_sets()
             return [pa.array([members.tobytes() for members in sets], pa.binary())]
 
-        neighbours = Lookup.of(neighbourhoods.toDF("doc_id", "group"), ["doc_id"]).attach(texts, salt_by=["doc_id"])
-        members = map_texts(neighbours, as_sets, "payload binary", ["group", "doc_id"]).where(F.length("payload") > 0)
+        neighbours = neighbourhoods.attach(texts, salt_by=["doc_id"])
+        members = map_texts(neighbours, as_sets, "payload binary", ["group", "doc_id", "centrality"])
         links = JaccardLinks(lambda payload: np.frombuffer(payload, np.uint64), self.threshold, self.block_bytes)
-        return links.within_groups(members)
+        return links.within_groups(members.where(F.length("payload") > 0))
