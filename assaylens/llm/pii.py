@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from assaylens.llm.boosting import BoostedTrees, Tally
 from assaylens.llm.pii_patterns import BASE_PATTERNS, GENERATORS, KINDS, features_of, proposals
-from assaylens.llm.spans import bind, masked, reach_before, span
+from assaylens.llm.spans import masked, span, uncovered
 from assaylens.llm.texts import whole_text
 from assaylens.scale.workspace import materialize
 
@@ -53,7 +53,7 @@ class PiiDetector:
             return (true.start == candidate.start) & (true.end == candidate.end) & (true.kind == _name(candidate))
 
         counts = (
-            labelled.withColumn("candidate", F.explode_outer(proposals(F.col("text"), GENERATORS)))
+            labelled.withColumn("candidate", F.explode_outer(proposals("text", GENERATORS)))
             .where(candidate.isNotNull())
             .select(
                 (F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0).alias("held_out"),
@@ -83,18 +83,20 @@ class PiiDetector:
         it lies within another span. Both lists are ordered by start, then as in ``KINDS``. A null text counts as
         empty, and has no spans.
         """
-        text, base = F.col("text"), F.col("base_spans")
-        strict = F.filter(proposals(text, BASE_PATTERNS), lambda match: match.well_formed)
-        accepted = F.filter(proposals(text, GENERATORS), self._accepts)
+        strict = F.filter(proposals("text", BASE_PATTERNS), lambda match: match.well_formed)
+        accepted = F.filter(proposals("text", GENERATORS), self._accepts)
         return (
             docs.select(F.struct(*keep).alias("kept"), whole_text().alias("text"))
             .withColumn("base_spans", F.sort_array(F.transform(strict, _as_span)))
-            .withColumn("spans", F.sort_array(F.concat(base, _uncovered(F.transform(accepted, _as_span), base))))
-            .select("kept.*", "base_spans", "spans", masked(text, F.col("spans")).alias("redacted"))
+            .withColumn("accepted", F.transform(accepted, _as_span))
+            .withColumn("spans", F.sort_array(F.concat("base_spans", uncovered("accepted", "base_spans"))))
+            .select("kept.*", "base_spans", "spans", masked("text", "spans").alias("redacted"))
         )
 
     def _accepts(self, candidate: Column) -> Column:
-        return bind(features_of(candidate), self.trees.probability) >= F.lit(list(self.thresholds))[candidate.kind]
+        # As the only element of an array, the features are computed once instead of at every node of every tree.
+        probability = F.transform(F.array(features_of(candidate)), self.trees.probability)[0]
+        return probability >= F.lit(list(self.thresholds))[candidate.kind]
 
 
 def _tally(counts: Sequence[Row]) -> Tally:
@@ -113,19 +115,3 @@ def _name(candidate: Column) -> Column:
 
 def _as_span(candidate: Column) -> Column:
     return span(candidate.start, candidate.end, _name(candidate), candidate.kind)
-
-
-def _uncovered(added: Column, base: Column) -> Column:
-    """The ``added`` spans that lie within no other span, in one sweep from left to right, longest first."""
-
-    def entries(spans: Column, is_added: bool) -> Column:
-        flag = F.lit(is_added).alias("added")
-        return F.transform(spans, lambda item: F.struct(item.start, -item.end, flag, item.alias("span")))
-
-    def reaching_further(ordered: Column) -> Column:
-        def if_further(entry: Column, reach: Column) -> Column:
-            return F.when(entry.added & (entry.span.end > reach), entry.span)
-
-        return F.array_compact(F.zip_with(ordered, reach_before(ordered["span"]), if_further))
-
-    return bind(F.sort_array(F.concat(entries(base, False), entries(added, True))), reaching_further)

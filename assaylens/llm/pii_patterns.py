@@ -4,9 +4,9 @@ Look-behinds and possessive quantifiers in the strict patterns leave their match
 digits or letters from taking quadratic time or overflowing the stack of the regular-expression engine.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, starmap
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -129,7 +129,7 @@ GENERATORS = (
 )
 
 
-def proposals(text: Column, patterns: Sequence[SpanPattern]) -> Column:
+def proposals(text: str, patterns: Sequence[SpanPattern]) -> Column:
     """The matches of all patterns, each with the position of its ``kind`` in ``KINDS`` and ``well_formed``."""
 
     def found(source: SpanPattern) -> Column:
@@ -139,9 +139,10 @@ def proposals(text: Column, patterns: Sequence[SpanPattern]) -> Column:
             lambda match: match.withField("kind", kind).withField("well_formed", source.check(match.value)),
         )
 
-    by_hint = groupby(patterns, lambda source: source.hint)
-    searches = [F.when(text.rlike(hint), F.concat(*map(found, group))).otherwise(F.array()) for hint, group in by_hint]
-    return F.concat(*searches)
+    def search(hint: str, sources: Iterable[SpanPattern]) -> Column:
+        return F.when(F.col(text).rlike(hint), F.concat(*map(found, sources))).otherwise(F.array())
+
+    return F.concat(*starmap(search, groupby(patterns, lambda source: source.hint)))
 
 
 def features_of(candidate: Column) -> Column:

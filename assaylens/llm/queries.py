@@ -133,5 +133,5 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("base_spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    digest = F.sha2(listing(F.col("base_spans")), 256).alias("base_sha256")
-    return found.select("doc_id", *map(count, base_kinds), digest, listing(F.col("spans")).alias("spans"))
+    digest = F.sha2(listing("base_spans"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, base_kinds), digest, listing("spans").alias("spans"))

@@ -125,7 +125,7 @@ def _scanned(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """The ledger entries for running, on each blob, the rules that are due."""
 
     def findings(position: int, rule: SecretRule) -> Column:
-        passing = F.filter(matches(F.col("text"), rule.pattern), lambda match: match.value.rlike(rule.check))
+        passing = F.filter(matches("text", rule.pattern), lambda match: match.value.rlike(rule.check))
         found = F.transform(passing, lambda match: F.struct(F.lit(rule.version), match.start, match.end))
         return F.when(F.array_contains("due", position), found).otherwise(F.array())
 

@@ -1,12 +1,10 @@
 """Locating, listing and masking spans of a text with built-in SQL functions alone.
 
 Offsets count code points from 0, and the end of a span is exclusive. Everything here works within one row, so it
-needs no shuffle, and stays fast for a text with very many spans.
+needs no shuffle, and stays fast for a text with very many spans. Columns are given by name: the nested lambdas are
+written as SQL text, because building them call by call takes seconds.
 """
 
-import operator
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,96 +13,80 @@ _BLOCK = 256
 _PAGE = 1024
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def span(start: Column, end: Column, kind: Column, precedence: Column) -> Column:
     """A span. Arrays of them sort by start, and then by the ``precedence`` of their kinds."""
     return F.struct(start.alias("start"), precedence.alias("precedence"), end.alias("end"), kind.alias("kind"))
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: str, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a Java pattern that cannot match the empty text.
 
     Each has its ``start``, ``end`` and ``value``, and a little text ``before`` and ``after`` it, up to the next match.
+    The offsets follow from the lengths of the matches and of the gaps between them.
     """
+    literal = "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    gap_starts = _running("transform(hits, (hit, i) -> length(gaps[i]) + length(hit))", "{} + {}")
+    located = f"""transform({gap_starts}, (origin, i) -> named_struct(
+        'start', origin + length(gaps[i]),
+        'end', origin + length(gaps[i]) + length(hits[i]),
+        'value', hits[i],
+        'before', right(gaps[i], {CONTEXT_BEFORE}),
+        'after', left(gaps[i + 1], {CONTEXT_AFTER})))"""
+    if_any = f"if(size(hits) = 0, array(), {_let('gaps', f'split({text}, {literal})', located)})"
+    return F.expr(_let("hits", f"regexp_extract_all({text}, {literal}, 0)", if_any))
+
+
+def uncovered(added: str, base: str) -> Column:
+    """Those of the ``added`` spans that lie within no other span, found in one sweep from left to right."""
+    ordered = f"""sort_array(concat(
+        transform({base}, span -> struct(span.start, -span.end, false AS is_added, span AS span)),
+        transform({added}, span -> struct(span.start, -span.end, true AS is_added, span AS span))))"""
+    reaching_further = f"""array_compact(zip_with(entries, {_reach_before("entries.span")},
+        (entry, reach) -> if(entry.is_added AND entry.span.end > reach, entry.span, NULL)))"""
+    return F.expr(_let("entries", ordered, reaching_further))
+
+
+def listing(spans: str) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda item: F.concat_ws(":", item.kind, item.start, item.end)), ",")
 
-    def located(values: Column, gaps: Column) -> Column:
-        def described(gap_start: Column, index: Column) -> Column:
-            start = gap_start + F.length(gaps[index])
-            return F.struct(
-                start.alias("start"),
-                (start + F.length(values[index])).alias("end"),
-                values[index].alias("value"),
-                F.right(gaps[index], F.lit(CONTEXT_BEFORE)).alias("before"),
-                F.left(gaps[index + 1], F.lit(CONTEXT_AFTER)).alias("after"),
-            )
-
-        strides = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))
-        return F.transform(running(strides, operator.add), described)
-
-    def if_any(values: Column) -> Column:
-        found = bind(F.split(text, pattern), lambda gaps: located(values, gaps))
-        return F.when(F.size(values) > 0, found).otherwise(F.array())
-
-    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """For each integer of an array, all earlier ones combined, beginning with 0.
 
-    Growing an array copies it, so this goes block by block and carries one value from each block to the next.
-    """
+def masked(text: str, spans: str) -> Column:
+    """``text`` with ``[KIND]`` in place of each of the sorted spans. Overlapping ones share the first one's mask."""
 
-    def scan(items: Column, first: Column) -> Column:
-        return F.aggregate(
-            items,
-            F.array(first),
-            lambda done, item: F.concat(done, F.array(combine(F.element_at(done, -1), item))),
-            lambda done: F.slice(done, 1, F.size(done) - 1),
-        )
+    def between(start: str, end: str) -> str:
+        # Finding an offset in UTF-8 means counting from the beginning, so only the pages in question are read.
+        pages = f"slice(pages, int({start} DIV {_PAGE}) + 1, int({end} DIV {_PAGE} - {start} DIV {_PAGE}) + 1)"
+        return f"substr(array_join({pages}, ''), {start} % {_PAGE} + 1, {end} - {start})"
 
-    def cut(items: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_BLOCK))
-        return F.transform(firsts, lambda first: F.slice(items, first, _BLOCK))
+    up_to_each_end = f"""zip_with({spans}, {_reach_before(spans)}, (span, reach) ->
+        if(span.start < reach, '', concat({between("reach", "span.start")}, '[', upper(span.kind), ']')))"""
+    rebuilt = f"concat(array_join({up_to_each_end}, ''), {between(f'array_max({spans}.end)', f'length({text})')})"
+    paged = _let("pages", f"regexp_extract_all({text}, '(?s).{{1,{_PAGE}}}', 0)", rebuilt)
+    return F.expr(f"if(size({spans}) = 0, {text}, {paged})")
 
-    def scan_blocks(blocks: Column) -> Column:
-        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: combine(a, b)))
-        return F.flatten(F.zip_with(blocks, scan(totals, F.lit(0)), scan))
 
-    return bind(bind(values, cut), scan_blocks)
+def _let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for a value that is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def reach_before(spans: Column) -> Column:
+def _reach_before(spans: str) -> str:
     """For each span of an array, the furthest end among those before it."""
-    return running(spans["end"], F.greatest)
-
-
-def listing(spans: Column) -> Column:
-    """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda item: F.concat_ws(":", item.kind, item.start, item.end)), ",")
+    return _running(f"{spans}.end", "greatest({}, {})")
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """``text`` with ``[KIND]`` in place of each of the sorted spans. Overlapping ones share the first one's mask."""
-
-    def rebuilt(items: Column, pages: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            # Finding an offset in UTF-8 means counting from the beginning, so only the pages in question are read.
-            first, last = (F.floor(offset / _PAGE).cast("int") for offset in (start, end))
-            return F.array_join(F.slice(pages, first + 1, last - first + 1), "").substr(start % _PAGE + 1, end - start)
-
-        def up_to_end(item: Column, reach: Column) -> Column:
-            mask = F.concat(F.lit("["), F.upper(item.kind), F.lit("]"))
-            return F.when(item.start >= reach, F.concat(between(reach, item.start), mask))
+def _running(values: str, combine: str) -> str:
+    """For each integer of an array, all earlier ones combined, beginning with 0.
 
-        head = F.array_join(F.zip_with(items, reach_before(items), up_to_end), "")
-        return F.concat(head, between(F.array_max(items["end"]), F.length(text)))
+    Growing an array copies it, so this goes block by block and carries one value from each block to the next.
+    """
 
-    def if_any(items: Column) -> Column:
-        pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}"), 0)
-        return F.when(F.size(items) > 0, bind(pages, lambda bound: rebuilt(items, bound))).otherwise(text)
+    def scan(items: str, first: str) -> str:
+        grown = f"concat(done, array({combine.format('element_at(done, -1)', 'item')}))"
+        return f"aggregate({items}, array({first}), (done, item) -> {grown}, done -> slice(done, 1, size(done) - 1))"
 
-    return bind(spans, if_any)
+    blocks = f"transform(sequence(1, greatest(size(items), 1), {_BLOCK}), head -> slice(items, head, {_BLOCK}))"
+    totals = f"transform(blocks, block -> aggregate(block, 0, (so_far, item) -> {combine.format('so_far', 'item')}))"
+    scanned = f"flatten(zip_with(blocks, {scan(totals, '0')}, (block, carried) -> {scan('block', 'carried')}))"
+    return _let("blocks", _let("items", values, blocks), scanned)
