@@ -1,8 +1,8 @@
 """Nearest neighbours by inner product, from a forest of hash-prefix trees (Bawa, Condie and Ganesan, WWW 2005).
 
 Each tree is a sorted array of long strings of random-hyperplane bits, so the vectors under any prefix are one range
-of it. A query descends every tree to its longest matching prefix. All trees then ascend together, a bit at a time,
-and the vectors that come into range are scored exactly. The ascent stops once a vector as near as the last of the
+of it. A query descends every tree to its longest matching prefixes. All trees then ascend together to ever shorter
+ones, and the vectors that come into range are compared. The ascent stops once a vector as near as the last of the
 best so far would have been met with the wanted probability (Aumüller et al., ESA 2019). So recall holds on any
 data, and only the cost depends on how well the neighbours stand out.
 
@@ -25,7 +25,7 @@ HASH_BITS = 48
 _STORED = "vec_ids binary, vectors binary, strings binary, rows binary"
 _SHARD = f"shard int, dimension int, {_STORED}"
 _HASHED_AT_ONCE = 1024
-# Scoring begins once the trees offer this many entries for each wanted neighbour.
+# The ascent begins where the trees offer this many entries for each wanted neighbour.
 _FIRST_ENTRIES = 8
 
 
@@ -59,55 +59,63 @@ class Forest:
         self, query_ids: np.ndarray, queries: np.ndarray, k: int, recall: float
     ) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query, the ids and scores of the ``k`` nearest that were found, leaving out its own id."""
-        lengths = _lengths(queries)
-        strings = _hash_strings(np.pad(queries / lengths[:, None], ((0, 0), (0, 1))), self._trees)
-        return [self._search_one(*query, k, recall) for query in zip(query_ids, queries, lengths, strings)]
+        directions = (queries / _lengths(queries)[:, None]).astype(np.float32)
+        strings = _hash_strings(np.pad(directions, ((0, 0), (0, 1))), self._trees)
+        return [self._search_one(*query, k, recall) for query in zip(query_ids, queries, directions, strings)]
 
     @property
     def _trees(self) -> int:
         return len(self.strings) // len(self.vec_ids)
 
     @cached_property
-    def _radius(self) -> float:
-        return _lengths(self.vectors).max()
+    def _rough(self) -> np.ndarray:
+        """The vectors shrunk to lengths of at most 1, in single precision."""
+        return (self.vectors / _lengths(self.vectors).max()).astype(np.float32)
 
     def _search_one(
-        self, query_id: int, query: np.ndarray, length: float, strings: np.ndarray, k: int, recall: float
+        self, query_id: int, query: np.ndarray, direction: np.ndarray, strings: np.ndarray, k: int, recall: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        depths = np.arange(self._descend(strings), -1, -1)
-        lows, highs = self._ranges(strings, depths)
-        worth_scoring = ((highs - lows).sum(axis=1) >= _FIRST_ENTRIES * k) | (depths == 0)
-
-        seen, best, scores = self.vec_ids == query_id, np.empty(0, int), np.empty(0)
-        inner_low = inner_high = lows[0]
-        for depth, low, high in zip(depths[worth_scoring], lows[worth_scoring], highs[worth_scoring]):
+        # The ascent compares cosines in single precision, and holds on to all that rounding could put among the best.
+        margin = 2 * (len(query) + 2) * np.finfo(np.float32).eps
+        seen, best, cosines = self.vec_ids == query_id, np.empty(0, int), np.empty(0, np.float32)
+        low, depth = self._descend(strings, _FIRST_ENTRIES * k)
+        high = low
+        while True:
+            inner_low, inner_high, before = low, high, seen.copy()
+            low, high = self._range(strings, depth)
             entries = ranges(np.concatenate([low, inner_high]), np.concatenate([inner_low - low, high - inner_high]))
-            before, inner_low, inner_high = seen.copy(), low, high
             seen[self.rows.take(entries)] = True
             fresh = np.flatnonzero(seen ^ before)
-            best = np.concatenate([best, fresh])
-            # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-            scores = np.concatenate([scores, np.einsum("ij,j->i", self.vectors.take(fresh, 0), query)])
-            best, scores = _top(best, scores, k)
-            if len(best) == k and self._chance_of_meeting(scores[-1] / length / self._radius, depth) >= recall:
+            best, cosines = np.append(best, fresh), np.append(cosines, self._rough.take(fresh, 0) @ direction)
+            last = np.partition(cosines, -k)[-k] if len(best) >= k else -1
+            contenders = np.flatnonzero(cosines >= last - margin)
+            best, cosines, enough = best[contenders], cosines[contenders], self._depth_for(last, recall)
+            if depth <= enough:
                 break
-        return self.vec_ids[best], scores
-
-    def _descend(self, strings: np.ndarray) -> int:
-        """The length of the longest prefix that the query shares with a vector in any tree."""
-        places = np.searchsorted(self.strings, strings)
-        beside = self.strings.take([places - 1, places], mode="clip")
-        return HASH_BITS - int((beside ^ strings).min()).bit_length()
-
-    def _ranges(self, strings: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each depth and tree, where the strings that share that much of the query's begin and end."""
-        rest = (np.uint64(1) << (HASH_BITS - depths).astype(np.uint64)) - np.uint64(1)
-        firsts, lasts = strings[:, None] & ~rest, strings[:, None] | rest
-        return np.searchsorted(self.strings, firsts).T, np.searchsorted(self.strings, lasts, "right").T
-
-    def _chance_of_meeting(self, cosine: float, depth: int) -> float:
+            depth = (depth + enough) // 2
+
+        # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
+        scores = np.einsum("ij,j->i", self.vectors.take(best, 0), query)
+        order = np.lexsort((best, -scores))[:k]
+        return self.vec_ids[best[order]], scores[order]
+
+    def _descend(self, strings: np.ndarray, entries: int) -> tuple[np.ndarray, int]:
+        """The query's place in each tree, and the longest prefix that it shares with so many entries of all trees."""
+        places, reach = np.searchsorted(self.strings, strings), entries // self._trees + 1
+        beside = self.strings.take(places + np.arange(-reach, reach)[:, None], mode="clip")
+        difference = np.partition(beside ^ strings, entries, axis=None)[entries]
+        return places, max(HASH_BITS - int(difference).bit_length(), 0)
+
+    def _range(self, strings: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each tree, where the strings that share ``depth`` bits with the query's begin and end."""
+        rest = np.uint64((1 << HASH_BITS - depth) - 1)
+        return np.searchsorted(self.strings, strings & ~rest), np.searchsorted(self.strings, strings | rest, "right")
+
+    def _depth_for(self, cosine: float, recall: float) -> int:
+        """The longest prefix that a vector at this angle shares with the query in some tree, with that probability."""
         same_bit = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
-        return 1 - (1 - same_bit**depth) ** self._trees
+        chances = 1 - (1 - same_bit ** np.arange(1, HASH_BITS + 1)) ** self._trees
+        return int(np.count_nonzero(chances >= recall))
 
 
 @dataclass(frozen=True)
@@ -229,12 +237,3 @@ def _hash_strings(directions: np.ndarray, trees: int) -> np.ndarray:
         sides = (directions[some].astype(np.float32) @ planes > 0).reshape(-1, trees, HASH_BITS)
         packed[some, :, 8 - HASH_BITS // 8 :] = np.packbits(sides, axis=2)
     return packed.view(">u8")[..., 0] | (np.arange(trees, dtype=np.uint64) << np.uint64(HASH_BITS))
-
-
-def _top(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` highest scores, the earlier row first on a tie."""
-    if len(rows) > k:
-        contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-        rows, scores = rows[contenders], scores[contenders]
-    order = np.lexsort((rows, -scores))[:k]
-    return rows[order], scores[order]
