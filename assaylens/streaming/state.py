@@ -16,7 +16,7 @@ from assaylens.sources.loads import LoadLog
 
 WEIGHT = "weight"
 _BUCKET, _BUCKETS = "bucket", 1 << 20
-_LAYOUT = {"parquet.block.size": 8 << 20, "parquet.page.row.count.limit": 1000}
+_LAYOUT = {"parquet.block.size": 8 << 20, "parquet.page.row.count.limit": 500}
 # More buckets than this are not listed for the scan. The join on the keys picks the same rows either way.
 _LISTED_BUCKETS = 10_000
 
@@ -69,7 +69,7 @@ class ChangeLog:
         if absorbed := [number for number in self._loads_up_to(load - 1) if number > load - self._span(load)]:
             changes = changes.unionByName(self._log.read(absorbed).drop(_BUCKET))
         placed = _netted(changes).withColumn(_BUCKET, self._bucket)
-        self._log.write(placed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET), load, _LAYOUT)
+        self._log.write(placed.orderBy(_BUCKET, *changes.columns), load, _LAYOUT)
 
     def replace(self, touched: Touched, rows: DataFrame, load: int) -> None:
         """Put ``rows`` in the place of those of the touched keys. Only real changes are logged."""

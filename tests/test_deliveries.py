@@ -57,7 +57,11 @@ def test_corrections_reach_samples_of_any_delivery_and_stay_reported(spark, tmp_
 
     first = {
         "assay_results": [result(sample_id="old")],
-        "result_corrections": [correction(1, "awaited", 91.0), correction(2, "never", 92.0), correction(3, "old", None)],
+        "result_corrections": [
+            correction(1, "awaited", 91.0),
+            correction(2, "never", 92.0),
+            correction(3, "old", None),
+        ],
     }
     second = {
         "assay_results": [result(sample_id="awaited"), result(sample_id="new")],
@@ -74,7 +78,10 @@ def test_results_stored_after_the_first_merge_are_taken_in(spark, tmp_path):
     def message(number, sample, value):
         return result(value, sample_id=sample, message_id=number, received_at=JANUARY)
 
-    first = {"assay_results": [result(sample_id="old")], "result_feed": [message(1, "early", 91.0), message(2, "x", None)]}
+    first = {
+        "assay_results": [result(sample_id="old")],
+        "result_feed": [message(1, "early", 91.0), message(2, "x", None)],
+    }
     second = {
         "assay_results": [result(sample_id="early", remarks="stored later"), result(sample_id="new")],
         "result_feed": [message(3, "fed", 93.0)],
@@ -112,7 +119,8 @@ def test_all_channels_can_be_consolidated_in_overlapping_parts_and_after_a_stop(
 
     def run(output, left_out):
         session = spark.newSession()
-        parts = (read_table(session, awkward_dir, name).where(F.hash(key) % 3 != left_out) for name, key in keys.items())
+        tables = {key: read_table(session, awkward_dir, name) for name, key in keys.items()}
+        parts = (rows.where(F.hash(key) % 3 != left_out) for key, rows in tables.items())
         return consolidate(*parts, f"{tmp_path}/{output}")
 
     def in_turn():

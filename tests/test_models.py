@@ -167,9 +167,10 @@ def test_a_cause_with_three_conditions_ranks_first_with_all_three(spark, tmp_pat
 def test_hundreds_of_distinct_causes_still_give_every_open_case_a_suggestion(spark, tmp_path):
     rows, closed = [result(90 + number / 20) for number in range(210)], datetime(2024, 1, 1)
     cases = [
-        {"investigation_id": number, "root_cause": f'cause "{number}"', "closed_at": closed if number < 201 else None, **row}
+        {**row, "investigation_id": number, "root_cause": f'"{number}"', "closed_at": closed if number < 201 else None}
         for number, row in enumerate(rows)
     ]
-    found = root_cause_classifier(spark, write_tables(tmp_path, assay_results=rows, investigations=cases), str(tmp_path))
+    folder = write_tables(tmp_path, assay_results=rows, investigations=cases)
+    found = root_cause_classifier(spark, folder, folder)
     assert sorted(tuples(found.dropna(), "investigation_id")) == [(number,) for number in range(201, 210)]
     assert len(Classifier.load(spark, f"{tmp_path}/root_cause_model").weights) == 201

@@ -153,12 +153,15 @@ def test_one_new_message_reads_a_small_part_of_the_state_and_no_stored_result(se
         place = {"product": f"P{number % 2000}", "batch_id": f"B{number % 9973}", "instrument_id": f"I{number % 3000}"}
         day = start + timedelta(days=number % 7 * 9)
         value = (100 if number % 7 < 3 else 50) + number / size
-        return result(value, sample_id=f"F{number % size}", test_date=day, message_id=number, received_at=start, **place)
+        identity = {"sample_id": f"F{number % size}", "message_id": number}
+        return result(value, test_date=day, received_at=start, **identity, **place)
 
     size, start, out = 60_000, datetime(2025, 1, 1), f"{tmp_path}/out"
     feed = list(map(message, range(size)))
-    folder = write_tables(tmp_path / "data", assay_results=[{**row, "sample_id": f"S{n}"} for n, row in enumerate(feed)])
-    corrections = [{**row, "correction_id": row["message_id"], "corrected_result_pct": 99.0, "corrected_at": start} for row in feed]
+    stored = [{**row, "sample_id": f"S{number}"} for number, row in enumerate(feed)]
+    folder = write_tables(tmp_path / "data", assay_results=stored)
+    corrected = {"corrected_result_pct": 99.0, "corrected_at": start}
+    corrections = [{**row, **corrected, "correction_id": row["message_id"]} for row in feed]
     add_file(folder, "result_feed", 0, feed)
     add_file(folder, "result_corrections", 0, corrections)
     STREAMS[name].run(session, folder, out)

@@ -50,7 +50,8 @@ def test_runs_need_complete_windows_and_a_tie_or_a_point_on_the_mean_breaks_them
 def test_cumulative_sums_stop_at_zero_and_are_not_reset_by_a_signal(answer):
     # The centre is 100 and sigma is 2 / 5 / 1.128, so a signal takes more than 1.773. The failure plays no part.
     gain, loss = 1 - 0.2 / 1.128, 1 + 0.2 / 1.128
-    found = answer(process_control.batch_mean_cusum, daily([99, 99, 99, 101, 101, 101, 0]), "test_date cusum_high cusum_low is_signal")
+    rows = daily([99, 99, 99, 101, 101, 101, 0])
+    found = answer(process_control.batch_mean_cusum, rows, "test_date cusum_high cusum_low is_signal")
     _, high, low, signals = zip(*found)
     assert high == approx([0, 0, 0, gain, 2 * gain, 3 * gain])
     assert low == approx([gain, 2 * gain, 3 * gain, 3 * gain - loss, 3 * gain - 2 * loss, 0])
@@ -94,7 +95,9 @@ def test_a_rolling_baseline_reaches_back_exactly_ninety_days(answer):
 
 def test_variance_between_batches_allows_for_their_sizes_and_is_never_negative(answer):
     tests = {"uneven": [(99, 101), (104, 105, 106)], "noisy": [(98, 102), (98, 102)], "flat": [(99, 99), (99,)]}
-    rows = [on_day(day, value, product=name) for name in tests for day, values in enumerate(tests[name]) for value in values]
+    rows = [
+        on_day(day, value, product=name) for name in tests for day, values in enumerate(tests[name]) for value in values
+    ]
     # For "uneven" the mean square between is 30, and the effective size of a test 2.4.
     between = (30 - 4 / 3) / 2.4
     assert answer(trends.variance_components, rows, "product within_variance between_variance between_share") == [
@@ -117,7 +120,8 @@ def test_capability_counts_failures_and_uses_only_finite_limits(answer):
 
 def test_the_cube_tells_an_unknown_instrument_from_a_total_and_counts_a_batch_once(answer):
     rows = [on_day(90.99, instrument_id=None), on_day(91), on_day(91, 0, batch_id=None), on_day(91, product="left out")]
-    found = answer(trends.flag_rate_cube, rows, "rolled_up instrument_id quarter result_count batch_count flag_rate_pct")
+    columns = "rolled_up instrument_id quarter result_count batch_count flag_rate_pct"
+    found = answer(trends.flag_rate_cube, rows, columns)
     assert len(found) == 14
     assert [row for row in found if row[0] >= 5] == [
         (5, None, None, 1, 1, 0),
@@ -129,8 +133,10 @@ def test_the_cube_tells_an_unknown_instrument_from_a_total_and_counts_a_batch_on
 
 
 def test_a_tied_day_goes_to_the_smaller_limit_and_a_returning_spec_starts_a_new_period(answer):
-    rows = [on_day(day, spec_upper_pct=upper) for day, upper in [(0, 110.0), (9, inf), (9.5, 110.0), (10, inf), (11, 110.0)]]
-    assert answer(trends.spec_change_history, rows, "period_no spec_upper_pct last_day result_count other_spec_count") == [
+    uppers = {0: 110.0, 9: inf, 9.5: 110.0, 10: inf, 11: 110.0}
+    rows = [on_day(day, spec_upper_pct=upper) for day, upper in uppers.items()]
+    columns = "period_no spec_upper_pct last_day result_count other_spec_count"
+    assert answer(trends.spec_change_history, rows, columns) == [
         (1, 110, date(2024, 1, 10), 3, 1),
         (2, inf, date(2024, 1, 11), 1, 0),
         (3, 110, date(2024, 1, 12), 1, 0),
@@ -157,7 +163,8 @@ def test_neighbour_means_hold_no_trace_of_a_huge_result_outside_them(answer, bar
 
 def test_only_a_result_that_stands_alone_is_discordant(answer):
     tests = {"alone": (100, 100.1, 99.9, 111), "twins": (100, 100.1, 99.9, 111, 111), "both ways": (89, 100, 111)}
-    rows = [result(value, batch_id=name) for name, values in {**tests, "sound": (99.9, 100, 100.1)}.items() for value in values]
+    tests["sound"] = (99.9, 100, 100.1)
+    rows = [result(value, batch_id=name) for name, values in tests.items() for value in values]
     assert answer(laboratory.discordant_replicates, rows, "batch_id assay_result_pct others_mean_pct score") == [
         ("alone", 111, approx(100), approx(11 / (0.1 * (4 / 3) ** 0.5)))
     ]
@@ -181,7 +188,8 @@ def test_a_reopened_failure_is_open_and_a_closed_one_counts_until_its_last_closu
         for number, (sample, day) in enumerate(closures)
     ]
     columns = "oos_count uninvestigated_count open_count closed_count mean_days_to_close"
-    assert answer(failures.investigation_backlog, daily([0, 0, 0, 90]), columns, investigations=cases) == [(3, 1, 1, 1, 6)]
+    found = answer(failures.investigation_backlog, daily([0, 0, 0, 90]), columns, investigations=cases)
+    assert found == [(3, 1, 1, 1, 6)]
 
 
 def test_a_misspelt_code_is_matched_only_if_one_registered_code_fits(answer):
