@@ -152,7 +152,10 @@ def rake(
     budget = min(budget, supply.sum())
     if budget <= 0:
         return np.zeros(len(tokens)), 0.0
-    goals = [_goals(weight, np.bincount(cells, supply, len(weight)), budget) for cells, weight in zip(categories, weights)]
+    goals = [
+        _goals(weight, np.bincount(category, supply, len(weight)), budget)
+        for category, weight in zip(categories, weights)
+    ]
 
     rates, gap = wanted * (budget / supply.sum()), 1.0
     for _ in range(iterations):

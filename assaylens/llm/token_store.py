@@ -5,6 +5,7 @@ Spark commits, names the files that count. So a task that is lost or run twice l
 """
 
 import posixpath
+import re
 import uuid
 from array import array
 from collections.abc import Callable
@@ -174,7 +175,8 @@ class TokenStore:
 
 
 def _file_system(address: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(address.removeprefix("file:"))
+    """A Hadoop address as pyarrow knows it."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", address.removeprefix("file:")))
 
 
 def _unpacked(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
