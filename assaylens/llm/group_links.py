@@ -3,9 +3,11 @@
 A task compares the members of one tile of bounded size and returns a spanning forest of their links. A small group
 is one tile. A larger one is first dealt into small tiles, each with a copy of its most central member, the anchor.
 That settles a crowd of near copies in linear time, because members that reach the anchor need not be compared with
-each other. The members left over then meet all others, block against block, so no link is lost.
+each other. The members left over then meet all others, block against block, so no link is lost. As that takes
+quadratic time if they are many, a caller that has a better way can have such crowded groups handed back instead.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, islice
@@ -30,6 +32,14 @@ _TILES_PER_BLOCK = 8
 _SLACK = 1e-9
 
 
+@dataclass(frozen=True)
+class Links:
+    """``edges`` of ``node`` and ``neighbour``, and the ``doc_id`` of the members of ``crowded`` groups, if any."""
+
+    edges: DataFrame
+    crowded: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class JaccardLinks:
     """Links two members if the sets that ``elements_of`` reads from their payloads are similar enough."""
@@ -38,44 +48,54 @@ class JaccardLinks:
     threshold: float
     block_bytes: int
 
-    def within_groups(self, members: DataFrame) -> DataFrame:
-        """Edges (``node``, ``neighbour``) that connect the same ids as all links between members of a group would.
+    def within_groups(self, members: DataFrame, max_loose_blocks: float = math.inf) -> Links:
+        """Edges that connect the same ids as all links between members of a group would.
 
         ``members`` has a ``group``, a ``doc_id``, a binary ``payload`` and a ``centrality``, none of them null. The
         last is any guess at how many others a member resembles; it affects only the amount of work.
+
+        A group is crowded if its anchor leaves more than ``max_loose_blocks`` of members. Some of its links are then
+        missing from the edges, and the caller must find them.
         """
         members = materialize(members)
         tiles = F.least(F.ceil(F.sum(F.length("payload")) * _TILES_PER_BLOCK / self.block_bytes), F.count("*") - 1)
         anchor = F.max_by("doc_id", F.struct("centrality", "doc_id"))
-        sizes = members.groupBy("group").agg(tiles.alias("blocks"), anchor.alias("anchor"))
-        large = Lookup.of(sizes.where("blocks > 1"), ["group"])
+        sizes = members.groupBy("group").agg(tiles.alias("tiles"), anchor.alias("anchor"))
+        large = Lookup.of(sizes.where("tiles > 1"), ["group"])
         small = large.attach(members, "anti", salt_by=["doc_id"])
-        links = self._link(_tiled(small, F.lit(0), F.lit(0), F.lit(False)))
-        if large.row_count:
-            links = links.union(self._link_large(large.attach(members, salt_by=["doc_id"])))
-        return links.select(F.col("doc_id").alias("node"), F.col("root").alias("neighbour"))
-
-    def _link_large(self, members: DataFrame) -> DataFrame:
-        is_anchor, blocks = F.col("doc_id") == F.col("anchor"), F.col("blocks")
-        anchors = members.where(is_anchor).groupBy("group", "doc_id", "blocks").agg(F.min("payload").alias("payload"))
-        own = _tiled(members, F.pmod(_draw(), blocks), F.lit(0), is_anchor)
-        copies = _tiled(anchors.withColumn("block", _each(blocks)), F.col("block"), F.lit(0), F.lit(True))
-        links = materialize(self._link(own.union(copies)))
+        edges = _edges(self._link(_tiled(small, F.lit(0), F.lit(0), F.lit(False))))
+        if not large.row_count:
+            return Links(edges)
 
-        reached = links.where("anchored").select("group", "doc_id", "anchored").distinct()
-        anchored = F.coalesce("anchored", is_anchor)
-        marked = materialize(members.join(reached, ["group", "doc_id"], "left"))
+        around_anchors, marked = self._link_to_anchors(large.attach(members, salt_by=["doc_id"]))
+        anchored, edges = F.col("anchored"), edges.union(around_anchors)
         counts = self._blocks(~anchored).alias("loose"), self._blocks(anchored).alias("tied")
         unsettled = Lookup.of(marked.groupBy("group").agg(*counts).where("loose > 0"), ["group"])
         if not unsettled.row_count:
-            return links
-        loose, tied, partner = F.col("loose"), F.col("tied"), F.col("partner")
+            return Links(edges)
+
+        marked, is_crowded = unsettled.attach(marked, salt_by=["doc_id"]), F.col("loose") > max_loose_blocks
+        crowded = None if unsettled.table.where(is_crowded).isEmpty() else marked.where(is_crowded).select("doc_id")
+        return Links(edges.union(self._link_blocks(marked.where(~is_crowded))), crowded)
+
+    def _link_to_anchors(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The edges within tiles that share their group's anchor, and the members with whether they reach it."""
+        is_anchor, tiles = F.col("doc_id") == F.col("anchor"), F.col("tiles")
+        anchors = members.where(is_anchor).groupBy("group", "doc_id", "tiles").agg(F.min("payload").alias("payload"))
+        own = _tiled(members, F.pmod(_draw(), tiles), F.lit(0), is_anchor)
+        copies = _tiled(anchors.withColumn("tile", _each(tiles)), F.col("tile"), F.lit(0), F.lit(True))
+        links = materialize(self._link(own.union(copies)))
+        reached = links.where("anchored").select("group", "doc_id", "anchored").distinct()
+        marked = members.join(reached, ["group", "doc_id"], "left")
+        return _edges(links), materialize(marked.withColumn("anchored", F.coalesce("anchored", is_anchor)))
+
+    def _link_blocks(self, members: DataFrame) -> DataFrame:
+        """The edges from letting each of the ``loose`` blocks meet all blocks, the ``tied`` ones of the anchor too."""
+        anchored, loose, tied, partner = map(F.col, ("anchored", "loose", "tied", "partner"))
         block = F.when(anchored, loose + F.pmod(_draw(), tied)).otherwise(F.pmod(_draw(), loose))
-        meetings = unsettled.attach(marked, salt_by=["doc_id"]).withColumn(
-            "partner", _each(F.when(anchored, loose).otherwise(loose + tied))
-        )
+        meetings = members.withColumn("partner", _each(F.when(anchored, loose).otherwise(loose + tied)))
         tiles = _tiled(meetings, F.least(block, partner), F.greatest(block, partner), anchored)
-        return links.union(materialize(self._link(tiles)))
+        return materialize(_edges(self._link(tiles)))
 
     def _blocks(self, counted: Column) -> Column:
         return F.ceil(F.sum(F.when(counted, F.length("payload")).otherwise(0)) / self.block_bytes)
@@ -141,6 +161,10 @@ def _tiled(members: DataFrame, row: Column, column: Column, anchored: Column) ->
     return members.select("group", *place, anchored.alias("anchored"), "doc_id", "payload")
 
 
+def _edges(links: DataFrame) -> DataFrame:
+    return links.select(F.col("doc_id").alias("node"), F.col("root").alias("neighbour"))
+
+
 def _draw() -> Column:
     return F.xxhash64("group", "doc_id")
 

@@ -7,12 +7,15 @@ is all that is connected by links.
 2. Signatures that agree in a whole band share a bucket. Within a bucket, they are connected unless they agree in far
    too few components to be linked. That splits the corpus into small neighbourhoods without moving any text.
 3. Only the bags of texts that have neighbours are shuffled, and their multiset overlap is counted exactly.
+4. A common passage can crowd a bucket or neighbourhood with texts that are not linked. Those are not compared pair by
+   pair. They go through steps 2 and 3 again in buckets of their rarest shingles, of which linked texts must share one.
 
 So no link is false, and one exactly at the threshold is missed about once in 50,000 times; closer ones far less often.
 """
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import blake2b
 from itertools import accumulate
 
@@ -33,6 +36,8 @@ from assaylens.scale.workspace import materialize, materialize_as_table
 # The chance that banding, and again that screening, loses a link exactly at the threshold.
 _MISS_RATE = 1e-5
 _SKETCH_VALUE = np.dtype("<u2")
+# A bucket, or a neighbourhood, is crowded if more blocks than this of its members are not linked to its anchor.
+_LOOSE_BLOCKS = (1, 16)
 
 
 @dataclass(frozen=True)
@@ -87,7 +92,13 @@ class NearDuplicates:
         is_first = F.coalesce("first", "doc_id") == F.col("doc_id")
         copies = marked.where(~is_first).select(F.col("doc_id").alias("node"), F.col("first").alias("neighbour"))
 
-        links = self._verified_links(texts, self._neighbourhoods(marked.where(is_first)))
+        distinct = marked.where(is_first)
+        links, crowds = self._links(texts, distinct, _band_buckets(distinct), *_LOOSE_BLOCKS)
+        if crowds:
+            crowded = Lookup.of(reduce(DataFrame.union, crowds).distinct(), ["doc_id"])
+            buckets = self._prefix_buckets(crowded.attach(texts, "semi", salt_by=["doc_id"]))
+            links = links.union(self._links(texts, distinct, buckets, math.inf, math.inf)[0])
+
         members = materialize(connected_components(links.union(copies)))
         leaders = Lookup.of(members.groupBy("component").agg(F.min("node").alias("class_id")), ["component"])
         followers = leaders.attach(members, salt_by=["node"]).where("node <> class_id")
@@ -107,29 +118,60 @@ class NearDuplicates:
             pa.array([sketch.tobytes() for sketch in values.astype(_SKETCH_VALUE)], pa.binary()),
         ]
 
-    def _neighbourhoods(self, signed: DataFrame) -> Lookup:
-        """For each ``doc_id`` that may have a link, the ``group`` that holds all its links, and its ``centrality``."""
-        entries = signed.select(F.explode("buckets").alias("group"), "doc_id")
-        shared = Lookup.of(entries.groupBy("group").count().where("count > 1"), ["group"])
-        # The text from which a crowd of copies was made is the one in the fullest buckets.
-        buckets = F.collect_set("group").alias("groups"), F.sum("count").alias("centrality")
-        candidates = Lookup.of(shared.attach(entries, salt_by=["doc_id"]).groupBy("doc_id").agg(*buckets), ["doc_id"])
-        # Sketches join only the entries of shared buckets, which are a small part of all.
-        members = candidates.attach(signed.select("doc_id", "sketch"), salt_by=["doc_id"]).select(
+    def _as_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        return [members.view(np.int64) for members in Bags.of_shingles(texts, self.shingle_words).as_sets()]
+
+    def _prefix_buckets(self, texts: DataFrame) -> Lookup:
+        """Like :func:`_band_buckets`, by the exact prefix filter (Bayardo, Ma and Srikant, WWW 2007).
+
+        A link needs the threshold's share of a text's shingles. So with the commonest set aside, one fewer than that
+        share, two linked texts still have one in common. A text that then has only shingles of its own drops out.
+        """
+        sets = map_texts(texts, lambda batch: [pa.array(self._as_sets(batch))], "members array<bigint>")
+        sets = materialize(sets.withColumns({"bag": F.xxhash64("members"), "size": F.size("members")}))
+        entries = sets.select("doc_id", "bag", "size", F.explode("members").alias("group"))
+        rarest_first = F.sort_array(F.collect_set(F.struct("count", "group"))).alias("shared")
+        held = _in_shared_groups(entries).groupBy("doc_id", "bag", "size").agg(rarest_first)
+        length = F.greatest(F.size("shared") + 1 - F.floor(self.threshold * F.col("size")), F.lit(0))
+        return _by_document(held.select("doc_id", F.inline(F.slice("shared", 1, length.cast("int")))))
+
+    def _links(
+        self, texts: DataFrame, signed: DataFrame, buckets: Lookup, loose_sketches: float, loose_bags: float
+    ) -> tuple[DataFrame, list[DataFrame]]:
+        """Screen the buckets and verify what remains. Also returns the ids in the groups that were too crowded."""
+        sketches = buckets.attach(signed.select("doc_id", "sketch"), salt_by=["doc_id"]).select(
             F.explode("groups").alias("group"), "doc_id", "centrality", F.col("sketch").alias("payload")
         )
         places = np.arange(self.components) << 8 * _SKETCH_VALUE.itemsize
         as_jaccard = self._least_agreement / (2 * self.components - self._least_agreement)
-        links = JaccardLinks(lambda sketch: places + np.frombuffer(sketch, _SKETCH_VALUE), as_jaccard, self.block_bytes)
-        groups = connected_components(links.within_groups(members)).toDF("doc_id", "group")
-        return Lookup.of(candidates.attach(groups, salt_by=["doc_id"]).drop("groups"), ["doc_id"])
-
-    def _verified_links(self, texts: DataFrame, neighbourhoods: Lookup) -> DataFrame:
-        def as_sets(batch: pa.Array) -> list[pa.Array]:
-            sets = Bags.of_shingles(batch, self.shingle_words).as_sets()
-            return [pa.array([members.tobytes() for members in sets], pa.binary())]
-
-        neighbours = neighbourhoods.attach(texts, salt_by=["doc_id"])
-        members = map_texts(neighbours, as_sets, "payload binary", ["group", "doc_id", "centrality"])
-        links = JaccardLinks(lambda payload: np.frombuffer(payload, np.uint64), self.threshold, self.block_bytes)
-        return links.within_groups(members.where(F.length("payload") > 0))
+        screen = JaccardLinks(lambda data: places + np.frombuffer(data, _SKETCH_VALUE), as_jaccard, self.block_bytes)
+        screened = screen.within_groups(sketches, loose_sketches)
+
+        groups = connected_components(screened.edges).toDF("doc_id", "group")
+        neighbourhoods = Lookup.of(buckets.attach(groups, salt_by=["doc_id"]).drop("groups"), ["doc_id"])
+        bags = map_texts(
+            neighbourhoods.attach(texts, salt_by=["doc_id"]),
+            lambda batch: [pa.array([members.tobytes() for members in self._as_sets(batch)], pa.binary())],
+            "payload binary",
+            ["group", "doc_id", "centrality"],
+        )
+        verify = JaccardLinks(lambda data: np.frombuffer(data, np.int64), self.threshold, self.block_bytes)
+        verified = verify.within_groups(bags.where(F.length("payload") > 0), loose_bags)
+        return verified.edges, [links.crowded for links in (screened, verified) if links.crowded]
+
+
+def _band_buckets(signed: DataFrame) -> Lookup:
+    """For each ``doc_id`` that shares a bucket with another, those buckets as ``groups``, and its ``centrality``."""
+    return _by_document(_in_shared_groups(signed.select("doc_id", F.explode("buckets").alias("group"))))
+
+
+def _in_shared_groups(entries: DataFrame) -> DataFrame:
+    """The entries whose ``group`` has others, which are a small part of all, with its ``count``."""
+    shared = Lookup.of(entries.groupBy("group").count().where("count > 1"), ["group"])
+    return shared.attach(entries, salt_by=["doc_id"])
+
+
+def _by_document(entries: DataFrame) -> Lookup:
+    # The text from which a crowd of copies was made is the one in the fullest buckets.
+    buckets = F.collect_set("group").alias("groups"), F.sum("count").alias("centrality")
+    return Lookup.of(entries.groupBy("doc_id").agg(*buckets), ["doc_id"])
