@@ -28,7 +28,7 @@ _LINK = pa.schema({"group": pa.int64(), "doc_id": pa.int64(), "root": pa.int64()
 _LINKS_PER_BATCH = 10_000
 # Only the anchor is copied to the first tiles, so they can be much smaller than the blocks that meet each other.
 _TILES_PER_BLOCK = 8
-# A similarity of exactly the threshold counts, however the product of the two rounds.
+# A similarity of exactly the threshold counts, whatever the rounding error in their product.
 _SLACK = 1e-9
 
 

@@ -46,7 +46,7 @@ class LanguageTagger:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, max_training_rows: int = 3000, lexicon_size: int = 200, rounds: int = 3
+        cls, docs: DataFrame, max_training_rows: int = 3000, lexicon_size: int = 200, epochs: int = 3
     ) -> "LanguageTagger":
         """Learn from the ``lang`` and whole ``text`` of at most ``max_training_rows`` documents.
 
@@ -62,7 +62,7 @@ class LanguageTagger:
         weights = sample.fit(
             np.zeros((_BUCKETS + 2 * count, count), np.float32),
             lambda local, minibatches: replace(blank, weights=local)._descend(minibatches),
-            rounds,
+            epochs,
         )
         return replace(blank, weights=weights)
 

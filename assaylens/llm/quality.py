@@ -38,7 +38,7 @@ class QualityClassifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = 4000, dimensions: int = 8, rounds: int = 4
+        cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = 4000, dimensions: int = 8, epochs: int = 4
     ) -> "QualityClassifier":
         """Learn from the whole texts of at most ``max_training_rows`` documents, up to half of them per class.
 
@@ -50,7 +50,7 @@ class QualityClassifier:
         parameters[_FEATURES:] = np.random.default_rng(0).normal(0, dimensions**-0.5, (_CLASSES, dimensions))
         if sample := TrainingSet.draw(docs, known, max_training_rows):
             classes = np.array(sample.labels)
-            parameters = sample.fit(parameters, lambda local, batches: _descend(local, batches, classes), rounds)
+            parameters = sample.fit(parameters, lambda local, batches: _descend(local, batches, classes), epochs)
         return cls(parameters[:_FEATURES], parameters[_FEATURES:])
 
     def score(self, docs: DataFrame, keep: Sequence[Column | str] = ("doc_id",)) -> DataFrame:

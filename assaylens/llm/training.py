@@ -1,6 +1,6 @@
 """Fitting text models on Spark by iterative parameter mixing (McDonald, Hall and Mann, NAACL 2010).
 
-In each round every shard of a bounded sample runs stochastic gradient descent from the same parameters, and the
+In each epoch every shard of a bounded sample runs stochastic gradient descent from the same parameters, and the
 outcomes are averaged. Texts stay on the executors; only parameters travel.
 """
 
@@ -72,14 +72,14 @@ class TrainingSet:
         )
         return cls(materialize(rows.select("label", "text")), tuple(labels))
 
-    def fit(self, initial: np.ndarray, descend: Callable[[np.ndarray, Minibatches], None], rounds: int) -> np.ndarray:
-        """The parameters after some rounds. ``descend`` improves them in place by one pass over a shard."""
+    def fit(self, initial: np.ndarray, descend: Callable[[np.ndarray, Minibatches], None], epochs: int) -> np.ndarray:
+        """The parameters after some epochs. ``descend`` improves them in place by one pass over a shard."""
         parameters = initial
-        for _ in range(rounds):
-            parameters = self._round(parameters, descend)
+        for _ in range(epochs):
+            parameters = self._epoch(parameters, descend)
         return parameters
 
-    def _round(self, parameters: np.ndarray, descend: Callable[[np.ndarray, Minibatches], None]) -> np.ndarray:
+    def _epoch(self, parameters: np.ndarray, descend: Callable[[np.ndarray, Minibatches], None]) -> np.ndarray:
         shared = self.rows.sparkSession.sparkContext.broadcast(parameters)
 
         def train_shard(batches: Batches) -> Batches:
