@@ -17,7 +17,7 @@ from assaylens.llm.batches import Batches, map_batches, text_pieces
 from assaylens.llm.texts import whole_text
 from assaylens.scale.workspace import materialize
 
-_ROWS_PER_SHARD = 500
+_ROWS_PER_SHARD, _BYTES_PER_SHARD = 500, 2 << 20
 _MINIBATCH_BYTES = 48 << 10
 # Rows are thinned to this many times a label's quota before they are ranked, so that no task ranks them all.
 _OVERSAMPLING = 2
@@ -39,7 +39,7 @@ class TrainingSet:
         """Sample at most ``max_rows`` of the documents in ``labelled`` (``doc_id``, ``label``); None without labels.
 
         Each label has the same quota, and at least one row. Null ids and labels are ignored, and so are ids with
-        contradicting labels. A sample smaller than one shard is repeated to fill it.
+        contradicting labels. A sample smaller than one shard is repeated to fill it, long texts less often.
         """
         labelled = labelled.select("doc_id", "label").dropna()
         counts = dict(labelled.groupBy("label").count().collect())
@@ -61,12 +61,14 @@ class TrainingSet:
             .where(F.col("rank") <= quota)
         )
         shards, order = math.ceil(size / _ROWS_PER_SHARD), F.xxhash64("repeat", "doc_id")
+        fitting = F.ceil(_BYTES_PER_SHARD / size / (F.octet_length("text") + 1))
+        repeats = F.least(fitting, F.lit(math.ceil(_ROWS_PER_SHARD / size)))
         rows = (
             docs.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")
             .groupBy("doc_id", "label")
             .agg(F.max(whole_text()).alias("text"))
-            .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(_ROWS_PER_SHARD / size)))))
+            .withColumn("repeat", F.explode(F.sequence(F.lit(1), repeats)))
             .repartitionById(shards, F.pmod(order, F.lit(shards)).cast("int"))
             .sortWithinPartitions(order)
         )

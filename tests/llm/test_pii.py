@@ -79,6 +79,7 @@ def test_format_and_context_decide_what_else_is_redacted(spark, detector):
         "The SSN is 219-09-9999.": "The SSN is [NATIONAL_ID].",
         "Pay to DE89 3704 0044 0532 0130 00, thanks": "Pay to [IBAN], thanks",
         "The host 2001:db8::8a2e:370:7334 is down": "The host [IP] is down",
+        "Try 4111111111111111 4012888888881881 next": "Try [CARD] [CARD] next",
         "My phone: 4155550132": "My phone: [PHONE]",
         "Both +1 555 010 9999 and a@10.0.0.1!": "Both [PHONE] and [EMAIL]!",
     }
@@ -117,7 +118,14 @@ def test_examples_without_candidates_are_refused(spark):
         PiiDetector.fit(planted_examples(numbered(spark, []), 0))
 
 
-def test_the_query_reports_the_sample_and_adds_nothing_to_its_clean_prose(spark, sample_dir):
-    expected = [report_row(BASE, row) for row in stored_rows(sample_dir, "documents")]
-    assert sorted(tuples(personal_data(spark, sample_dir))) == sorted(expected)
+def test_the_query_reports_the_sample_and_adds_only_real_card_numbers(spark, sample_dir):
+    rows = sorted(stored_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])
+    found, expected = sorted(tuples(personal_data(spark, sample_dir))), [report_row(BASE, row) for row in rows]
+    assert [row[:-1] for row in found] == [row[:-1] for row in expected]
     assert any(row[-1] for row in expected)
+    # Two card numbers in a row are one overlong match for the strict pattern, so it is the trees that find them.
+    for row, (*_, spans), (*_, base) in zip(rows, found, expected):
+        assert set(base.split(",")) <= {"", *spans.split(",")}
+        for added in set(spans.split(",")) - set(base.split(",")):
+            kind, start, end = added.split(":")
+            assert spans_by(BASE, row["text"][int(start) : int(end)]) == [(kind, 0, int(end) - int(start))]

@@ -11,6 +11,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
+from assaylens.llm import token_store
 from assaylens.llm.bit_planes import DOCUMENT, PlaneLayout, PlaneReader, PlaneWriter
 from assaylens.llm.queries import WORD_TOKENIZER_FILE, token_files, tokenizer_path
 from assaylens.llm.token_store import TextEncoder, TokenStore, WordEncoder
@@ -85,8 +86,9 @@ def test_a_tokenizer_that_keeps_case_or_spaces_is_not_applied_word_by_word():
         WordEncoder(tokenizer_path("byte_bpe_50k.json"))
 
 
-def test_the_stream_runs_on_across_tasks_and_files(spread_out, tmp_path):
-    rows = [document(number * 7 % 40, prose(number, 60_000 if number < 30 else 3)) for number in range(40)]
+def test_the_stream_runs_on_across_tasks_and_files(spread_out, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "_PIECE_BYTES", 20_000)
+    rows = [document(number * 7 % 40, prose(number, 2000 if number < 30 else 3)) for number in range(40)]
     store = TokenStore(spread_out, f"{tmp_path}/a store")
     encoder = WordEncoder(tokenizer_path(WORD_TOKENIZER_FILE))
     store.write(documents(spread_out, rows), encoder, 1, PlaneLayout(5000, 1), ids_per_file=1000)
