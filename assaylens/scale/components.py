@@ -17,14 +17,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step every node merges into the one with the lowest hash among itself and its neighbours.
     That shrinks the graph by a constant factor on average, so even a long chain takes a logarithmic
     number of steps. A hub is reduced by partial aggregation; its neighbours are never listed together.
-    The first step goes by the nodes' own order, which finishes at once a star around its smallest node.
+    A node with one neighbour goes wherever that goes, so a star of any size takes a single step.
     """
     merges, graph = [], LoopState()
     for step in count():
         edges = graph.advance(_in_both_directions(edges))
-        merge = Lookup.of(_merge_targets(edges, step), ["node"])
+        choices = Lookup.of(_choices(edges, step), ["node"])
+        merge = choices.with_table(choices.table.select("node", "component"))
         if not merge.row_count:
             break
+        followed = choices.table.select(F.col("node").alias("follower"), F.col("leader").alias("node"))
+        targets = merge.attach(followed, salt_by=["follower"]).select(F.col("follower").alias("node"), "component")
+        merge = Lookup.of(targets, ["node"])
         merges.append(merge.table)
         edges = _renamed_and_reversed(_renamed_and_reversed(edges, merge), merge)
 
@@ -43,12 +47,11 @@ def _in_both_directions(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("neighbour")).select(F.inline(F.array(forward, backward))).distinct()
 
 
-def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(step), end) if step else F.lit(0), F.col(end).alias("end"))
-        for end in ("node", "neighbour")
-    ]
-    return edges.groupBy("node").agg(F.min(F.least(*ends))["end"].alias("component"))
+def _choices(edges: DataFrame, step: int) -> DataFrame:
+    """For each node, the ``component`` that it would merge into, and the ``leader`` whose choice it follows."""
+    ends = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("end")) for end in ("node", "neighbour")]
+    leader = F.when(F.count("*") == 1, F.min("neighbour")).otherwise(F.col("node"))
+    return edges.groupBy("node").agg(F.min(F.least(*ends))["end"].alias("component"), leader.alias("leader"))
 
 
 def _renamed_and_reversed(edges: DataFrame, merge: Lookup) -> DataFrame:
