@@ -14,6 +14,8 @@ from assaylens.llm.texts import whole_text
 
 # Working arrays take a few dozen times the size of the texts that they describe.
 PIECE_BYTES = 2 << 20
+# Both the JVM and Python hold several copies of a batch outside the heap, so Spark's default size is too large.
+BATCH_BYTES, _BATCH_BYTES_SETTING = 8 << 20, "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -37,8 +39,11 @@ def map_texts(
 
 
 def map_batches(rows: DataFrame, run: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a function of this package."""
-    expose_package(rows.sparkSession)
+    """``mapInArrow`` for a function of this package. Sets the session's Arrow batch size, unless it has one."""
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    expose_package(spark)
     return rows.mapInArrow(run, schema)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from assaylens.llm.arrays import offsets_of, ranges
-from assaylens.llm.batches import Batches, as_objects, map_batches, shuffle_partitions, text_pieces
+from assaylens.llm.batches import BATCH_BYTES, Batches, as_objects, map_batches, shuffle_partitions, text_pieces
 from assaylens.llm.bit_planes import DOCUMENT, TOKEN_ID, PlaneLayout, PlaneReader, PlaneWriter
 from assaylens.llm.memo import Memo
 from assaylens.llm.texts import whole_text
@@ -33,7 +33,7 @@ from assaylens.sources.folders import absolute
 _MANIFEST = "task int, number int, file string, n_ids bigint"
 _IDS_PER_BATCH = 1 << 21
 # The more text is encoded at once, the more of its words are repeats.
-_PIECE_BYTES = 8 << 20
+_PIECE_BYTES = BATCH_BYTES
 # The letters of Latin-1, and the signs that commonly end a word.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _CLOSING_SIGNS = "!\"#$%&)*,.:;?"
