@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.llm.arrays import mix, offsets_of, owners_of, totals_by
@@ -50,7 +50,7 @@ class LanguageTagger:
     ) -> "LanguageTagger":
         """Learn from the ``lang`` and whole ``text`` of at most ``max_training_rows`` documents.
 
-        The languages share that bound equally, and each lists its ``lexicon_size`` commonest words. Rows with a null
+        The languages share that bound equally, and each lists about ``lexicon_size`` common words. Rows with a null
         ``doc_id`` or ``lang`` teach nothing. A tagger that has learned no language calls every text undetermined.
         """
         labelled = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
@@ -172,15 +172,17 @@ def _lettered_words(texts: pa.Array) -> Words:
 
 
 def _lexicons(sample: TrainingSet, size: int) -> tuple[list[str], ...]:
-    """For each language, the words that occur in most of its sampled documents."""
+    """The words that occur in the largest share of a language's sampled documents, about ``size`` for each."""
     words = F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\s]+", ""), r"\s+")
+    documents = dict(sample.rows.groupBy("label").count().collect())
+    share = F.col("count") / F.get(F.lit([documents.get(label, 1) for label in range(len(sample.labels))]), "label")
     commonest = (
         sample.rows.select("label", F.explode(F.array_distinct(words)).alias("word"))
         .where(F.col("word") != "")
         .groupBy("label", "word")
         .count()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(F.desc("count"), "word")))
-        .where(F.col("rank") <= size)
+        .orderBy(share.desc(), "label", "word")
+        .limit(size * len(sample.labels))
     )
     lexicons = tuple([] for _ in sample.labels)
     for label, word in commonest.select("label", "word").collect():

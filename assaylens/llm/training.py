@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.llm.batches import Batches, map_batches, text_pieces
@@ -19,8 +19,8 @@ from assaylens.scale.workspace import materialize
 
 _ROWS_PER_SHARD, _BYTES_PER_SHARD = 500, 2 << 20
 _MINIBATCH_BYTES = 48 << 10
-# Rows are thinned to this many times a label's quota before they are ranked, so that no task ranks them all.
-_OVERSAMPLING = 2
+# Only this many times a label's quota of rows is shuffled and ranked.
+_LARGEST_DRAW = 2
 _DRAW_RANGE = 1 << 53
 
 # Texts with the positions of their labels in ``TrainingSet.labels``.
@@ -38,7 +38,7 @@ class TrainingSet:
     def draw(cls, docs: DataFrame, labelled: DataFrame, max_rows: int) -> "TrainingSet | None":
         """Sample at most ``max_rows`` of the documents in ``labelled`` (``doc_id``, ``label``); None without labels.
 
-        Each label has the same quota, and at least one row. Null ids and labels are ignored, and so are ids with
+        Each label has the same quota, which it meets on average. Null ids and labels are ignored, and so are ids with
         contradicting labels. A sample smaller than one shard is repeated to fill it, long texts less often.
         """
         labelled = labelled.select("doc_id", "label").dropna()
@@ -49,16 +49,17 @@ class TrainingSet:
         size = sum(min(count, quota) for count in counts.values())
 
         position = (F.array_position(F.lit(labels), F.col("label")) - 1).cast("int")
-        draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAW_RANGE)) / _DRAW_RANGE
-        rates = F.lit([_OVERSAMPLING * quota / counts[label] for label in labels])
+        # Scaled so that each label has its quota of draws below 1.
+        scales = F.lit([counts[label] / quota for label in labels])
+        draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAW_RANGE)) / _DRAW_RANGE * F.get(scales, "label")
         chosen = (
             labelled.withColumn("label", position)
-            .where(draw < F.get(rates, "label"))
+            .where(draw < _LARGEST_DRAW)
             .groupBy("doc_id")
             .agg(F.min("label").alias("label"), F.max("label").alias("rival"))
             .where(F.col("label") == F.col("rival"))
-            .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id")))
-            .where(F.col("rank") <= quota)
+            .orderBy(draw, "doc_id")
+            .limit(size)
         )
         shards, order = math.ceil(size / _ROWS_PER_SHARD), F.xxhash64("repeat", "doc_id")
         fitting = F.ceil(_BYTES_PER_SHARD / size / (F.octet_length("text") + 1))

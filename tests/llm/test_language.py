@@ -89,7 +89,7 @@ def test_the_training_sample_is_bounded_and_keeps_rare_labels(spark):
     contradicted = spark.sql("VALUES (20001, 'x', 'rare'), (20001, 'x', 'other')")
     sample = TrainingSet.draw(docs.union(contradicted), docs.union(contradicted), 3000)
     assert sample.labels == ("common", "other", "rare")
-    assert dict(tuples(sample.rows.groupBy("label").count())) == {0: 1000, 2: 3}
+    assert dict(tuples(sample.rows.groupBy("label").count())) == {0: pytest.approx(1000, abs=2), 2: 3}
 
 
 def test_held_out_documents_are_right_whatever_their_own_labels_say(spark, sample_dir, tmp_path):
