@@ -50,16 +50,18 @@ def test_recall_over_several_shards_and_query_blocks(spread_out, tmp_path, shape
 
 
 def test_clear_neighbours_are_found_after_scoring_a_small_part(monkeypatch):
-    def counted_ranges(starts, lengths):
-        scored.append(lengths.sum())
+    def watched_ranges(starts, lengths):
+        compared.update((query, row) for row in forest.rows[ranges(starts, lengths)].tolist())
         return ranges(starts, lengths)
 
-    vectors, scored = clustered(np.random.default_rng(2), 10_000), []
-    forest, queries = Forest.of(np.arange(10_000), vectors, 64), np.arange(0, 10_000, 100)
-    monkeypatch.setattr(prefix_forest, "ranges", counted_ranges)
-    found = forest.search(queries, vectors[queries], 10, 0.95)
-    assert sum(len(set(ids) & set(nearest(vectors, query, 10))) for query, (ids, _) in zip(queries, found)) >= 950
-    assert 0 < sum(scored) < 0.25 * len(queries) * len(vectors)
+    vectors, queries = clustered(np.random.default_rng(2), 10_000), range(0, 10_000, 100)
+    forest, compared, hits = Forest.of(np.arange(10_000), vectors, 64), set(), 0
+    monkeypatch.setattr(prefix_forest, "ranges", watched_ranges)
+    for query in queries:
+        ((vec_ids, _),) = forest.search(np.array([query]), vectors[[query]], 10, 0.95)
+        hits += len(set(vec_ids) & set(nearest(vectors, query, 10)))
+    assert hits >= 950
+    assert 0 < len(compared) < 0.25 * len(queries) * len(vectors)
 
 
 def test_ties_among_many_equal_vectors_go_to_the_smaller_ids(spark, tmp_path):
