@@ -44,6 +44,20 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def unpacked(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The unsigned 32-bit ids in some strings of bytes, and how many each string holds."""
+    counts = np.fromiter(map(len, packed), np.int64, len(packed)) // np.dtype(np.uint32).itemsize
+    return np.frombuffer(b"".join(packed), np.uint32), counts
+
+
+def strung_together(
+    ids: np.ndarray, counts: np.ndarray, items: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From the ids and counts of some items, those of the sequences ``items[offsets[i]:offsets[i + 1]]``."""
+    lengths = counts.take(items)
+    return ids.take(ranges(offsets_of(counts).take(items), lengths)), np.diff(offsets_of(lengths)[offsets])
+
+
 def totals_by(groups: np.ndarray, values: np.ndarray, group_count: int) -> np.ndarray:
     """The sum of the rows of the matrix ``values`` for each group."""
     return np.stack([np.bincount(groups, column, group_count) for column in values.T], axis=1)

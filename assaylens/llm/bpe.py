@@ -17,17 +17,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from assaylens.llm.arrays import offsets_of
+from assaylens.llm.arrays import offsets_of, strung_together, unpacked
 from assaylens.llm.batches import Batches, as_objects, map_batches, map_texts
 from assaylens.llm.memo import Memo
-
-# The pre-tokens of GPT-2 vocabularies: contractions, then runs of letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from assaylens.llm.pre_tokens import SPLIT_PATTERN, pre_tokens
 
 _WORD_SHIFT = 8
 _WORD_MASK = (1 << _WORD_SHIFT) - 1
@@ -134,13 +131,14 @@ class _Coder:
 
     def __init__(self, encoding: BytePairEncoding):
         self._ranks = encoding.ranks
-        self._pattern = regex.compile(encoding.split_pattern)
+        self._pattern = encoding.split_pattern
         self._queue = RankQueue(max(encoding.ranks.values()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids_of, split = self._memo.__getitem__, self._pattern.findall
-        rows = [np.frombuffer(b"".join(map(ids_of, split(text))), np.int32) for text in as_objects(texts)]
-        return pa.ListArray.from_arrays(offsets_of([len(row) for row in rows]).astype(np.int32), np.concatenate(rows))
+        pieces = pre_tokens(texts, self._pattern)
+        of_distinct = unpacked(list(map(self._memo.__getitem__, as_objects(pieces.vocabulary))))
+        ids, counts = strung_together(*of_distinct, pieces.indices, pieces.offsets)
+        return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), ids.view(np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         known = pc.and_(pc.greater_equal(ids.values, 0), pc.less(ids.values, len(self._tokens)))

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from assaylens.llm.arrays import offsets_of, ranges
+from assaylens.llm.arrays import offsets_of, strung_together, unpacked
 from assaylens.llm.batches import BATCH_BYTES, Batches, as_objects, map_batches, shuffle_partitions, text_pieces
-from assaylens.llm.bit_planes import DOCUMENT, TOKEN_ID, PlaneLayout, PlaneReader, PlaneWriter
+from assaylens.llm.bit_planes import DOCUMENT, PlaneLayout, PlaneReader, PlaneWriter
 from assaylens.llm.memo import Memo
 from assaylens.llm.texts import whole_text
 from assaylens.llm.words import Words
@@ -50,7 +50,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without special tokens added, and how many belong to each text."""
-        return _unpacked([self._encode_text(text) for text in as_objects(texts)])
+        return unpacked([self._encode_text(text) for text in as_objects(texts)])
 
     def _encode_text(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -83,10 +83,10 @@ class WordEncoder(TextEncoder):
         is_plain = pc.equal(pc.ascii_ltrim(endings, _CLOSING_SIGNS), "")
         stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words.vocabulary, _CLOSING_SIGNS)), words.vocabulary)
         parts = pa.concat_arrays([stems, pc.if_else(is_plain, endings, "")]).dictionary_encode()
-        of_parts = _unpacked(list(map(encode_part, as_objects(parts.dictionary))))
+        of_parts = unpacked(list(map(encode_part, as_objects(parts.dictionary))))
         stem_then_ending = parts.indices.to_numpy().reshape(2, -1).T.ravel()
-        of_words = _strung_together(*of_parts, stem_then_ending, 2 * np.arange(len(stems) + 1))
-        return _strung_together(*of_words, words.indices, words.offsets)
+        of_words = strung_together(*of_parts, stem_then_ending, 2 * np.arange(len(stems) + 1))
+        return strung_together(*of_words, words.indices, words.offsets)
 
     def _encode_part(self, part: str) -> bytes:
         if part.isascii() and part.isalpha():
@@ -179,19 +179,6 @@ def _file_system(address: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", address.removeprefix("file:")))
 
 
-def _unpacked(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.fromiter(map(len, packed), np.int64, len(packed)) // TOKEN_ID.itemsize
-    return np.frombuffer(b"".join(packed), np.uint32), counts
-
-
-def _strung_together(
-    ids: np.ndarray, counts: np.ndarray, items: np.ndarray, offsets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """From the ids and counts of some items, those of the sequences ``items[offsets[i]:offsets[i + 1]]``."""
-    lengths = counts.take(items)
-    return ids.take(ranges(offsets_of(counts).take(items), lengths)), np.diff(offsets_of(lengths)[offsets])
-
-
 def _records(doc_ids: pa.Array, counts: np.ndarray) -> np.ndarray:
     records = np.empty(len(counts), DOCUMENT)
     records["doc_id"], records["has_id"], records["n_tokens"] = doc_ids.fill_null(0), doc_ids.is_valid(), counts

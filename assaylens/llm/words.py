@@ -22,7 +22,11 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
         """Split texts at runs of ASCII white space."""
-        lists = pc.ascii_split_whitespace(texts)
+        return cls.of_lists(pc.ascii_split_whitespace(texts))
+
+    @classmethod
+    def of_lists(cls, lists: pa.Array) -> "Words":
+        """The words of texts that are split already. Empty ones are dropped."""
         encoded = lists.flatten().dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), lists.offsets.to_numpy())._without_empty()
 

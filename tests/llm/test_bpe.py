@@ -2,15 +2,20 @@
 
 import hashlib
 import struct
+import sys
+from itertools import pairwise
 from random import Random
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from assaylens.llm.bpe import SPLIT_PATTERN, BytePairEncoding, RankQueue
+from assaylens.llm.bpe import BytePairEncoding, RankQueue
 from assaylens.llm.memo import Memo
+from assaylens.llm.pre_tokens import SPLIT_PATTERN, pre_tokens
 from assaylens.llm.queries import BYTE_RANKS_FILE, byte_pair_round_trip, tokenizer_path
 from tests.builders import stored_rows, tuples
 from tests.llm.corpus import in_any_order, numbered, odd_rows
@@ -24,7 +29,8 @@ def encoding() -> BytePairEncoding:
 
 
 def library_encoder(encoding: BytePairEncoding):
-    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=encoding.ranks, special_tokens={})
+    pattern, ranks = encoding.split_pattern, encoding.ranks
+    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return lambda text: library.encode_ordinary(text or "")
 
 
@@ -33,6 +39,36 @@ def random_texts(alphabet: list[str] | str, count: int, longest: int) -> list[st
     return ["".join(random.choices(alphabet, k=random.randint(1, longest))) for _ in range(count)]
 
 
+def assert_split_as_by_the_pattern(texts: list[str]) -> None:
+    found = pre_tokens(pa.array(texts, pa.string()))
+    pieces = found.vocabulary.take(found.indices).to_pylist()
+    by_text = [pieces[start:stop] for start, stop in pairwise(found.offsets)]
+    assert by_text == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("'''strevmldS  \n\xa07.é😀", max_size=12) | st.text()))
+def test_a_batch_is_split_as_the_pattern_splits_each_text(texts):
+    assert_split_as_by_the_pattern(texts)
+
+
+def test_contractions_and_spaces_do_not_reach_into_the_next_text():
+    assert_split_as_by_the_pattern(["we'", "re", "we'r", "", "e", "a ", "b", "a  ", "'", "'s's 's\n's''s'llx", "'l"])
+    assert_split_as_by_the_pattern(random_texts("''strevmld \n.1", 20_000, 6))
+
+
+def test_every_character_is_split_as_the_pattern_splits_it():
+    characters = (chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    assert_split_as_by_the_pattern(["".join(characters)])
+
+
+def test_another_split_pattern_gives_the_librarys_ids_too(spark, encoding):
+    encoding = BytePairEncoding(encoding.ranks, r"(\p{N}{1,3})| ?\p{L}+|\s+|\S")
+    texts = ["", *random_texts("the 12345'.\né", 200, 40)]
+    found = encoding.encode(numbered(spark, texts)).orderBy("doc_id")
+    assert [ids for (ids,) in tuples(found, "ids")] == list(map(library_encoder(encoding), texts))
+
+
 @given(st.lists(st.tuples(st.integers(0, 70_000), st.integers(0, 5))))
 def test_the_queue_hands_out_the_lowest_rank_and_then_the_leftmost_position(entries):
     queue = RankQueue(70_000)
