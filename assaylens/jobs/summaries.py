@@ -27,7 +27,7 @@ def load_months(results: DataFrame, folder: str) -> DataFrame:
         first, last = arriving.agg(F.min("load_month"), F.max("load_month")).first()
         known = samples.read(range(load)).where(F.col("load_month").between(first, last))
         arriving = unseen(arriving, known, ["sample_id"])
-    moments.write(monthly_moments(samples.write(arriving, load)), load)
+    moments.append(monthly_moments(samples.append(arriving, load)), load)
     return replace_table(limit_versions(moments.read()), f"{folder}/limit_versions")
 
 

@@ -76,7 +76,7 @@ def append_uploads(results: DataFrame, uploads: DataFrame, folder: str) -> DataF
     new_rows = typed.join(stored.where(uploaded), "sample_id", "anti")
     run_together(
         spark,
-        lambda: table.write(stored.limit(0).unionByName(new_rows, allowMissingColumns=True)),
+        lambda: table.append(stored.limit(0).unionByName(new_rows, allowMissingColumns=True)),
         lambda: refused.append_unseen(judged.where(~loaded), "row_id"),
     )
 

@@ -3,25 +3,34 @@
 Each load is a Parquet folder of its own, and counts only once its write has finished. A load that is
 repeated after a stop overwrites its own folder, so no row is lost or doubled. Earlier loads are never
 touched, which also keeps them as an audit trail.
+
+Appended loads are also copied into merged ones, so that a reader opens a logarithmic number of folders however long
+the table has been growing. A merged load too counts only once it is complete; without it, the single ones are read.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from assaylens.sources.folders import child_names, is_complete
 
 _PREFIX = "load="
+# Spark skips a folder with a leading underscore, so a plain read of the whole table sees no row twice.
+_MERGED = "_merged"
 
 
 @dataclass(frozen=True)
 class LoadLog:
-    """Numbered loads under ``folder``, written in rising order: appended rows, or whole versions."""
+    """Numbered loads under ``folder``, written in rising order: appended rows, or whole versions.
+
+    Appended loads are merged in runs of ``merge_every``, and of each of its powers. Load 0 is never copied.
+    """
 
     spark: SparkSession
     folder: str
+    merge_every: int = 16
 
     def loads(self, before: int | None = None) -> list[int]:
         """The numbers of the finished loads, optionally only those below ``before``."""
@@ -35,16 +44,26 @@ class LoadLog:
     def write(self, rows: DataFrame, load: int | None = None, options: Mapping[str, int] | None = None) -> DataFrame:
         """Store ``rows`` as the given load, or else as the next one, and return them as stored."""
         if load is None:
-            load = max(self.loads(), default=-1) + 1
+            load = self._next_load()
         elif is_complete(self.spark, self._path(load + 1)):
             raise ValueError(f"{self.folder} is already past load {load}; has the stream's progress folder been lost?")
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.options(**options or {}).parquet(self._path(load))
+        _marking_writer(rows).mode("overwrite").options(**options or {}).parquet(self._path(load))
         return self.spark.read.schema(rows.schema).parquet(self._path(load))
 
+    def append(self, rows: DataFrame, load: int | None = None) -> DataFrame:
+        """Like :meth:`write`, for a table that consists of all its loads together."""
+        if load is None:
+            load = self._next_load()
+        stored = self.write(rows, load)
+        # The newest load may still be repeated, so a run is merged only once another load has followed it.
+        run = run_ending_at(load - 1, self.merge_every)
+        if len(run) > 1 and set(run) <= set(self.loads()):
+            _marking_writer(self.read(run)).mode("ignore").parquet(self._merged_path(run))
+        return stored
+
     def append_unseen(self, rows: DataFrame, *key: str) -> DataFrame:
         """Store, as the next load, those of ``rows`` whose unique ``key`` is in no load yet. Returns all loads."""
-        self.write(unseen(rows, self.read(), key) if self.loads() else rows)
+        self.append(unseen(rows, self.read(), key) if self.loads() else rows)
         return self.read()
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
@@ -52,7 +71,7 @@ class LoadLog:
         loads = self.loads() if loads is None else loads
         if not loads:
             raise FileNotFoundError(f"Nothing has been loaded into {self.folder} yet")
-        return self.spark.read.parquet(*[self._path(load) for load in loads])
+        return self.spark.read.parquet(*self._fewest_paths(loads))
 
     def latest(self, initial: DataFrame) -> DataFrame:
         """The last version of a table whose loads are whole versions, or ``initial`` if there is none."""
@@ -64,10 +83,44 @@ class LoadLog:
         loads = self.loads()
         return self.read(loads[-1:]) if loads else self.write(create())
 
+    def _next_load(self) -> int:
+        return max(self.loads(), default=-1) + 1
+
+    def _fewest_paths(self, loads: Sequence[int]) -> list[str]:
+        """The folders that together hold exactly these loads."""
+        remaining, paths = sorted(loads), []
+        while remaining:
+            run = run_ending_at(remaining[-1], self.merge_every)
+            is_wanted = len(run) > 1 and remaining[-len(run) :] == list(run)
+            if is_wanted and is_complete(self.spark, self._merged_path(run)):
+                paths.append(self._merged_path(run))
+                del remaining[-len(run) :]
+            else:
+                paths.append(self._path(remaining.pop()))
+        return paths[::-1]
+
     def _path(self, load: int) -> str:
         return f"{self.folder}/{_PREFIX}{load}"
 
+    def _merged_path(self, run: range) -> str:
+        return f"{self.folder}/{_MERGED}/{run[0]}-{run[-1]}"
+
+
+def run_ending_at(load: int, base: int) -> range:
+    """The loads that are merged with this one: as many as the highest power of ``base`` that divides its number."""
+    if base < 2:
+        raise ValueError("Loads must be merged at least two at a time")
+    length = 1
+    while load and load % (length * base) == 0:
+        length *= base
+    return range(load - length + 1, load + 1)
+
 
 def unseen(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """Those of ``rows`` whose ``key`` columns, nulls included, equal those of no ``known`` row."""
     return rows.join(known.select(F.struct(*key).alias("_known")), F.struct(*key) == F.col("_known"), "anti")
+
+
+def _marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that marks a finished folder as such, whatever the session's settings."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

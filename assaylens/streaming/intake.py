@@ -38,8 +38,8 @@ def stream_csv_intake(
         checked = CheckedFiles.of(files)
         run_together(
             spark,
-            lambda: landing.write(checked.accepted_records, load),
-            lambda: rejected.write(checked.rejected_files, load),
+            lambda: landing.append(checked.accepted_records, load),
+            lambda: rejected.append(checked.rejected_files, load),
         )
 
     run_stream(read_stream(spark, data_dir, "csv_files", pacing), route, folder, pacing)
@@ -67,8 +67,8 @@ def stream_validate_feed(
     def route(messages: DataFrame, load: int) -> None:
         run_together(
             spark,
-            lambda: accepted.write(valid_messages(messages), load),
-            lambda: quarantine.write(invalid_messages(messages), load),
+            lambda: accepted.append(valid_messages(messages), load),
+            lambda: quarantine.append(invalid_messages(messages), load),
         )
 
     run_stream(first_deliveries(read_stream(spark, data_dir, "result_feed", pacing)), route, folder, pacing)
@@ -96,9 +96,9 @@ def stream_classify_results(
         judged = label(valid_messages(messages), limits, keep_unmatched=True)
         run_together(
             spark,
-            lambda: results.write(judged, load),
-            lambda: alerts.write(judged.where(is_flagged()), load),
-            lambda: set_aside.write(invalid_messages(messages), load),
+            lambda: results.append(judged, load),
+            lambda: alerts.append(judged.where(is_flagged()), load),
+            lambda: set_aside.append(invalid_messages(messages), load),
         )
 
     run_stream(first_deliveries(read_stream(spark, data_dir, "result_feed", pacing)), route, folder, pacing)

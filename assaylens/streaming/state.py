@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylens.scale.lookup import Lookup
-from assaylens.sources.loads import LoadLog
+from assaylens.sources.loads import LoadLog, run_ending_at
 
 WEIGHT = "weight"
 _BUCKET, _BUCKETS = "bucket", 1 << 20
@@ -65,8 +65,8 @@ class ChangeLog:
 
     def add(self, changes: DataFrame, load: int) -> None:
         """Log rows as the given load. If they have no weights, they are all new."""
-        changes = weighted(changes)
-        if absorbed := [number for number in self._loads_up_to(load - 1) if number > load - self._span(load)]:
+        changes, run = weighted(changes), run_ending_at(load, self.merge_every)
+        if absorbed := [number for number in self._loads_up_to(load - 1) if number in run]:
             changes = changes.unionByName(self._log.read(absorbed).drop(_BUCKET))
         placed = _netted(changes).withColumn(_BUCKET, self._bucket)
         self._log.write(placed.orderBy(_BUCKET, *changes.columns), load, _LAYOUT)
@@ -84,16 +84,9 @@ class ChangeLog:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.key), F.lit(_BUCKETS)).cast("int")
 
-    def _span(self, load: int) -> int:
-        """The number of micro-batches whose changes a load holds."""
-        span = 1
-        while load and load % (span * self.merge_every) == 0:
-            span *= self.merge_every
-        return span
-
     def _loads_up_to(self, last: int) -> list[int]:
         """The loads that together hold every change up to a given one."""
-        return [*self._loads_up_to(last - self._span(last)), last] if last >= 0 else []
+        return [*self._loads_up_to(run_ending_at(last, self.merge_every).start - 1), last] if last >= 0 else []
 
 
 def weighted(rows: DataFrame) -> DataFrame:
