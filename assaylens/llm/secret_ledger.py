@@ -84,7 +84,7 @@ class SecretLedger:
         pending = Lookup.of(self._pending(places, rules), ["blob_id", "copy"])
         if pending.row_count or not self._log.loads():
             unseen = pending.attach(texts.drop("location"), salt_by=["copy"])
-            self._log.write(_scanned(unseen, rules).dropDuplicates(["blob_id"]))
+            self._log.append(_scanned(unseen, rules).dropDuplicates(["blob_id"]))
 
         found = Lookup.of(self._findings(rules), ["blob_id"]).attach(places, "left", salt_by=["copy"])
         blob_id = F.lower(F.hex("blob_id")).alias("blob_id")
