@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylens.llm.batches import as_objects, expose_package, shuffle_partitions
+from assaylens.llm.batches import Batches, as_objects, expose_package, map_batches, shuffle_partitions
 from assaylens.llm.perfect_hash import NO_SLOT, PerfectHash
 from assaylens.llm.texts import whole_row, whole_text
 from assaylens.scale.lookup import Lookup
@@ -54,6 +54,16 @@ class DigestIndex:
         shards = spark.read.schema(f"{_SHARD}, shard_count bigint").parquet(path)
         return cls(shards.drop("shard_count"), shards.agg(F.max("shard_count")).first()[0] or 1)
 
+    def extended(self, delivery: DataFrame, path: str, digests_per_shard: int = DIGESTS_PER_SHARD) -> "DigestIndex":
+        """A new index at ``path`` that also knows the texts of ``delivery``. No text of the history is read again.
+
+        Earlier winners prevail, even over smaller ids. The digests are dealt anew, so shards stay within their size.
+        """
+        looked_up = self._look_up(materialize(_groups(_fingerprints(delivery))))
+        known = map_batches(self.shards.select("digests", "winners"), _slots, "digest binary, first_id bigint")
+        groups = known.union(looked_up.where("NOT member").select("digest", "first_id"))
+        return self._of_groups(materialize(groups), path, digests_per_shard)
+
     @classmethod
     def _of_groups(cls, groups: DataFrame, path: str, digests_per_shard: int) -> "DigestIndex":
         spark = groups.sparkSession
@@ -208,6 +218,13 @@ def _build_shard(groups: pa.Table) -> pa.Table:
     )
 
 
+def _slots(shards: Batches) -> Batches:
+    for batch in shards:
+        for digests, winners in zip(*batch.columns):
+            filled = [key.tobytes() for key in _keys(digests.as_py())]
+            yield pa.record_batch({"digest": filled, "first_id": winners.values})
+
+
 def _probe_shard(groups: pa.Table, shard: pa.Table) -> pa.Table:
     member, keep_ids = np.zeros(groups.num_rows, bool), groups["first_id"]
     if shard.num_rows and groups.num_rows:

@@ -56,6 +56,20 @@ def test_a_delivery_is_looked_up_in_a_stored_index(spread_out, tmp_path, monkeyp
     assert marks[5:] == [(number, number, 1, True) for number in range(5, 505)]
 
 
+@pytest.mark.parametrize("old_count", [0, 100])
+def test_an_extended_index_knows_both_deliveries_and_keeps_earlier_winners(spark, tmp_path, old_count):
+    first = documents(spark, [document(1000 + number, f"text {number}") for number in range(old_count)])
+    second = documents(spark, [*(document(n, f"text {n}") for n in range(50, 300)), document(None, "no id")])
+    DigestIndex.build(first, f"{tmp_path}/first").extended(second, f"{tmp_path}/both", digests_per_shard=20)
+    index = DigestIndex.open(spark, f"{tmp_path}/both")
+    assert index.shard_count == (16 if old_count else 13)
+
+    third = documents(spark, [*(document(5000 + n, f"text\t{n}") for n in range(301)), document(6000, "no id")])
+    marks = ExactDuplicates.against(third, index, first.union(second)).marks().where("NOT kept")
+    winners = {5000 + n: n for n in range(50, 300)} | {5000 + n: 1000 + n for n in range(old_count)} | {6000: None}
+    assert dict(tuples(marks, "doc_id", "keep_id")) == winners
+
+
 @pytest.mark.parametrize("history_now", [["rewritten"], []])
 def test_nothing_is_dropped_for_a_winner_whose_bytes_cannot_be_confirmed(spark, tmp_path, history_now):
     index = DigestIndex.build(numbered(spark, ["original"]), f"{tmp_path}/index")
