@@ -25,13 +25,14 @@ def map_texts(
     compute: Callable[[pa.Array], Sequence[pa.Array]],
     schema: str,
     keep: Sequence[Column | str] = ("doc_id",),
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """One row per document: the ``keep`` columns, then those of ``schema``, which ``compute`` makes of the texts."""
     rows = docs.select(*keep, whole_text().alias("_whole_text"))
     output = StructType(rows.schema.fields[:-1] + DataType.fromDDL(schema).fields)
 
     def run(batches: Batches) -> Batches:
-        for piece in text_pieces(batches):
+        for piece in text_pieces(batches, piece_bytes):
             *kept, texts = piece.columns
             yield pa.RecordBatch.from_arrays([*kept, *compute(texts)], output.names)
 

@@ -28,6 +28,8 @@ from assaylens.llm.pre_tokens import SPLIT_PATTERN, pre_tokens
 
 _WORD_SHIFT = 8
 _WORD_MASK = (1 << _WORD_SHIFT) - 1
+# These bound a worker's memory: the text that it splits at once, and the pre-tokens that it remembers (about 400,000).
+_PIECE_BYTES, _MEMO_BYTES = 512 << 10, 64 << 20
 
 
 class RankQueue:
@@ -97,7 +99,7 @@ class BytePairEncoding:
             ids = coder.value.encode(texts)
             return [ids.value_lengths().cast(pa.int64()), ids]
 
-        return map_texts(docs, encoded, "n_tokens bigint, ids array<int>", keep)
+        return map_texts(docs, encoded, "n_tokens bigint, ids array<int>", keep, _PIECE_BYTES)
 
     def decode(self, encoded: DataFrame, keep: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
         """The ``keep`` columns of each row, with the bytes ``decoded`` from its ``ids``.
@@ -123,7 +125,7 @@ class BytePairEncoding:
             packed = pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids], pa.binary())
             return [ids.value_lengths().cast(pa.int64()), packed, coder.value.decode(ids)]
 
-        return map_texts(docs, there_and_back, "n_tokens bigint, packed_ids binary, decoded binary", keep)
+        return map_texts(docs, there_and_back, "n_tokens bigint, packed_ids binary, decoded binary", keep, _PIECE_BYTES)
 
 
 class _Coder:
@@ -147,7 +149,7 @@ class _Coder:
 
     @cached_property
     def _memo(self) -> Memo:
-        return Memo(self._encode_pre_token)
+        return Memo(self._encode_pre_token, _MEMO_BYTES)
 
     @cached_property
     def _tokens(self) -> pa.Array:
