@@ -1,24 +1,29 @@
-"""Mixing a corpus to target shares of tokens, by iterative proportional fitting (Deming and Stephan, 1940).
+"""Mixing a corpus to target shares of tokens, by iterative proportional fitting.
 
 Spark adds up the tokens of every combination of source, language and topic. Raking then scales the sampling rates
-of these cells by one factor for each source, each language and each topic in turn, until the expected tokens meet
-all targets at once. Each document is kept with the probability of its cell, so no text is ever shuffled.
+of these cells by one factor for each source, each language and each topic, however many there are, until the
+expected tokens meet all targets at once. Each document is kept with the probability of its cell, so texts are
+shuffled only if the cells are too many to broadcast.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylens.functions.draws import uniform
 from assaylens.llm.batches import map_texts
+from assaylens.llm.raking import Raking
 from assaylens.llm.texts import whole_row
 from assaylens.llm.words import Words
-from assaylens.scale.workspace import materialize
+from assaylens.scale.lookup import Lookup
+from assaylens.scale.workspace import materialize_as_table
 
 DIMENSIONS = ("source", "lang", "topic")
 GENERAL_TOPIC = "general"
@@ -31,8 +36,9 @@ TOPIC_KEYWORDS = {
 }
 _PUNCTUATION = ".,;:!?()[]\"'"
 
-# For each dimension, the weight of each of its values. The key None stands for null and all unlisted values together.
-Targets = Mapping[str, Mapping[str | None, float]]
+# For each dimension, the weight of each of its values, as a mapping or as a table of ``value`` and ``weight``.
+# The value None stands for null and all unlisted values together.
+Targets = Mapping[str, Mapping[str | None, float] | DataFrame]
 
 
 def profile(
@@ -64,65 +70,48 @@ def profile(
     return map_texts(docs, described, "topic string, n_tokens bigint", [*keep, "source", "lang", draw])
 
 
-def tempered_targets(
-    rows: DataFrame, exponent: float = 0.7, dimensions: Sequence[str] = DIMENSIONS, named_values: int = 250
-) -> Targets:
-    """Targets in proportion to each value's ``n_tokens`` raised to ``exponent``, which favours the smaller ones.
-
-    The ``named_values`` largest values of a dimension have targets of their own. Null and the rest share one.
-    """
-    pairs = [F.struct(F.lit(name).alias("dimension"), F.col(name).cast("string").alias("value")) for name in dimensions]
-    rank = F.row_number().over(Window.partitionBy("dimension").orderBy(F.desc("tokens"), "value"))
-    tokens = F.sum("n_tokens").alias("tokens")
-    sizes = rows.select(F.inline(F.array(*pairs)), "n_tokens").dropna().groupBy("dimension", "value").agg(tokens)
-    largest = sizes.withColumn("rank", rank).where(F.col("rank") <= named_values).collect()
-    total = rows.agg(tokens).first().tokens or 0
-
-    targets = {}
-    for name in dimensions:
-        named = dict(sorted((row.value, row.tokens) for row in largest if row.dimension == name))
-        targets[name] = {value: size**exponent for value, size in {**named, None: total - sum(named.values())}.items()}
-    return targets
+def tempered_targets(rows: DataFrame, exponent: float = 0.7, dimensions: Sequence[str] = DIMENSIONS) -> Targets:
+    """A target for every value, null too: its ``n_tokens`` raised to ``exponent``, which favours the smaller ones."""
+    sizes = materialize_as_table(
+        rows.select(F.posexplode(_cell(dimensions)).alias("dimension", "value"), "n_tokens")
+        .groupBy("dimension", "value")
+        .agg(F.sum("n_tokens").alias("tokens"))
+        .where("tokens > 0")
+    )
+    weight, dimension = F.pow("tokens", exponent).alias("weight"), F.col("dimension")
+    return {name: sizes.where(dimension == place).select("value", weight) for place, name in enumerate(dimensions)}
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The ``probability`` of each cell, and the largest ``shortfall`` or excess of a share that raking left.
+    """The ``probability`` of each cell, and the largest ``shortfall`` or excess of a share that raking left."""
 
-    There are at most as many cells as combinations of the values that the targets list, whatever the corpus.
-    """
-
-    targets: Targets
-    cells: DataFrame
+    dimensions: tuple[str, ...]
+    cells: Lookup
     shortfall: float
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, targets: Targets, budget: float = 0.5, iterations: int = 2000, tolerance: float = 1e-9
-    ) -> "Mixture":
+    def fit(cls, rows: DataFrame, targets: Targets, budget: float = 0.5, raking: Raking = Raking()) -> "Mixture":
         """Rake rows, or sums of rows, with ``n_tokens`` and a column for each dimension of the targets.
 
         ``budget`` is the share of all tokens to keep. No document is repeated: a value with too few tokens for its
         target is kept whole, and the others make up for it in proportion. A value without a positive weight, and a
-        cell without tokens, gets probability 0. Targets that contradict each other leave a ``shortfall``.
+        cell without tokens, gets probability 0. The weights of a value that is listed twice add up. Targets that
+        contradict each other leave a ``shortfall``.
         """
-        if not targets or any(weight < 0 for weights in targets.values() for weight in weights.values()):
-            raise ValueError("Mixing needs targets, and their weights cannot be negative")
-        cells = rows.groupBy(_cell(targets).alias("cell")).agg(F.sum("n_tokens").alias("tokens"))
-        cells = sorted(cells.where("tokens > 0").collect())
-        categories = np.array([row.cell for row in cells], int).reshape(-1, len(targets)).T
-        tokens = np.array([row.tokens for row in cells], float)
-        weights = [np.array([target.get(None, 0), *map(target.get, _named(target))]) for target in targets.values()]
-        probabilities, shortfall = rake(tokens, categories, weights, budget * tokens.sum(), iterations, tolerance)
-        table = pa.table([pa.array([row.cell for row in cells], pa.list_(pa.int64())), probabilities], ["cell", "p"])
-        return cls(targets, rows.sparkSession.createDataFrame(table, ["cell", "probability"]), shortfall)
+        if not targets:
+            raise ValueError("Mixing needs targets")
+        dimensions = tuple(targets)
+        cells = rows.groupBy(_cell(dimensions).alias("cell")).agg(F.sum("n_tokens").cast("double").alias("tokens"))
+        calibrated, shortfall = raking.calibrate(_weighted(cells.where("tokens > 0"), targets), len(targets), budget)
+        return cls(dimensions, Lookup.of(calibrated, ["cell"]), shortfall)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``probability``, and whether its uniform ``draw`` has it ``selected``."""
-        placed = rows.select(whole_row(), _cell(self.targets).alias("cell"))
+        """Add each row's ``probability``, 0 in a cell that was not fitted, and whether its ``draw`` is ``selected``."""
+        placed = rows.select(whole_row(), "draw", _cell(self.dimensions).alias("cell"))
         probability = F.coalesce("probability", F.lit(0.0))
-        row = F.col("row").withField("probability", probability).withField("selected", F.col("row.draw") < probability)
-        return placed.join(F.broadcast(self.cells), "cell", "left").select(row.alias("row")).select("row.*")
+        row = F.col("row").withField("probability", probability).withField("selected", F.col("draw") < probability)
+        return self.cells.attach(placed, "left", salt_by=["draw"]).select(row.alias("row")).select("row.*")
 
 
 def mix(docs: DataFrame, targets: Targets | None = None, budget: float = 0.5, seed: int = 0) -> DataFrame:
@@ -130,64 +119,40 @@ def mix(docs: DataFrame, targets: Targets | None = None, budget: float = 0.5, se
 
     Rows that agree in id, text, source and language are all kept or all dropped. An empty table stays empty.
     """
-    totals = materialize(profile(docs).groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")))
+    totals = materialize_as_table(profile(docs).groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("n_tokens")))
     mixture = Mixture.fit(totals, targets or tempered_targets(totals), budget)
     return mixture.apply(profile(docs, seed=seed, keep=[whole_row()])).where("selected").select("row.*")
 
 
-def rake(
-    tokens: np.ndarray,
-    categories: np.ndarray,
-    weights: Sequence[np.ndarray],
-    budget: float,
-    iterations: int,
-    tolerance: float,
-) -> tuple[np.ndarray, float]:
-    """The probability of each cell, a product of one factor per dimension capped at 1, and the gap that remains.
-
-    ``categories[d]`` holds each cell's position in ``weights[d]``, and ``budget`` is the number of tokens to keep.
-    """
-    wanted = np.all([weight[category] > 0 for category, weight in zip(categories, weights)], axis=0)
-    supply = tokens * wanted
-    budget = min(budget, supply.sum())
-    if budget <= 0:
-        return np.zeros(len(tokens)), 0.0
-    goals = [
-        _goals(weight, np.bincount(category, supply, len(weight)), budget)
-        for category, weight in zip(categories, weights)
-    ]
-
-    rates, gap = wanted * (budget / supply.sum()), 1.0
-    for _ in range(iterations):
-        gap = 0.0
-        for category, goal in zip(categories, goals):
-            expected = np.bincount(category, tokens * np.minimum(rates, 1), len(goal))
-            gap = max(gap, np.abs(expected - goal).max() / budget)
-            factors = np.divide(goal, expected, out=np.ones(len(goal)), where=expected > 0)
-            # Under contradicting targets, some rates would grow or shrink without end.
-            rates = wanted * np.clip(rates * factors[category], 1e-100, 1e100)
-        if gap <= tolerance:
-            break
-    return np.minimum(rates, 1), float(gap)
-
-
-def _goals(weights: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
-    """Share out the budget by weight, passing on what a value cannot supply."""
-    goals, open_values = np.zeros(len(supply)), supply > 0
-    while open_values.any():
-        goals[open_values] = (budget - goals[~open_values].sum()) * weights[open_values] / weights[open_values].sum()
-        exhausted = goals > supply
-        if not exhausted.any():
-            break
-        goals[exhausted], open_values = supply[exhausted], open_values & ~exhausted
-    return goals
-
-
-def _named(target: Mapping[str | None, float]) -> list[str]:
-    return [value for value in target if value is not None]
-
-
-def _cell(targets: Targets) -> Column:
-    """For each dimension, the row's place among the named values counted from 1, or 0 for any other."""
-    lists = {name: F.lit(_named(target)).cast("array<string>") for name, target in targets.items()}
-    return F.array(*[F.zeroifnull(F.array_position(lists[name], F.col(name).cast("string"))) for name in targets])
+def _cell(dimensions: Sequence[str]) -> Column:
+    return F.array(*[F.col(name).cast("string") for name in dimensions])
+
+
+def _weighted(cells: DataFrame, targets: Targets) -> DataFrame:
+    """The cells with their ``categories`` and ``weights``. The values without a target of their own share one."""
+    dimension, value, weight = map(F.col, ("dimension", "value", "weight"))
+    tables = [_as_table(cells.sparkSession, target, place) for place, target in enumerate(targets.values())]
+    listed = reduce(DataFrame.union, tables).groupBy(dimension, value).agg(F.zeroifnull(F.sum(weight)).alias("weight"))
+    listed, places = Lookup.of(materialize_as_table(listed), ["value"]), range(len(targets))
+    of_others = [F.zeroifnull(F.sum(F.when((dimension == place) & value.isNull(), weight))) for place in places]
+    invalid, *of_others = listed.table.agg(F.count_if((weight < 0) | (weight >= math.inf)), *of_others).first()
+    if invalid:
+        raise ValueError("The weights of targets must be finite, and cannot be negative")
+
+    categories, weights = [], []
+    for place in places:
+        own = F.col(f"weight_{place}")
+        table = listed.table.where(dimension == place).select(value, weight.alias(f"weight_{place}"))
+        cells = cells.withColumn("value", F.col("cell")[place])
+        cells = listed.with_table(table).attach(cells, "left", salt_by=["cell"])
+        categories.append(F.when(own.isNull(), "other").otherwise(F.concat(F.lit("value "), F.col("cell")[place])))
+        weights.append(F.coalesce(own, F.lit(of_others[place])))
+    return cells.select("cell", "tokens", F.array(*categories).alias("categories"), F.array(*weights).alias("weights"))
+
+
+def _as_table(spark: SparkSession, target: Mapping[str | None, float] | DataFrame, dimension: int) -> DataFrame:
+    if not isinstance(target, DataFrame):
+        columns = pa.array(list(target), pa.string()), pa.array(list(target.values()), pa.float64())
+        target = spark.createDataFrame(pa.table(columns, ["value", "weight"]))
+    typed = F.col("value").cast("string"), F.col("weight").cast("double")
+    return target.select(F.lit(dimension).alias("dimension"), *typed)

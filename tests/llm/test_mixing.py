@@ -1,40 +1,81 @@
 """Raking meets all marginals at once, and the sample follows the calibrated probabilities."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from assaylens.functions.draws import uniform
-from assaylens.llm.mixing import Mixture, mix, profile, rake, tempered_targets
+from assaylens.llm.mixing import Mixture, mix, profile, tempered_targets
 from assaylens.llm.queries import source_mixture
+from assaylens.llm.raking import Raking
 from tests.builders import stored_rows, tuples
 from tests.llm.corpus import numbered
 
 TWO_BY_TWO = np.array([[0, 0, 1, 1], [0, 1, 0, 1]])
 
 
-def raked(tokens, categories, weights, budget):
-    return rake(np.array(tokens, float), np.array(categories), list(map(np.array, weights)), budget, 2000, 1e-12)
+def raked(spark, tokens, categories, weights, budget, raking=Raking(tolerance=1e-9)):
+    values = {f"dimension_{place}": list(map(str, category)) for place, category in enumerate(categories)}
+    rows = spark.createDataFrame(pa.table({**values, "n_tokens": tokens, "draw": np.arange(len(tokens))}))
+    targets = {name: {str(value): share for value, share in enumerate(weight)} for name, weight in zip(values, weights)}
+    mixture = Mixture.fit(rows, targets, budget / sum(tokens), raking)
+    return np.array(tuples(mixture.apply(rows).orderBy("draw"), "probability")).ravel(), mixture.shortfall
 
 
-def test_raking_meets_both_marginals_and_keeps_the_odds_ratio():
-    probabilities, gap = raked([400, 100, 200, 200], TWO_BY_TWO, [[1, 1], [1, 1]], 120)
+def plainly_raked(tokens, categories, weights, budget):
+    """Goals by bisection, then textbook steps over all cells."""
+    goals, rates = [], np.ones(len(tokens))
+    for category, weight in zip(categories, weights):
+        supply, low, high = np.bincount(category, tokens), 0, budget / min(weight)
+        for _ in range(100):
+            level = (low + high) / 2
+            low, high = (level, high) if np.minimum(supply, level * weight).sum() < budget else (low, level)
+        goals.append(np.minimum(supply, level * weight))
+    for _ in range(20_000):
+        for category, goal in zip(categories, goals):
+            rates *= (goal / np.bincount(category, tokens * np.minimum(rates, 1)))[category]
+    return np.minimum(rates, 1)
+
+
+def test_raking_meets_both_marginals_and_keeps_the_odds_ratio(spark):
+    probabilities, gap = raked(spark, [400, 100, 200, 200], TWO_BY_TWO, [[1, 1], [1, 1]], 120)
     assert probabilities * [400, 100, 200, 200] == pytest.approx([40, 20, 20, 40])
     assert gap <= 1e-12
 
 
-def test_a_value_that_runs_out_is_kept_whole_and_the_others_make_up_for_it():
-    probabilities, gap = raked([10, 1000, 1000, 500], [[0, 1, 2, 3]], [[5, 1, 3, 0]], 410)
+def test_a_value_that_runs_out_is_kept_whole_and_the_others_make_up_for_it(spark):
+    probabilities, gap = raked(spark, [10, 1000, 1000, 500], [[0, 1, 2, 3]], [[5, 1, 3, 0]], 410)
     assert probabilities == pytest.approx([1, 0.1, 0.3, 0])
     assert gap <= 1e-12
 
 
-def test_contradicting_targets_leave_a_gap_but_valid_probabilities():
-    probabilities, gap = raked([100, 100], [[0, 1], [0, 1]], [[9, 1], [1, 9]], 50)
+def test_contradicting_targets_leave_a_gap_but_valid_probabilities(spark):
+    probabilities, gap = raked(spark, [100, 100], [[0, 1], [0, 1]], [[9, 1], [1, 9]], 50)
     assert ((0 <= probabilities) & (probabilities <= 1)).all()
     assert gap == pytest.approx(0.8)
 
 
+def test_each_of_a_thousand_sources_is_raked_as_by_the_textbook(spark):
+    random = np.random.default_rng(0)
+    categories = np.indices((1000, 3, 2)).reshape(3, -1)
+    tokens = random.integers(50, 100, 6000) * (1 + 10**6 // (1 + categories[0]) ** 2) * (1 + categories[1])
+    weights = [np.bincount(category, tokens) ** 0.8 for category in categories]
+    budget = 0.1 * tokens.sum()
+    wanted = plainly_raked(tokens, categories, weights, budget)
+    probabilities, gap = raked(spark, tokens, categories, weights, budget, Raking())
+    assert 0.02 < np.mean(wanted == 1) < 0.9
+    assert probabilities == pytest.approx(wanted, rel=1e-3)
+    assert gap <= 1e-6
+
+
+def test_cells_too_many_to_broadcast_or_summarise_get_the_same_probabilities(spread_out):
+    raking = Raking(tolerance=1e-2, leading_categories=0)
+    probabilities, gap = raked(spread_out, [400, 100, 200, 200], TWO_BY_TWO, [[1, 1], [1, 1]], 120, raking)
+    assert probabilities * [400, 100, 200, 200] == pytest.approx([40, 20, 20, 40], abs=0.1)
+    assert gap <= 1e-2
+
+
 def test_a_sample_of_a_skewed_corpus_meets_three_sets_of_targets(spark):
     rows = spark.range(200_000).selectExpr(
         "id AS doc_id",
@@ -61,10 +102,17 @@ def test_a_sample_of_a_skewed_corpus_meets_three_sets_of_targets(spark):
             assert shares.to_dict() == pytest.approx(wanted, abs=tolerance)
 
 
-def test_tempered_targets_pool_null_with_the_smallest_values(spark):
-    sizes = "('a', 60), ('a', 40), ('b', 25), ('c', 25), (NULL, 11), ('d', NULL)"
+def test_tempered_targets_cover_every_value_that_has_tokens(spark):
+    sizes = "('a', 60), ('a', 40), ('b', 25), ('c', 25), (NULL, 36), ('d', NULL)"
     rows = spark.sql(f"VALUES {sizes} AS rows(source, n_tokens)")
-    assert tempered_targets(rows, 0.5, ["source"], named_values=2) == {"source": {"a": 10, "b": 5, None: 6}}
+    assert dict(tuples(tempered_targets(rows, 0.5, ["source"])["source"])) == {"a": 10, "b": 5, "c": 5, None: 6}
+
+
+def test_tempering_favours_the_smaller_sources_however_many_there_are(spark):
+    rows = spark.range(1, 601).selectExpr("concat('s', id) AS source", "1000 * id AS n_tokens", "0.5 AS draw")
+    mixture = Mixture.fit(rows, tempered_targets(rows, 0.5, ["source"]), budget=0.02)
+    tokens, probabilities = np.array(tuples(mixture.apply(rows), "n_tokens", "probability")).T
+    assert tokens * probabilities == pytest.approx(0.02 * tokens.sum() * tokens**0.5 / (tokens**0.5).sum())
 
 
 def test_the_commonest_keywords_decide_the_topic(spark):
@@ -82,9 +130,10 @@ def test_odd_rows_keep_their_columns_and_are_drawn_alike_however_they_are_partit
     assert tuples(mix(odd_docs, {"lang": {"bb": 1}}, budget=1), "doc_id") == [(8,), (8,)]
 
 
-def test_negative_weights_are_refused(odd_docs):
+@pytest.mark.parametrize("weight", [-1, np.inf, np.nan])
+def test_negative_and_infinite_weights_are_refused(odd_docs, weight):
     with pytest.raises(ValueError, match="negative"):
-        Mixture.fit(odd_docs, {"lang": {"aa": -1}})
+        Mixture.fit(odd_docs, {"lang": {"aa": weight}})
 
 
 def test_the_query_expects_half_the_tokens_with_languages_evened_out(spark, sample_dir):
