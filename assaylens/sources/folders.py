@@ -1,6 +1,6 @@
 """Listing folders on whatever file system the cluster uses."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -24,6 +24,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the mark for :func:`is_complete`, whatever the session's settings."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def absolute(spark: SparkSession, folder: str) -> str:
     """``folder`` as a full address that means the same from any working directory."""
     file_system, path = resolve(spark, folder)

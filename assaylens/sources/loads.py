@@ -11,10 +11,10 @@ the table has been growing. A merged load too counts only once it is complete; w
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylens.sources.folders import child_names, is_complete
+from assaylens.sources.folders import child_names, is_complete, marking_writer
 
 _PREFIX = "load="
 # Spark skips a folder with a leading underscore, so a plain read of the whole table sees no row twice.
@@ -47,7 +47,7 @@ class LoadLog:
             load = self._next_load()
         elif is_complete(self.spark, self._path(load + 1)):
             raise ValueError(f"{self.folder} is already past load {load}; has the stream's progress folder been lost?")
-        _marking_writer(rows).mode("overwrite").options(**options or {}).parquet(self._path(load))
+        marking_writer(rows).mode("overwrite").options(**options or {}).parquet(self._path(load))
         return self.spark.read.schema(rows.schema).parquet(self._path(load))
 
     def append(self, rows: DataFrame, load: int | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ class LoadLog:
         # The newest load may still be repeated, so a run is merged only once another load has followed it.
         run = run_ending_at(load - 1, self.merge_every)
         if len(run) > 1 and set(run) <= set(self.loads()):
-            _marking_writer(self.read(run)).mode("ignore").parquet(self._merged_path(run))
+            marking_writer(self.read(run)).mode("ignore").parquet(self._merged_path(run))
         return stored
 
     def append_unseen(self, rows: DataFrame, *key: str) -> DataFrame:
@@ -119,8 +119,3 @@ def run_ending_at(load: int, base: int) -> range:
 def unseen(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
     """Those of ``rows`` whose ``key`` columns, nulls included, equal those of no ``known`` row."""
     return rows.join(known.select(F.struct(*key).alias("_known")), F.struct(*key) == F.col("_known"), "anti")
-
-
-def _marking_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that marks a finished folder as such, whatever the session's settings."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
