@@ -15,10 +15,11 @@ from assaylens.jobs.dashboard import review_panels
 from assaylens.jobs.exports import write_synthetic_csv
 from assaylens.jobs.file_intake import analyse_each_file, pool_files
 from assaylens.jobs.sql_reports import run_reports, standard_reports
+from assaylens.operators.deliveries import CheckedFiles
 from assaylens.operators.validation import InvalidInput
 from assaylens.scale.workspace import NoSharedFolder
 from assaylens.session import build_session
-from assaylens.sources.csv_io import read_deliveries, write_csv
+from assaylens.sources.csv_io import list_deliveries, read_deliveries, write_csv
 from assaylens.sources.published import PublishedTables
 from assaylens.sources.synthetic import DEFAULT_BATCHES_PER_PRODUCT, DEFAULT_SEED, demo_catalog
 from assaylens.sources.tables import replace_table
@@ -65,7 +66,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Shown:
 
 def _intake(spark: SparkSession, options: argparse.Namespace) -> Shown:
     """Validate each CSV file of a folder by its own header, and analyse the valid ones."""
-    files = read_deliveries(spark, options.folder)
+    files = CheckedFiles.of_records(list_deliveries(spark, options.folder), read_deliveries(spark, options.folder))
     if options.per_file:
         return {"file_outcomes": analyse_each_file(files, options.output)}
     return {"analysed_results": pool_files(files, options.output)}

@@ -19,17 +19,18 @@ from assaylens.sources.tables import read_table, replace_table
 COMPLETED = "completed"
 
 
-def pool_files(files: DataFrame, folder: str) -> DataFrame:
+def pool_files(checked: CheckedFiles, folder: str) -> DataFrame:
     """Publish the analysis of all valid files together, and return the stored labelled results.
 
     A sample that several files hold is taken from the one that arrived last. Invalid files are kept whole
-    in ``rejected_files``.
+    in ``rejected_files``, or, if they came cut into records, listed there and kept in ``rejected_records``.
     """
-    checked = CheckedFiles.of(files)
-    arrivals = Lookup.of(files.select("file_id", "received_at"), ["file_id"])
+    if checked.texts is not None:
+        replace_table(checked.rejected_texts, f"{folder}/rejected_records")
+    arrivals = Lookup.of(checked.files.select("file_id", "received_at"), ["file_id"])
     pooled = latest_rows(arrivals.attach(checked.accepted_records), ["sample_id"], ["received_at", "file_id"])
     tables, _ = run_together(
-        files.sparkSession,
+        checked.files.sparkSession,
         lambda: publish(Analysis.fit(materialize(pooled)), folder),
         lambda: replace_table(checked.rejected_files, f"{folder}/rejected_files"),
     )
@@ -38,7 +39,8 @@ def pool_files(files: DataFrame, folder: str) -> DataFrame:
 
 def csv_intake_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate each delivered file, pool the accepted ones, label their results and publish the tables."""
-    analysed = pool_files(read_table(spark, data_dir, "csv_files"), output_folder(spark, output_dir, "csv-intake"))
+    checked = CheckedFiles.of(read_table(spark, data_dir, "csv_files"))
+    analysed = pool_files(checked, output_folder(spark, output_dir, "csv-intake"))
     return analysed.select("sample_id", "file_id", *BATCH_TEST, RESULT, "qc_status")
 
 
@@ -51,13 +53,12 @@ pooled AS (
 SELECT sample_id, file_id, product, batch_id, test_date, assay_result_pct, qc_status FROM analysed"""
 
 
-def analyse_each_file(files: DataFrame, folder: str) -> DataFrame:
+def analyse_each_file(checked: CheckedFiles, folder: str) -> DataFrame:
     """Analyse every file on its own, with its own limits, and return each file's totals or its error.
 
     All files are analysed in the same Spark jobs, with ``file_id`` as part of every key. A file that fails
     stores no results and holds up no other.
     """
-    checked = CheckedFiles.of(files)
     analysis = Analysis.fit(checked.accepted_records, scope=["file_id"])
     thin = analysis.thin_baselines.select("file_id", F.lit(THIN_BASELINE).alias("outcome")).distinct()
     outcome = F.coalesce(F.nullif("verdict", F.lit(ACCEPTED)), "outcome", F.lit(COMPLETED)).alias("outcome")
@@ -66,7 +67,7 @@ def analyse_each_file(files: DataFrame, folder: str) -> DataFrame:
     completed = F.col("outcome") == COMPLETED
     kept = outcomes.attach(analysis.analysed).where(completed).drop("outcome")
     analysed, _ = run_together(
-        files.sparkSession,
+        checked.files.sparkSession,
         lambda: replace_table(kept, f"{folder}/{ANALYSED_RESULTS}"),
         lambda: replace_table(summarise_batches(kept, ["file_id"]), f"{folder}/{BATCH_SUMMARY}"),
     )
@@ -80,7 +81,8 @@ def analyse_each_file(files: DataFrame, folder: str) -> DataFrame:
 
 def per_file_qc_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the complete analysis separately for each delivered file."""
-    return analyse_each_file(read_table(spark, data_dir, "csv_files"), output_folder(spark, output_dir, "per-file"))
+    checked = CheckedFiles.of(read_table(spark, data_dir, "csv_files"))
+    return analyse_each_file(checked, output_folder(spark, output_dir, "per-file"))
 
 
 PER_FILE_QC_RUNS_SQL = f"""

@@ -1,4 +1,4 @@
-"""Delivered CSV files: one row per file, with the whole file in ``content`` and a header of its own."""
+"""Delivered CSV files, each with a header of its own: as rows with the whole ``content``, or cut into records."""
 
 from dataclasses import dataclass
 
@@ -18,30 +18,35 @@ def _header_names() -> Column:
     return split_fields(first_record(F.col("content")))
 
 
+def _places() -> Column:
+    """Where a file's header has each of the ``RECORD_COLUMNS``, from 0; -1 for those that it lacks."""
+    wanted = F.array(*[F.lit(name) for name in RECORD_COLUMNS])
+    return F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1).alias("places")
+
+
+def _cells(records: DataFrame) -> DataFrame:
+    """Cut each record's ``text`` into fields, and pick those at its file's ``places``."""
+    cells = [
+        null_if_missing(F.get("fields", F.col("places")[index])).alias(name)
+        for index, name in enumerate(RECORD_COLUMNS)
+    ]
+    fields = records.withColumn("fields", split_fields(F.col("text")))
+    return fields.select("file_id", F.col("record_no").cast("long"), *cells)
+
+
 def scan_records(files: DataFrame) -> DataFrame:
     """Every record of every file as text cells, bound by the file's own header.
 
     Columns that a header lacks, fields that a short record lacks and words for "missing" are null.
     """
-    wanted = F.array(*[F.lit(name) for name in RECORD_COLUMNS])
-    bound = files.withColumn("header", _header_names()).select(
-        "file_id",
-        F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1).alias("places"),
-        "content",
-    )
+    bound = files.withColumn("header", _header_names()).select("file_id", _places(), "content")
     # Finding the record ends is the only work done file by file. The shuffle spreads the rest, so that
     # one huge file does not hold up the job.
-    records = (
+    return _cells(
         bound.select("file_id", "places", F.posexplode(split_records(F.col("content"))).alias("record_no", "text"))
         .where(F.col("record_no") > 0)
         .repartition("file_id", "record_no")
-        .withColumn("fields", split_fields(F.col("text")))
     )
-    cells = [
-        null_if_missing(F.get("fields", F.col("places")[index])).alias(name)
-        for index, name in enumerate(RECORD_COLUMNS)
-    ]
-    return records.select("file_id", F.col("record_no").cast("long"), *cells)
 
 
 def header_gaps(files: DataFrame) -> DataFrame:
@@ -55,19 +60,27 @@ def header_gaps(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CheckedFiles:
-    """Delivered files, each validated as one input."""
+    """Delivered files, each validated as one input. Files that came cut into records have these as ``texts``."""
 
     files: DataFrame
     records: DataFrame
     verdicts: Lookup
+    texts: DataFrame | None = None
 
     @classmethod
     def of(cls, files: DataFrame) -> "CheckedFiles":
         """Parse and type the files once, and give each its verdict."""
         records = materialize(coerce(scan_records(files)))
-        verdict = F.when(F.col("missing_count") > 0, MISSING_COLUMNS).otherwise(F.coalesce("verdict", F.lit(EMPTY)))
-        verdicts = header_gaps(files).join(violation_report(records, ["file_id"]), "file_id", "left")
-        return cls(files, records, Lookup.of(verdicts.select("file_id", verdict.alias("verdict")), ["file_id"]))
+        return cls(files, records, _verdicts(files, records))
+
+    @classmethod
+    def of_records(cls, files: DataFrame, texts: DataFrame) -> "CheckedFiles":
+        """Like :meth:`of` for files of any size, given as rows of ``file_id``, ``record_no`` from 0 and ``text``."""
+        first = texts.where("record_no = 0").select("file_id", F.col("text").alias("content"))
+        headers = materialize(files.select("file_id").join(first, "file_id", "left"))
+        places = Lookup.of(headers.withColumn("header", _header_names()).select("file_id", _places()), ["file_id"])
+        records = materialize(coerce(_cells(places.attach(texts.where("record_no > 0"), salt_by=["record_no"]))))
+        return cls(files, records, _verdicts(headers, records), texts)
 
     @property
     def accepted_records(self) -> DataFrame:
@@ -79,3 +92,15 @@ class CheckedFiles:
     def rejected_files(self) -> DataFrame:
         """The other files as they were delivered, with the first rule that each one broke."""
         return self.verdicts.attach(self.files, salt_by=["file_id"]).where(F.col("verdict") != ACCEPTED)
+
+    @property
+    def rejected_texts(self) -> DataFrame:
+        """The ``texts`` of the records of those files, headers included."""
+        return self.verdicts.attach(self.texts, salt_by=["record_no"]).where(F.col("verdict") != ACCEPTED)
+
+
+def _verdicts(headed: DataFrame, records: DataFrame) -> Lookup:
+    """Each file's ``verdict``, from its typed records and a ``content`` that begins with its header."""
+    verdict = F.when(F.col("missing_count") > 0, MISSING_COLUMNS).otherwise(F.coalesce("verdict", F.lit(EMPTY)))
+    verdicts = header_gaps(headed).join(violation_report(records, ["file_id"]), "file_id", "left")
+    return Lookup.of(verdicts.select("file_id", verdict.alias("verdict")), ["file_id"])

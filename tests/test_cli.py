@@ -42,6 +42,8 @@ def test_a_folder_of_files_with_different_headers_is_taken_in(spark, tmp_path):
     assert tuples(spark.table("analysed_results"), "qc_status") == [("PASS",)] * 2
     rejected = spark.read.parquet(f"{tmp_path}/out/rejected_files")
     assert dict(tuples(rejected, "file_name", "verdict")) == dict.fromkeys(["c.csv", "d.csv"], "missing_columns")
+    kept = tuples(spark.read.parquet(f"{tmp_path}/out/rejected_records").orderBy("record_no"), "text")
+    assert [text for (text,) in kept] == (tmp_path / "inbox" / "c.csv").read_text().splitlines()
 
 
 def test_a_product_may_be_called_like_a_missing_value(spark, tmp_path):
