@@ -12,12 +12,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylens.llm.arrays import mix, offsets_of, owners_of, totals_by
 from assaylens.llm.batches import map_texts
 from assaylens.llm.crf import forward_backward
+from assaylens.llm.model_files import load_parts, save_parts
 from assaylens.llm.texts import whole_row
 from assaylens.llm.training import Minibatches, TrainingSet
 from assaylens.llm.words import Spellings, Words, buckets_of
@@ -66,6 +67,16 @@ class LanguageTagger:
         )
         return replace(blank, weights=weights)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageTagger":
+        """A tagger that :meth:`save` has stored."""
+        parts = load_parts(spark, path, cls.__name__)
+        return cls(tuple(parts["languages"]), tuple(parts["lexicons"]), parts["weights"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the tagger in a new folder, so that later deliveries are judged alike."""
+        save_parts(spark, path, type(self).__name__, **vars(self))
+
     def identify(self, docs: DataFrame, keep: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
         """The ``keep`` columns of each row, and what its text alone says about its language.
 
@@ -156,8 +167,11 @@ class LanguageTagger:
 def drop_unidentified(docs: DataFrame, tagger: LanguageTagger, min_score: float = 0.5) -> DataFrame:
     """The rows of which one language holds at least ``min_score`` of the words, a null ``lang`` filled with it.
 
-    Texts without a letter go. A tagger that has learned no language has no other ground to reject a text.
+    Texts without a letter go. A tagger that has learned no language has no other ground to reject a text. A table
+    without a ``lang`` column gains one.
     """
+    if "lang" not in map(str.lower, docs.columns):
+        docs = docs.withColumn("lang", F.lit(None).cast("string"))
     if not tagger.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     accepted = tagger.identify(docs, [whole_row()]).where((F.size("segments") > 0) & (F.col("score") >= min_score))

@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from assaylens.llm.boosting import BoostedTrees, Tally
+from assaylens.llm.model_files import load_parts, save_parts
 from assaylens.llm.pii_patterns import BASE_PATTERNS, GENERATORS, KINDS, features_of, proposals
 from assaylens.llm.spans import masked, span, uncovered
-from assaylens.llm.texts import whole_text
+from assaylens.llm.texts import whole_row, whole_text
 from assaylens.scale.workspace import materialize
 
 _CALIBRATION_FOLDS = 4
@@ -76,6 +77,17 @@ class PiiDetector:
         by_kind = [passing & (kinds == kind) for kind in range(len(KINDS))]
         return cls(model, tuple(_threshold(accepted, tally, min_precision) for accepted in by_kind))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PiiDetector":
+        """A detector that :meth:`save` has stored."""
+        parts = load_parts(spark, path, cls.__name__)
+        thresholds = tuple(parts.pop("kind_thresholds"))
+        return cls(BoostedTrees(**parts), thresholds)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the detector in a new folder, so that later deliveries are redacted alike."""
+        save_parts(spark, path, type(self).__name__, kind_thresholds=self.thresholds, **vars(self.trees))
+
     def detect(self, docs: DataFrame, keep: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
         """The ``keep`` columns of each row, with the ``base_spans``, all ``spans`` and the ``redacted`` text.
 
@@ -93,6 +105,12 @@ class PiiDetector:
             .select("kept.*", "base_spans", "spans", masked("text", "spans").alias("redacted"))
         )
 
+    def redact(self, docs: DataFrame) -> DataFrame:
+        """The rows with all their columns, and a mask such as ``[EMAIL]`` for each span. A null text stays null."""
+        text = F.when(F.col("row.text").isNotNull(), F.col("redacted"))
+        rows = self.detect(docs, [whole_row()]).select(F.col("row").withField("text", text).alias("row"))
+        return rows.select("row.*")
+
     def _accepts(self, candidate: Column) -> Column:
         # As the only element of an array, the features are computed once instead of at every node of every tree.
         probability = F.transform(F.array(features_of(candidate)), self.trees.probability)[0]

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaylens.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, totals_by
 from assaylens.llm.batches import map_texts
+from assaylens.llm.model_files import load_parts, save_parts
 from assaylens.llm.training import Minibatches, TrainingSet
 from assaylens.llm.words import Spellings, Words, buckets_of
 
@@ -53,6 +54,15 @@ class QualityClassifier:
             parameters = sample.fit(parameters, lambda local, batches: _descend(local, batches, classes), epochs)
         return cls(parameters[:_FEATURES], parameters[_FEATURES:])
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        """A classifier that :meth:`save` has stored."""
+        return cls(**load_parts(spark, path, cls.__name__))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the classifier in a new folder, so that later deliveries are judged alike."""
+        save_parts(spark, path, type(self).__name__, **vars(self))
+
     def score(self, docs: DataFrame, keep: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
         """The ``keep`` columns of each row and its ``score``, the probability of high quality given the text alone.
 

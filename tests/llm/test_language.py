@@ -104,3 +104,9 @@ def test_held_out_documents_are_right_whatever_their_own_labels_say(spark, sampl
     again = sorted(tuples(document_languages(spark, str(tmp_path))))
     assert [row[:3] for row in again] == [row[:3] for row in found]
     assert [row[3] for row in again] == pytest.approx([row[3] for row in found], abs=1e-5)
+
+
+def test_a_stored_tagger_gives_the_same_answers(spark, tagger, tmp_path):
+    docs = numbered(spark, [prose(1, 30, "bb") + " " + prose(2, 20, "cc"), prose(3, 2), None])
+    tagger.save(spark, f"{tmp_path}/model")
+    assert tuples(LanguageTagger.load(spark, f"{tmp_path}/model").identify(docs)) == tuples(tagger.identify(docs))

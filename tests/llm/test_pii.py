@@ -129,3 +129,16 @@ def test_the_query_reports_the_sample_and_adds_only_real_card_numbers(spark, sam
         for added in set(spans.split(",")) - set(base.split(",")):
             kind, start, end = added.split(":")
             assert spans_by(BASE, row["text"][int(start) : int(end)]) == [(kind, 0, int(end) - int(start))]
+
+
+def test_a_stored_detector_has_the_same_trees_and_thresholds(spark, detector, tmp_path):
+    detector.save(spark, f"{tmp_path}/model")
+    loaded = PiiDetector.load(spark, f"{tmp_path}/model")
+    np.testing.assert_equal(vars(loaded.trees), vars(detector.trees))
+    assert loaded.thresholds == detector.thresholds
+
+
+def test_redaction_leaves_odd_rows_without_personal_data_as_they_are(odd_docs, detector):
+    redacted = detector.redact(odd_docs)
+    assert redacted.dtypes == odd_docs.dtypes
+    assert in_any_order(tuples(redacted)) == in_any_order(tuples(odd_docs))
