@@ -4,6 +4,9 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all rows that the one b
 return the columns that they were given, extra ones included, and an empty table passes through all of them.
 """
 
+import argparse
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from assaylens.llm.bpe import BytePairEncoding
@@ -13,6 +16,8 @@ from assaylens.llm.mixing import mix
 from assaylens.llm.near_dedup import NearDuplicates
 from assaylens.llm.queries import BYTE_RANKS_FILE, tokenizer_path
 from assaylens.scale.workspace import output_folder
+from assaylens.session import build_session
+from assaylens.sources.folders import child_names, is_complete, marking_writer
 from assaylens.sources.tables import read_table
 
 
@@ -50,14 +55,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return what the last one stored.
 
-    Each stage writes a new Parquet table of its name under ``output_dir``, which the next one reads.
+    Each stage writes a new Parquet table of its name under ``output_dir``, which the next one reads. To ``resume`` a
+    run that was stopped, give the same documents and folder: finished stages are not run again. What a stage left
+    unfinished is not touched; it starts over in ``<name>.2``, or under the next free number.
     """
     folder, docs = output_folder(spark, output_dir, "corpus"), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        outcome = stage(spark, docs, sf_dir)
-        outcome.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(outcome.schema).parquet(f"{folder}/{name}")
+        path = _finished_or_free(spark, folder, name) if resume else f"{folder}/{name}"
+        if not (resume and is_complete(spark, path)):
+            marking_writer(stage(spark, docs, sf_dir)).parquet(path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def _finished_or_free(spark: SparkSession, folder: str, name: str) -> str:
+    taken = child_names(spark, folder)
+    attempts = (f"{name}.{number}" if number > 1 else name for number in count(1))
+    usable = next(entry for entry in attempts if entry not in taken or is_complete(spark, f"{folder}/{entry}"))
+    return f"{folder}/{usable}"
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how many documents and tokens it has stored."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the table of each stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that an earlier run has finished")
+    parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
+    options = parser.parse_args()
+    encoded = run(build_session(options.master), options.data, options.output, options.resume)
+    encoded.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
