@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, each on what the one before has kept."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from assaylens.llm.bpe import BytePairEncoding
@@ -47,3 +48,29 @@ def test_the_last_stage_encodes_every_odd_row(spark, odd_docs):
 def test_an_empty_table_passes_through(spark, empty_dir):
     encoded = corpus_pipeline.run(spark, empty_dir)
     assert encoded.columns == ["doc_id", "lang", "source", "n_tokens", "ids"] and encoded.isEmpty()
+
+
+def test_a_resumed_run_repeats_only_the_stage_that_was_cut_short(spark, tmp_path, monkeypatch):
+    started, conditions = [], {"first": "doc_id > 0", "second": "raise_error('stopped on purpose') IS NULL"}
+
+    def stage(name):
+        def filtered(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(conditions[name])
+
+        return name, filtered
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, conditions)))
+    documents(spark, [document(number, "text") for number in range(3)]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="stopped on purpose"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    leftover = tmp_path / "out" / "second" / "part-00000.parquet"
+    leftover.parent.mkdir(exist_ok=True)
+    leftover.write_text("half a file")
+
+    conditions["second"] = "doc_id < 2"
+    for _ in range(2):
+        assert tuples(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", resume=True), "doc_id") == [(1,)]
+    assert started == ["first", "second", "second"] and leftover.exists()
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
