@@ -99,8 +99,8 @@ class Mixture:
         cell without tokens, gets probability 0. The weights of a value that is listed twice add up. Targets that
         contradict each other leave a ``shortfall``.
         """
-        if not targets:
-            raise ValueError("Mixing needs targets")
+        if not targets or not 0 <= budget <= 1:
+            raise ValueError("Mixing needs targets, and a budget between 0 and 1")
         dimensions = tuple(targets)
         cells = rows.groupBy(_cell(dimensions).alias("cell")).agg(F.sum("n_tokens").cast("double").alias("tokens"))
         calibrated, shortfall = raking.calibrate(_weighted(cells.where("tokens > 0"), targets), len(targets), budget)

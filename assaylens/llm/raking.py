@@ -39,6 +39,7 @@ class Raking:
 
         A cell has positive ``tokens``, and arrays with its ``categories`` and their ``weights``, none of them null.
         ``budget`` is the share of all tokens to keep. Cells with a weight of 0 are left out, as none of them is kept.
+        In a dimension with a pool, single shares may be tiny, so the gaps of all its categories are added up.
         """
         cells = materialize_as_table(cells)
         is_wanted = F.array_min("weights") > 0

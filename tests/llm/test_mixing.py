@@ -56,6 +56,13 @@ def test_contradicting_targets_leave_a_gap_but_valid_probabilities(spark):
     assert gap == pytest.approx(0.8)
 
 
+def test_contradictions_among_pooled_values_are_reported_too(spark):
+    raking = Raking(sweeps=2, leading_categories=0)
+    probabilities, gap = raked(spark, [100, 100], [[0, 1], [0, 1]], [[9, 1], [1, 9]], 50, raking)
+    assert probabilities == pytest.approx([0.05, 0.45])
+    assert gap == pytest.approx(2 * 0.8)
+
+
 def test_each_of_a_thousand_sources_is_raked_as_by_the_textbook(spark):
     random = np.random.default_rng(0)
     categories = np.indices((1000, 3, 2)).reshape(3, -1)
@@ -136,6 +143,12 @@ def test_negative_and_infinite_weights_are_refused(odd_docs, weight):
         Mixture.fit(odd_docs, {"lang": {"aa": weight}})
 
 
+@pytest.mark.parametrize("budget", [-0.1, 50, np.nan])
+def test_a_budget_that_is_no_share_is_refused(odd_docs, budget):
+    with pytest.raises(ValueError, match="budget"):
+        Mixture.fit(odd_docs, {"lang": {"aa": 1}}, budget)
+
+
 def test_the_query_expects_half_the_tokens_with_languages_evened_out(spark, sample_dir):
     rows = source_mixture(spark, sample_dir)
     words = {row["doc_id"]: len(row["text"].split()) for row in stored_rows(sample_dir, "documents")}
