@@ -50,15 +50,28 @@ def consolidate(
     records = LoadLog(spark, f"{folder}/records").append_unseen(offered, *_RECORD_KEY)
 
     precedence = [F.array_position(F.lit(list(SOURCES)), F.col("source")), F.desc("received_at"), F.desc("source_id")]
-    in_force = materialize(first_rows(records, ["sample_id"], precedence, 1, "_rank").drop("_rank"))
+    unrivalled, rivals = _split_by_rivalry(records)
+    winners = materialize(first_rows(rivals, ["sample_id"], precedence, 1, "_rank").drop("_rank"))
+    in_force = unrivalled.unionByName(winners)
     corrected, _ = run_together(
         spark,
         lambda: materialize(apply_and_report(as_uncorrected(in_force), corrections, folder)),
-        lambda: replace_table(unseen(records, in_force, _RECORD_KEY), f"{folder}/displaced_records"),
+        lambda: replace_table(unseen(rivals, winners, _RECORD_KEY), f"{folder}/displaced_records"),
     )
     return publish(Analysis.fit(corrected), folder, keep_all=True).read(ANALYSED_RESULTS)
 
 
+def _split_by_rivalry(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that are alone with their sample, and the others. Of the former, only the ids need a shuffle."""
+    repeated = records.groupBy("sample_id").count().where(F.col("count") > 1)
+    contested = Lookup.of(repeated.select("sample_id"), ["sample_id"])
+    unrivalled, rivals = (
+        contested.attach(records, how, salt_by=_RECORD_KEY, match_nulls=True, few_match=True)
+        for how in ("anti", "semi")
+    )
+    return unrivalled, materialize(rivals)
+
+
 def _from_feed(feed: DataFrame, rejected: LoadLog) -> DataFrame:
     rejected.append_unseen(invalid_messages(feed).distinct(), "message_id")
     return _as_records(valid_messages(feed), "feed", "message_id", "received_at").distinct()

@@ -61,13 +61,15 @@ def with_corrections(traced: DataFrame, corrections: DataFrame) -> DataFrame:
     updates = {
         name: F.when(newer, F.col(f"offered_{source}")).otherwise(F.col(name)) for name, source in sources.items()
     }
-    return Lookup.of(offers, ["sample_id"]).attach(traced, "left").withColumns(updates).drop(*offers.columns[1:])
+    with_offers = Lookup.of(offers, ["sample_id"]).attach(traced, "left", few_match=True)
+    return with_offers.withColumns(updates).drop(*offers.columns[1:])
 
 
 def ineffective_corrections(corrections: DataFrame, results: DataFrame) -> DataFrame:
     """The corrections that cannot be applied, each with its ``problem``."""
     named = Lookup.of(corrections.select("sample_id").distinct(), ["sample_id"])
-    known = named.with_table(named.attach(results.select("sample_id", F.lit(True).alias("known")), "semi"))
+    samples = results.select("sample_id", F.lit(True).alias("known"))
+    known = named.with_table(named.attach(samples, "semi", few_match=True))
     problem = F.when(~has_value(), "no_value").when(F.col("known").isNull(), "unknown_sample")
     checked = known.attach(corrections, "left", salt_by=["correction_id"])
     return checked.withColumn("problem", problem).drop("known").dropna(subset="problem")

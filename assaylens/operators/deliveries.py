@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaylens.functions.csv_text import first_record, null_if_missing, split_fields, split_records
+from assaylens.functions.numeric import whole_quotient
 from assaylens.operators.validation import ACCEPTED, EMPTY, MISSING_COLUMNS, coerce, violation_report
 from assaylens.scale.lookup import Lookup
 from assaylens.scale.workspace import materialize
 from assaylens.schema import MEASUREMENT_COLUMNS
 
 RECORD_COLUMNS = (*MEASUREMENT_COLUMNS, "remarks")
+# Neighbouring records are much alike, so they compress far better if they travel and are stored together.
+_RECORDS_PER_RUN = 256
 
 
 def _header_names() -> Column:
@@ -45,7 +48,7 @@ def scan_records(files: DataFrame) -> DataFrame:
     return _cells(
         bound.select("file_id", "places", F.posexplode(split_records(F.col("content"))).alias("record_no", "text"))
         .where(F.col("record_no") > 0)
-        .repartition("file_id", "record_no")
+        .repartition("file_id", whole_quotient(F.col("record_no"), _RECORDS_PER_RUN))
     )
 
 

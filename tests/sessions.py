@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from inspect import signature
 from uuid import uuid4
 
@@ -41,9 +41,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
+def rows_scanned(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """Gives a list that ends up with the rows that each stage read from files, for this thread and its helpers."""
+    return stage_figures(spark, lambda stage: stage.inputRecords())
+
+
+def rows_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like :func:`rows_scanned`, for the rows that each stage sent into a shuffle."""
+    return stage_figures(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def bytes_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like :func:`rows_shuffled`, for the size of those rows."""
+    return stage_figures(spark, lambda stage: stage.shuffleWriteBytes())
+
+
+@contextmanager
+def stage_figures(spark: SparkSession, figure: Callable) -> Iterator[list[int]]:
+    """Gives a list that ends up with one ``figure`` of each stage that this thread and its helpers ran."""
     context, tag, counts = spark.sparkContext, uuid4().hex, []
     context.addJobTag(tag)
     try:
@@ -54,4 +69,4 @@ def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
     store, as_list = context._jsc.sc().statusStore(), context._jvm.scala.jdk.javaapi.CollectionConverters.asJava
     jobs = [job for job in as_list(store.jobsList(None)) if job.jobTags().contains(tag)]
     stages = {stage for job in jobs for stage in as_list(job.stageIds())}
-    counts += [store.lastStageAttempt(stage).inputRecords() for stage in stages]
+    counts += [figure(store.lastStageAttempt(stage)) for stage in stages]
