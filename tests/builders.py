@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from datetime import datetime
 from itertools import count
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -93,6 +94,12 @@ def worked_example() -> list[dict]:
     ]
 
 
+def many_products(products: int = 1000) -> list[dict]:
+    """Three results of each product, far apart, so that neighbouring rows never have the same limits."""
+    draws = Random(0)
+    return [result(draws.uniform(95, 105), product=f"P{number % products}") for number in range(3 * products)]
+
+
 def as_text(row: dict) -> dict:
     """The measurement cells of a row as a spreadsheet would hold them."""
     return {name: None if row[name] is None else str(row[name]) for name in MEASUREMENT}
