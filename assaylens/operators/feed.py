@@ -40,7 +40,7 @@ def winning_messages(feed: DataFrame) -> DataFrame:
 def unrevised(results: DataFrame, feed: DataFrame) -> DataFrame:
     """The stored results about which the feed has no valid message."""
     revised = valid_messages(feed).select("sample_id").distinct()
-    return Lookup.of(revised, ["sample_id"]).attach(results, "anti")
+    return Lookup.of(revised, ["sample_id"]).attach(results, "anti", few_match=True)
 
 
 def current_measurements(results: DataFrame, feed: DataFrame) -> DataFrame:
@@ -75,8 +75,8 @@ def merge_feed(merged: DataFrame, feed: DataFrame) -> DataFrame:
     carried = (*MEASUREMENT_COLUMNS, *MESSAGE_ORDER)
     offers = winning_messages(feed).select("sample_id", F.struct(*carried).alias("offer"))
     offered_ids = Lookup.of(offers.select("sample_id"), ["sample_id"])
-    # Only the stored rows that the feed names take part in the shuffle.
-    contested = offers.join(offered_ids.attach(merged, "semi"), "sample_id", "left")
+    # However large the feed, only the stored rows that it may name take part in a shuffle.
+    contested = offers.join(offered_ids.attach(merged, "semi", few_match=True), "sample_id", "left")
 
     offer = F.col("offer")
     later = F.struct(*[offer[name].alias(name) for name in MESSAGE_ORDER]) > F.struct(*MESSAGE_ORDER)
@@ -84,4 +84,4 @@ def merge_feed(merged: DataFrame, feed: DataFrame) -> DataFrame:
     updates = {name: F.when(wins, offer[name]).otherwise(F.col(name)) for name in carried}
     action = F.when(F.col("action") == KEPT, UPDATED).otherwise(F.coalesce("action", F.lit(INSERTED)))
     settled = contested.withColumns({**updates, "action": action}).drop("offer")
-    return offered_ids.attach(merged, "anti").unionByName(settled)
+    return offered_ids.attach(merged, "anti", few_match=True).unionByName(settled)
