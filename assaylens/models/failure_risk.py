@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaylens.functions.clock import day_of, moment
+from assaylens.functions.numeric import whole_quotient
 from assaylens.functions.status import out_of_spec
 from assaylens.models.classifier import Classifier
 from assaylens.operators.analysis import in_batch_tests
-from assaylens.scale.lookup import Lookup
+from assaylens.scale.lookup import Lookup, task_count
+from assaylens.scale.series import Series
 from assaylens.scale.workspace import materialize
 
 # Whose track record counts, and the look-backs in days that show whether it has lately got worse.
@@ -30,24 +32,53 @@ def risk_features(results: DataFrame, cutoff: str) -> DataFrame:
     marked = results.withColumns(
         {"day": day_of(), "is_oos": out_of_spec(), "is_training": F.col("test_date") < moment(cutoff)}
     )
-    failures, total = marked.where("is_training").agg(F.count_if("is_oos"), F.count("*")).first()
+    training = F.col("is_training")
+    failures, total, row_count = marked.agg(
+        F.count_if(training & F.col("is_oos")), F.count_if(training), F.count("*")
+    ).first()
     overall_rate = (failures + 1) / (total + 2)
+    block_count = task_count(marked, row_count)
+    placed = _in_blocks_of_days(marked, row_count // block_count + 1)
 
     batch = ["product", "batch_id"]
     first_failures = in_batch_tests(marked).where("is_oos").groupBy(*batch).agg(F.min("test_date").alias("failed_at"))
-    featured = Lookup.of(first_failures, batch).attach(marked, "left")
-    for subject, look_backs in TRACK_RECORDS.items():
-        record = _track_record(marked, subject, look_backs, overall_rate)
-        featured = Lookup.of(record, [subject, "day"]).attach(featured, match_nulls=True, keys_as_in=marked)
     failed_before = F.when(F.col("failed_at") < F.col("test_date"), 1.0).otherwise(0.0)
-    featured = featured.withColumn("batch_failed_before", failed_before)
+    featured = (
+        Lookup.of(first_failures, batch)
+        .attach(placed, "left", keys_as_in=marked, few_match=True)
+        .withColumn("batch_failed_before", failed_before)
+        .select("block", "day", *TRACK_RECORDS, "sample_id", "is_oos", "is_training", "batch_failed_before")
+        .repartitionById(block_count, "block")
+    )
+    # Track records grow with the results, so they are not broadcast. They go to the blocks, which then stay in place.
+    for subject, look_backs in TRACK_RECORDS.items():
+        record = _track_record(placed, subject, look_backs, overall_rate)
+        keys = {"block": "_block", "day": "_day", subject: "_subject"}
+        beside = record.withColumnsRenamed(keys).repartitionById(block_count, "_block").hint("shuffle_hash")
+        same_keys = F.expr(f"block = _block AND day <=> _day AND {subject} <=> _subject")
+        featured = featured.join(beside, same_keys).drop(*keys.values())
     return materialize(featured.select("sample_id", "is_oos", "is_training", *FEATURES))
 
 
-def _track_record(marked: DataFrame, subject: str, look_backs: tuple[int, ...], overall_rate: float) -> DataFrame:
-    """For each day of a subject, the log odds of failure on all earlier days and on the latest ones."""
-    days = marked.groupBy(subject, "day").agg(F.count("*").alias("results"), F.count_if("is_oos").alias("failures"))
-    # One row per subject and calendar day, so these windows stay small for any subject.
+def _in_blocks_of_days(marked: DataFrame, block_size: int) -> DataFrame:
+    """Add ``block``, which cuts the calendar into pieces of about ``block_size`` results. A busy day spans several."""
+    days = marked.groupBy(F.col("day").alias("_day")).agg(F.count("*").alias("_size"))
+    in_turn = Series.of(days, [], ["_day"]).running_totals({"_before": F.col("_size")}, include_current=False)
+    # One row per calendar day, so the broadcast stays small.
+    calendar = materialize(in_turn.rows)
+    place = F.col("_before") + F.pmod(F.xxhash64("sample_id"), F.col("_size"))
+    dated = marked.join(F.broadcast(calendar), F.col("day").eqNullSafe(F.col("_day")))
+    return dated.withColumn("block", whole_quotient(place, block_size).cast("int")).drop(*calendar.columns)
+
+
+def _track_record(placed: DataFrame, subject: str, look_backs: tuple[int, ...], overall_rate: float) -> DataFrame:
+    """For each day of a subject, the log odds of failure on all earlier days and on the latest ones.
+
+    They are listed once for each block that has results of that subject and day.
+    """
+    keys = [subject, "day", "block"]
+    days = placed.groupBy(*keys).agg(F.count("*").alias("results"), F.count_if("is_oos").alias("failures"))
+    # A subject has at most one row per calendar day and one more per block, so these windows stay small.
     timeline = Window.partitionBy(subject).orderBy(F.unix_date("day"))
 
     def rate_since(start: int, prior: Column) -> Column:
@@ -57,9 +88,7 @@ def _track_record(marked: DataFrame, subject: str, look_backs: tuple[int, ...],
 
     ever = rate_since(Window.unboundedPreceding, F.lit(overall_rate))
     rates = {"ever": ever, **{f"last_{length}": rate_since(-length, ever) for length in look_backs}}
-    return days.select(
-        subject, "day", *[F.log(rate / (1 - rate)).alias(f"{subject}_{name}") for name, rate in rates.items()]
-    )
+    return days.select(*keys, *[F.log(rate / (1 - rate)).alias(f"{subject}_{name}") for name, rate in rates.items()])
 
 
 def fit_risk(features: DataFrame) -> Classifier:
