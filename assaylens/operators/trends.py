@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from assaylens.functions.clock import day_of, month_of, quarter_of
 from assaylens.functions.numeric import snap_to_zero
 from assaylens.functions.status import flag_counts, flag_rate_pct
+from assaylens.scale.lookup import task_count
 from assaylens.scale.ranking import exact_quantiles, value_counts
+from assaylens.scale.workspace import materialize
 from assaylens.schema import RESULT, SPEC_LOWER, SPEC_UPPER
 
 _COUNTS = ("result_count", "oos_count", "oot_count")
@@ -64,15 +66,23 @@ def flag_cube(analysed: DataFrame) -> DataFrame:
     ``rolled_up`` adds 4, 2 and 1 for each of them, in that order, that a row totals over. It tells a total
     from a null instrument.
     """
-    dimensions = ["product", "instrument_id", "quarter"]
+    dimensions = {"product": 4, "instrument_id": 2, "quarter": 1}
     # The cube copies its input eight times, so replicates are merged first.
-    batches = analysed.withColumn("quarter", quarter_of()).groupBy(*dimensions, "batch_id").agg(*flag_counts())
-    cells = batches.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
+    dated = analysed.withColumn("quarter", quarter_of())
+    batches = materialize(dated.groupBy(*dimensions, "batch_id").agg(*flag_counts()))
+    levels = list(range(2 ** len(dimensions)))
+    copies = batches.withColumn("rolled_up", F.explode(F.lit(levels))).withColumns(
+        {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in dimensions.items()}
+    )
+    # Counting distinct batches holds a task's copies in memory, so the tasks are sized by the copies. Ranges keep a
+    # small cell in one task and still spread a large one.
+    cell = ["rolled_up", *dimensions]
+    spread = copies.repartitionByRange(task_count(copies, len(levels) * batches.count()), *cell, "batch_id")
+    cells = spread.groupBy(*cell).agg(
         *[F.sum(name).alias(name) for name in _COUNTS],
         F.count_distinct("batch_id").alias("batch_count"),
     )
-    return cells.select("rolled_up", *dimensions, *_COUNTS, "batch_count", flag_rate_pct().alias("flag_rate_pct"))
+    return cells.select(*cell, *_COUNTS, "batch_count", flag_rate_pct().alias("flag_rate_pct"))
 
 
 def spec_periods(results: DataFrame) -> DataFrame:
