consolidated_qc_run: find rivals and corrections in one join

Symptom: The job scanned all stored records four times to settle the few samples that have a rival record or a correction.
Evidence: On 0.10 GB, 19.5 of 26.1 million rows read were those scans: counting ids, picking rivals, reporting corrections and applying them.
Fix: One join marks the records of contested or corrected samples. Only these are ranked, corrected and matched against the corrections; the others are published as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3008 -> 2888 s, shuffle 5.41 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 3.63 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 17131 -> 15212 s, shuffle 37.82 -> 37.39 GB, spill 0.00 -> 0.00 GB, read 52.30 -> 31.30 GB, longest task 52 -> 37 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 3075 -> 3235 s, shuffle 5.78 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.72 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaylens.jobs.corrections import apply_and_report
+from assaylens.jobs.corrections import apply_and_report, samples_named
 from assaylens.jobs.publication import publish
 from assaylens.operators.analysis import Analysis
 from assaylens.operators.corrections import as_uncorrected
@@ -50,26 +50,28 @@ def consolidate(
     records = LoadLog(spark, f"{folder}/records").append_unseen(offered, *_RECORD_KEY)
 
     precedence = [F.array_position(F.lit(list(SOURCES)), F.col("source")), F.desc("received_at"), F.desc("source_id")]
-    unrivalled, rivals = _split_by_rivalry(records)
+    unrivalled, rivals = _split_by_rivalry(records, samples_named(corrections, folder))
     winners = materialize(first_rows(rivals, ["sample_id"], precedence, 1, "_rank").drop("_rank"))
-    in_force = unrivalled.unionByName(winners)
     corrected, _ = run_together(
         spark,
-        lambda: materialize(apply_and_report(as_uncorrected(in_force), corrections, folder)),
+        lambda: materialize(apply_and_report(as_uncorrected(winners), corrections, folder)),
         lambda: replace_table(unseen(rivals, winners, _RECORD_KEY), f"{folder}/displaced_records"),
     )
-    return publish(Analysis.fit(corrected), folder, keep_all=True).read(ANALYSED_RESULTS)
+    in_force = as_uncorrected(unrivalled).unionByName(corrected)
+    return publish(Analysis.fit(in_force), folder, keep_all=True).read(ANALYSED_RESULTS)
 
 
-def _split_by_rivalry(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records that are alone with their sample, and the others. Of the former, only the ids need a shuffle."""
-    repeated = records.groupBy("sample_id").count().where(F.col("count") > 1)
-    contested = Lookup.of(repeated.select("sample_id"), ["sample_id"])
-    unrivalled, rivals = (
-        contested.attach(records, how, salt_by=_RECORD_KEY, match_nulls=True, few_match=True)
-        for how in ("anti", "semi")
-    )
-    return unrivalled, materialize(rivals)
+def _split_by_rivalry(records: DataFrame, corrected_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records whose sample no other record and no correction names, and the others.
+
+    The former are in force as they are, so only their ids need a shuffle. One join tells the two kinds apart.
+    """
+    mentions = records.select("sample_id").union(corrected_ids)
+    repeated = mentions.groupBy("sample_id").count().where(F.col("count") > 1)
+    contested = Lookup.of(repeated.select("sample_id", F.lit(True).alias("_contested")), ["sample_id"])
+    marked = materialize(contested.attach(records, "left", salt_by=_RECORD_KEY, match_nulls=True, few_match=True))
+    unrivalled, rivals = marked.where(F.isnull("_contested")), marked.where("_contested")
+    return unrivalled.drop("_contested"), materialize(rivals.drop("_contested"))
 
 
 def _from_feed(feed: DataFrame, rejected: LoadLog) -> DataFrame:

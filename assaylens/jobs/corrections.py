@@ -39,6 +39,12 @@ def apply_and_report(traced: DataFrame, corrections: DataFrame, folder: str) ->
     return corrected
 
 
+def samples_named(corrections: DataFrame, folder: str) -> DataFrame:
+    """The ``sample_id`` of every new and stored correction. :func:`apply_and_report` needs no other samples."""
+    named, stored = corrections.select("sample_id"), LoadLog(corrections.sparkSession, f"{folder}/corrections")
+    return named.union(stored.read().select("sample_id")) if stored.loads() else named
+
+
 def apply_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the results of corrected samples in a stored copy, keeping the original values traceable."""
     corrections = read_table(spark, data_dir, "result_corrections")

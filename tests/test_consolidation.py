@@ -1,6 +1,7 @@
 """Consolidating moves whole records only where it must, and the ways to avoid it change no row."""
 
 from datetime import datetime
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -13,7 +14,18 @@ from assaylens.scale.lookup import Lookup
 from assaylens.sources.tables import read_results, replace_table
 from tests.builders import as_text, result, tuples, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.sessions import bytes_shuffled
+from tests.sessions import bytes_shuffled, rows_scanned
+
+
+def correction(number: int, sample_id: str | None, value: float | None = 99.0) -> dict:
+    when = datetime(2025, 1, number)
+    return {"correction_id": number, "sample_id": sample_id, "corrected_result_pct": value, "corrected_at": when}
+
+
+def write_channels(folder: Path, **tables: list[dict]) -> str:
+    """A data folder in which the channels that are not given are empty."""
+    empty = dict.fromkeys(("assay_results", "result_feed", "csv_files", "upload_rows", "result_corrections"), ())
+    return write_tables(folder, **empty | tables)
 
 
 @pytest.mark.parametrize(("session_name", "moves"), [("spark", 1), ("spread_out", 2)])
@@ -42,6 +54,44 @@ def test_uncontested_records_move_only_for_their_layout_and_for_huge_limits(requ
     assert round(sum(moved) / sum(len(row["remarks"]) for row in stored)) == moves
 
 
+@pytest.mark.parametrize(("session_name", "scans"), [("spark", 3), ("spread_out", 5)])
+def test_rivals_and_corrections_share_their_scans_of_the_records(request, tmp_path, session_name, scans):
+    session, stored = request.getfixturevalue(session_name), [result() for _ in range(600)]
+    folder = write_channels(
+        tmp_path / "data",
+        assay_results=stored,
+        upload_rows=[{"row_id": 1, "upload_id": 1, **as_text(stored[0])}],
+        result_corrections=[correction(1, stored[1]["sample_id"])],
+    )
+    with rows_scanned(session) as read:
+        current = consolidated_qc_run(session, folder, f"{tmp_path}/out")
+
+    assert_matches_sql(current, CONSOLIDATED_QC_RUN_SQL, folder)
+    assert round(sum(read) / len(stored)) == scans
+
+
+@pytest.mark.parametrize("session_name", ["spark", "spread_out"])
+def test_corrections_cope_with_late_repeated_and_unnamed_samples(request, tmp_path, session_name):
+    session, out = request.getfixturevalue(session_name), f"{tmp_path}/out"
+    named = ["late", "twice", None, "unknown", "unknown"]
+    early = [*(correction(number, sample) for number, sample in enumerate(named, 1)), correction(6, "blank", None)]
+    assert consolidated_qc_run(session, write_channels(tmp_path / "first", result_corrections=early), out).isEmpty()
+
+    stored = [result(sample_id=sample) for sample in ("late", "twice", "twice", None, "blank", "plain")]
+    consolidated_qc_run(session, write_channels(tmp_path / "second", assay_results=stored), out)
+    traced = ("sample_id", "assay_result_pct", "original_result_pct", "correction_id")
+    assert tuples(session.table("analysed_results").orderBy("sample_id"), *traced) == [
+        (None, 100.0, 100.0, None),
+        ("blank", 100.0, 100.0, None),
+        ("late", 99.0, 100.0, 1),
+        ("plain", 100.0, 100.0, None),
+        ("twice", 99.0, 100.0, 2),
+    ]
+    problems = tuples(session.read.parquet(f"{out}/ineffective_corrections"), "correction_id", "problem")
+    assert sorted(problems) == [(3, "unknown_sample"), (4, "unknown_sample"), (5, "unknown_sample"), (6, "no_value")]
+    assert session.read.parquet(f"{out}/displaced_records").isEmpty()
+
+
 @pytest.mark.parametrize("match_nulls", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_screened_lookup_equals_a_plain_join(spread_out, how, match_nulls):
