publish_qc_tables: shuffle once for both publications

Symptom: Publishing twice sampled, shuffled and summarised the same results twice.
Evidence: On 0.07 GB the input was scanned ten times, and the second publication repeated 208 of the 449 MB written to shuffles.
Fix: The shuffles for the lookup layout and the batch summary run once, and both publications read their files. Each still replaces all four tables.
Effect: at 1 GB of input CPU 2053 -> 1802 s, shuffle 4.60 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.41 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9828 -> 8497 s, shuffle 28.45 -> 15.46 GB, spill 0.00 -> 0.00 GB, read 30.42 -> 20.50 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2164 -> 1862 s, shuffle 5.35 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.43 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -14,6 +14,7 @@ from assaylens.functions.numeric import NOISE_PLACES, finite_or_null
 from assaylens.functions.status import flag_counts, in_spec, out_of_spec, out_of_trend, worst_status
 from assaylens.operators.validation import InvalidInput, validate
 from assaylens.scale.lookup import Lookup
+from assaylens.scale.workspace import reuse_shuffles
 from assaylens.schema import BATCH_TEST, CONTROL_LOWER, CONTROL_UPPER, LIMIT_COLUMNS, RESULT, quoted
 
 # The fewest in-spec results from which a standard deviation can be estimated.
@@ -84,15 +85,20 @@ class Analysis:
         """The analysed results as ``z`` scores, comparable across products. Constant products have none."""
         return with_z_scores(self.analysed)
 
-    def by_range(self, labelled: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    def by_range(self, labelled: DataFrame, order: Sequence[Column | str], *, reusable: bool = False) -> DataFrame:
         """Range-partition results that this analysis has labelled, by an ``order`` that uses no limit or label.
 
         Limits that are broadcast are at hand in every task. So they and the labels stay out of the shuffle, and are
-        attached anew behind it.
+        attached anew behind it. With ``reusable`` the shuffle runs at once, and only once for any number of actions.
         """
+
+        def shuffled(rows: DataFrame) -> DataFrame:
+            ranged = rows.repartitionByRange(*order)
+            return reuse_shuffles(ranged) if reusable else ranged
+
         if not self.limits.is_broadcast_to(labelled):
-            return labelled.repartitionByRange(*order)
-        bare = labelled.drop(*LIMIT_COLUMNS, "is_oos", "is_oot", "qc_status").repartitionByRange(*order)
+            return shuffled(labelled)
+        bare = shuffled(labelled.drop(*LIMIT_COLUMNS, "is_oos", "is_oot", "qc_status"))
         return label(bare, self.limits, keep_unmatched=True).select(*map(quoted, labelled.columns))
 
     def require_baselines(self) -> None:

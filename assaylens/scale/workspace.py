@@ -57,6 +57,16 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return LoopState().advance(rows)
 
 
+def reuse_shuffles(rows: DataFrame) -> DataFrame:
+    """Run the shuffles behind ``rows`` now, and let every later action start from their files.
+
+    Unlike :func:`materialize`, this stores no further copy. The lineage stays, so Spark makes lost files again.
+    """
+    # Spark shares a shuffle between actions only if they use one RDD. Through ``rows.rdd``, rows would pass Python.
+    spark, planned = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False), spark)
+
+
 class LoopState:
     """The state of a loop that joins that state with itself, as one table in the shared folder.
 

@@ -36,7 +36,7 @@ class BucketedTable:
         There are ``spark.assaylens.tableBuckets`` folders, or else as many as shuffle partitions. Rows that are
         ``already_ranged``, that is range-partitioned by key and ``order``, are not shuffled again.
         """
-        count = int(self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.conf.get("spark.sql.shuffle.partitions"))
+        count = self._wanted_count()
         placed, sort = rows.withColumn(_BUCKET, _bucket_of(self.key, count)), [_BUCKET, *self.key, *order]
         in_order = (placed if already_ranged else shuffle(placed, sort)).sortWithinPartitions(*sort)
         writer = table_writer(in_order).option("partitionOverwriteMode", "static")
@@ -45,6 +45,11 @@ class BucketedTable:
             # A partitioned write of no rows leaves no file, and readers need one for the schema.
             rows.limit(0).write.parquet(f"{self.path}/{_BUCKET}=0{_OF}{count}")
 
+    def ranged(self, rows: DataFrame, order: Sequence[str], shuffle: RangeShuffle = by_range) -> DataFrame:
+        """``rows`` as :meth:`replace` would shuffle them. They too may be passed to it as ``already_ranged``."""
+        placed = rows.withColumn(_BUCKET, _bucket_of(self.key, self._wanted_count()))
+        return shuffle(placed, [_BUCKET, *self.key, *order]).drop(_BUCKET)
+
     def read(self) -> DataFrame:
         """All rows."""
         return self._files().drop(_BUCKET)
@@ -65,6 +70,9 @@ class BucketedTable:
     def _files(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
+    def _wanted_count(self) -> int:
+        return int(self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def _stored_count(self) -> int:
         names = (name for name in child_names(self.spark, self.path) if name.startswith(_BUCKET))
         return int(next(names, "0").rpartition(_OF)[2])
