@@ -1,6 +1,7 @@
 """Running a file of SQL reports against the published tables."""
 
 import re
+from contextlib import ExitStack
 from functools import partial, reduce
 from importlib import resources
 
@@ -16,7 +17,7 @@ _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 # Everything up to a semicolon that is neither quoted nor in a comment.
 _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
-_NAME_LINE = re.compile(r"^\s*--\s*name:\s*([A-Za-z]\w*)\s*$", re.MULTILINE)
+_NAME_LINE = re.compile(r"^\s*--\s*name:\s*([A-Za-z]\w*)(?P<intermediate> \(intermediate\))?\s*$", re.MULTILINE)
 
 # What each standard report is about, and its key figure.
 _HEADLINES = {
@@ -50,13 +51,37 @@ def run_reports(spark: SparkSession, script: str, folder: str) -> dict[str, Data
     """Store the result of each query in ``script`` under ``reports``, and return them as stored.
 
     A statement that is not a query is refused before anything runs, so a report cannot change a table.
+
+    A query headed ``-- name: totals (intermediate)`` is no report but work that several share. It is stored first,
+    under ``reports/_intermediate``, and the statements after it read it by its name, which no view may have already.
     """
-    # Only a query may stand in parentheses.
-    queries = {name: spark.sql(f"({text}\n)") for name, text in named_statements(script).items()}
+    statements = named_statements(script)
+    intermediates = [name for name, text in statements.items() if _is_intermediate(text)]
+    with ExitStack() as views:
+        # Planning every statement first finds a faulty one before anything is stored.
+        for name, text in statements.items():
+            planned = _query(spark, text)
+            if name in intermediates:
+                planned.createTempView(name)
+                views.callback(spark.catalog.dropTempView, name)
+        for name in intermediates:
+            stored = replace_table(_query(spark, statements[name]), f"{folder}/reports/_intermediate/{name}")
+            stored.createOrReplaceTempView(name)
+        queries = {name: _query(spark, text) for name, text in statements.items() if name not in intermediates}
     writes = [partial(replace_table, rows, f"{folder}/reports/{name}") for name, rows in queries.items()]
     return dict(zip(queries, run_together(spark, *writes)))
 
 
+def _is_intermediate(statement: str) -> bool:
+    name_line = _NAME_LINE.search(statement)
+    return bool(name_line and name_line["intermediate"])
+
+
+def _query(spark: SparkSession, statement: str) -> DataFrame:
+    # Only a query may stand in parentheses.
+    return spark.sql(f"({statement}\n)")
+
+
 def sql_report_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the analysis, store the four standard SQL reports and list the key figure of all their rows."""
     folder = output_folder(spark, output_dir, "sql-reports")

@@ -1,17 +1,25 @@
 -- The standard reports over the published tables, in Spark SQL.
 -- Windows and joins are split so finely that no task gets a whole product, day or test time.
 
+-- name: result_totals (intermediate)
+-- One scan of the results gives a row for each product and a row for each instrument.
+SELECT grouping(product) = 0 AS by_product, product, instrument_id, count(*) AS result_count,
+       avg(assay_result_pct) AS mean_assay_pct, count_if(is_oos) AS oos_results, count_if(is_oot) AS oot_results,
+       count_if(is_oos OR is_oot) AS flagged_results
+FROM analysed_results
+GROUP BY GROUPING SETS (product, instrument_id);
+
 -- name: product_flag_rates
 -- The rate is rounded in integer arithmetic, so that exact halves go up.
-SELECT product, count(*) AS total_results, count_if(is_oos) AS oos_results,
-       ((20000 * count_if(is_oos) + count(*)) DIV (2 * count(*))) / 100 AS oos_rate_pct,
-       count_if(is_oot) AS oot_results
-FROM analysed_results
-GROUP BY ALL;
+SELECT product, result_count AS total_results, oos_results,
+       ((20000 * oos_results + result_count) DIV (2 * result_count)) / 100 AS oos_rate_pct, oot_results
+FROM result_totals
+WHERE by_product;
 
 -- name: investigation_list
 -- A rank adds up the tests of earlier days, of earlier minutes that day and of earlier times that minute.
 -- Most tests are dated midnight, so every count and join is also split by a salt.
+-- The three levels are joined with <=>. With =, each would get null filters of its own, and so a scan of its own.
 WITH flagged AS (
     SELECT * EXCEPT (min_assay_pct, max_assay_pct, result_count), pmod(xxhash64(product, batch_id), 256) AS salt
     FROM batch_summary
@@ -41,10 +49,10 @@ days AS (
     GROUP BY test_day, salt
 ),
 ranks AS (
-    SELECT test_date, salt, 1 + on_earlier_days + earlier_that_day + earlier_that_minute AS date_rank
-    FROM instants
-    JOIN minutes USING (test_day, test_minute, salt)
-    JOIN days USING (test_day, salt)
+    SELECT test_date, i.salt, 1 + on_earlier_days + earlier_that_day + earlier_that_minute AS date_rank
+    FROM instants i
+    JOIN minutes m ON m.test_day <=> i.test_day AND m.test_minute <=> i.test_minute AND m.salt <=> i.salt
+    JOIN days d ON d.test_day <=> i.test_day AND d.salt <=> i.salt
 )
 SELECT flagged.* EXCEPT (salt), date_rank
 FROM flagged
@@ -77,10 +85,9 @@ ORDER BY product, test_date, batch_id;
 -- name: instrument_signal
 -- Ranks are worked out per distinct flag count, of which n flags allow only about the square root of 2n.
 WITH instruments AS (
-    SELECT instrument_id, count(*) AS result_count, round(round(avg(assay_result_pct), 9), 3) AS mean_assay_pct,
-           count_if(is_oos OR is_oot) AS flagged_results
-    FROM analysed_results
-    GROUP BY ALL
+    SELECT instrument_id, result_count, round(round(mean_assay_pct, 9), 3) AS mean_assay_pct, flagged_results
+    FROM result_totals
+    WHERE NOT by_product
 ),
 ranks AS (
     SELECT flagged_results, 1 + sum(count(*)) OVER (ORDER BY flagged_results DESC) - count(*) AS flag_rank
